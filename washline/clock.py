@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timedelta, timezone
+from datetime import UTC, date, datetime, time, timedelta
 from zoneinfo import ZoneInfo
 
 # The calendar that the businesses live by.
@@ -10,7 +10,7 @@ BUSINESS_ZONE = "America/Sao_Paulo"
 
 # The run time of a job called from Python without one: 06:30 in São Paulo, the hour of the daily run.
 # It is fixed so that results over an extract are reproducible. The command line passes the current time.
-DEFAULT_AS_OF = datetime(2025, 3, 15, 9, 30, tzinfo=timezone.utc)
+DEFAULT_AS_OF = datetime(2025, 3, 15, 9, 30, tzinfo=UTC)
 
 
 def wall_time(as_of: datetime) -> datetime:
@@ -30,7 +30,7 @@ def day_start(day: date) -> datetime:
 
     Comparing a raw timestamp with this reaches the Parquet scan; comparing its local date does not.
     """
-    return datetime.combine(day, time.min, ZoneInfo(BUSINESS_ZONE)).astimezone(timezone.utc)
+    return datetime.combine(day, time.min, ZoneInfo(BUSINESS_ZONE)).astimezone(UTC)
 
 
 def end_of_run_day(as_of: datetime) -> datetime:

@@ -6,9 +6,11 @@ that share a message id within a campaign, however often it was tried.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from washline.functions.columns import named
+from washline.functions.dates import hours_later
 from washline.operators.contacts import customer_identities
 from washline.operators.skew import lookup
 from washline.schemas import CUSTOMER, MESSAGE, SEND
@@ -21,6 +23,11 @@ LOGGED_AT = "coalesce(updated_at, created_at)"
 RESPONSE_HOURS = 168
 
 
+def follows_in_time(later: str, earlier: str) -> Column:
+    """Whether the ``later`` of two instants is close enough to count as an answer to the ``earlier``."""
+    return F.col(later) <= hours_later(earlier, RESPONSE_HOURS)
+
+
 def send_rows(history: DataFrame) -> DataFrame:
     """The send that each history row tells of, repeats included; rows without customer or time tell of none."""
     return history.where("customer_id IS NOT NULL AND sent_at IS NOT NULL").select(*SEND)

@@ -91,6 +91,11 @@ def purchase_profile(sales: DataFrame, as_of: datetime, start: date = LOYALTY_ST
             )
         )
     )
+    return with_purchase_ages(totals, as_of)
+
+
+def with_purchase_ages(totals: DataFrame, as_of: datetime) -> DataFrame:
+    """Add the age in days of each buyer's latest purchase and latest voucher payment."""
     ages = {"days_since_last_purchase": "last_purchase_ts", "days_since_last_voucher": "last_voucher_ts"}
     return with_days_since(totals, ages, as_of)
 

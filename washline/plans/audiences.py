@@ -19,7 +19,7 @@ from washline.operators.targets import build_targets
 from washline.plans import campaigns as definitions
 from washline.plans.campaigns import STANDARD, Campaign, Sales, cooldowns, names
 from washline.schemas import PAYLOAD, RECIPIENT
-from washline.sources.inputs import Inputs
+from washline.sources.inputs import Data, Inputs
 
 
 def match_rules(contacts: DataFrame, campaigns: Sequence[Campaign]) -> DataFrame:
@@ -37,26 +37,35 @@ def match_rules(contacts: DataFrame, campaigns: Sequence[Campaign]) -> DataFrame
     return contacts.where(any_of(rules)).select("*", F.inline(F.array(*matches))).where("campaign_type IS NOT NULL")
 
 
-def candidates(
+def needed_profile(
     inputs: Inputs, campaigns: Sequence[Campaign], as_of: datetime, start: date = LOYALTY_START
+) -> DataFrame:
+    """The purchase profiles, from no more sales than the campaigns need. The loyalty period begins on ``start``."""
+    sales = inputs.sales()
+    if all(campaign.sales is not Sales.ALL_TIME for campaign in campaigns):
+        voucher_days = max(campaign.voucher_days or 0 for campaign in campaigns)
+        sales = sales_since(sales, min(start, run_day(as_of, -voucher_days)))
+    return purchase_profile(sales, as_of, start)
+
+
+def candidates(
+    inputs: Inputs, campaigns: Sequence[Campaign], as_of: datetime, profile: DataFrame | None = None
 ) -> DataFrame:
     """The customer rows that meet a campaign's own rule today, before phones, messages and vouchers are checked."""
     contacts = project_contacts(inputs.customers())
-    if buying := [campaign for campaign in campaigns if campaign.needs_sales]:
-        sales = inputs.sales()
-        if all(campaign.sales is Sales.PERIOD for campaign in buying):
-            voucher_days = max(campaign.voucher_days or 0 for campaign in buying)
-            sales = sales_since(sales, min(start, run_day(as_of, -voucher_days)))
-        how = "inner" if len(buying) == len(campaigns) else "left"
-        contacts = join_purchases(contacts, purchase_profile(sales, as_of, start), how)
+    if any(campaign.needs_sales for campaign in campaigns):
+        if profile is None:
+            profile = needed_profile(inputs, campaigns, as_of)
+        only_buyers = all(campaign.needs_sales for campaign in campaigns)
+        contacts = join_purchases(contacts, profile, "inner" if only_buyers else "left")
     return match_rules(with_run_date(contacts, as_of), campaigns)
 
 
 def eligible_rows(
-    inputs: Inputs, campaigns: Sequence[Campaign], as_of: datetime, start: date = LOYALTY_START
+    inputs: Inputs, campaigns: Sequence[Campaign], as_of: datetime, profile: DataFrame | None = None
 ) -> DataFrame:
     """The audiences as they would be if nobody had ever been messaged."""
-    rows = reachable_customers(candidates(inputs, campaigns, as_of, start)).where("NOT recent_voucher")
+    rows = reachable_customers(candidates(inputs, campaigns, as_of, profile)).where("NOT recent_voucher")
     payload = {}
     for field in PAYLOAD.names:
         if sources := {each.name: F.col(each.payload[field]) for each in campaigns if field in each.payload}:
@@ -66,14 +75,15 @@ def eligible_rows(
 
 
 def select_audiences(
-    inputs: Inputs, campaigns: Sequence[Campaign], as_of: datetime, start: date = LOYALTY_START
+    inputs: Inputs, campaigns: Sequence[Campaign], as_of: datetime, profile: DataFrame | None = None
 ) -> DataFrame:
     """The reachable customer rows that each campaign may message today, with the campaign's payload.
 
-    Rows are as in the customer list: an id may repeat or be missing, and phones are still raw. ``start`` is the
-    first day of the loyalty period. ``as_of`` only sets the clock; it does not hide rows dated later.
+    Rows are as in the customer list: an id may repeat or be missing, and phones are still raw. ``as_of`` only sets
+    the clock; it does not hide rows dated later. Given the buyers' purchase ``profile``, no sales are read.
     """
-    return exclude_blocked(eligible_rows(inputs, campaigns, as_of, start), inputs.history(), cooldowns(campaigns), as_of)
+    eligible = eligible_rows(inputs, campaigns, as_of, profile)
+    return exclude_blocked(eligible, inputs.history(), cooldowns(campaigns), as_of)
 
 
 def select_accounts(inputs: Inputs, tenant_id: str | None = None) -> tuple[Inputs, DataFrame]:
@@ -96,29 +106,30 @@ def run_all_campaigns(
 
 
 def run_all_campaigns_job(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF, tenant_id: str | None = None
+    spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF, tenant_id: str | None = None
 ) -> DataFrame:
     """Show the targets that all four campaigns would publish today, for one account or all, writing nothing."""
-    return flatten(run_all_campaigns(Inputs(spark, data_dir), as_of, tenant_id), "data")
+    return flatten(run_all_campaigns(Inputs.of(spark, data), as_of, tenant_id), "data")
 
 
-def birthday_audience_job(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def birthday_audience_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """List each business's customer rows that are due a birthday message."""
-    return select_audiences(Inputs(spark, data_dir), [definitions.birthday()], as_of)
+    return select_audiences(Inputs.of(spark, data), [definitions.birthday()], as_of)
 
 
-def welcome_audience_job(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def welcome_audience_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """List each business's customer rows that are due a welcome message."""
-    return select_audiences(Inputs(spark, data_dir), [definitions.welcome()], as_of)
+    return select_audiences(Inputs.of(spark, data), [definitions.welcome()], as_of)
 
 
-def reactivation_audience_job(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def reactivation_audience_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """List each business's customer rows that are due a reactivation message."""
-    return select_audiences(Inputs(spark, data_dir), [definitions.reactivation()], as_of)
+    return select_audiences(Inputs.of(spark, data), [definitions.reactivation()], as_of)
 
 
 def loyalty_audience_job(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF, start: date = LOYALTY_START
+    spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF, start: date = LOYALTY_START
 ) -> DataFrame:
     """List each business's customer rows that are due a loyalty message."""
-    return select_audiences(Inputs(spark, data_dir), [definitions.loyalty()], as_of, start)
+    inputs, campaigns = Inputs.of(spark, data), [definitions.loyalty()]
+    return select_audiences(inputs, campaigns, as_of, needed_profile(inputs, campaigns, as_of, start))

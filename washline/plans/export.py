@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from washline.operators.calendar import with_iso_timestamps
 from washline.schemas import INT, PAYLOAD, SNAPSHOT, TARGET, TEXT, struct
 from washline.sources.folders import Folder
+from washline.sources.inputs import Data
 from washline.sources.tables import RowsLost
 from washline.sources.workspace import Workspace
 
@@ -67,9 +68,9 @@ def read_documents(folder: Folder) -> DataFrame:
     return folder.spark.read.json(folder.path, schema, mode="FAILFAST").fillna("", SNAPSHOT)
 
 
-def export_target_documents_job(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def export_target_documents_job(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:
     """Export the pending targets as JSON documents. A new export replaces the last only once it is checked."""
-    workspace = Workspace.at(spark, data_dir, out_dir)
+    workspace = Workspace.at(spark, data, out_dir)
     documents = target_documents(workspace.inputs.stored_targets())
     with workspace.versions("target_documents").publishing() as folder:
         write_documents(documents, folder)

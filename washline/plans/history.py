@@ -16,6 +16,7 @@ from washline.operators.suppression import Cooldowns, history_for, is_blocking,
 from washline.plans.campaigns import cooldowns as standard_cooldowns
 from washline.schemas import HISTORY, MESSAGE
 from washline.session import concurrently, cut_lineage
+from washline.sources.inputs import Data
 from washline.sources.workspace import Workspace
 
 # What a history row tells. The customer, text, phone and time of logging may differ between two tellings.
@@ -75,12 +76,12 @@ def suppression_list(history: DataFrame, cooldowns: Cooldowns, as_of: datetime)
     )
 
 
-def append_history_job(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def append_history_job(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:
     """Backfill the history from the feed and return the added rows.
 
     What is missing is judged against the history as it stands, so a rerun, even after a stop, adds nothing twice.
     """
-    workspace = Workspace.at(spark, data_dir, out_dir)
+    workspace = Workspace.at(spark, data, out_dir)
     feed = workspace.inputs.feed()
     missing = missing_history(feed, workspace.history.read())
     added, _, _ = concurrently(
@@ -93,20 +94,20 @@ def append_history_job(spark: SparkSession, data_dir: str, *, out_dir: str | Non
     return flatten(added, "metadata")
 
 
-def validate_messages_job(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def validate_messages_job(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:
     """Quarantine the events that the history refuses, whole, and list each with its reason."""
-    workspace = Workspace.at(spark, data_dir, out_dir)
+    workspace = Workspace.at(spark, data, out_dir)
     quarantined = workspace.save("rejected_events", rejected_events(workspace.inputs.feed())).read()
     return quarantined.groupBy("event_id", "op", *MESSAGE, "reject_reason").agg(*named(n_deliveries="count(*)"))
 
 
-def rekey_message_feed_job(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def rekey_message_feed_job(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:
     """Rewrite message events under their bare business number, which is what the history is keyed by.
 
     Events whose path names an account or a prefixed number would otherwise suppress nobody. The output
     ``rekeyed_feed`` can be ingested like any feed; events of no known business go to ``unkeyed_events``.
     """
-    workspace = Workspace.at(spark, data_dir, out_dir)
+    workspace = Workspace.at(spark, data, out_dir)
     events = cut_lineage(rekey_message_feed(workspace.inputs.feed(), workspace.inputs.tenants()))
     path = F.expr("concat('users/', cnpj, '/campaigns/', campaign_type, '/messages/', message_id)")
     concurrently(
@@ -117,14 +118,14 @@ def rekey_message_feed_job(spark: SparkSession, data_dir: str, *, out_dir: str |
     return events.select("event_id", "segment", "keyed_by", *MESSAGE)
 
 
-def compact_history_job(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def compact_history_job(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:
     """Rewrite the stored history without the copies that redelivered events left in it. No audience changes."""
-    history = Workspace.at(spark, data_dir, out_dir).history
+    history = Workspace.at(spark, data, out_dir).history
     return flatten(history.replace_stored(compact_history(history.read_stored())), "metadata")
 
 
 def last_message_job(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """List each customer's latest message per campaign, and the day from which another is allowed."""
-    return suppression_list(Workspace.at(spark, data_dir, out_dir).inputs.history(), standard_cooldowns(), as_of)
+    return suppression_list(Workspace.at(spark, data, out_dir).inputs.history(), standard_cooldowns(), as_of)

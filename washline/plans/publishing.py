@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from datetime import datetime
-from functools import reduce
+from dataclasses import dataclass
+from datetime import UTC, datetime
+from functools import partial, reduce
+from urllib.parse import quote_plus
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +34,9 @@ from washline.operators.targets import audience_sizes, build_targets, unaddressa
 from washline.plans import campaigns as definitions
 from washline.plans.audiences import select_accounts, select_audiences
 from washline.plans.campaigns import COOLDOWN_DAYS, STANDARD, Campaign, names
-from washline.schemas import BUYER, FLAG, LONG, PAYLOAD, SNAPSHOT, TEXT, struct
+from washline.schemas import BUYER, CAMPAIGN, FLAG, LONG, PAYLOAD, SNAPSHOT, TEXT, struct
 from washline.session import concurrently, cut_lineage
-from washline.sources.inputs import Inputs
+from washline.sources.inputs import Data, Inputs
 from washline.sources.tables import Table
 from washline.sources.workspace import Workspace
 
@@ -63,27 +65,89 @@ class CampaignsFailed(RuntimeError):
         self.errors = dict(errors)
 
 
-def publish(
-    workspace: Workspace, audience: DataFrame, scopes: DataFrame, as_of: datetime, label: str, on_empty: str = "keep"
-) -> DataFrame:
-    """Replace the snapshots of ``scopes`` with an audience, and return the audience as it was computed for that.
+@dataclass(frozen=True)
+class Publisher:
+    """One run's publishing: into which workspace, from which inputs, and at what time.
 
-    Rows that cannot become targets go to the output ``set_aside/<label>``.
+    ``scopes`` gives, for some campaign names, the snapshots that the run is for.
     """
-    spark = workspace.spark
-    audience, table = concurrently(spark, lambda: cut_lineage(audience), workspace.open_targets)
-    in_scope = audience.join(scopes, ["cnpj", "campaign_type"], "left_semi")
-    concurrently(
-        spark,
-        lambda: table.replace(build_targets(audience, scopes, as_of), scopes, on_empty),
-        lambda: workspace.save(f"set_aside/{label}", unaddressable_rows(in_scope)),
-    )
-    return audience
-
-
-def isolate_failures(
-    campaigns: Sequence[Campaign], run: Callable[[Sequence[Campaign]], None]
-) -> dict[str, Exception]:
+
+    workspace: Workspace
+    inputs: Inputs
+    scopes: Callable[[Sequence[str]], DataFrame]
+    as_of: datetime
+    on_empty: str = "keep"
+
+    @classmethod
+    def for_accounts(
+        cls,
+        workspace: Workspace,
+        as_of: datetime,
+        tenant_id: str | None = None,
+        *,
+        inputs: Inputs | None = None,
+        on_empty: str = "keep",
+    ) -> Publisher:
+        """Publish for one account or all. Those that cannot run are listed in the output ``skipped_accounts``."""
+        inputs, accounts = select_accounts(inputs or workspace.inputs, tenant_id)
+        runnable, skipped = split_runnable(accounts)
+        workspace.save("skipped_accounts", skipped)
+        return cls(workspace, inputs, partial(for_campaigns, runnable), as_of, on_empty)
+
+    @classmethod
+    def for_requests(cls, workspace: Workspace, as_of: datetime) -> Publisher:
+        """Publish what the day's requests ask for. Those that cannot run go to the output ``refused_requests``."""
+        inputs = workspace.inputs
+        runnable, refused = split_runnable(resolve_tenants(requests_of_day(inputs.requests(), as_of), inputs.tenants()))
+        # Written out, the scopes have a measured size, so Spark can broadcast them and skip other businesses' folders.
+        served, _ = concurrently(
+            workspace.spark,
+            lambda: workspace.save("served_requests", requested_scopes(runnable, names())).read(),
+            lambda: workspace.save("refused_requests", refused),
+        )
+        return cls(workspace, inputs.of_businesses(served), partial(_of_campaigns, served), as_of)
+
+    def publish(self, audience: DataFrame, campaigns: Sequence[str]) -> DataFrame:
+        """Replace the named campaigns' snapshots with an audience, and return the audience as computed for that.
+
+        Rows that cannot become targets go to the output ``set_aside/<campaigns>``.
+        """
+        workspace, scopes = self.workspace, self.scopes(campaigns)
+        computed, table = concurrently(workspace.spark, lambda: cut_lineage(audience), workspace.open_targets)
+        set_aside = unaddressable_rows(computed).join(scopes, CAMPAIGN, "left_semi")
+        concurrently(
+            workspace.spark,
+            lambda: table.replace(build_targets(computed, scopes, self.as_of), scopes, self.on_empty),
+            lambda: workspace.save(f"set_aside/{quote_plus(' '.join(campaigns))}", set_aside),
+        )
+        return computed
+
+    def publish_all(self, campaigns: Sequence[Campaign], profile: DataFrame | None = None) -> DataFrame:
+        """Select and publish the campaigns, and return the new targets.
+
+        Raises:
+            CampaignsFailed: If any fail, once all the others are published.
+        """
+        published = []
+
+        def run(group: Sequence[Campaign]) -> None:
+            audience = self.publish(select_audiences(self.inputs, group, self.as_of, profile), names(group))
+            published.append(build_targets(audience, self.scopes(names(group)), self.as_of))
+
+        if errors := isolate_failures(campaigns, run):
+            raise CampaignsFailed(errors) from next(iter(errors.values()))
+        return reduce(DataFrame.unionByName, published)
+
+    def run_campaign(self, name: str, rule: AudienceRule) -> DataFrame:
+        """Publish any audience under any campaign name; return its targets with the payload fields that it fills."""
+        if not name:
+            raise ValueError("a campaign needs a name")
+        audience = self.publish(rule(self.inputs, name, self.as_of).withColumn("campaign_type", F.lit(name)), [name])
+        targets = build_targets(audience, self.scopes([name]), self.as_of)
+        return flatten(targets, "data", [field for field in PAYLOAD.names if field in audience.columns])
+
+
+def isolate_failures(campaigns: Sequence[Campaign], run: Callable[[Sequence[Campaign]], None]) -> dict[str, Exception]:
     """Run campaigns together, so that they share their scans. If that fails, run each alone and return the errors."""
     try:
         run(campaigns)
@@ -95,55 +159,6 @@ def isolate_failures(
     return {}
 
 
-def publish_scopes(
-    workspace: Workspace,
-    inputs: Inputs,
-    scopes: DataFrame,
-    campaigns: Sequence[Campaign],
-    as_of: datetime,
-    on_empty: str = "keep",
-) -> DataFrame:
-    """Select and publish ``campaigns`` for ``scopes``, and return the new targets.
-
-    Raises:
-        CampaignsFailed: once every campaign that can be published has been.
-    """
-    audiences = []
-
-    def run(group: Sequence[Campaign]) -> None:
-        audience = select_audiences(inputs, group, as_of)
-        audiences.append(publish(workspace, audience, _of(scopes, group), as_of, "+".join(names(group)), on_empty))
-
-    if errors := isolate_failures(campaigns, run):
-        raise CampaignsFailed(errors) from next(iter(errors.values()))
-    return build_targets(reduce(lambda one, other: one.unionByName(other, True), audiences), scopes, as_of)
-
-
-def publish_for_accounts(
-    workspace: Workspace,
-    campaigns: Sequence[Campaign],
-    as_of: datetime,
-    tenant_id: str | None = None,
-    on_empty: str = "keep",
-) -> DataFrame:
-    """Publish campaigns for one account or all, and return the new targets."""
-    inputs, runnable = _runnable_accounts(workspace, tenant_id)
-    return publish_scopes(workspace, inputs, for_campaigns(runnable, names(campaigns)), campaigns, as_of, on_empty)
-
-
-def run_campaign(
-    workspace: Workspace, name: str, rule: AudienceRule, as_of: datetime, tenant_id: str | None = None
-) -> DataFrame:
-    """Publish any audience under any campaign name; return its targets with the payload fields that it fills."""
-    if not name:
-        raise ValueError("a campaign needs a name")
-    inputs, runnable = _runnable_accounts(workspace, tenant_id)
-    scopes = for_campaigns(runnable, [name])
-    audience = rule(inputs, name, as_of).withColumn("campaign_type", F.lit(name))
-    targets = build_targets(publish(workspace, audience, scopes, as_of, name), scopes, as_of)
-    return flatten(targets, "data", [field for field in PAYLOAD.names if field in audience.columns])
-
-
 def publish_campaigns(workspace: Workspace, as_of: datetime, campaigns: Sequence[Campaign] = STANDARD) -> DataFrame:
     """Publish for all accounts and report on every account and campaign, instead of raising.
 
@@ -151,29 +166,28 @@ def publish_campaigns(workspace: Workspace, as_of: datetime, campaigns: Sequence
     since the sender may be working through them, and does only those that failed or were not reached.
     """
     inputs = workspace.inputs
-    report = Table(workspace.folder / f"run_reports/{int(as_of.timestamp())}", REPORT, ["campaign_type"])
     accounts = all_accounts(inputs.tenants())
+    publisher = Publisher(workspace, inputs, partial(for_campaigns, split_runnable(accounts)[0]), as_of)
+    report = Table(workspace.folder / f"run_reports/{as_of.astimezone(UTC):%Y%m%dT%H%M%SZ}", REPORT, ["campaign_type"])
 
-    def write_report(group: Sequence[Campaign], sizes: DataFrame, failure: str | None) -> None:
+    def write_report(group: Sequence[str], sizes: DataFrame, failure: str | None) -> None:
         counts = ["n_found", "n_targets", "n_replaced"]
         error = F.coalesce(F.expr("nullif(outcome, 'ok')"), F.lit(failure))
-        lines = for_campaigns(accounts, names(group)).withColumns({"success": error.isNull(), "error": error})
+        lines = for_campaigns(accounts, group).withColumns({"success": error.isNull(), "error": error})
         report.replace_partitions(lines.join(sizes.select(*SNAPSHOT, *counts), SNAPSHOT, "left").fillna(0, counts))
 
     def run(group: Sequence[Campaign]) -> None:
-        scopes = for_campaigns(split_runnable(accounts)[0], names(group))
-        stored = cut_lineage(_of(inputs.stored_targets(), group).groupBy(*SNAPSHOT).agg(*named(n_stored="count(*)")))
-        audience = publish(workspace, select_audiences(inputs, group, as_of), scopes, as_of, "+".join(names(group)))
-        sizes = audience_sizes(audience, scopes).join(stored, SNAPSHOT, "left")
-        write_report(group, sizes.selectExpr("*", "IF(n_targets > 0, n_stored, 0) AS n_replaced"), None)
-        for campaign in group:
-            report.folder.mark(f"_DONE_{campaign.name}")
-
-    if remaining := [each for each in campaigns if not report.folder.is_marked(f"_DONE_{each.name}")]:
-        errors = isolate_failures(remaining, run)
-        for campaign in remaining:
-            if campaign.name in errors:
-                write_report([campaign], report.empty(), _summary(errors[campaign.name]))
+        group_names = names(group)
+        stored = cut_lineage(_of_campaigns(inputs.stored_targets(), group_names).groupBy(*SNAPSHOT).count())
+        audience = publisher.publish(select_audiences(inputs, group, as_of), group_names)
+        sizes = audience_sizes(audience, publisher.scopes(group_names)).join(stored, SNAPSHOT, "left")
+        write_report(group_names, sizes.selectExpr("*", "IF(n_targets > 0, count, 0) AS n_replaced"), None)
+        for name in group_names:
+            report.folder.mark(f"_DONE_{quote_plus(name)}")
+
+    if remaining := [each for each in campaigns if not report.folder.is_marked(f"_DONE_{quote_plus(each.name)}")]:
+        for name, error in isolate_failures(remaining, run).items():
+            write_report([name], report.empty(), _summary(error))
     return report.read()
 
 
@@ -192,55 +206,55 @@ def signed_up_without_buying(
 
 def birthday_campaign_job(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     out_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     tenant_id: str | None = None,
 ) -> DataFrame:
     """Publish the customers whose birthday is today and who have not been congratulated yet."""
-    return _publish_one(Workspace.at(spark, data_dir, out_dir), definitions.birthday(), as_of, tenant_id)
+    return _publish_one(Workspace.at(spark, data, out_dir), definitions.birthday(), as_of, tenant_id)
 
 
 def welcome_campaign_job(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     out_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     tenant_id: str | None = None,
 ) -> DataFrame:
     """Publish the customers who registered yesterday and have never been welcomed."""
-    return _publish_one(Workspace.at(spark, data_dir, out_dir), definitions.welcome(), as_of, tenant_id)
+    return _publish_one(Workspace.at(spark, data, out_dir), definitions.welcome(), as_of, tenant_id)
 
 
 def reactivation_campaign_job(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     out_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     tenant_id: str | None = None,
 ) -> DataFrame:
     """Publish the buyers who have been away for 90 days or more and were not invited back in the last 30."""
-    return _publish_one(Workspace.at(spark, data_dir, out_dir), definitions.reactivation(), as_of, tenant_id)
+    return _publish_one(Workspace.at(spark, data, out_dir), definitions.reactivation(), as_of, tenant_id)
 
 
 def loyalty_campaign_job(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     out_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     tenant_id: str | None = None,
 ) -> DataFrame:
     """Publish the buyers with five or more purchases who had no voucher or loyalty message in the last 30 days."""
-    return _publish_one(Workspace.at(spark, data_dir, out_dir), definitions.loyalty(), as_of, tenant_id)
+    return _publish_one(Workspace.at(spark, data, out_dir), definitions.loyalty(), as_of, tenant_id)
 
 
 def run_all_tenants_job(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     out_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
@@ -250,14 +264,21 @@ def run_all_tenants_job(
 
     A snapshot whose audience is empty today keeps its old targets unless ``on_empty`` is ``"clear"``.
     """
-    workspace = Workspace.at(spark, data_dir, out_dir)
-    publish_for_accounts(workspace, STANDARD, as_of, on_empty=on_empty)
+    workspace = Workspace.at(spark, data, out_dir)
+    Publisher.for_accounts(workspace, as_of, on_empty=on_empty).publish_all(STANDARD)
     return flatten(workspace.inputs.stored_targets(), "data")
 
 
+def replace_targets_job(
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The daily run in its strict form, in which an empty audience also empties its snapshot."""
+    return run_all_tenants_job(spark, data, out_dir=out_dir, as_of=as_of, on_empty="clear")
+
+
 def run_requested_campaigns_job(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     out_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
@@ -268,30 +289,24 @@ def run_requested_campaigns_job(
 
     With ``tenant_id``, serve that one account directly instead of the request log.
     """
-    workspace, campaigns = Workspace.at(spark, data_dir, out_dir), definitions.choose(campaign)
-    if tenant_id is not None:
-        return flatten(publish_for_accounts(workspace, campaigns, as_of, tenant_id), "data")
-    inputs = workspace.inputs
-    runnable, refused = split_runnable(resolve_tenants(requests_of_day(inputs.requests(), as_of), inputs.tenants()))
-    # Written out, the scopes have a measured size, so Spark can broadcast them and skip other businesses' folders.
-    scopes, _ = concurrently(
-        spark,
-        lambda: workspace.save("served_requests", requested_scopes(runnable, names(campaigns))).read(),
-        lambda: workspace.save("refused_requests", refused),
-    )
-    return flatten(publish_scopes(workspace, inputs.of_businesses(scopes), scopes, campaigns, as_of), "data")
+    workspace, campaigns = Workspace.at(spark, data, out_dir), definitions.choose(campaign)
+    if tenant_id is None:
+        publisher = Publisher.for_requests(workspace, as_of)
+    else:
+        publisher = Publisher.for_accounts(workspace, as_of, tenant_id)
+    return flatten(publisher.publish_all(campaigns), "data")
 
 
 def publish_campaigns_job(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Do the daily run and report outcome and audience size per account and campaign, failures included."""
-    return publish_campaigns(Workspace.at(spark, data_dir, out_dir), as_of)
+    return publish_campaigns(Workspace.at(spark, data, out_dir), as_of)
 
 
 def run_campaign_job(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     out_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
@@ -300,29 +315,22 @@ def run_campaign_job(
     rule: AudienceRule = signed_up_without_buying,
 ) -> DataFrame:
     """Publish a campaign of your own; by default, a promotion for recent sign-ups who have not bought yet."""
-    return run_campaign(Workspace.at(spark, data_dir, out_dir), campaign, rule, as_of, tenant_id)
+    return Publisher.for_accounts(Workspace.at(spark, data, out_dir), as_of, tenant_id).run_campaign(campaign, rule)
 
 
-def resolve_tenants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_tenants_job(spark: SparkSession, data: Data) -> DataFrame:
     """Find the business behind every logged request, or the reason why the request cannot run."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return resolve_tenants(inputs.requests().drop("requested_at"), inputs.tenants())
 
 
 def _publish_one(workspace: Workspace, campaign: Campaign, as_of: datetime, tenant_id: str | None) -> DataFrame:
-    return flatten(publish_for_accounts(workspace, [campaign], as_of, tenant_id), "data", campaign.payload)
-
-
-def _runnable_accounts(workspace: Workspace, tenant_id: str | None) -> tuple[Inputs, DataFrame]:
-    """The accounts that can run and the inputs they need. The others are listed in ``skipped_accounts``."""
-    inputs, accounts = select_accounts(workspace.inputs, tenant_id)
-    runnable, skipped = split_runnable(accounts)
-    workspace.save("skipped_accounts", skipped)
-    return inputs, runnable
+    targets = Publisher.for_accounts(workspace, as_of, tenant_id).publish_all([campaign])
+    return flatten(targets, "data", campaign.payload)
 
 
-def _of(rows: DataFrame, campaigns: Sequence[Campaign]) -> DataFrame:
-    return rows.where(F.col("campaign_type").isin(names(campaigns)))
+def _of_campaigns(rows: DataFrame, campaigns: Sequence[str]) -> DataFrame:
+    return rows.where(F.col("campaign_type").isin(*campaigns))
 
 
 def _summary(error: Exception) -> str:

@@ -24,7 +24,7 @@ from washline.operators.suppression import history_for
 from washline.plans.audiences import match_rules
 from washline.plans.campaigns import STANDARD, Campaign, cooldowns, names
 from washline.schemas import BUYER, CAMPAIGN, DAY, LONG, RECIPIENT, TEXT, struct
-from washline.sources.inputs import Inputs
+from washline.sources.inputs import Data, Inputs
 from washline.sources.tables import Table
 from washline.sources.workspace import Workspace
 
@@ -140,13 +140,13 @@ def send_calendar(inputs: Inputs, span: Span, campaigns: Sequence[Campaign] = ST
 
 
 def audience_backfill_job(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF, days: int = 30
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF, days: int = 30
 ) -> DataFrame:
     """Recompute the audience sizes of the last ``days`` daily runs, each as the data stood at its run time.
 
     Results are kept in a folder per run date, so running a date again replaces that date only.
     """
-    workspace = Workspace.at(spark, data_dir, out_dir)
+    workspace = Workspace.at(spark, data, out_dir)
     span = Span(run_day(as_of, 1 - days), run_day(as_of), wall_time(as_of).time())
     table = Table(workspace.folder / "audience_backfill", BACKFILL, ["run_date"])
     # A row without a business marks each date as run, and replaces the date's folder even if nobody is selected.
@@ -156,10 +156,10 @@ def audience_backfill_job(
 
 
 def send_calendar_job(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF, days: int = 60
+    spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF, days: int = 60
 ) -> DataFrame:
     """Plan the messages of the next ``days`` days, today included, assuming no new customers or sales."""
-    return send_calendar(Inputs(spark, data_dir), Span(run_day(as_of), run_day(as_of, days - 1)))
+    return send_calendar(Inputs.of(spark, data), Span(run_day(as_of), run_day(as_of, days - 1)))
 
 
 def _each_day(rows: DataFrame, first: Column, last: Column) -> DataFrame:

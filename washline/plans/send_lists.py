@@ -16,7 +16,7 @@ from washline.plans.audiences import run_all_campaigns
 from washline.plans.campaigns import loyalty, names
 from washline.schemas import RECIPIENT, TARGET
 from washline.session import cut_lineage
-from washline.sources.inputs import Inputs
+from washline.sources.inputs import Data, Inputs
 
 HOLDOUT_SHARE = 0.1
 _HOLDOUT_LOTS = 1_000_000
@@ -54,19 +54,19 @@ def holdout_split(targets: DataFrame, tenants: DataFrame, share: float = HOLDOUT
     return with_settings(targets, tenants).select(*TARGET, (lot < round(share * _HOLDOUT_LOTS)).alias("held_out"))
 
 
-def order_by_purchases_job(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def order_by_purchases_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Put each account's loyalty audience in sending order, best customers first."""
-    return order_by_purchases(run_all_campaigns(Inputs(spark, data_dir), as_of, campaigns=[loyalty()]))
+    return order_by_purchases(run_all_campaigns(Inputs.of(spark, data), as_of, campaigns=[loyalty()]))
 
 
-def one_message_per_phone_job(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def one_message_per_phone_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Build today's send list so that no phone gets two messages, from two campaigns or for two customers."""
-    return one_message_per_phone(run_all_campaigns(Inputs(spark, data_dir), as_of), names())
+    return one_message_per_phone(run_all_campaigns(Inputs.of(spark, data), as_of), names())
 
 
 def holdout_split_job(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF, share: float = HOLDOUT_SHARE
+    spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF, share: float = HOLDOUT_SHARE
 ) -> DataFrame:
     """Hold back a stable random part of today's targets as a control group for measuring the campaigns."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return holdout_split(run_all_campaigns(inputs, as_of), inputs.tenants(), share)

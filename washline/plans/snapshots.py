@@ -21,6 +21,7 @@ from washline.plans.audiences import run_all_campaigns
 from washline.plans.campaigns import names
 from washline.schemas import SNAPSHOT, TARGET
 from washline.session import concurrently
+from washline.sources.inputs import Data
 from washline.sources.targets import scan_targets
 from washline.sources.workspace import Workspace
 
@@ -79,7 +80,7 @@ def stale_targets(stored: DataFrame, fresh: DataFrame, tenants: DataFrame, as_of
 
 def scan_targets_job(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     out_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
@@ -87,33 +88,33 @@ def scan_targets_job(
     campaign: str | None = None,
 ) -> DataFrame:
     """Show the size, sending progress and age of every stored snapshot, or of a single one."""
-    stored = Workspace.at(spark, data_dir, out_dir).inputs.stored_targets()
+    stored = Workspace.at(spark, data, out_dir).inputs.stored_targets()
     return snapshot_progress(scan_targets(stored, tenant_id, campaign), as_of)
 
 
 def target_snapshot_diff_job(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Preview a run: who would enter, leave or stay in each audience, compared with the stored targets."""
-    inputs = Workspace.at(spark, data_dir, out_dir).inputs
+    inputs = Workspace.at(spark, data, out_dir).inputs
     return target_snapshot_diff(inputs.stored_targets(), run_all_campaigns(inputs, as_of))
 
 
 def merge_targets_job(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Publish like the daily run, but without resetting the sender's progress on customers who stay."""
-    workspace = Workspace.at(spark, data_dir, out_dir)
+    workspace = Workspace.at(spark, data, out_dir)
     table = workspace.open_targets()
     table.rewrite(keep_progress(run_all_campaigns(workspace.inputs, as_of), table.read()))
     return flatten(table.read(), "data")
 
 
 def clear_targets_job(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Empty the snapshots that today's valid requests name, and return the targets that remain."""
-    workspace = Workspace.at(spark, data_dir, out_dir)
+    workspace = Workspace.at(spark, data, out_dir)
     inputs = workspace.inputs
     runnable, _ = split_runnable(resolve_tenants(requests_of_day(inputs.requests(), as_of), inputs.tenants()))
     table = workspace.open_targets()
@@ -122,10 +123,10 @@ def clear_targets_job(
 
 
 def purge_stale_targets_job(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Remove the old targets that no daily run would replace, and list them in the output ``purged_targets``."""
-    workspace = Workspace.at(spark, data_dir, out_dir)
+    workspace = Workspace.at(spark, data, out_dir)
     inputs = workspace.inputs
     stale = stale_targets(inputs.stored_targets(), run_all_campaigns(inputs, as_of), inputs.tenants(), as_of)
     purged, table = concurrently(spark, lambda: workspace.save("purged_targets", stale).read(), workspace.open_targets)

@@ -16,90 +16,90 @@ from washline.operators import accounts, calendar, contacts, feed, purchases, su
 from washline.plans.audiences import select_audiences
 from washline.plans.campaigns import COOLDOWN_DAYS, STANDARD, names
 from washline.schemas import BUYER
-from washline.sources.inputs import Inputs
+from washline.sources.inputs import Data, Inputs
 
 
-def scan_customers_job(spark: SparkSession, data_dir: str, *, cnpjs: Sequence[str] | None = None) -> DataFrame:
+def scan_customers_job(spark: SparkSession, data: Data, *, cnpjs: Sequence[str] | None = None) -> DataFrame:
     """Read the customers of all businesses, or of ``cnpjs``."""
-    return Inputs(spark, data_dir, cnpjs).customers()
+    return Inputs.of(spark, data).of_businesses(cnpjs).customers()
 
 
-def scan_sales_job(spark: SparkSession, data_dir: str, *, cnpjs: Sequence[str] | None = None) -> DataFrame:
+def scan_sales_job(spark: SparkSession, data: Data, *, cnpjs: Sequence[str] | None = None) -> DataFrame:
     """Read the sales of all businesses, or of ``cnpjs``."""
-    return Inputs(spark, data_dir, cnpjs).sales()
+    return Inputs.of(spark, data).of_businesses(cnpjs).sales()
 
 
-def scan_history_job(spark: SparkSession, data_dir: str, *, cnpjs: Sequence[str] | None = None) -> DataFrame:
+def scan_history_job(spark: SparkSession, data: Data, *, cnpjs: Sequence[str] | None = None) -> DataFrame:
     """Read the message history of all businesses, or of ``cnpjs``."""
-    return flatten(Inputs(spark, data_dir, cnpjs).history(), "metadata")
+    return flatten(Inputs.of(spark, data).of_businesses(cnpjs).history(), "metadata")
 
 
-def project_contacts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_contacts_job(spark: SparkSession, data: Data) -> DataFrame:
     """Show customers as contacts, keyed by the text id that messages use."""
-    return contacts.project_contacts(Inputs(spark, data_dir).customers())
+    return contacts.project_contacts(Inputs.of(spark, data).customers())
 
 
-def reachable_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def reachable_customers_job(spark: SparkSession, data: Data) -> DataFrame:
     """List the customer rows whose phone has enough digits to dial."""
-    return contacts.reachable_customers(Inputs(spark, data_dir).customers())
+    return contacts.reachable_customers(Inputs.of(spark, data).customers())
 
 
-def birthday_today_job(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def birthday_today_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """List the customer rows with a birthday today, reachable or not."""
-    return contacts.birthday_today(Inputs(spark, data_dir).customers(), as_of)
+    return contacts.birthday_today(Inputs.of(spark, data).customers(), as_of)
 
 
 def registered_days_ago_job(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF, days: int = 1
+    spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF, days: int = 1
 ) -> DataFrame:
     """List the customer rows registered yesterday, or ``days`` ago."""
-    return contacts.registered_days_ago(Inputs(spark, data_dir).customers(), as_of, days)
+    return contacts.registered_days_ago(Inputs.of(spark, data).customers(), as_of, days)
 
 
-def with_run_date_job(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def with_run_date_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Show every customer row with the business day that the run judges it on."""
-    return calendar.with_run_date(Inputs(spark, data_dir).customers(), as_of)
+    return calendar.with_run_date(Inputs.of(spark, data).customers(), as_of)
 
 
-def with_iso_timestamps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def with_iso_timestamps_job(spark: SparkSession, data: Data) -> DataFrame:
     """Show every customer's birth and registration as the text that a target would carry."""
     dates = {"birth_date": "birth_ts", "registration_date": "registered_ts"}
-    return calendar.with_iso_timestamps(Inputs(spark, data_dir).customers(), dates)
+    return calendar.with_iso_timestamps(Inputs.of(spark, data).customers(), dates)
 
 
-def with_local_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def with_local_dates_job(spark: SparkSession, data: Data) -> DataFrame:
     """Show every sale with the business day that it counts for."""
-    return calendar.with_local_dates(Inputs(spark, data_dir).sales(), {"sale_day": "sold_at"})
+    return calendar.with_local_dates(Inputs.of(spark, data).sales(), {"sale_day": "sold_at"})
 
 
-def with_days_since_job(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def with_days_since_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Show every sale with its age in business calendar days."""
-    return calendar.with_days_since(Inputs(spark, data_dir).sales(), {"age_days": "sold_at"}, as_of)
+    return calendar.with_days_since(Inputs.of(spark, data).sales(), {"age_days": "sold_at"}, as_of)
 
 
-def successful_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def successful_sales_job(spark: SparkSession, data: Data) -> DataFrame:
     """List the sales that were paid for."""
-    return purchases.successful_sales(Inputs(spark, data_dir).sales())
+    return purchases.successful_sales(Inputs.of(spark, data).sales())
 
 
-def sales_in_period_job(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def sales_in_period_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """List the sales dated within the loyalty period, successful or not."""
-    return purchases.sales_in_period(Inputs(spark, data_dir).sales(), as_of)
+    return purchases.sales_in_period(Inputs.of(spark, data).sales(), as_of)
 
 
-def recent_voucher_sales_job(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def recent_voucher_sales_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """List the voucher payments that are recent enough to exclude their buyer."""
-    return purchases.recent_voucher_sales(Inputs(spark, data_dir).sales(), as_of)
+    return purchases.recent_voucher_sales(Inputs.of(spark, data).sales(), as_of)
 
 
-def recent_voucher_users_job(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def recent_voucher_users_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """List the buyers who recently paid with a voucher."""
-    return purchases.recent_voucher_users(Inputs(spark, data_dir).sales(), as_of)
+    return purchases.recent_voucher_users(Inputs.of(spark, data).sales(), as_of)
 
 
-def purchase_profile_job(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def purchase_profile_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Show each buyer's recency, loyalty-period totals and recent voucher use, selected or not."""
-    return purchases.purchase_profile(Inputs(spark, data_dir).sales(), as_of).select(
+    return purchases.purchase_profile(Inputs.of(spark, data).sales(), as_of).select(
         *BUYER,
         "last_purchase_ts",
         "days_since_last_purchase",
@@ -110,108 +110,108 @@ def purchase_profile_job(spark: SparkSession, data_dir: str, *, as_of: datetime
     )
 
 
-def purchase_recency_job(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def purchase_recency_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Show each buyer's latest purchase and how many days ago it was."""
-    return purchases.purchase_recency(Inputs(spark, data_dir).sales(), as_of)
+    return purchases.purchase_recency(Inputs.of(spark, data).sales(), as_of)
 
 
-def purchase_stats_job(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def purchase_stats_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Show count, spend and latest purchase of everyone who bought in the loyalty period."""
-    return purchases.purchase_stats(Inputs(spark, data_dir).sales(), as_of)
+    return purchases.purchase_stats(Inputs.of(spark, data).sales(), as_of)
 
 
-def inactive_buyers_job(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def inactive_buyers_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """List the buyers who have been away for 90 days or more, whether or not they are known customers."""
-    return purchases.inactive_buyers(purchase_recency_job(spark, data_dir, as_of=as_of))
+    return purchases.inactive_buyers(purchase_recency_job(spark, data, as_of=as_of))
 
 
-def frequent_buyers_job(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def frequent_buyers_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """List the buyers with five or more purchases in the loyalty period, whether or not they are known customers."""
-    return purchases.frequent_buyers(purchase_stats_job(spark, data_dir, as_of=as_of))
+    return purchases.frequent_buyers(purchase_stats_job(spark, data, as_of=as_of))
 
 
-def join_purchases_job(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def join_purchases_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Show the contacts who bought in the loyalty period, each with the totals of their tax number."""
-    stats = purchase_stats_job(spark, data_dir, as_of=as_of)
-    return purchases.join_purchases(project_contacts_job(spark, data_dir), stats)
+    stats = purchase_stats_job(spark, data, as_of=as_of)
+    return purchases.join_purchases(project_contacts_job(spark, data), stats)
 
 
-def exclude_voucher_users_job(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def exclude_voucher_users_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """List the contacts that no recent voucher payment excludes."""
-    users = recent_voucher_users_job(spark, data_dir, as_of=as_of)
-    return purchases.exclude_voucher_users(project_contacts_job(spark, data_dir), users)
+    users = recent_voucher_users_job(spark, data, as_of=as_of)
+    return purchases.exclude_voucher_users(project_contacts_job(spark, data), users)
 
 
-def history_for_job(spark: SparkSession, data_dir: str, *, campaign: str = "loyalty") -> DataFrame:
+def history_for_job(spark: SparkSession, data: Data, *, campaign: str = "loyalty") -> DataFrame:
     """List the history rows that one campaign takes into account."""
-    return flatten(suppression.history_for(Inputs(spark, data_dir).history(), campaign), "metadata")
+    return flatten(suppression.history_for(Inputs.of(spark, data).history(), campaign), "metadata")
 
 
-def join_last_message_job(spark: SparkSession, data_dir: str, *, campaign: str = "loyalty") -> DataFrame:
+def join_last_message_job(spark: SparkSession, data: Data, *, campaign: str = "loyalty") -> DataFrame:
     """Show every contact with the time at which one campaign last messaged them."""
-    history = Inputs(spark, data_dir).history()
-    return suppression.join_last_message(project_contacts_job(spark, data_dir), history, campaign)
+    history = Inputs.of(spark, data).history()
+    return suppression.join_last_message(project_contacts_job(spark, data), history, campaign)
 
 
 def past_cooldown_job(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     as_of: datetime = DEFAULT_AS_OF,
     campaign: str = "loyalty",
     days: int = COOLDOWN_DAYS,
 ) -> DataFrame:
     """List the contacts whom one campaign's cooldown does not hold back."""
-    return suppression.past_cooldown(join_last_message_job(spark, data_dir, campaign=campaign), as_of, days)
+    return suppression.past_cooldown(join_last_message_job(spark, data, campaign=campaign), as_of, days)
 
 
-def never_messaged_job(spark: SparkSession, data_dir: str, *, campaign: str = "welcome") -> DataFrame:
+def never_messaged_job(spark: SparkSession, data: Data, *, campaign: str = "welcome") -> DataFrame:
     """List the contacts whom one campaign has never messaged."""
-    history = Inputs(spark, data_dir).history()
-    return suppression.never_messaged(project_contacts_job(spark, data_dir), history, campaign)
+    history = Inputs.of(spark, data).history()
+    return suppression.never_messaged(project_contacts_job(spark, data), history, campaign)
 
 
-def to_targets_job(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def to_targets_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Show all four audiences in the shape of targets, before repeated customers are merged."""
-    return flatten(_shaped_audiences(spark, data_dir, as_of), "data")
+    return flatten(_shaped_audiences(spark, data, as_of), "data")
 
 
-def dedupe_targets_job(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def dedupe_targets_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Show which row is kept for each selected customer of each business."""
-    return flatten(targets.dedupe_targets(_shaped_audiences(spark, data_dir, as_of)), "data")
+    return flatten(targets.dedupe_targets(_shaped_audiences(spark, data, as_of)), "data")
 
 
-def mark_pending_job(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def mark_pending_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Show each business's finished targets, also those of businesses that have no account to publish them."""
-    kept = targets.dedupe_targets(_shaped_audiences(spark, data_dir, as_of))
+    kept = targets.dedupe_targets(_shaped_audiences(spark, data, as_of))
     return flatten(targets.mark_pending(kept, as_of), "data")
 
 
-def audience_sizes_job(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def audience_sizes_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Count the rows found and the targets they make for every account and campaign, without publishing."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     runnable, _ = accounts.split_runnable(accounts.all_accounts(inputs.tenants()))
     return targets.audience_sizes(select_audiences(inputs, STANDARD, as_of), accounts.for_campaigns(runnable, names()))
 
 
-def status_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_changes_job(spark: SparkSession, data: Data) -> DataFrame:
     """List the feed's updates that change a message's status."""
-    return feed.change_summary(feed.status_changes(_message_changes(spark, data_dir)))
+    return feed.change_summary(feed.status_changes(_message_changes(spark, data)))
 
 
-def created_to_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def created_to_history_job(spark: SparkSession, data: Data) -> DataFrame:
     """Show the history rows that the feed's creates make."""
-    return flatten(feed.created_to_history(_message_changes(spark, data_dir)), "metadata")
+    return flatten(feed.created_to_history(_message_changes(spark, data)), "metadata")
 
 
-def status_change_to_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_change_to_history_job(spark: SparkSession, data: Data) -> DataFrame:
     """Show the history rows that the feed's status changes make."""
-    return flatten(feed.status_change_to_history(_message_changes(spark, data_dir)), "metadata")
+    return flatten(feed.status_change_to_history(_message_changes(spark, data)), "metadata")
 
 
-def _shaped_audiences(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
-    return targets.to_targets(select_audiences(Inputs(spark, data_dir), STANDARD, as_of))
+def _shaped_audiences(spark: SparkSession, data: Data, as_of: datetime) -> DataFrame:
+    return targets.to_targets(select_audiences(Inputs.of(spark, data), STANDARD, as_of))
 
 
-def _message_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.message_changes(Inputs(spark, data_dir).feed())
+def _message_changes(spark: SparkSession, data: Data) -> DataFrame:
+    return feed.message_changes(Inputs.of(spark, data).feed())

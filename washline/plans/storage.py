@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from washline.functions.columns import named
 from washline.session import concurrently
 from washline.sources.folders import Folder
-from washline.sources.inputs import Inputs, input_table
+from washline.sources.inputs import Data, Inputs, input_table
 from washline.sources.tables import Table
 from washline.sources.workspace import Workspace
 
@@ -45,10 +45,10 @@ def table_inventory(inputs: Inputs) -> DataFrame:
 
 
 def scan_business_tables_job(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cnpjs: Sequence[str] | None = None
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, cnpjs: Sequence[str] | None = None
 ) -> DataFrame:
     """Store customers, sales and history per business, and account for the rows read back, of all or of ``cnpjs``."""
-    workspace = Workspace.at(spark, data_dir, out_dir)
+    workspace = Workspace.at(spark, data, out_dir)
     with workspace.versions("by_business").publishing() as folder:
         stored = store_by_business(workspace.inputs, folder)
     return table_inventory(stored.of_businesses(cnpjs))

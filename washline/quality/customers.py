@@ -11,7 +11,7 @@ from washline.functions.identifiers import dialling_number, digit_count, e164_nu
 from washline.operators.contacts import normalize_phones, project_contacts, reachable_customers
 from washline.schemas import CUSTOMER, CUSTOMERS
 from washline.session import concurrently
-from washline.sources.inputs import Inputs
+from washline.sources.inputs import Data, Inputs
 from washline.sources.workspace import Workspace
 
 
@@ -77,9 +77,9 @@ def e164_phones(customers: DataFrame) -> DataFrame:
     return both.selectExpr("*", "e164 <=> concat('+', dialled) AS agrees")
 
 
-def normalize_phones_job(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def normalize_phones_job(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:
     """Write contacts with a phone in dialling form, and apart from them those whose phone is unusable."""
-    workspace = Workspace.at(spark, data_dir, out_dir)
+    workspace = Workspace.at(spark, data, out_dir)
     clean, rejected = normalize_phones(project_contacts(workspace.inputs.customers()))
     clean, rejected = concurrently(
         spark,
@@ -91,9 +91,9 @@ def normalize_phones_job(spark: SparkSession, data_dir: str, *, out_dir: str | N
     )
 
 
-def dedupe_customers_job(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def dedupe_customers_job(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:
     """Write one contact record per customer, by business, and set aside the rows that have no id."""
-    workspace = Workspace.at(spark, data_dir, out_dir)
+    workspace = Workspace.at(spark, data, out_dir)
     customers = workspace.inputs.customers()
     cleaned, _ = concurrently(
         spark,
@@ -103,11 +103,11 @@ def dedupe_customers_job(spark: SparkSession, data_dir: str, *, out_dir: str | N
     return cleaned.read()
 
 
-def contact_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def contact_quality_report_job(spark: SparkSession, data: Data) -> DataFrame:
     """Show per business what in its customer list keeps people out of campaigns or lets them in twice."""
-    return contact_quality_report(Inputs(spark, data_dir).customers())
+    return contact_quality_report(Inputs.of(spark, data).customers())
 
 
-def e164_phones_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def e164_phones_job(spark: SparkSession, data: Data) -> DataFrame:
     """Put phones in true international form, and show where the campaigns would dial another number."""
-    return e164_phones(Inputs(spark, data_dir).customers())
+    return e164_phones(Inputs.of(spark, data).customers())

@@ -12,7 +12,7 @@ from washline.operators.components import connect
 from washline.operators.edit_distance import CROWD, similar_texts
 from washline.operators.skew import lookup
 from washline.session import cut_lineage
-from washline.sources.inputs import Inputs
+from washline.sources.inputs import Data, Inputs
 
 
 def near_duplicate_customers(customers: DataFrame, crowd: int = CROWD) -> DataFrame:
@@ -73,11 +73,11 @@ def customer_identity_clusters(customers: DataFrame) -> DataFrame:
     return sized.selectExpr("cnpj", "id", "cluster_id", "coalesce(cluster_size, 1) AS cluster_size")
 
 
-def near_duplicate_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_duplicate_customers_job(spark: SparkSession, data: Data) -> DataFrame:
     """Find people who registered twice at one business under slightly different names."""
-    return near_duplicate_customers(Inputs(spark, data_dir).customers())
+    return near_duplicate_customers(Inputs.of(spark, data).customers())
 
 
-def customer_identity_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_identity_clusters_job(spark: SparkSession, data: Data) -> DataFrame:
     """Group the customer records that chains of shared tax numbers and phones connect."""
-    return customer_identity_clusters(Inputs(spark, data_dir).customers())
+    return customer_identity_clusters(Inputs.of(spark, data).customers())

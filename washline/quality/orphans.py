@@ -9,7 +9,7 @@ from washline.functions.identifiers import digits
 from washline.operators.purchases import purchases
 from washline.operators.skew import lookup
 from washline.schemas import BUYER, CUSTOMER
-from washline.sources.inputs import Inputs
+from washline.sources.inputs import Data, Inputs
 
 
 def unmatched_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
@@ -40,13 +40,13 @@ def orphan_history(history: DataFrame, customers: DataFrame) -> DataFrame:
     return lookup(orphans, ids, ["cnpj", "unpadded"], "left").drop("unpadded")
 
 
-def unmatched_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_sales_job(spark: SparkSession, data: Data) -> DataFrame:
     """Find the buyers whom no campaign can reach, and those whom only punctuation hides."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return unmatched_sales(inputs.sales(), inputs.customers())
 
 
-def orphan_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_history_job(spark: SparkSession, data: Data) -> DataFrame:
     """Find the history that blocks nobody because its customer id matches no customer."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return orphan_history(inputs.history(), inputs.customers())

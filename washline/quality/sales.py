@@ -13,6 +13,7 @@ from washline.functions.identifiers import has_nonzero_digit, is_bare_cpf
 from washline.operators.skew import repeat_rows
 from washline.schemas import SALES
 from washline.session import concurrently, cut_lineage
+from washline.sources.inputs import Data
 from washline.sources.workspace import Workspace
 
 
@@ -32,10 +33,10 @@ def judge_sales(sales: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def validate_sales_job(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Write the sound sales by business, quarantine every other row with its reason, and total both."""
-    workspace = Workspace.at(spark, data_dir, out_dir)
+    workspace = Workspace.at(spark, data, out_dir)
     judged = cut_lineage(judge_sales(workspace.inputs.sales(), as_of))
     concurrently(
         spark,

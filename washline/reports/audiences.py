@@ -29,7 +29,7 @@ from washline.operators.targets import dedupe_targets, to_targets
 from washline.plans.audiences import candidates, eligible_rows, run_all_campaigns
 from washline.plans.campaigns import STANDARD, Campaign, cooldowns, names
 from washline.schemas import CAMPAIGN, CUSTOMER, MESSAGE, RECIPIENT
-from washline.sources.inputs import Inputs
+from washline.sources.inputs import Data, Inputs
 
 # The settings to try: idle days for reactivation, purchases for loyalty, and days of cooldown for both.
 SWEEP_THRESHOLDS = {"reactivation": [30, 60, 90, 120, 180], "loyalty": [3, 5, 8, 12, 20]}
@@ -155,32 +155,32 @@ def failed_send_retries(inputs: Inputs, as_of: datetime, campaigns: Sequence[Cam
     return waiting.join(held_by_failures, RECIPIENT).select(*RECIPIENT, "phone", "n_failed")
 
 
-def audience_funnel_job(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def audience_funnel_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Show per business and campaign how many customers each selection step lets through."""
-    return audience_funnel(Inputs(spark, data_dir), as_of)
+    return audience_funnel(Inputs.of(spark, data), as_of)
 
 
-def exclusion_reasons_job(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def exclusion_reasons_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Say why a customer who meets a campaign's rule gets no message today."""
-    return exclusion_reasons(Inputs(spark, data_dir), as_of)
+    return exclusion_reasons(Inputs.of(spark, data), as_of)
 
 
-def audience_overlap_job(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def audience_overlap_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Count how many customers would hear from each combination of campaigns today."""
-    return audience_overlap(run_all_campaigns(Inputs(spark, data_dir), as_of))
+    return audience_overlap(run_all_campaigns(Inputs.of(spark, data), as_of))
 
 
-def threshold_sweep_job(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def threshold_sweep_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Size the reactivation and loyalty audiences under other thresholds and cooldowns."""
-    return threshold_sweep(Inputs(spark, data_dir), as_of)
+    return threshold_sweep(Inputs.of(spark, data), as_of)
 
 
-def missed_welcomes_job(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def missed_welcomes_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Find the customers whose one day for a welcome passed without a message."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return missed_welcomes(inputs.customers(), inputs.history(), as_of)
 
 
-def failed_send_retries_job(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def failed_send_retries_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Find the customers who are in a cooldown only because of messages that never reached them."""
-    return failed_send_retries(Inputs(spark, data_dir), as_of)
+    return failed_send_retries(Inputs.of(spark, data), as_of)

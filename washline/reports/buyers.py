@@ -23,7 +23,7 @@ from washline.operators.purchases import (
     sales_through,
 )
 from washline.schemas import BUYER
-from washline.sources.inputs import Inputs
+from washline.sources.inputs import Data, Inputs
 
 
 def daily_sales(sales: DataFrame) -> DataFrame:
@@ -182,31 +182,31 @@ def best_send_time(sales: DataFrame) -> DataFrame:
     )
 
 
-def daily_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_sales_job(spark: SparkSession, data: Data) -> DataFrame:
     """Report each business's sales, buyers and voucher use per day, with trailing 30-day revenue."""
-    return daily_sales(Inputs(spark, data_dir).sales())
+    return daily_sales(Inputs.of(spark, data).sales())
 
 
-def cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention_job(spark: SparkSession, data: Data) -> DataFrame:
     """Follow each month's first-time buyers: how many keep buying, and what they spend."""
-    return cohort_retention(Inputs(spark, data_dir).sales())
+    return cohort_retention(Inputs.of(spark, data).sales())
 
 
-def buyer_lifecycle_monthly_job(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def buyer_lifecycle_monthly_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Count new, active, returned and lapsed buyers at every month end, by the 90-day rule."""
-    return buyer_lifecycle_monthly(Inputs(spark, data_dir).sales(), as_of)
+    return buyer_lifecycle_monthly(Inputs.of(spark, data).sales(), as_of)
 
 
-def approx_active_buyers_job(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def approx_active_buyers_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Track day by day how many of a business's buyers are not yet due for reactivation."""
-    return active_buyers(Inputs(spark, data_dir).sales(), as_of)
+    return active_buyers(Inputs.of(spark, data).sales(), as_of)
 
 
-def time_to_return_job(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def time_to_return_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Estimate how long buyers stay away, to judge whether 90 days is the right moment to invite them back."""
-    return time_to_return(Inputs(spark, data_dir).sales(), as_of)
+    return time_to_return(Inputs.of(spark, data).sales(), as_of)
 
 
-def best_send_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_send_time_job(spark: SparkSession, data: Data) -> DataFrame:
     """Find the weekday and hour at which each buyer usually comes, to time their messages."""
-    return best_send_time(Inputs(spark, data_dir).sales())
+    return best_send_time(Inputs.of(spark, data).sales())

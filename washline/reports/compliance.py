@@ -17,7 +17,7 @@ from washline.operators.skew import lookup
 from washline.operators.suppression import Cooldowns, history_for
 from washline.plans import campaigns
 from washline.schemas import BUYER, CAMPAIGN, CUSTOMER, RECIPIENT, SEND
-from washline.sources.inputs import Inputs
+from washline.sources.inputs import Data, Inputs
 
 PRESSURE_DAYS = 7
 
@@ -131,27 +131,27 @@ def campaign_reach(history: DataFrame) -> DataFrame:
     )
 
 
-def cooldown_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def cooldown_violations_job(spark: SparkSession, data: Data) -> DataFrame:
     """List the sends that reached a customer again sooner than their campaign allows."""
-    return cooldown_violations(Inputs(spark, data_dir).history(), campaigns.cooldowns())
+    return cooldown_violations(Inputs.of(spark, data).history(), campaigns.cooldowns())
 
 
-def cooldown_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def cooldown_replay_job(spark: SparkSession, data: Data) -> DataFrame:
     """Work out which reactivation and loyalty sends would have gone out had the cooldown always held."""
     cooldowns = campaigns.cooldowns([campaigns.reactivation(), campaigns.loyalty()])
-    return cooldown_replay(Inputs(spark, data_dir).history(), cooldowns)
+    return cooldown_replay(Inputs.of(spark, data).history(), cooldowns)
 
 
-def send_eligibility_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def send_eligibility_audit_job(spark: SparkSession, data: Data) -> DataFrame:
     """Check whether each reactivation and loyalty message was due when it was sent."""
-    return send_eligibility_audit(Inputs(spark, data_dir))
+    return send_eligibility_audit(Inputs.of(spark, data))
 
 
-def contact_pressure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def contact_pressure_job(spark: SparkSession, data: Data) -> DataFrame:
     """Measure how heavily each customer is messaged across campaigns, which no single cooldown limits."""
-    return contact_pressure(Inputs(spark, data_dir).history())
+    return contact_pressure(Inputs.of(spark, data).history())
 
 
-def approx_campaign_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_campaign_reach_job(spark: SparkSession, data: Data) -> DataFrame:
     """Estimate how many different customers each business has messaged, by month, by campaign and overall."""
-    return campaign_reach(Inputs(spark, data_dir).history())
+    return campaign_reach(Inputs.of(spark, data).history())

@@ -11,7 +11,7 @@ from washline.operators.messages import LOGGED_AT, message_rows, messages
 from washline.operators.running import Groups, earlier, later
 from washline.operators.skew import lookup
 from washline.schemas import CAMPAIGN, MESSAGE
-from washline.sources.inputs import Inputs
+from washline.sources.inputs import Data, Inputs
 
 # The statuses of a message that goes well, in order.
 _PROGRESS = "array('pending', 'sent', 'delivered')"
@@ -89,26 +89,26 @@ def delivery_latency(history: DataFrame) -> DataFrame:
     )
 
 
-def message_status_timeline_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_status_timeline_job(spark: SparkSession, data: Data) -> DataFrame:
     """Rebuild how long each message stayed in each status, and where it stands now."""
-    return message_status_timeline(Inputs(spark, data_dir).history())
+    return message_status_timeline(Inputs.of(spark, data).history())
 
 
-def delivery_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_rates_job(spark: SparkSession, data: Data) -> DataFrame:
     """Report the daily share of delivered messages per business and campaign, counting each message once."""
-    return delivery_rates(Inputs(spark, data_dir).history())
+    return delivery_rates(Inputs.of(spark, data).history())
 
 
-def status_transitions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_transitions_job(spark: SparkSession, data: Data) -> DataFrame:
     """Count the status changes that messages go through, and flag those that run backwards."""
-    return status_transitions(Inputs(spark, data_dir).history())
+    return status_transitions(Inputs.of(spark, data).history())
 
 
-def dead_phones_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_phones_job(spark: SparkSession, data: Data) -> DataFrame:
     """List the numbers that a business should stop dialling because its messages keep failing there."""
-    return dead_phones(Inputs(spark, data_dir).history())
+    return dead_phones(Inputs.of(spark, data).history())
 
 
-def approx_delivery_latency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_delivery_latency_job(spark: SparkSession, data: Data) -> DataFrame:
     """Estimate typical and worst delivery times per business and campaign."""
-    return delivery_latency(Inputs(spark, data_dir).history())
+    return delivery_latency(Inputs.of(spark, data).history())

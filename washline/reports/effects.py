@@ -4,29 +4,24 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from washline.clock import DEFAULT_AS_OF, end_of_run_day, run_day
 from washline.functions.columns import money, named
-from washline.functions.dates import hours_later, local_day, local_month, registration_day
+from washline.functions.dates import local_day, local_month, registration_day
 from washline.operators.contacts import customer_identities
-from washline.operators.messages import RESPONSE_HOURS, buyer_sends, sends, with_buyer
+from washline.operators.messages import buyer_sends, follows_in_time, sends, with_buyer
 from washline.operators.purchases import INACTIVE_DAYS, IS_VOUCHER, purchases, sales_through
 from washline.operators.running import as_of_join, earlier, later
 from washline.operators.suppression import history_for, last_message
 from washline.schemas import BUYER, CAMPAIGN, CUSTOMER
-from washline.sources.inputs import Inputs
+from washline.sources.inputs import Data, Inputs
 
 UNATTRIBUTED = "(none)"
 ACTIVATION_DAYS = 30
 
 
-def follows_in_time(purchase: str, send: str) -> Column:
-    """Whether a purchase that is known to come after a send is soon enough to count as its answer."""
-    return F.col(purchase) <= hours_later(send, RESPONSE_HOURS)
-
-
 def campaign_conversion(inputs: Inputs) -> DataFrame:
     """Per campaign and month, the sends followed within a week by a purchase, and by a voucher payment."""
     followed = as_of_join(
@@ -130,21 +125,21 @@ def welcome_activation(inputs: Inputs, days: int = ACTIVATION_DAYS) -> DataFrame
     )
 
 
-def campaign_conversion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_conversion_job(spark: SparkSession, data: Data) -> DataFrame:
     """Measure per campaign and month how often a message is followed by a purchase within a week."""
-    return campaign_conversion(Inputs(spark, data_dir))
+    return campaign_conversion(Inputs.of(spark, data))
 
 
-def revenue_attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_attribution_job(spark: SparkSession, data: Data) -> DataFrame:
     """Credit every purchase to the last message of the week before it, and total the revenue by campaign and month."""
-    return revenue_attribution(Inputs(spark, data_dir))
+    return revenue_attribution(Inputs.of(spark, data))
 
 
-def winback_episodes_job(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def winback_episodes_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """List every absence of 90 days or more, with the reactivation messages sent and the day of return."""
-    return winback_episodes(Inputs(spark, data_dir), as_of)
+    return winback_episodes(Inputs.of(spark, data), as_of)
 
 
-def welcome_activation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def welcome_activation_job(spark: SparkSession, data: Data) -> DataFrame:
     """Compare how many new customers come back within 30 days, with and without a welcome message."""
-    return welcome_activation(Inputs(spark, data_dir))
+    return welcome_activation(Inputs.of(spark, data))

@@ -10,7 +10,7 @@ from washline.functions.dates import hours_later, local_day
 from washline.operators.feed import IS_CHANGE, KEEPS_STATUS, REJECT_REASON, is_message_path, message_events
 from washline.operators.running import Groups, earlier
 from washline.schemas import MESSAGE
-from washline.sources.inputs import Inputs
+from washline.sources.inputs import Data, Inputs
 
 LATE_AFTER_HOURS = 1
 
@@ -60,11 +60,11 @@ def feed_sequence_gaps(feed: DataFrame) -> DataFrame:
     )
 
 
-def feed_outcome_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_outcome_report_job(spark: SparkSession, data: Data) -> DataFrame:
     """Account for every feed event by day: recorded, rejected, unchanged or ignored, and how many came late."""
-    return feed_outcome_report(Inputs(spark, data_dir).feed())
+    return feed_outcome_report(Inputs.of(spark, data).feed())
 
 
-def feed_sequence_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_sequence_gaps_job(spark: SparkSession, data: Data) -> DataFrame:
     """Detect lost events by checking that each event of a message starts where the one before it ended."""
-    return feed_sequence_gaps(Inputs(spark, data_dir).feed())
+    return feed_sequence_gaps(Inputs.of(spark, data).feed())

@@ -12,7 +12,7 @@ from washline.operators.purchases import lifetime_totals, purchase_stats, purcha
 from washline.operators.running import Groups, earlier, later
 from washline.operators.skew import lookup
 from washline.session import cut_lineage
-from washline.sources.inputs import Inputs
+from washline.sources.inputs import Data, Inputs
 
 SCORE_LEVELS = 5
 
@@ -95,16 +95,16 @@ def heavy_cpfs(sales: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     )
 
 
-def rfm_scores_job(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def rfm_scores_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Score each buyer's recency, frequency and spend against the others of the same business."""
-    return rfm_scores(Inputs(spark, data_dir).sales(), as_of)
+    return rfm_scores(Inputs.of(spark, data).sales(), as_of)
 
 
-def approx_spend_quantiles_job(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def approx_spend_quantiles_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Estimate the spread of purchase counts and spend per business, as a guide for loyalty thresholds."""
-    return spend_quantiles(Inputs(spark, data_dir).sales(), as_of)
+    return spend_quantiles(Inputs.of(spark, data).sales(), as_of)
 
 
-def approx_heavy_cpfs_job(spark: SparkSession, data_dir: str, *, share: float = HEAVY_SHARE) -> DataFrame:
+def approx_heavy_cpfs_job(spark: SparkSession, data: Data, *, share: float = HEAVY_SHARE) -> DataFrame:
     """Spot tax numbers with an implausible share of a business's purchases, such as counter placeholders."""
-    return heavy_cpfs(Inputs(spark, data_dir).sales(), share)
+    return heavy_cpfs(Inputs.of(spark, data).sales(), share)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,9 +46,14 @@ class Inputs:
     def __post_init__(self) -> None:
         configure(self.spark)
 
+    @classmethod
+    def of(cls, spark: SparkSession, data: Data) -> Inputs:
+        """What a job was given as its data: the tables of a folder, or inputs that the caller has put together."""
+        return data if isinstance(data, Inputs) else cls(spark, str(data))
+
     def of_businesses(self, businesses: Sequence[str] | DataFrame | None) -> Inputs:
         """Read customers, sales and history of some businesses only: a list, or a table with a ``cnpj`` column."""
-        return replace(self, businesses=businesses)
+        return self if businesses is None else replace(self, businesses=businesses)
 
     def reading(self, **readers: Callable[[], DataFrame]) -> Inputs:
         """Take tables from any other Spark source: ``inputs.reading(shop_sales=lambda: spark.table("sales"))``."""
@@ -103,7 +109,10 @@ class Inputs:
 
     @property
     def _folder(self) -> Folder:
-        return Folder(self.spark, str(self.data_dir))
+        return Folder(self.spark, self.data_dir)
 
     def _read(self, name: str) -> DataFrame:
         return self.readers[name]() if name in self.readers else input_table(self._folder, name).read()
+
+
+Data = str | PathLike | Inputs

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from washline.session import shared_folder
 from washline.sources.folders import Folder, Versions
 from washline.sources.history import HistoryTable
-from washline.sources.inputs import Inputs
+from washline.sources.inputs import Data, Inputs
 from washline.sources.tables import Table
 from washline.sources.targets import TargetTable
 
@@ -32,9 +32,9 @@ class Workspace:
         self._targets = TargetTable(self.folder / "targets")
 
     @classmethod
-    def at(cls, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Workspace:
-        """The workspace in ``out_dir`` over the input tables in ``data_dir``."""
-        return cls(Inputs(spark, data_dir), out_dir)
+    def at(cls, spark: SparkSession, data: Data, out_dir: str | None = None) -> Workspace:
+        """The workspace in ``out_dir`` over the input tables ``data``."""
+        return cls(Inputs.of(spark, data), out_dir)
 
     def open_targets(self) -> TargetTable:
         """The targets table, ready to be written."""

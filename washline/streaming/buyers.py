@@ -10,8 +10,16 @@ from pyspark.sql import functions as F
 from washline.clock import DEFAULT_AS_OF, day_start, end_of_run_day, run_day
 from washline.functions.columns import money, named
 from washline.functions.dates import hours_later, local_day
-from washline.operators.purchases import IS_VOUCHER, LOYALTY_PURCHASES, LOYALTY_START, purchases, sales_since
+from washline.operators.purchases import (
+    IS_VOUCHER,
+    LOYALTY_PURCHASES,
+    LOYALTY_START,
+    purchases,
+    sales_since,
+    with_purchase_ages,
+)
 from washline.schemas import BUYER, INSTANT, INT, LONG, MONEY, TEXT, struct
+from washline.sources.inputs import Data
 from washline.sources.workspace import Workspace
 from washline.streaming.runner import CATCH_UP, Pace, run_streams
 from washline.streaming.sinks import UpsertTable
@@ -50,9 +58,9 @@ def track_purchase_totals(
 
 
 def profile_on(totals: DataFrame, as_of: datetime) -> DataFrame:
-    """One row per buyer, with the loyalty period ending on the day of ``as_of``, which the stream has not passed."""
+    """The purchase profiles for a run at ``as_of``, which must not be earlier than the stream's own run time."""
     counts = F.isnull("counts_from") | (F.col("counts_from") <= run_day(as_of))
-    return (
+    profile = (
         totals.withColumn("counts", counts)
         .groupBy(*BUYER)
         .agg(
@@ -61,9 +69,11 @@ def profile_on(totals: DataFrame, as_of: datetime) -> DataFrame:
                 last_voucher_ts="max(last_voucher_ts)",
                 purchase_count="sum(IF(counts, purchase_count, 0))",
                 total_spent=f"CAST(sum(IF(counts, total_spent, NULL)) AS {MONEY.simpleString()})",
+                period_last_ts="max(last_purchase_ts) FILTER (WHERE counts AND purchase_count > 0)",
             )
         )
     )
+    return with_purchase_ages(profile, as_of)
 
 
 def earliest_purchases(times: DataFrame, count: int) -> DataFrame:
@@ -155,35 +165,36 @@ def track_visits(workspace: Workspace, sales: DataFrame, pace: Pace = CATCH_UP)
 
 def stream_purchase_profile_job(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     out_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep each buyer's latest purchase, latest voucher and loyalty totals current from the arriving sales."""
-    workspace = Workspace.at(spark, data_dir, out_dir)
+    workspace = Workspace.at(spark, data, out_dir)
     totals = track_purchase_totals(workspace, workspace.inputs.sales_stream(pace.files_per_batch), as_of, pace)
-    return profile_on(totals.read(), as_of)
+    profile = profile_on(totals.read(), as_of)
+    return profile.select(*BUYER, "last_purchase_ts", "last_voucher_ts", "purchase_count", "total_spent")
 
 
 def stream_loyalty_milestones_job(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     out_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Notice when a buyer makes the fifth purchase of the loyalty period, and so qualifies for its campaign."""
-    workspace = Workspace.at(spark, data_dir, out_dir)
+    workspace = Workspace.at(spark, data, out_dir)
     first_purchases = track_first_purchases(workspace, workspace.inputs.sales_stream(pace.files_per_batch), pace)
     return loyalty_milestones(first_purchases.read(), as_of)
 
 
 def stream_visits_job(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Group a buyer's payments into visits, since one load takes a washer and a dryer; two idle hours end a visit."""
-    workspace = Workspace.at(spark, data_dir, out_dir)
+    workspace = Workspace.at(spark, data, out_dir)
     return track_visits(workspace, workspace.inputs.sales_stream(pace.files_per_batch), pace).read()

@@ -19,6 +19,7 @@ from washline.operators.running import as_of_join, earlier, later
 from washline.operators.skew import lookup
 from washline.schemas import BUYER, INSTANT, LONG, MONEY, SEND, TEXT, struct
 from washline.session import concurrently, cut_lineage
+from washline.sources.inputs import Data
 from washline.sources.workspace import Workspace
 from washline.streaming.runner import CATCH_UP, Pace, run_streams
 from washline.streaming.sinks import BatchLog, UpsertTable
@@ -93,10 +94,10 @@ def track_conversions(workspace: Workspace, feed: DataFrame, sales: DataFrame, p
 
 
 def stream_conversions_job(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Match new messages with the purchases that follow them within a week, as both arrive."""
-    workspace = Workspace.at(spark, data_dir, out_dir)
+    workspace = Workspace.at(spark, data, out_dir)
     inputs = workspace.inputs
     feed, sales = inputs.feed_stream(pace.files_per_batch), inputs.sales_stream(pace.files_per_batch)
     return track_conversions(workspace, feed, sales, pace).read()

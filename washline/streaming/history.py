@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
-from washline.clock import DEFAULT_AS_OF
 from washline.functions.columns import flatten
 from washline.operators.feed import change_summary, message_changes, recorded_events, rejected_events, to_history
 from washline.operators.suppression import last_message
-from washline.plans.campaigns import STANDARD
-from washline.plans.publishing import publish_for_accounts
 from washline.schemas import RECIPIENT
-from washline.session import concurrently
+from washline.sources.inputs import Data
 from washline.sources.tables import Table
 from washline.sources.workspace import Workspace
 from washline.streaming.runner import CATCH_UP, Pace, run_streams
@@ -53,10 +48,10 @@ def track_last_messages(workspace: Workspace, feed: DataFrame, pace: Pace = CATC
 
 
 def read_message_changes_job(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Log the creates and updates of messages as they arrive, valid or not, keyed by the parts of their path."""
-    workspace = Workspace.at(spark, data_dir, out_dir)
+    workspace = Workspace.at(spark, data, out_dir)
     changes = change_summary(message_changes(workspace.inputs.feed_stream(pace.files_per_batch)))
     table = Table(workspace.folder / "message_changes", changes.schema)
     run_streams(workspace, pace, message_changes=table.stream_writer(changes))
@@ -64,36 +59,26 @@ def read_message_changes_job(
 
 
 def record_history_job(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Turn the stream of message creates and status changes into history rows, and return all it has recorded."""
-    workspace = Workspace.at(spark, data_dir, out_dir)
+    workspace = Workspace.at(spark, data, out_dir)
     record_history(workspace, workspace.inputs.feed_stream(pace.files_per_batch), pace)
     return flatten(workspace.history.streamed.read().drop("event_id"), "metadata")
 
 
 def stream_history_once_job(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Record each message event exactly once, however often and however late the feed delivers it again."""
-    workspace = Workspace.at(spark, data_dir, out_dir)
+    workspace = Workspace.at(spark, data, out_dir)
     record_history_once(workspace, workspace.inputs.feed_stream(pace.files_per_batch), pace)
     return flatten(workspace.history.streamed_once.read(), "metadata")
 
 
 def stream_last_message_job(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep a table of each customer's latest send per campaign current, so that the history need not be reread."""
-    workspace = Workspace.at(spark, data_dir, out_dir)
+    workspace = Workspace.at(spark, data, out_dir)
     return track_last_messages(workspace, workspace.inputs.feed_stream(pace.files_per_batch), pace).read()
-
-
-def ingest_then_publish_job(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
-) -> DataFrame:
-    """Close the loop: catch the history up with the feed, then publish all campaigns from it. Returns the new targets."""
-    workspace = Workspace.at(spark, data_dir, out_dir)
-    feed = workspace.inputs.feed_stream()
-    concurrently(spark, workspace.history.open, lambda: record_history(workspace, feed))
-    return flatten(publish_for_accounts(workspace, STANDARD, as_of), "data")

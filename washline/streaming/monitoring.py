@@ -12,6 +12,7 @@ from washline.functions.columns import named
 from washline.functions.dates import hour_start, hours_later
 from washline.operators.feed import message_events, recorded_events
 from washline.schemas import CAMPAIGN, MESSAGE
+from washline.sources.inputs import Data
 from washline.sources.workspace import Workspace
 from washline.streaming.runner import CATCH_UP, Pace, run_streams
 from washline.streaming.sinks import UpsertTable
@@ -72,30 +73,30 @@ def track_alerts(workspace: Workspace, feed: DataFrame, pace: Pace = CATCH_UP, h
 
 
 def stream_message_state_job(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Mirror the sender's message documents in a table, following creates, updates and deletes."""
-    workspace = Workspace.at(spark, data_dir, out_dir)
+    workspace = Workspace.at(spark, data, out_dir)
     return track_message_state(workspace, workspace.inputs.feed_stream(pace.files_per_batch), pace).read()
 
 
 def stream_delivery_counts_job(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Count created, sent, delivered and failed messages per business, campaign and hour as they happen."""
-    workspace = Workspace.at(spark, data_dir, out_dir)
+    workspace = Workspace.at(spark, data, out_dir)
     return track_delivery_counts(workspace, workspace.inputs.feed_stream(pace.files_per_batch), pace).read()
 
 
 def stream_overdue_messages_job(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     out_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Alert on the messages that were neither delivered nor failed a day after they were created."""
-    workspace = Workspace.at(spark, data_dir, out_dir)
+    workspace = Workspace.at(spark, data, out_dir)
     alerts = track_alerts(workspace, workspace.inputs.feed_stream(pace.files_per_batch), pace).read()
     return alerts.where(F.col("deadline") <= as_of).drop("deadline")

@@ -9,6 +9,7 @@ from washline.operators.accounts import with_settings
 from washline.operators.feed import recorded_events
 from washline.operators.skew import lookup
 from washline.schemas import INSTANT, INT, LONG, RECIPIENT, SNAPSHOT, TARGET, TEXT, struct
+from washline.sources.inputs import Data
 from washline.sources.workspace import Workspace
 from washline.streaming.runner import CATCH_UP, Pace, run_streams
 from washline.streaming.sinks import BatchLog, UpsertTable
@@ -86,10 +87,10 @@ def track_target_progress(workspace: Workspace, feed: DataFrame, pace: Pace = CA
 
 
 def stream_target_progress_job(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Update every stored target's status and attempts from the message events of its customer and campaign."""
-    workspace = Workspace.at(spark, data_dir, out_dir)
+    workspace = Workspace.at(spark, data, out_dir)
     progress = track_target_progress(workspace, workspace.inputs.feed_stream(pace.files_per_batch), pace).read()
     joined = workspace.inputs.stored_targets().join(progress, PUBLICATION, "left")
     return joined.selectExpr(
