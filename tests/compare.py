@@ -8,8 +8,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from washline.sources.folders import Folder, Versions
 from washline.sources.inputs import LAYOUTS
 
 
@@ -44,6 +45,11 @@ def values(result: DataFrame, column: str) -> list:
     return [value for (value,) in rows(result, column)]
 
 
+def saved(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The newest version of a job's output."""
+    return spark.read.parquet(Versions(Folder(spark, out_dir) / name).latest().path)
+
+
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run a statement in DuckDB over the input tables of a folder."""
     with duckdb.connect() as connection:

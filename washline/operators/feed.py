@@ -32,7 +32,8 @@ def is_message_path() -> Column:
 
 def message_events(feed: DataFrame) -> DataFrame:
     """All events on messages, deletes included, with the three variable parts of the path as written."""
-    return feed.where(is_message_path()).selectExpr(
+    events = feed.where(is_message_path()).drop(*MESSAGE)
+    return events.selectExpr(
         "*",
         "split_part(path, '/', 2) AS cnpj",
         "split_part(path, '/', 4) AS campaign_type",

@@ -57,25 +57,27 @@ def rfm_scores(sales: DataFrame, as_of: datetime) -> DataFrame:
 
 def spend_quantiles(sales: DataFrame, as_of: datetime) -> DataFrame:
     """Estimated quantiles of the buyers' purchase counts and spend in the loyalty period, per business."""
+    buyers = cut_lineage(
+        purchase_stats(sales, as_of).select("cnpj", "purchase_count", *named(spent=money("total_spent")))
+    )
+    estimates = buyers.groupBy("cnpj").agg(
+        *named(counts=quantiles("purchase_count", 0.5, 0.9), spend=quantiles("double(spent)", 0.5, 0.9, 0.99))
+    )
+    # The summary holds floating-point numbers, so each estimate is traced back to the exact total it came from.
+    exact = "min(spent) FILTER (WHERE double(spent) = spend[{}])"
     return (
-        purchase_stats(sales, as_of)
+        lookup(buyers, estimates, ["cnpj"])
         .groupBy("cnpj")
         .agg(
             *named(
                 n_buyers="count(*)",
-                counts=quantiles("purchase_count", 0.5, 0.9),
-                spend=quantiles(money("total_spent"), 0.5, 0.9, 0.99),
+                count_p50="max(counts[0])",
+                count_p90="max(counts[1])",
+                spend_p50=exact.format(0),
+                spend_p90=exact.format(1),
+                spend_p99=exact.format(2),
             )
         )
-        .selectExpr(
-            "cnpj",
-            "n_buyers",
-            "counts[0] AS count_p50",
-            "counts[1] AS count_p90",
-            "spend[0] AS spend_p50",
-            "spend[1] AS spend_p90",
-            "spend[2] AS spend_p99",
-        )
     )
 
 

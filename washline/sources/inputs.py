@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from os import PathLike
+from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +49,7 @@ class Inputs:
     @classmethod
     def of(cls, spark: SparkSession, data: Data) -> Inputs:
         """What a job was given as its data: the tables of a folder, or inputs that the caller has put together."""
-        return data if isinstance(data, Inputs) else cls(spark, str(data))
+        return data if isinstance(data, Inputs) else cls(spark, fspath(data))
 
     def of_businesses(self, businesses: Sequence[str] | DataFrame | None) -> Inputs:
         """Read customers, sales and history of some businesses only: a list, or a table with a ``cnpj`` column."""
