@@ -7,13 +7,13 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from tests.compare import bag, rows
+from tests.compare import bag, rows, values
 from tests.tables import customer
-from washline.operators import running
+from washline.operators import skew
 from washline.operators.components import connect
 from washline.operators.edit_distance import similar_texts
-from washline.operators.running import HOT_KEY_ROWS, Groups, as_of_join, earlier, later
-from washline.operators.skew import repeat_rows
+from washline.operators.running import HOT_KEY_ROWS, Groups, as_of_join, earlier, later, upcoming
+from washline.operators.skew import narrow_to, repeat_rows
 from washline.quality.identities import near_duplicate_customers_job
 
 
@@ -31,9 +31,9 @@ def edits(one, other):
     return previous[-1]
 
 
-@pytest.mark.parametrize("hot_rows, listed", [(10**6, 1000), (100, 1000), (1, 1)], ids=["plain", "one hot", "all sliced"])
+@pytest.mark.parametrize("hot_rows", [10**6, 100, 1], ids=["plain", "one hot", "all sliced"])
 @pytest.mark.parametrize("ties", ["earlier", "later"])
-def test_as_of_join_matches_brute_force(spark, settings, monkeypatch, hot_rows, listed, ties):
+def test_as_of_join_matches_brute_force(spark, settings, hot_rows, ties):
     dice, keys = Random(1), ["hot"] * 6 + ["a", "b", None]
     probes = [(number, dice.choice([*keys, "alone"]), dice.randrange(40)) for number in range(120)]
     facts = [(dice.choice(keys), dice.randrange(40), dice.choice([None, 1, 5, -2])) for _ in range(200)]
@@ -42,15 +42,26 @@ def test_as_of_join_matches_brute_force(spark, settings, monkeypatch, hot_rows,
         known = [(at, value) for fact_key, at, value in facts if fact_key == key and value is not None]
         border = time + (ties == "earlier")
         before, after = [v for at, v in known if at < border], [v for at, v in known if at >= border]
-        expected.append((number, key, time, sum(before) if before else None, min(after, default=None)))
+        next_five = min((at for at, value in known if at >= border and value == 5), default=None)
+        expected.append((number, key, time, sum(before) if before else None, min(after, default=None), next_five))
 
-    monkeypatch.setattr(running, "MAX_LISTED_KEYS", listed)
     with settings({HOT_KEY_ROWS: str(hot_rows), "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         sides = frame(spark, "number key time", probes), frame(spark, "key at value", facts)
-        measures = {"total": earlier("sum", "value"), "least": later("min", "value")}
+        measures = {
+            "total": earlier("sum", "value"),
+            "least": later("min", "value"),
+            "next_five": upcoming("IF(value = 5, at, NULL)"),
+        }
         assert rows(as_of_join(*sides, ["key"], ("time", "at"), ties=ties, **measures)) == expected
 
 
+def test_only_keys_that_would_hold_up_a_shuffle_are_hot(spark):
+    key = "CASE WHEN id % 3 = 0 THEN NULL WHEN id % 3 = 1 THEN -1 WHEN id % 30 = 2 THEN -2 ELSE id END AS key"
+    skewed = spark.range(3_000_000).selectExpr(key)
+    assert rows(skewed.where(Groups.measure(skewed, ["key"]).is_hot).distinct()) == [(None,), (-1,)]
+    assert Groups.measure(skewed.limit(30_000), ["key"]).is_hot is None
+
+
 def test_identical_rows_of_a_hot_key_are_still_numbered_once_each(spark, settings):
     copies = spark.range(500, numPartitions=5).selectExpr("'hot' AS key", "0 AS time")
     with settings({HOT_KEY_ROWS: "10", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -63,6 +74,13 @@ def test_repeat_rows(spark):
     assert bag(repeat_rows(counted, "n", chunk=4)) == {("one",): 1, (None,): 4, ("many",): 13}
 
 
+@pytest.mark.parametrize("limit, kept", [(2, [None, "a", "a"]), (1, [None, "a", "a", "b"])], ids=["few", "too many"])
+def test_narrowing_keeps_every_wanted_row(spark, monkeypatch, limit, kept):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
+    table = frame(spark, "key", [("a",), ("b",), (None,), ("a",)])
+    assert values(narrow_to(table, table.where("NOT key <=> 'b'"), ["key"]), "key") == kept
+
+
 def test_components_of_chains_stars_and_tangles(spark):
     dice = Random(2)
     shuffled = dice.sample(range(40), 40)

@@ -15,7 +15,7 @@ from washline.models.training import Features, classification_quality, save_mode
 from washline.operators.contacts import customer_identities
 from washline.operators.messages import RESPONSE_HOURS, buyer_sends, follows_in_time, send_rows, sends
 from washline.operators.purchases import INACTIVE_DAYS, purchases
-from washline.operators.running import as_of_join, earlier, later
+from washline.operators.running import as_of_join, earlier, upcoming
 from washline.operators.skew import lookup
 from washline.plans.campaigns import names
 from washline.schemas import BUYER, CUSTOMER, SEND
@@ -73,7 +73,7 @@ def with_engagement(moments: DataFrame, sales: DataFrame, as_of: datetime) -> Da
         weight=earlier("sum", f"exp({decay_steps('sold_at')})"),
         first_purchase=earlier("min", "sold_at"),
         last_purchase=earlier("max", "sold_at"),
-        next_purchase=later("min", "sold_at"),
+        next_purchase=upcoming("sold_at"),
     )
     return seen.withColumn("in_time", follows_in_time("next_purchase", "sent_at")).selectExpr(
         *moments.columns,
@@ -110,7 +110,7 @@ def uplift_moments(inputs: Inputs, as_of: datetime) -> DataFrame:
         ("sent_at", "sent_at"),
         ties="earlier",
         last_send=earlier("max", "sent_at"),
-        next_send=later("min", "sent_at"),
+        next_send=upcoming("sent_at"),
     )
     disturbed = follows_in_time("sent_at", "last_send") | follows_in_time("next_send", "sent_at")
     quiet = around.where(~F.coalesce(disturbed, F.lit(False)))

@@ -5,6 +5,8 @@ compared directly. A crowded one is split by the pigeonhole principle: cut the s
 pieces, and two edits leave at least two pieces intact, at a known shift in the longer text (Li et al., "Pass-Join",
 PVLDB 2011). Texts that agree on the intact pieces form a new bucket. What remains of them is half as long and still
 within two edits, so a bucket that is still crowded is split again on that rest. No candidate is ever left out.
+
+Within a bucket, a 64-bit fingerprint rules out almost every wrong partner before any edits are counted.
 """
 
 from __future__ import annotations
@@ -16,14 +18,25 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 
 from washline.functions.columns import named
-from washline.operators.skew import lookup
+from washline.operators.skew import broadcast_if_few, lookup
 from washline.session import cut_lineage
 
 MAX_EDITS = 2
 _PIECES = 4
 
+# The columns that an entry keeps from bucket to bucket.
+_CARRIED = ("block", "text", "fingerprint", "longer", "extra")
+
 # A bucket is crowded if both its sides have more texts than this. Up to there, comparing is cheaper than splitting.
-CROWD = 128
+CROWD = 256
+
+# Every character flips the bit that it hashes to together with its successor. An edit takes away at most two such
+# pairs and adds at most two, so it changes at most four bits.
+_FINGERPRINT = """
+    aggregate(zip_with(chars, slice(chars, 2, size(chars)), (one, next) -> hash(one, next)),
+              0L, (bits, pair) -> bits ^ shiftleft(1L, pair))
+"""
+_BITS_PER_EDIT = 4
 
 
 def similar_texts(texts: DataFrame, block: Sequence[str], crowd: int = CROWD) -> DataFrame:
@@ -32,45 +45,49 @@ def similar_texts(texts: DataFrame, block: Sequence[str], crowd: int = CROWD) ->
     ``texts`` has distinct rows of the ``block`` columns and ``text``. The result has the ``block`` columns,
     ``text_a``, ``text_b`` and ``distance``.
     """
+    spelt = texts.selectExpr(f"struct({', '.join(block)}) AS block", "text", "split(text, '') AS chars")
     # A text takes part once as the shorter one of a pair, and once for each amount by which it may be the longer.
     roles = ", ".join(["false, 0", *(f"true, {extra}" for extra in range(MAX_EDITS + 1))])
     entries = (
-        texts.selectExpr(f"struct({', '.join(block)}) AS block", "text")
+        cut_lineage(spelt.select("block", "text", *named(fingerprint=_FINGERPRINT)))
         .selectExpr("*", f"stack({MAX_EDITS + 2}, {roles}) AS (longer, extra)")
         .selectExpr("*", "text AS rest", "xxhash64(block, length(text) - extra) AS bucket")
     )
     found = []
     while not (crowded := cut_lineage(_crowded_buckets(entries, crowd))).isEmpty():
+        crowded = broadcast_if_few(crowded)
         found.append(_compare(lookup(entries, crowded, ["bucket"], "left_anti")))
-        entries = cut_lineage(_split(_without_common_ends(lookup(entries, crowded, ["bucket"]))))
+        ends = broadcast_if_few(cut_lineage(_common_ends(lookup(entries, crowded, ["bucket"]))))
+        entries = cut_lineage(_split(_without_common_ends(lookup(entries, ends, ["bucket"]))))
     found.append(_compare(entries))
     return reduce(DataFrame.unionByName, found).distinct().select("block.*", "text_a", "text_b", "distance")
 
 
 def _compare(entries: DataFrame) -> DataFrame:
-    shorter = entries.where("NOT longer").selectExpr("bucket", "block", "text AS text_a")
-    longer = entries.where("longer").selectExpr("bucket", "block", "text AS text_b")
-    return (
-        shorter.join(longer, ["bucket", "block"])
-        .where("length(text_a) < length(text_b) OR text_a < text_b")
-        .selectExpr("block", "text_a", "text_b", f"levenshtein(text_a, text_b, {MAX_EDITS}) AS distance")
-        .where("distance > 0")
-    )
+    shorter = entries.where("NOT longer").selectExpr("bucket", "block", "text AS text_a", "fingerprint AS bits_a")
+    longer = entries.where("longer").selectExpr("bucket", "block", "text AS text_b", "fingerprint AS bits_b")
+    may_match = f"bit_count(bits_a ^ bits_b) <= {_BITS_PER_EDIT * MAX_EDITS}"
+    in_order = "length(text_a) < length(text_b) OR text_a < text_b"
+    distance = f"IF({may_match} AND ({in_order}), levenshtein(text_a, text_b, {MAX_EDITS}), -1) AS distance"
+    pairs = shorter.join(longer, ["bucket", "block"])
+    return pairs.selectExpr("block", "text_a", "text_b", distance).where("distance > 0")
 
 
 def _crowded_buckets(entries: DataFrame, crowd: int) -> DataFrame:
-    """The buckets to split, each with the length of the ``head`` and ``tail`` that all its rests share.
+    """The buckets to split, each with the ``size`` of its shorter rests.
 
     A rest of two characters cannot be split, and need not be: texts that differ only there all match each other.
     """
     sizes = entries.groupBy("bucket").agg(
         *named(size="min(length(rest) - extra)", smaller_side="least(count_if(longer), count_if(NOT longer))")
     )
-    crowded = sizes.where(f"smaller_side > {crowd} AND size > {MAX_EDITS}")
-    ends = (
-        lookup(entries, crowded, ["bucket"])
-        .groupBy("bucket", "size")
-        .agg(*named(low="min(rest)", high="max(rest)", low_end="min(reverse(rest))", high_end="max(reverse(rest))"))
+    return sizes.where(f"smaller_side > {crowd} AND size > {MAX_EDITS}").select("bucket", "size")
+
+
+def _common_ends(entries: DataFrame) -> DataFrame:
+    """For each bucket, the length of the ``head`` and of the ``tail`` that all its rests share."""
+    ends = entries.groupBy("bucket", "size").agg(
+        *named(low="min(rest)", high="max(rest)", low_end="min(reverse(rest))", high_end="max(reverse(rest))")
     )
     shared = "size(filter(sequence(1, size), n -> left({0}, n) = left({1}, n)))"
     heads = ends.selectExpr("*", f"{shared.format('low', 'high')} AS head")
@@ -80,7 +97,7 @@ def _crowded_buckets(entries: DataFrame, crowd: int) -> DataFrame:
 def _without_common_ends(entries: DataFrame) -> DataFrame:
     """Text that a whole bucket shares, as numbered placeholder names do, neither adds edits nor tells texts apart."""
     rest = "substring(rest, head + 1, length(rest) - head - tail) AS rest"
-    return entries.selectExpr("block", "text", "longer", "extra", rest, "bucket")
+    return entries.selectExpr(*_CARRIED, rest, "bucket")
 
 
 def _split(entries: DataFrame) -> DataFrame:
@@ -101,9 +118,7 @@ def _split(entries: DataFrame) -> DataFrame:
     )
     intact = "left(rest, start_i), substring(rest, end_i + 1, start_j - end_i), substring(rest, end_j + 1)"
     edited = "substring(rest, start_i + 1, end_i - start_i), substring(rest, start_j + 1, end_j - start_j)"
-    return cuts.selectExpr(
-        "block", "text", "longer", "extra", f"concat({edited}) AS rest", f"xxhash64(bucket, i, j, {intact}) AS bucket"
-    )
+    return cuts.selectExpr(*_CARRIED, f"concat({edited}) AS rest", f"xxhash64(bucket, i, j, {intact}) AS bucket")
 
 
 def _ways() -> list[tuple[int, int, int, int]]:

@@ -28,6 +28,11 @@ def follows_in_time(later: str, earlier: str) -> Column:
     return F.col(later) <= hours_later(earlier, RESPONSE_HOURS)
 
 
+def response_week(column: str) -> Column:
+    """The number of an instant's 168-hour week. Whatever answers a send lies in the send's week or in the next."""
+    return F.expr(f"floor(unix_seconds({column}) / {RESPONSE_HOURS * 3600})")
+
+
 def send_rows(history: DataFrame) -> DataFrame:
     """The send that each history row tells of, repeats included; rows without customer or time tell of none."""
     return history.where("customer_id IS NOT NULL AND sent_at IS NOT NULL").select(*SEND)

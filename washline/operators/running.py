@@ -1,27 +1,30 @@
 """Running totals and as-of joins that do not send a hot key to a single task.
 
 A plain window sorts each key's rows in one task. That is the cheapest plan for ordinary keys, and hopeless for
-the counter CPF that carries a fifth of a business's sales. So keys are counted first. Ordinary keys get the plain
-window. The rows of hot keys are cut into ordered slices of similar size; each slice gets its own window and is
-then corrected by the totals of the slices around it. Both ways give the same result.
+the counter CPF that carries a fifth of a business's sales. So the hot keys are picked out first. Ordinary keys get
+the plain window. The rows of hot keys are cut into ordered slices of similar size; each slice gets its own window
+and is then corrected by the totals of the slices around it. Both ways give the same result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from washline.session import cut_lineage
+from washline.session import cut_lineage, shuffle_partitions
 
-# Session setting: a key with more rows than this is sliced.
+# Session setting: a key with more rows than this is sliced. Without it, a key is sliced if it would fill more than
+# half of an average shuffle partition and has more than MIN_HOT_KEY_ROWS.
 HOT_KEY_ROWS = "spark.washline.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+MIN_HOT_KEY_ROWS = 50_000
 
-# Up to this many hot keys are listed in the plan. If there are more, all keys are sliced.
-MAX_LISTED_KEYS = 1_000
+# Key sizes are estimated from a sample in which the smallest hot key has this many rows.
+_SAMPLED_ROWS = 100
+_SLICES_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -30,17 +33,22 @@ class Measure:
 
     function: str
     value: str
-    looks_ahead: bool
+    reach: Literal["earlier", "later", "next"]
 
 
 def earlier(function: str, value: str) -> Measure:
     """The ``sum``, ``min`` or ``max`` of ``value`` over the preceding rows; null if there are none."""
-    return Measure(function, value, looks_ahead=False)
+    return Measure(function, value, "earlier")
 
 
 def later(function: str, value: str) -> Measure:
     """The ``sum``, ``min`` or ``max`` of ``value`` over the following rows; null if there are none."""
-    return Measure(function, value, looks_ahead=True)
+    return Measure(function, value, "later")
+
+
+def upcoming(value: str) -> Measure:
+    """``later("min", value)`` without its second sort, for a value that never falls in order, such as the time."""
+    return Measure("min", value, "next")
 
 
 _COMBINE: dict[str, Callable[[Column, Column], Column]] = {
@@ -59,17 +67,21 @@ class Groups:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
-        """Find the hot keys, in one job that reads only the key columns.
+        """Find the hot keys, at most two per shuffle partition, in one job that reads only the key columns.
 
-        The answer decides how work is split and never what it returns, so ``rows`` may be a cheaper stand-in for
-        the rows to be ordered, such as the same table before its repeats are removed.
+        The answer decides how work is split and never what it returns. So an estimate will do, and ``rows`` may be
+        a cheaper stand-in for the rows to be ordered, such as the same table before its repeats are removed.
         """
-        threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-        key_hash = F.xxhash64(*keys)
-        hot = rows.groupBy(key_hash).count().where(f"count > {threshold}").take(MAX_LISTED_KEYS + 1)
-        if len(hot) > MAX_LISTED_KEYS:
-            return cls(keys, F.lit(True))
-        return cls(keys, key_hash.isin([row[0] for row in hot]) if hot else None)
+        spark, key_hash = rows.sparkSession, F.xxhash64(*keys)
+        most_keys, setting = 2 * shuffle_partitions(spark), spark.conf.get(HOT_KEY_ROWS, None)
+        least_rows = int(setting or MIN_HOT_KEY_ROWS)
+        fraction = min(1.0, _SAMPLED_ROWS / max(least_rows, 1))
+        sizes = rows.select(*keys).sample(fraction, seed=0).rollup(key_hash).count()
+        largest = dict(sizes.orderBy(F.desc("count")).take(most_keys + 1))
+        total = largest.pop(None, 0)
+        limit = max(least_rows * fraction, 0 if setting else total / most_keys)
+        hot = [key for key, size in largest.items() if size > limit]
+        return cls(keys, key_hash.isin(hot) if hot else None)
 
     def running(self, rows: DataFrame, order: Sequence[str], **measures: Measure) -> DataFrame:
         """Add each measure as a column, going through every key's rows in ascending ``order``, nulls first."""
@@ -80,7 +92,13 @@ class Groups:
 
 
 def as_of_join(
-    probes: DataFrame, facts: DataFrame, keys: Sequence[str], times: tuple[str, str], *, ties: str, **measures: Measure
+    probes: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    times: tuple[str, str],
+    *,
+    ties: Literal["earlier", "later"],
+    **measures: Measure,
 ) -> DataFrame:
     """Give every probe the measures of its key's earlier or later facts, without ever pairing the two up.
 
@@ -89,47 +107,50 @@ def as_of_join(
     both sides are read once more to find the hot ones, so checkpoint a side that is costly to compute.
     """
     probe_rank = {"earlier": 1, "later": -1}[ties]
-    values = [f"{measure.value} AS _fact_{name}" for name, measure in measures.items()]
+    # Facts carry each different expression once, however many measures are taken of it.
+    columns = {measure.value: f"_fact_{name}" for name, measure in measures.items()}
+    values = [f"{value} AS {column}" for value, column in columns.items()]
     merged = probes.selectExpr("*", f"{times[0]} AS _time", f"{probe_rank} AS _rank").unionByName(
         facts.selectExpr(*keys, f"{times[1]} AS _time", "0 AS _rank", *values), allowMissingColumns=True
     )
-    joined = Groups.measure(merged, keys).running(merged, ["_time", "_rank"], **_over_columns(measures, "_fact_"))
+    of_facts = {name: replace(measure, value=columns[measure.value]) for name, measure in measures.items()}
+    joined = Groups.measure(merged, keys).running(merged, ["_time", "_rank"], **of_facts)
     return joined.where("_rank != 0").selectExpr(*probes.columns, *measures)
 
 
 def _windowed(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
-    # Looking ahead is looking back in reverse order: Spark recomputes a frame that runs to the end for every row.
-    preceding = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    back, ahead = preceding.orderBy(*order), preceding.orderBy(*map(F.desc, order))
-    return rows.withColumns(
-        {
-            name: F.expr(f"{measure.function}({measure.value})").over(ahead if measure.looks_ahead else back)
-            for name, measure in measures.items()
-        }
-    )
+    # Sorting is quickest when its first column tells most rows apart, which the business does not.
+    group = Window.partitionBy("_key_hash", *keys)
+    preceding = group.rowsBetween(Window.unboundedPreceding, -1)
+
+    def column(measure: Measure) -> Column:
+        if measure.reach == "next":
+            return F.expr(f"lead({measure.value}) IGNORE NULLS").over(group.orderBy(*order))
+        # Looking ahead is looking back in reverse order: Spark recomputes a frame that runs to the end for every row.
+        direction = F.asc if measure.reach == "earlier" else F.desc
+        return F.expr(f"{measure.function}({measure.value})").over(preceding.orderBy(*map(direction, order)))
+
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
+    return hashed.select(*rows.columns, *(column(measure).alias(name) for name, measure in measures.items()))
 
 
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
     # The input partition breaks ties, so even identical rows are spread. The checkpoint fixes the slice borders,
     # which Spark would otherwise draw anew for each of the two uses below.
-    ranged = rows.withColumn("_slice", F.spark_partition_id()).repartitionByRange(*keys, *order, "_slice")
-    slices = cut_lineage(ranged.withColumn("_slice", F.spark_partition_id())).withColumn("_key", F.struct(*keys))
-    within = _windowed(slices, ["_key", "_slice"], order, measures)
+    n_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    ranged = rows.withColumn("_slice", F.spark_partition_id()).repartitionByRange(n_slices, *keys, *order, "_slice")
+    slices = cut_lineage(ranged.withColumn("_slice", F.spark_partition_id()))
+    within = _windowed(slices, [*keys, "_slice"], order, measures)
 
-    # A key has at most one slice per shuffle partition, so this window is small however hot the key is.
-    totals = slices.groupBy("_key", "_slice").agg(
+    totals = slices.groupBy(*keys, "_slice").agg(
         *(F.expr(f"{measure.function}({measure.value}) AS _total_{name}") for name, measure in measures.items())
     )
-    around = _windowed(totals, ["_key"], ["_slice"], _over_columns(measures, "_total_")).selectExpr(
-        "_key", "_slice", *(f"{name} AS _around_{name}" for name in measures)
-    )
+    of_totals = {f"_around_{name}": replace(measure, value=f"_total_{name}") for name, measure in measures.items()}
+    place = F.struct(*keys, "_slice").alias("_place")
+    around = _windowed(totals, keys, ["_slice"], of_totals).select(place, *of_totals)
     combined = [
         _COMBINE[measure.function](F.col(name), F.col(f"_around_{name}")).cast(within.schema[name].dataType).alias(name)
         for name, measure in measures.items()
     ]
-    return within.join(around, ["_key", "_slice"]).select(*rows.columns, *combined)
-
-
-def _over_columns(measures: Mapping[str, Measure], prefix: str) -> dict[str, Measure]:
-    """The same measures, each taken over the column ``<prefix><its name>``."""
-    return {name: Measure(each.function, prefix + name, each.looks_ahead) for name, each in measures.items()}
+    # Each row of totals starts a slice or a hot key, so there are at most six per shuffle partition to broadcast.
+    return within.select("*", place).join(F.broadcast(around), "_place").select(*rows.columns, *combined)

@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from washline.session import cut_lineage
+
+# The most rows of a few numbers each that are broadcast: some tens of megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join ``rows``, which may have hot keys, with a table that has few rows per key.
@@ -20,6 +25,26 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def broadcast_if_few(numbers: DataFrame) -> DataFrame:
+    """Count a checkpointed table of numbers, and mark it for broadcasting if it is small.
+
+    Spark does not know the size of a checkpoint, and would shuffle the other side of a join before finding out.
+    """
+    return F.broadcast(numbers) if numbers.count() <= MAX_BROADCAST_ROWS else numbers
+
+
+def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spare a later shuffle the rows whose key is not ``wanted``, if the wanted keys are few enough to broadcast.
+
+    Every wanted row stays, null keys included. Others may stay too, so this never takes the place of a join.
+    """
+    key_hash = F.xxhash64(*keys)
+    hashes = cut_lineage(wanted.select(key_hash.alias("_wanted")).distinct())
+    if hashes.count() > MAX_BROADCAST_ROWS:
+        return rows
+    return rows.join(F.broadcast(hashes), key_hash == F.col("_wanted"), "left_semi")
+
+
 def repeat_rows(rows: DataFrame, count: str, chunk: int = 10_000) -> DataFrame:
     """Repeat each row as often as its column ``count`` says. A large count is spread over tasks in chunks."""
     chunks = rows.where(f"{count} > 0").selectExpr("*", f"explode(sequence(0L, {count} - 1, {chunk}L)) AS _first")

@@ -11,7 +11,7 @@ from washline.clock import DEFAULT_AS_OF
 from washline.functions.columns import by_campaign, flatten, named
 from washline.functions.dates import local_day
 from washline.operators.feed import message_events, recorded_events, rejected_events, to_history
-from washline.operators.skew import lookup
+from washline.operators.skew import narrow_to
 from washline.operators.suppression import Cooldowns, history_for, is_blocking, last_message
 from washline.plans.campaigns import cooldowns as standard_cooldowns
 from washline.schemas import HISTORY, MESSAGE
@@ -19,8 +19,9 @@ from washline.session import concurrently, cut_lineage
 from washline.sources.inputs import Data
 from washline.sources.workspace import Workspace
 
-# What a history row tells. The customer, text, phone and time of logging may differ between two tellings.
-_FACT = "struct(cnpj, campaign_type, metadata.message_id, metadata.source, sent_at, status, previous_status) AS fact"
+# What a history row tells, and what may differ between two events that tell it.
+_FACT = ["cnpj", "campaign_type", "metadata.message_id", "metadata.source", "sent_at", "status", "previous_status"]
+_TELLING = ["event_id", "customer_id", "message_content", "phone", "created_at", "updated_at"]
 
 # A business number in a path: 14 digits, bare or after this prefix.
 _BUSINESS_SEGMENT = r"\A(?:CNPJ_)?([0-9]{14})\z"
@@ -28,12 +29,19 @@ _BUSINESS_SEGMENT = r"\A(?:CNPJ_)?([0-9]{14})\z"
 
 def missing_history(feed: DataFrame, history: DataFrame) -> DataFrame:
     """The feed's history rows whose fact the history does not hold yet, each from the earliest event to tell it."""
-    told = to_history(recorded_events(feed)).selectExpr(_FACT, "event_id", "struct(*) AS row")
-    first_told = told.groupBy("fact").agg(*named(row="min_by(row, event_id)"))
-    # Asking which of the feed's facts are held, and not for all held facts, spares a small backfill the history's
-    # shuffle: the feed's side is then broadcast.
-    held = lookup(history.selectExpr(_FACT), told.select("fact").distinct(), ["fact"], "left_semi").distinct()
-    return first_told.join(held, "fact", "left_anti").select("row.*")
+    told = to_history(recorded_events(feed))
+    # A day's events concern a sliver of the history, and only that sliver is shuffled.
+    held = narrow_to(history, told, _FACT).select(*_FACT).withColumn("held", F.lit(True))
+    tellings = told.selectExpr(*_FACT, f"struct({', '.join(_TELLING)}) AS telling", "false AS held")
+    facts = tellings.drop("telling", "held").columns
+    return (
+        tellings.unionByName(held, allowMissingColumns=True)
+        .groupBy(F.xxhash64(*facts), *facts)
+        .agg(*named(held="bool_or(held)", first="min(telling)"))
+        .where("NOT held")
+        .selectExpr(*facts, "first.*", "struct(message_id, source) AS metadata")
+        .select(*told.columns)
+    )
 
 
 def rekey_message_feed(feed: DataFrame, tenants: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Running the campaigns for a span of days at once: back over past runs, or ahead as a calendar.
 
 Each table is read once, however long the span. Sales become a buyer's successive profiles, each valid for a
-stretch of days. The campaigns' own rules are then tried day by day within a task, and only the set of days on
-which a customer is due is shuffled.
+stretch of days. The campaigns' own rules are then tried day by day within a task, and only one bit for each
+customer and day is shuffled.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,9 +21,9 @@ from washline.functions.columns import by_campaign, named
 from washline.functions.dates import local_day
 from washline.operators.contacts import project_contacts, reachable_customers
 from washline.operators.purchases import IS_VOUCHER, LOYALTY_START, join_purchases, purchases
-from washline.operators.suppression import history_for
+from washline.operators.suppression import is_blocking
 from washline.plans.audiences import match_rules
-from washline.plans.campaigns import STANDARD, Campaign, cooldowns, names
+from washline.plans.campaigns import STANDARD, Campaign, cooldowns
 from washline.schemas import BUYER, CAMPAIGN, DAY, LONG, RECIPIENT, TEXT, struct
 from washline.sources.inputs import Data, Inputs
 from washline.sources.tables import Table
@@ -30,6 +31,8 @@ from washline.sources.workspace import Workspace
 
 BACKFILL = struct(run_date=DAY, cnpj=TEXT, campaign_type=TEXT, n_targets=LONG)
 
+_WORD_BITS = 64
+
 
 @dataclass(frozen=True)
 class Span:
@@ -46,6 +49,10 @@ class Span:
         if self.last < self.first:
             raise ValueError("a span needs at least one day")
 
+    @property
+    def n_days(self) -> int:
+        return (self.last - self.first).days + 1
+
     def seen_from(self, column: str) -> Column:
         """The first day of the span, or after it, whose run sees a row. Undated rows are always seen."""
         if self.run_time is None:
@@ -88,7 +95,7 @@ def profile_stretches(sales: DataFrame, span: Span, start: date = LOYALTY_START)
 
 
 def eligible_days(inputs: Inputs, campaigns: Sequence[Campaign], span: Span) -> DataFrame:
-    """For each customer and campaign, the ``days`` on which they would be selected if they had no messages."""
+    """Each customer and campaign with every ``today`` that would select them if they had no messages; rows repeat."""
     contacts = reachable_customers(project_contacts(inputs.customers().where("id IS NOT NULL")))
     contacts = contacts.withColumn("seen_from", span.seen_from("registered_ts"))
     matches = []
@@ -103,40 +110,47 @@ def eligible_days(inputs: Inputs, campaigns: Sequence[Campaign], span: Span) ->
         )
         matches.append(match_rules(daily, buying))
     selected = (each.where("NOT recent_voucher").select(*RECIPIENT, "today") for each in matches)
-    return reduce(DataFrame.unionByName, selected).groupBy(*RECIPIENT).agg(*named(days="collect_set(today)"))
+    return reduce(DataFrame.unionByName, selected)
 
 
 def blocked_days(history: DataFrame, campaigns: Sequence[Campaign], span: Span) -> DataFrame:
-    """For each customer and campaign, the days of the span on which a recorded message blocks them."""
+    """Each customer and campaign with every ``today`` on which a recorded message blocks them; rows repeat."""
     cooldown, last = by_campaign(cooldowns(campaigns)).cast("int"), F.lit(span.last)
-    rows = history_for(history, *names(campaigns)).where("customer_id IS NOT NULL")
-    blocking = rows.where(cooldown.isNull() | F.isnotnull("sent_at"))
+    blocking = history.where(is_blocking(cooldowns(campaigns), day_start(span.first))).where("customer_id IS NOT NULL")
     through = F.least(F.date_add(local_day("sent_at"), cooldown), last)
-    days = _each_day(blocking, span.seen_from("sent_at"), through)
-    return days.groupBy(*RECIPIENT).agg(*named(blocked="collect_set(today)"))
+    spells = blocking.groupBy(*RECIPIENT, span.seen_from("sent_at").alias("since")).agg(F.max(through).alias("through"))
+    return _each_day(spells, F.col("since"), F.col("through")).select(*RECIPIENT, "today")
 
 
 def due_days(inputs: Inputs, campaigns: Sequence[Campaign], span: Span) -> DataFrame:
-    """For each customer and campaign, the ``days`` on which a run on its own would select them, ascending."""
-    blocked = blocked_days(inputs.history(), campaigns, span)
-    joined = eligible_days(inputs, campaigns, span).join(blocked, RECIPIENT, "left")
-    return joined.selectExpr(*RECIPIENT, "sort_array(coalesce(array_except(days, blocked), days)) AS days")
+    """For each customer and campaign, the days on which a run on its own would select them.
+
+    They are given as ``due``, a text with a ``1`` or a ``0`` for each day of the span.
+    """
+    eligible = eligible_days(inputs, campaigns, span).withColumn("blocks", F.lit(False))
+    blocked = blocked_days(inputs.history(), campaigns, span).withColumn("blocks", F.lit(True))
+    days = eligible.unionByName(blocked).withColumn("nth", F.datediff("today", F.lit(span.first)))
+    words = []
+    for word in range(ceil(span.n_days / _WORD_BITS)):
+        bit = f"IF(nth div {_WORD_BITS} = {word}, shiftleft(1L, nth % {_WORD_BITS}), 0L)"
+        bits = f"bit_or(IF(blocks, 0L, {bit})) & ~bit_or(IF(blocks, {bit}, 0L))"
+        words.append(F.expr(f"rpad(reverse(bin({bits})), {_WORD_BITS}, '0')"))
+    return days.groupBy(*RECIPIENT).agg(F.concat(*words).alias("due")).where("contains(due, '1')")
 
 
 def audience_backfill(inputs: Inputs, span: Span, campaigns: Sequence[Campaign] = STANDARD) -> DataFrame:
     """How many customers each day's run selects per business and campaign. The runs do not affect each other."""
-    selected = due_days(inputs, campaigns, span).selectExpr(*CAMPAIGN, "explode(days) AS run_date")
-    return selected.groupBy("run_date", *CAMPAIGN).agg(*named(n_targets="count(*)"))
+    patterns = due_days(inputs, campaigns, span).groupBy(*CAMPAIGN, "due").count()
+    return _each_due_day(patterns, span, "run_date").groupBy("run_date", *CAMPAIGN).agg(*named(n_targets="sum(count)"))
 
 
 def send_calendar(inputs: Inputs, span: Span, campaigns: Sequence[Campaign] = STANDARD) -> DataFrame:
     """Who gets which message on which day, if everyone selected is messaged and so starts a new cooldown."""
-    sent_days = """
-        aggregate(days, CAST(array() AS ARRAY<DATE>), (sent, day) ->
-            IF(size(sent) = 0 OR datediff(day, try_element_at(sent, -1)) > cooldown, array_append(sent, day), sent))
-    """
-    due = due_days(inputs, campaigns, span).withColumn("cooldown", by_campaign(cooldowns(campaigns)).cast("int"))
-    return due.selectExpr(f"explode({sent_days}) AS send_date", *RECIPIENT)
+    pauses = {name: span.n_days if days is None else days for name, days in cooldowns(campaigns).items()}
+    # From left to right, each day that is still due blanks the days of the cooldown that it starts.
+    sent = {name: F.regexp_replace("due", f"1.{{0,{days}}}", "1" + "0" * days) for name, days in pauses.items()}
+    planned = due_days(inputs, campaigns, span).withColumn("due", by_campaign(sent))
+    return _each_due_day(planned, span, "send_date").select("send_date", *RECIPIENT)
 
 
 def audience_backfill_job(
@@ -166,3 +180,9 @@ def _each_day(rows: DataFrame, first: Column, last: Column) -> DataFrame:
     """Each row once for every ``today`` from ``first`` through ``last``, and not at all if there is none."""
     day_numbers = F.when(first <= last, F.sequence(F.unix_date(first), F.unix_date(last)))
     return rows.withColumn("today", F.explode(day_numbers)).withColumn("today", F.date_from_unix_date("today"))
+
+
+def _each_due_day(rows: DataFrame, span: Span, name: str) -> DataFrame:
+    """Each row once for every day that its ``due`` marks, with that day as the column ``name``."""
+    days = rows.withColumn("nth", F.explode(F.sequence(F.lit(0), F.lit(span.n_days - 1))))
+    return days.where("substring(due, nth + 1, 1) = '1'").withColumn(name, F.date_add(F.lit(span.first), F.col("nth")))

@@ -8,7 +8,7 @@ from washline.functions.columns import named, quantiles
 from washline.functions.dates import local_day
 from washline.operators.feed import STATUS_CHANGE_SOURCE
 from washline.operators.messages import LOGGED_AT, message_rows, messages
-from washline.operators.running import Groups, earlier, later
+from washline.operators.running import Groups, earlier, upcoming
 from washline.operators.skew import lookup
 from washline.schemas import CAMPAIGN, MESSAGE
 from washline.sources.inputs import Data, Inputs
@@ -26,7 +26,7 @@ def message_status_timeline(history: DataFrame) -> DataFrame:
     groups, order = Groups.measure(rows, MESSAGE), ["valid_from", "status"]
     with_previous = groups.running(rows, order, previous=earlier("max", "struct(valid_from, status)"))
     starts = with_previous.where("previous IS NULL OR NOT previous.status <=> status")
-    periods = groups.running(starts, order, n_before=earlier("sum", "1L"), valid_to=later("min", "valid_from"))
+    periods = groups.running(starts, order, n_before=earlier("sum", "1L"), valid_to=upcoming("valid_from"))
     return periods.selectExpr(*MESSAGE, "int(coalesce(n_before, 0) + 1) AS seq", "status", "valid_from", "valid_to")
 
 

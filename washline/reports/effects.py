@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from washline.clock import DEFAULT_AS_OF, end_of_run_day, run_day
 from washline.functions.columns import money, named
 from washline.functions.dates import local_day, local_month, registration_day
 from washline.operators.contacts import customer_identities
-from washline.operators.messages import buyer_sends, follows_in_time, sends, with_buyer
+from washline.operators.messages import buyer_sends, follows_in_time, response_week, sends, with_buyer
 from washline.operators.purchases import INACTIVE_DAYS, IS_VOUCHER, purchases, sales_through
-from washline.operators.running import as_of_join, earlier, later
+from washline.operators.running import as_of_join, earlier
+from washline.operators.skew import lookup
 from washline.operators.suppression import history_for, last_message
-from washline.schemas import BUYER, CAMPAIGN, CUSTOMER
+from washline.schemas import BUYER, CAMPAIGN, CUSTOMER, SEND
 from washline.sources.inputs import Data, Inputs
 
 UNATTRIBUTED = "(none)"
@@ -23,42 +24,51 @@ ACTIVATION_DAYS = 30
 
 
 def campaign_conversion(inputs: Inputs) -> DataFrame:
-    """Per campaign and month, the sends followed within a week by a purchase, and by a voucher payment."""
-    followed = as_of_join(
-        buyer_sends(inputs.history(), inputs.customers()),
-        purchases(inputs.sales()),
-        BUYER,
-        ("sent_at", "sold_at"),
-        ties="earlier",
-        next_purchase=later("min", "sold_at"),
-        next_voucher=later("min", f"IF({IS_VOUCHER}, sold_at, NULL)"),
-    )
-    return (
-        followed.groupBy(*CAMPAIGN, local_month("sent_at").alias("send_month"))
+    """Per campaign and month, the sends followed within a week by a purchase, and by a voucher payment.
+
+    The week after a send covers the end of one numbered week and the start of the next. So a buyer's first and last
+    purchase of each week decide the matter, and a send meets two rows however often its buyer pays.
+    """
+    week = response_week("sent_at")
+    sent = with_buyer(sends(inputs.history()), inputs.customers())
+    weekly = (
+        purchases(inputs.sales())
+        .groupBy(*BUYER, response_week("sold_at").alias("week"))
         .agg(
-            F.count("*").alias("n_sends"),
-            F.count_if(follows_in_time("next_purchase", "sent_at")).alias("n_converted"),
-            F.count_if(follows_in_time("next_voucher", "sent_at")).alias("n_voucher"),
+            *named(
+                first_purchase="min(sold_at)",
+                last_purchase="max(sold_at)",
+                first_voucher=f"min(sold_at) FILTER (WHERE {IS_VOUCHER})",
+                last_voucher=f"max(sold_at) FILTER (WHERE {IS_VOUCHER})",
+            )
         )
+    )
+
+    def answered_by(kind: str) -> Column:
+        return F.bool_or((F.col(f"last_{kind}") > F.col("sent_at")) & follows_in_time(f"first_{kind}", "sent_at"))
+
+    return (
+        lookup(sent.withColumn("week", F.explode(F.array(week, week + 1))), weekly, [*BUYER, "week"], "left")
+        .groupBy(*SEND)
+        .agg(answered_by("purchase").alias("converted"), answered_by("voucher").alias("redeemed"))
+        .groupBy(*CAMPAIGN, local_month("sent_at").alias("send_month"))
+        .agg(*named(n_sends="count(*)", n_converted="count_if(converted)", n_voucher="count_if(redeemed)"))
         .selectExpr("*", "n_converted / n_sends AS conversion_rate")
     )
 
 
 def revenue_attribution(inputs: Inputs) -> DataFrame:
-    """Purchases, buyers and revenue per month, by the campaign that last messaged the buyer in the week before."""
-    touches = (
-        buyer_sends(inputs.history(), inputs.customers())
-        .where("cpf IS NOT NULL")
-        .groupBy(*BUYER, "sent_at")
-        .agg(*named(campaign_type="min(campaign_type)"))
-    )
+    """Purchases, buyers and revenue per month, by the campaign that last messaged the buyer in the week before.
+
+    Of several campaigns that did so at the same instant, the first by name gets the credit.
+    """
     touched = as_of_join(
         purchases(inputs.sales()).select(*BUYER, "sold_at", "amount"),
-        touches,
+        buyer_sends(inputs.history(), inputs.customers()).where("cpf IS NOT NULL"),
         BUYER,
         ("sold_at", "sent_at"),
         ties="later",
-        touch=earlier("max", "struct(sent_at, campaign_type)"),
+        touch=earlier("min", "struct(-unix_micros(sent_at), campaign_type, sent_at)"),
     )
     credit = F.when(follows_in_time("sold_at", "touch.sent_at"), F.col("touch.campaign_type")).otherwise(UNATTRIBUTED)
     return touched.groupBy("cnpj", local_month("sold_at").alias("sale_month"), credit.alias("campaign_type")).agg(

@@ -48,12 +48,19 @@ def configure(spark: SparkSession) -> SparkSession:
     defaults = dict(SQL_DEFAULTS)
     if _is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        # On one machine, listing a table's folders is quicker than starting a job to list them.
+        defaults["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "1024"
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
