@@ -11,7 +11,7 @@ from washline import session
 from washline.plans.storage import BUSINESS_TABLES, store_by_business
 from washline.quality.customers import dedupe_customers_job, normalize_phones_job
 from washline.quality.sales import validate_sales_job
-from washline.schemas import SALES
+from washline.schemas import LONG, SALES, struct
 from washline.sources.exports import with_business_exports
 from washline.sources.folders import Folder, Versions
 from washline.sources.inputs import Inputs
@@ -87,6 +87,14 @@ def test_business_exports_read_as_the_input_tables(spark, shop, tmp_path):
         assert_same(imported.business_table(name), given.business_table(name))
 
 
+def test_an_append_does_not_pick_up_what_a_killed_one_left(spark, out):
+    table = Table(Folder(spark, out), struct(id=LONG))
+    # Where a finished task's files wait until the whole write is committed.
+    spark.range(5).write.parquet(f"{out}/_temporary/0/task_202503150930_0001_m_000000")
+    table.append(spark.range(2))
+    assert rows(table.read()) == [(0,), (1,)]
+
+
 def test_an_unfinished_version_is_never_the_latest(spark, out):
     versions = Versions(Folder(spark, out))
     assert versions.latest() is None

@@ -26,7 +26,7 @@ class HistoryTable:
         self._first_rows = first_rows
         self._versions = Versions(folder / "stored")
         self.streamed = Table(folder / "streamed", STREAMED, CAMPAIGN)
-        self.streamed_once = Table(folder / "streamed_once", STREAMED, CAMPAIGN)
+        self.streamed_once = Table(folder / "streamed_once", STREAMED, CAMPAIGN, gather=False)
 
     def open(self) -> Table:
         """The stored part, copied from ``first_rows`` if this is its first use."""

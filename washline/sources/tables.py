@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,16 +20,28 @@ class RowsLost(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """Where a table lies, what it holds and which columns name its folders. It takes one writer at a time."""
+    """Where a table lies, what it holds and which columns name its folders. It takes one writer at a time.
+
+    Writes ``gather`` each folder's rows, so that not every task leaves a small file in every folder. Where a write
+    fills only one folder, that shuffle can be saved.
+    """
 
     folder: Folder
     schema: StructType
     partition_by: Sequence[str] = ()
+    gather: bool = True
 
     def read(self) -> DataFrame:
         """All rows. Filters on the partition columns skip whole folders."""
         return self.as_declared(self.folder.spark.read.schema(self.schema).parquet(self.folder.path))
 
+    def read_folders(self, folders: Sequence[Folder]) -> DataFrame:
+        """The rows in some of the table's folders. The others are not even listed."""
+        if not folders:
+            return self.empty()
+        reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path)
+        return self.as_declared(reader.parquet(*(folder.path for folder in folders)))
+
     def read_or_empty(self) -> DataFrame:
         """All rows of a table that may not have been written yet."""
         return self.read() if self.folder.exists() else self.empty()
@@ -46,7 +59,10 @@ class Table:
         return rows.selectExpr(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").save(self.folder.path)
+        """Add ``rows``, and nothing that a killed write has left behind."""
+        # Hadoop commits every finished task that it finds under its attempt number, which is otherwise always 0.
+        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.mode("append").save(self.folder.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has rows for, once all tasks have succeeded; keep the others."""
@@ -63,6 +79,6 @@ class Table:
         return self._arranged(rows).write.format("parquet").partitionBy(*self.partition_by)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Gather each folder's rows to avoid small files. A rebalance splits a large folder over many tasks."""
+        # Unlike a repartition, a rebalance splits a large folder over many tasks.
         rows = rows.selectExpr(*self.schema.names)
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by and self.gather else rows

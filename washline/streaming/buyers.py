@@ -28,6 +28,7 @@ VISIT_GAP_HOURS = 2
 
 VISITS = struct(cnpj=TEXT, cpf=TEXT, visit_start=INSTANT, visit_end=INSTANT, n_purchases=LONG, total_spent=MONEY)
 FIRST_PURCHASES = struct(cnpj=TEXT, cpf=TEXT, nth=INT, sold_at=INSTANT)
+MILESTONES = struct(cnpj=TEXT, cpf=TEXT, first_purchase_at=INSTANT, qualified_at=INSTANT, days_to_qualify=INT)
 
 
 def track_purchase_totals(
@@ -82,33 +83,38 @@ def earliest_purchases(times: DataFrame, count: int) -> DataFrame:
     return times.selectExpr(*BUYER, nth, "sold_at").where(f"nth <= {count}")
 
 
-def track_first_purchases(
+def loyalty_milestones(first_purchases: DataFrame, count: int = LOYALTY_PURCHASES) -> DataFrame:
+    """The buyers who have made ``count`` purchases: when they made the first and the last, and in how many days."""
+    return (
+        first_purchases.groupBy(*BUYER)
+        .agg(*named(first_purchase_at="min(sold_at)", qualified_at=f"max(sold_at) FILTER (WHERE nth = {count})"))
+        .where("qualified_at IS NOT NULL")
+        .withColumn("days_to_qualify", F.datediff(local_day("qualified_at"), local_day("first_purchase_at")))
+    )
+
+
+def track_milestones(
     workspace: Workspace,
     sales: DataFrame,
     pace: Pace = CATCH_UP,
     start: date = LOYALTY_START,
     count: int = LOYALTY_PURCHASES,
 ) -> UpsertTable:
-    """Keep each buyer's ``count`` earliest purchases since ``start``, which is all that a late sale can change."""
-    table = UpsertTable(workspace.folder / "first_purchases", FIRST_PURCHASES, [*BUYER, "nth"])
+    """Keep a table of the buyers with ``count`` purchases since ``start``. A row holds from its ``qualified_at`` on.
+
+    Beside it lie each buyer's ``count`` earliest purchases, which is all that a late sale has to be compared with.
+    """
+    earliest = UpsertTable(workspace.folder / "first_purchases", FIRST_PURCHASES, [*BUYER, "nth"])
+    milestones = UpsertTable(workspace.folder / "loyalty_milestones", MILESTONES, BUYER)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        known = table.read(before=batch_id, only=batch.select(*BUYER)).drop("nth")
-        table.write(earliest_purchases(batch.unionByName(known), count), batch_id)
+        known = earliest.read(before=batch_id, only=batch.select(*BUYER)).drop("nth")
+        earliest.write(earliest_purchases(batch.unionByName(known), count), batch_id)
+        milestones.write(loyalty_milestones(earliest.log.read(batch_id, batch_id), count), batch_id)
 
     times = sales_since(purchases(sales), start).select(*BUYER, "sold_at")
-    run_streams(workspace, pace, first_purchases=times.writeStream.foreachBatch(handle))
-    return table
-
-
-def loyalty_milestones(first_purchases: DataFrame, as_of: datetime, count: int = LOYALTY_PURCHASES) -> DataFrame:
-    """The buyers who had made ``count`` purchases by the end of the run's day, when, and in how many days."""
-    return (
-        first_purchases.groupBy(*BUYER)
-        .agg(*named(first_purchase_at="min(sold_at)", qualified_at=f"max(sold_at) FILTER (WHERE nth = {count})"))
-        .where(F.col("qualified_at") < end_of_run_day(as_of))
-        .withColumn("days_to_qualify", F.datediff(local_day("qualified_at"), local_day("first_purchase_at")))
-    )
+    run_streams(workspace, pace, loyalty_milestones=times.writeStream.foreachBatch(handle))
+    return milestones
 
 
 def merge_visits(bought: DataFrame, known: DataFrame, gap_hours: int = VISIT_GAP_HOURS) -> DataFrame:
@@ -119,7 +125,11 @@ def merge_visits(bought: DataFrame, known: DataFrame, gap_hours: int = VISIT_GAP
     """
     pieces = (
         bought.groupBy(*BUYER, *named(slot=f"floor(unix_seconds(sold_at) / {gap_hours * 3600})"))
-        .agg(*named(visit_start="min(sold_at)", visit_end="max(sold_at)", n_purchases="count(*)", total_spent="sum(amount)"))
+        .agg(
+            *named(
+                visit_start="min(sold_at)", visit_end="max(sold_at)", n_purchases="count(*)", total_spent="sum(amount)"
+            )
+        )
         .selectExpr(*VISITS.names, "true AS is_new")
         .unionByName(known.selectExpr("*", "false AS is_new"))
     )
@@ -188,8 +198,8 @@ def stream_loyalty_milestones_job(
 ) -> DataFrame:
     """Notice when a buyer makes the fifth purchase of the loyalty period, and so qualifies for its campaign."""
     workspace = Workspace.at(spark, data, out_dir)
-    first_purchases = track_first_purchases(workspace, workspace.inputs.sales_stream(pace.files_per_batch), pace)
-    return loyalty_milestones(first_purchases.read(), as_of)
+    milestones = track_milestones(workspace, workspace.inputs.sales_stream(pace.files_per_batch), pace)
+    return milestones.read().where(F.col("qualified_at") < end_of_run_day(as_of))
 
 
 def stream_visits_job(

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from washline.functions.columns import money, named
 from washline.functions.dates import hours_later
 from washline.operators.feed import recorded_events
-from washline.operators.messages import RESPONSE_HOURS, with_buyer
+from washline.operators.messages import RESPONSE_HOURS, response_week, with_buyer
 from washline.operators.purchases import purchases
-from washline.operators.running import as_of_join, earlier, later
-from washline.operators.skew import lookup
-from washline.schemas import BUYER, INSTANT, LONG, MONEY, SEND, TEXT, struct
+from washline.operators.running import as_of_join, earlier, upcoming
+from washline.operators.skew import lookup, narrow_to
+from washline.schemas import BUYER, CAMPAIGN, INSTANT, LONG, MONEY, SEND, TEXT, struct
 from washline.session import concurrently, cut_lineage
 from washline.sources.inputs import Data
 from washline.sources.workspace import Workspace
@@ -27,7 +27,6 @@ from washline.streaming.sinks import BatchLog, UpsertTable
 _SENT = struct(event_id=LONG, cnpj=TEXT, campaign_type=TEXT, customer_id=TEXT, sent_at=INSTANT)
 CONVERSIONS = struct(_SENT, first_purchase_at=INSTANT, n_purchases=LONG, revenue=MONEY)
 
-# The purchases that answer a send lie in the send's own numbered week or in the next.
 _BUYER_WEEK = [*BUYER, "week"]
 
 
@@ -47,7 +46,7 @@ def purchases_after(sent: DataFrame, bought: DataFrame) -> DataFrame:
         ties="earlier",
         count=earlier("sum", "1L"),
         spent=earlier("sum", "amount"),
-        next_purchase=later("min", "sold_at"),
+        next_purchase=upcoming("sold_at"),
     )
     return (
         totals.groupBy("event_id", *SEND, "cpf")
@@ -65,10 +64,12 @@ def purchases_after(sent: DataFrame, bought: DataFrame) -> DataFrame:
 
 def track_conversions(workspace: Workspace, feed: DataFrame, sales: DataFrame, pace: Pace = CATCH_UP) -> UpsertTable:
     """Keep a table of the sends that have converted. A send's buyer is looked up when the send arrives."""
-    creates = recorded_events(feed.where("op = 'create'")).selectExpr(
-        "event_id", "cnpj", "campaign_type", "after.customer_id", "after.sent_at", _week("after.sent_at")
+    creates = (
+        recorded_events(feed.where("op = 'create'"))
+        .select("event_id", *CAMPAIGN, "after.customer_id", "after.sent_at")
+        .withColumn("week", response_week("sent_at"))
     )
-    bought = purchases(sales).selectExpr(*BUYER, "sold_at", "amount", _week("sold_at"))
+    bought = purchases(sales).select(*BUYER, "sold_at", "amount").withColumn("week", response_week("sold_at"))
     send_log = BatchLog(workspace.folder / "conversion_sends", struct(creates.schema, cpf=TEXT))
     purchase_log = BatchLog(workspace.folder / "conversion_purchases", bought.schema)
     table = UpsertTable(workspace.folder / "conversions", CONVERSIONS, ["event_id"])
@@ -80,13 +81,10 @@ def track_conversions(workspace: Workspace, feed: DataFrame, sales: DataFrame, p
             lambda: send_log.write(sent.where("cpf IS NOT NULL"), batch_id),
             lambda: purchase_log.write(batch.where("event_id IS NULL"), batch_id),
         )
-        touched = _weeks(send_log.read(batch_id), "week").unionByName(_weeks(purchase_log.read(batch_id), "week - 1, week"))
-        affected = cut_lineage(lookup(send_log.read(), touched, _BUYER_WEEK, "left_semi").drop("batch").distinct())
-        needed = _weeks(affected, "week, week + 1")
-        # The calendar bounds this list. Given as constants, it lets the scan skip the row groups of other weeks.
-        weeks = [row.week for row in needed.select("week").distinct().collect()]
-        nearby = lookup(purchase_log.read().where(F.col("week").isin(weeks)), needed, _BUYER_WEEK, "left_semi")
-        table.write(purchases_after(affected, cut_lineage(nearby)), batch_id)
+        touched = _weeks(purchase_log.read(batch_id), "week - 1, week").distinct()
+        reopened = lookup(send_log.read(last=batch_id - 1), touched, _BUYER_WEEK, "left_semi")
+        affected = cut_lineage(send_log.read(batch_id).unionByName(reopened).drop("batch").distinct())
+        table.write(purchases_after(affected, _purchases_near(affected, purchase_log.read())), batch_id)
 
     arrivals = creates.unionByName(bought, allowMissingColumns=True)
     run_streams(workspace, pace, conversions=arrivals.writeStream.foreachBatch(handle))
@@ -103,9 +101,13 @@ def stream_conversions_job(
     return track_conversions(workspace, feed, sales, pace).read()
 
 
-def _week(column: str) -> str:
-    return f"floor(unix_seconds({column}) / {RESPONSE_HOURS * 3600}) AS week"
+def _purchases_near(sent: DataFrame, bought: DataFrame) -> DataFrame:
+    """At least those purchases that can answer one of the sends."""
+    needed = _weeks(sent, "week, week + 1")
+    # The calendar bounds this list. Given as constants, it lets the scan skip the row groups of other weeks.
+    weeks = [row.week for row in needed.select("week").distinct().collect()]
+    return narrow_to(bought.where(F.col("week").isin(weeks)), needed, _BUYER_WEEK)
 
 
 def _weeks(rows: DataFrame, weeks: str) -> DataFrame:
-    return rows.selectExpr(*BUYER, f"explode(array({weeks})) AS week").distinct()
+    return rows.selectExpr(*BUYER, f"explode(array({weeks})) AS week")

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from washline.functions.columns import flatten
 from washline.operators.feed import change_summary, message_changes, recorded_events, rejected_events, to_history
 from washline.operators.suppression import last_message
-from washline.schemas import RECIPIENT
+from washline.schemas import CAMPAIGN, RECIPIENT
 from washline.sources.inputs import Data
 from washline.sources.tables import Table
 from washline.sources.workspace import Workspace
+from washline.streaming.redelivery import first_deliveries
 from washline.streaming.runner import CATCH_UP, Pace, run_streams
 from washline.streaming.sinks import INITIAL_BATCH, UpsertTable
 
+_IDS_PER_FILE = 1_000_000
+
 
 def record_history(workspace: Workspace, feed: DataFrame, pace: Pace = CATCH_UP) -> None:
     """Append a row for every delivery of a valid create or status change, and write rejected events apart.
@@ -30,9 +34,11 @@ def record_history(workspace: Workspace, feed: DataFrame, pace: Pace = CATCH_UP)
 
 
 def record_history_once(workspace: Workspace, feed: DataFrame, pace: Pace = CATCH_UP) -> None:
-    """Append a row for every valid event's first delivery. The ids seen are kept in the state store for good."""
-    first_deliveries = to_history(recorded_events(feed)).dropDuplicates(["event_id"])
-    run_streams(workspace, pace, history_once=workspace.history.streamed_once.stream_writer(first_deliveries))
+    """Append a row for every valid event's first delivery."""
+    # A stream with state runs without adaptive execution, which would split a large folder. Ranges of ids do instead.
+    rows = first_deliveries(to_history(recorded_events(feed)))
+    gathered = rows.repartition(*CAMPAIGN, F.expr(f"event_id div {_IDS_PER_FILE}"))
+    run_streams(workspace, pace, history_once=workspace.history.streamed_once.stream_writer(gathered))
 
 
 def track_last_messages(workspace: Workspace, feed: DataFrame, pace: Pace = CATCH_UP) -> UpsertTable:

@@ -14,6 +14,7 @@ from washline.operators.feed import message_events, recorded_events
 from washline.schemas import CAMPAIGN, MESSAGE
 from washline.sources.inputs import Data
 from washline.sources.workspace import Workspace
+from washline.streaming.redelivery import first_deliveries
 from washline.streaming.runner import CATCH_UP, Pace, run_streams
 from washline.streaming.sinks import UpsertTable
 
@@ -33,10 +34,8 @@ def track_message_state(workspace: Workspace, feed: DataFrame, pace: Pace = CATC
 def track_delivery_counts(workspace: Workspace, feed: DataFrame, pace: Pace = CATCH_UP) -> UpsertTable:
     """Keep hourly counts of recorded events, each event once. A late event corrects the hour that it belongs to."""
     counts = (
-        recorded_events(feed)
-        .select("event_id", *CAMPAIGN, "op", "after.status", hour_start("changed_at").alias("hour_start"))
-        .dropDuplicates(["event_id"])
-        .groupBy(*CAMPAIGN, "hour_start")
+        first_deliveries(recorded_events(feed).select("event_id", *CAMPAIGN, "op", "after.status", "changed_at"))
+        .groupBy(*CAMPAIGN, hour_start("changed_at").alias("hour_start"))
         .agg(
             *named(
                 n_events="count(*)",
@@ -52,7 +51,9 @@ def track_delivery_counts(workspace: Workspace, feed: DataFrame, pace: Pace = CA
     return table
 
 
-def track_alerts(workspace: Workspace, feed: DataFrame, pace: Pace = CATCH_UP, hours: int = OVERDUE_HOURS) -> UpsertTable:
+def track_alerts(
+    workspace: Workspace, feed: DataFrame, pace: Pace = CATCH_UP, hours: int = OVERDUE_HOURS
+) -> UpsertTable:
     """Keep an alert for every message not known to be delivered, failed or deleted within ``hours`` of its creation.
 
     A message becomes overdue when nothing happens, so its alert is written at once and holds from its ``deadline``
@@ -62,7 +63,12 @@ def track_alerts(workspace: Workspace, feed: DataFrame, pace: Pace = CATCH_UP, h
     alerts = (
         message_events(feed)
         .groupBy(*MESSAGE)
-        .agg(*named(opened_at="min(IF(op = 'create', changed_at, NULL))", resolved_at=f"min(IF({resolves}, changed_at, NULL))"))
+        .agg(
+            *named(
+                opened_at="min(IF(op = 'create', changed_at, NULL))",
+                resolved_at=f"min(IF({resolves}, changed_at, NULL))",
+            )
+        )
         .where("opened_at IS NOT NULL")
         .withColumn("deadline", hours_later("opened_at", hours))
         .selectExpr("*", "(resolved_at <= deadline) IS TRUE AS deleted")

@@ -11,6 +11,7 @@ from washline.operators.skew import lookup
 from washline.schemas import INSTANT, INT, LONG, RECIPIENT, SNAPSHOT, TARGET, TEXT, struct
 from washline.sources.inputs import Data
 from washline.sources.workspace import Workspace
+from washline.streaming.redelivery import first_deliveries
 from washline.streaming.runner import CATCH_UP, Pace, run_streams
 from washline.streaming.sinks import BatchLog, UpsertTable
 
@@ -82,7 +83,7 @@ def track_target_progress(workspace: Workspace, feed: DataFrame, pace: Pace = CA
             progress.write(advance_progress(arrived, targets.read(), workspace.inputs.tenants(), so_far), batch_id)
         targets.rewrite(apply_progress(targets.read(), progress.log.read(batch_id, batch_id)))
 
-    run_streams(workspace, pace, target_progress=events.dropDuplicates(["event_id"]).writeStream.foreachBatch(handle))
+    run_streams(workspace, pace, target_progress=first_deliveries(events).writeStream.foreachBatch(handle))
     return progress
 
 

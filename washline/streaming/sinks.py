@@ -18,26 +18,29 @@ from washline.sources.tables import Table
 INITIAL_BATCH = -1
 
 FOLD_EVERY = 32
-_FOLDED = "_FOLDED"
+_FOLDED, _WRITTEN = "_FOLDED", "_WRITTEN_"
 
 
 class BatchLog:
     """What each micro-batch delivered, in a folder per ``batch``."""
 
     def __init__(self, folder: Folder, schema: StructType) -> None:
-        self._table = Table(folder, struct(schema, batch=LONG), ["batch"])
+        self._table = Table(folder, struct(schema, batch=LONG), ["batch"], gather=False)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         self._table.replace_partitions(rows.withColumn("batch", F.lit(batch_id)))
+        # An object store fills a folder file by file, so the folder alone does not show that a batch is whole.
+        self._table.folder.mark(f"{_WRITTEN}{batch_id}")
 
     def read(self, first: int = INITIAL_BATCH, last: int | None = None) -> DataFrame:
-        """The rows of the batches from ``first`` through ``last``. Other batches' files are not opened."""
-        rows = self._table.read_or_empty().where(f"batch >= {first}")
-        return rows if last is None else rows.where(f"batch <= {last}")
+        """The rows of the batches from ``first`` through ``last``."""
+        wanted = (batch for batch in self.batches() if batch >= first and (last is None or batch <= last))
+        return self._table.read_folders([self.folder_of(batch) for batch in wanted])
 
     def batches(self) -> list[int]:
-        """The batches that delivered any rows, ascending."""
-        return self._table.folder.numbered("batch=")
+        """The batches that are completely written and have any rows, ascending."""
+        folder = self._table.folder
+        return sorted(set(folder.numbered(_WRITTEN)) & set(folder.numbered("batch=")))
 
     def folder_of(self, batch_id: int) -> Folder:
         return self._table.folder / f"batch={batch_id}"
