@@ -68,6 +68,16 @@ def test_spend_forecast(spark, sample, out):
     assert bag(blind, *BUYER, "predicted_spend") == bag(result, *BUYER, "predicted_spend")
 
 
+def test_the_outlook_scores_with_the_saved_models(spark, sample, out):
+    trained = frame(buyers.lapse_model_job(spark, sample, out_dir=out))
+    forecast = buyers.spend_forecast_job(spark, sample, out_dir=out)
+    outlook = buyers.buyer_outlook_job(spark, sample, out_dir=out, as_of=DEFAULT_AS_OF - timedelta(days=90))
+    assert bag(outlook, *BUYER, "predicted_spend") == bag(forecast, *BUYER, "predicted_spend")
+    active = frame(outlook.where("idle_days <= 90")).merge(trained, "outer", BUYER)
+    assert (active.lapse_probability == active.probability).all()
+    assert model_path(Workspace(sample, out), "lapse").endswith("/v1")
+
+
 def test_buyers_are_cut_at_local_midnights(spark, shop):
     times = {
         1: ["2024-09-16 03:00", "2025-03-15 02:59"],

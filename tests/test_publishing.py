@@ -13,6 +13,7 @@ from tests.tables import OTHER_SHOP, customer, request, sale, target, tenant
 from washline.catalog import statement
 from washline.clock import DEFAULT_AS_OF
 from washline.plans import export, publishing, snapshots
+from washline.plans.publisher import CampaignsFailed
 from washline.plans.replay import audience_backfill_job
 from washline.schemas import TARGET
 from washline.sources.folders import Folder
@@ -92,7 +93,7 @@ def test_requests_that_cannot_run_are_set_aside(spark, day, out):
 
 
 def test_a_failing_campaign_does_not_stop_the_others(spark, day, out):
-    with pytest.raises(publishing.CampaignsFailed) as failure:
+    with pytest.raises(CampaignsFailed) as failure:
         publishing.run_all_tenants_job(spark, with_broken_sales(spark, day), out_dir=out)
     assert "reactivation" in failure.value.errors and "birthday" not in failure.value.errors
     assert keys(table(spark, day, out))[:2] == ["t1/birthday/1", "t1/reactivation/7"]

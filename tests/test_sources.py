@@ -17,6 +17,7 @@ from washline.sources.folders import Folder, Versions
 from washline.sources.inputs import Inputs
 from washline.sources.tables import Table
 from washline.sources.workspace import Workspace
+from washline.streaming.buyers import stream_visits_job
 
 
 def test_storing_by_business_keeps_every_row_value_and_type(spark, messy, out):
@@ -85,6 +86,13 @@ def test_business_exports_read_as_the_input_tables(spark, shop, tmp_path):
     imported = with_business_exports(given, str(tmp_path / "exports"), "json")
     for name in BUSINESS_TABLES:
         assert_same(imported.business_table(name), given.business_table(name))
+    assert_same(stream_visits_job(spark, imported), stream_visits_job(spark, given))
+
+
+def test_a_table_from_another_source_is_not_streamed_from_the_folder(spark, shop):
+    inputs = Inputs.of(spark, shop)
+    with pytest.raises(ValueError, match="another source"):
+        inputs.reading(shop_sales=inputs.sales).sales_stream()
 
 
 def test_an_append_does_not_pick_up_what_a_killed_one_left(spark, out):

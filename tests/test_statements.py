@@ -1,5 +1,7 @@
 """Every job that has a plain SQL statement returns exactly what the statement does."""
 
+from inspect import signature
+
 import pytest
 
 from tests.compare import assert_same, run_sql
@@ -29,6 +31,11 @@ def test_job_matches_its_statement_on_messy_rows(spark, messy, settings, name):
         assert_same(jobs()[name](spark, messy), expected)
 
 
+@pytest.mark.parametrize("name", [name for name, job in jobs().items() if "out_dir" in signature(job).parameters])
+def test_a_job_that_writes_copes_with_empty_tables(spark, shop, name):
+    assert jobs()[name](spark, shop).isEmpty()
+
+
 @pytest.mark.parametrize("name", SAMPLED)
 def test_job_matches_its_statement_on_the_sample_tables(spark, sample_data, name):
     data = sample_data / "sf0.01"

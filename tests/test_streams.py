@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.compare import assert_same, bag, rows, run_sql, values
+from tests.compare import assert_same, rows, run_sql, values
 from tests.faults import stop_at
 from tests.tables import at, customer, document, event, sale, target, tenant
 from washline.catalog import jobs, statement
@@ -29,7 +29,7 @@ from washline.streaming.runner import Pace
 from washline.streaming.sinks import UpsertTable
 
 STREAMS = [name for name, job in jobs().items() if job.__module__.startswith("washline.streaming.")]
-ARRIVING = ("message_feed", "shop_sales")
+ARRIVING = ("message_feed", "shop_sales", "run_requests")
 
 
 def forget_last_commits(out):

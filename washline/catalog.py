@@ -2,7 +2,8 @@
 
 A job is a function named ``<name>_job`` that takes a session and the folder of the input tables, and returns a
 DataFrame. Where SQL can say what it returns, ``sql/<name>.sql`` beside its module does, in DuckDB's dialect and with
-no regard for speed. A statement draws on the shared terms in ``washline/sql`` by naming them in a ``-- uses:`` line.
+no regard for speed. A statement draws on the shared terms in ``washline/sql``, and on other jobs' statements, by
+naming them in a ``-- uses:`` line.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import re
 from collections.abc import Callable
 from functools import cache
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame
 
@@ -32,8 +34,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def statement(name: str) -> str | None:
     """The SQL for a job with its default options, over views named after the input tables; ``None`` if it has none."""
-    package = jobs()[name].__module__.rpartition(".")[0]
-    source = files(package) / "sql" / f"{name}.sql"
+    source = _sql_file(name)
     if not source.is_file():
         return None
     query = source.read_text(encoding="utf-8")
@@ -48,11 +49,16 @@ def statements() -> dict[str, str]:
     return {name: sql for name in jobs() if (sql := statement(name)) is not None}
 
 
+def _sql_file(name: str) -> Traversable:
+    package = jobs()[name].__module__.rpartition(".")[0] if name in jobs() else "washline"
+    return files(package) / "sql" / f"{name}.sql"
+
+
 def _add_terms(sql: str, terms: dict[str, str]) -> None:
     """Add the shared terms that ``sql`` uses, each after those that it uses in turn."""
     for line in re.findall(r"^-- uses: (.+)$", sql, re.MULTILINE):
         for term in line.split(", "):
             if term not in terms:
-                text = (files("washline") / "sql" / f"{term}.sql").read_text(encoding="utf-8")
+                text = _sql_file(term).read_text(encoding="utf-8")
                 _add_terms(text, terms)
                 terms[term] = text

@@ -20,6 +20,11 @@ def digits(column: str) -> Column:
     return F.expr(f"regexp_replace({column}, '[^0-9]+', '')")
 
 
+def unpadded(text: Column) -> Column:
+    """A number as typed, without spaces at its ends and then without leading zeros; ``000`` becomes ``0``."""
+    return F.regexp_replace(F.trim(text), "^0+(?=.)", "")
+
+
 def digit_count(column: str) -> Column:
     """How many ASCII digits a text has; 0 for null."""
     return F.coalesce(F.length(digits(column)), F.lit(0))
@@ -54,6 +59,11 @@ def is_bare_cpf(column: str = "cpf") -> Column:
     return F.coalesce(F.col(column).rlike(rf"\A[0-9]{{{CPF_DIGITS}}}\z"), F.lit(False))
 
 
+def personal_cpf(column: str = "cpf") -> Column:
+    """The eleven digits of a tax number however it was typed; null for any other count, and for a placeholder."""
+    return F.when((digit_count(column) == CPF_DIGITS) & has_nonzero_digit(column), digits(column))
+
+
 def has_nonzero_digit(column: str) -> Column:
     """False for the all-zero placeholders that get typed at the counter."""
     return F.col(column).rlike("[1-9]")

@@ -1,14 +1,15 @@
 """What a buyer will do in the next 90 days: lapse, or spend how much.
 
-Both jobs are back-tests. They predict from a cutoff 90 days before the run, so the outcome can be shown beside the
-prediction, and they learn at a cutoff another 90 days back, whose outcomes were complete by then. To predict ahead,
-give :func:`buyers_at` today as the cutoff and score its rows with the saved model.
+The jobs that train are back-tests. They predict from a cutoff 90 days before the run, so the outcome can be shown
+beside the prediction, and they learn at a cutoff another 90 days back, whose outcomes were complete by then.
+:func:`buyer_outlook_job` predicts ahead from today, with the models that they have saved.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.regression import LinearRegressionModel
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from washline.clock import DEFAULT_AS_OF, run_day
 from washline.functions.columns import money, named
 from washline.functions.dates import local_day
-from washline.models.training import DECIMALS, Features, classification_quality, save_models
+from washline.models.training import DECIMALS, Features, classification_quality, is_saved, model_path, save_models
 from washline.operators.purchases import INACTIVE_DAYS, purchases
 from washline.schemas import BUYER
 from washline.session import concurrently, cut_lineage
@@ -80,11 +81,16 @@ def buyers_at(sales: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     )
 
 
+def with_registration(buyers: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add whether a customer had ``registered`` under the buyer's tax number by the row's ``cutoff``."""
+    known = customers.where("cpf IS NOT NULL").groupBy(*BUYER).agg(*named(registered_ts="min(registered_ts)"))
+    joined = buyers.join(known, BUYER, "left")
+    return joined.withColumn("registered", local_day("registered_ts") < F.col("cutoff")).drop("registered_ts")
+
+
 def active_buyers_at(sales: DataFrame, customers: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """The rows of :func:`buyers_at` that have not lapsed yet, with whether they had ``registered`` by the cutoff."""
-    known = customers.where("cpf IS NOT NULL").groupBy(*BUYER).agg(*named(registered_ts="min(registered_ts)"))
-    active = buyers_at(sales, cutoffs).where("recent_visits > 0").join(known, BUYER, "left")
-    return active.withColumn("registered", local_day("registered_ts") < F.col("cutoff")).drop("registered_ts")
+    return with_registration(buyers_at(sales, cutoffs).where("recent_visits > 0"), customers)
 
 
 def predicted_spend(chance: LogisticRegressionModel, amount: LinearRegressionModel) -> Column:
@@ -111,6 +117,31 @@ def forecast_quality(scored: DataFrame) -> DataFrame:
     )
 
 
+def buyer_outlook(workspace: Workspace, as_of: datetime) -> DataFrame:
+    """What the saved models expect of every buyer in the 90 days from the run's day on.
+
+    ``lapse_probability`` is the chance that they do not come. The lapse model knows only active buyers, so for the
+    others it is taken from the spend model. ``spend_at_risk`` ranks buyers by how much it is worth to keep them: it is
+    that chance times their visits of the last 90 days, at their typical spend.
+    """
+    lapse, chance, amount = concurrently(
+        workspace.spark,
+        lambda: LogisticRegressionModel.load(model_path(workspace, "lapse")),
+        lambda: LogisticRegressionModel.load(model_path(workspace, "spend_chance")),
+        lambda: LinearRegressionModel.load(model_path(workspace, "spend_amount")),
+    )
+    buyers = with_registration(buyers_at(workspace.inputs.sales(), [run_day(as_of)]), workspace.inputs.customers())
+    is_active = F.col("recent_visits") > 0
+    lapse_probability = F.when(is_active, LAPSE.probability(lapse)).otherwise(1 - SPEND.probability(chance))
+    return buyers.select(
+        *BUYER,
+        "idle_days",
+        lapse_probability.alias("lapse_probability"),
+        predicted_spend(chance, amount).alias("predicted_spend"),
+        F.round(lapse_probability * F.expr("recent_visits * expm1(log_ticket)"), 2).alias("spend_at_risk"),
+    )
+
+
 def lapse_model_job(
     spark: SparkSession, data: Data, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -142,5 +173,16 @@ def spend_forecast_job(
     return scored.select(*BUYER, "actual_spend", "predicted_spend")
 
 
+def buyer_outlook_job(
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Score today's buyers for the risk of lapsing and for expected spend, training first if no model is saved yet."""
+    workspace = Workspace.at(spark, data, out_dir)
+    trainers = {lapse_model_job: ["lapse"], spend_forecast_job: ["spend_chance", "spend_amount"]}
+    untrained = [job for job, models in trainers.items() if not all(is_saved(workspace, name) for name in models)]
+    concurrently(spark, *(partial(job, spark, data, out_dir=workspace.folder.path, as_of=as_of) for job in untrained))
+    return buyer_outlook(workspace, as_of)
+
+
 def _cutoffs(as_of: datetime) -> tuple[date, date]:
     return run_day(as_of, -2 * HORIZON_DAYS), run_day(as_of, -HORIZON_DAYS)

@@ -41,7 +41,8 @@ class Features:
 
     def estimate(self, model: LinearRegressionModel | LogisticRegressionModel) -> Column:
         """A fitted model's linear term as a plain expression, so that scoring is compiled along with the query."""
-        terms = (f"{float(weight)!r}D * {value}" for weight, value in zip(model.coefficients, self._values(), strict=True))
+        weighted = zip(model.coefficients, self._values(), strict=True)
+        terms = (f"{float(weight)!r}D * {value}" for weight, value in weighted)
         return F.expr(" + ".join([f"{model.intercept!r}D", *terms]))
 
     def probability(self, model: LogisticRegressionModel) -> Column:
@@ -100,6 +101,11 @@ def save_models(workspace: Workspace, job: str, report: DataFrame, **models: MLW
     concurrently(workspace.spark, save_report, *(partial(save, name) for name in models))
 
 
+def is_saved(workspace: Workspace, name: str) -> bool:
+    """Whether the workspace holds a complete version of a model."""
+    return workspace.versions(f"models/{name}").latest() is not None
+
+
 def model_path(workspace: Workspace, name: str) -> str:
     """Where the newest saved version of a model lies, for the ``load`` of its class."""
     version = workspace.versions(f"models/{name}").latest()

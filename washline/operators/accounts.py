@@ -56,7 +56,12 @@ def requests_of_day(requests: DataFrame, as_of: datetime) -> DataFrame:
     return requests.where((requested_at >= day_start(run_day(as_of))) & (requested_at < end_of_run_day(as_of)))
 
 
+def requested_campaigns(requests: DataFrame, campaigns: Sequence[str]) -> DataFrame:
+    """Each request once for every campaign that it names. ``all`` names every campaign; an unknown name, none."""
+    asked = for_campaigns(requests.withColumnRenamed("campaign_type", "asked_for"), campaigns)
+    return asked.where("asked_for IN ('all', campaign_type)").drop("asked_for")
+
+
 def requested_scopes(runnable: DataFrame, campaigns: Sequence[str]) -> DataFrame:
-    """The scopes that runnable requests name, each once. ``all`` names every campaign; an unknown name, none."""
-    asked = for_campaigns(runnable.withColumnRenamed("campaign_type", "asked_for"), campaigns)
-    return asked.where("asked_for IN ('all', campaign_type)").select("tenant_id", "cnpj", "campaign_type").distinct()
+    """The scopes that runnable requests name, each once."""
+    return requested_campaigns(runnable, campaigns).select("tenant_id", "cnpj", "campaign_type").distinct()

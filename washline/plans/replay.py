@@ -49,6 +49,11 @@ class Span:
         if self.last < self.first:
             raise ValueError("a span needs at least one day")
 
+    @classmethod
+    def of_past_runs(cls, as_of: datetime, days: int) -> Span:
+        """The last ``days`` daily runs, ending with the one at ``as_of``."""
+        return cls(run_day(as_of, 1 - days), run_day(as_of), wall_time(as_of).time())
+
     @property
     def n_days(self) -> int:
         return (self.last - self.first).days + 1
@@ -161,7 +166,7 @@ def audience_backfill_job(
     Results are kept in a folder per run date, so running a date again replaces that date only.
     """
     workspace = Workspace.at(spark, data, out_dir)
-    span = Span(run_day(as_of, 1 - days), run_day(as_of), wall_time(as_of).time())
+    span = Span.of_past_runs(as_of, days)
     table = Table(workspace.folder / "audience_backfill", BACKFILL, ["run_date"])
     # A row without a business marks each date as run, and replaces the date's folder even if nobody is selected.
     dates = spark.range(days).select(F.date_add(F.lit(span.first), F.col("id").cast("int")).alias("run_date"))

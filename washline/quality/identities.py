@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from washline.functions.columns import named
 from washline.functions.dates import utc_day
-from washline.functions.identifiers import CPF_DIGITS, dialling_number, digit_count, digits, has_nonzero_digit
+from washline.functions.identifiers import dialling_number, has_nonzero_digit, personal_cpf
 from washline.operators.components import connect
 from washline.operators.edit_distance import CROWD, similar_texts
 from washline.operators.skew import lookup
@@ -49,13 +49,9 @@ def customer_identity_clusters(customers: DataFrame) -> DataFrame:
     """
     records = customers.where("id IS NOT NULL")
     value_key = ["cnpj", "kind", "value"]
+    phone = F.when(has_nonzero_digit("phone"), dialling_number())
     held = (
-        records.select(
-            "cnpj",
-            "id",
-            F.when((digit_count("cpf") == CPF_DIGITS) & has_nonzero_digit("cpf"), digits("cpf")).alias("cpf"),
-            F.when(has_nonzero_digit("phone"), dialling_number()).alias("phone"),
-        )
+        records.select("cnpj", "id", personal_cpf().alias("cpf"), phone.alias("phone"))
         .unpivot(["cnpj", "id"], None, "kind", "value")
         .where("value IS NOT NULL")
     )

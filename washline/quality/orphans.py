@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from washline.functions.columns import money, named
-from washline.functions.identifiers import digits
+from washline.functions.identifiers import digits, unpadded
 from washline.operators.purchases import purchases
 from washline.operators.skew import lookup
 from washline.schemas import BUYER, CUSTOMER
@@ -33,9 +34,7 @@ def orphan_history(history: DataFrame, customers: DataFrame) -> DataFrame:
         .agg(*named(n_rows="count(*)", last_sent_at="max(sent_at)"))
     )
     known = customers.where("id IS NOT NULL").selectExpr("cnpj", "string(id) AS customer_id").distinct()
-    orphans = logged.join(known, CUSTOMER, "left_anti").selectExpr(
-        "*", "regexp_replace(trim(customer_id), '^0+(?=.)', '') AS unpadded"
-    )
+    orphans = logged.join(known, CUSTOMER, "left_anti").withColumn("unpadded", unpadded(F.col("customer_id")))
     ids = known.selectExpr("cnpj", "customer_id AS unpadded", "bigint(customer_id) AS likely_id")
     return lookup(orphans, ids, ["cnpj", "unpadded"], "left").drop("unpadded")
 

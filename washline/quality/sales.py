@@ -18,7 +18,7 @@ from washline.sources.workspace import Workspace
 
 
 def judge_sales(sales: DataFrame, as_of: datetime) -> DataFrame:
-    """Each different row with its ``outcome``, and once more as a ``repeat`` if it has copies, counted in ``n_rows``."""
+    """Each different row with its ``outcome``, and again as a ``repeat`` if it has copies, counted in ``n_rows``."""
     outcome = (
         F.when(F.isnull("sold_at"), "no_time")
         .when(F.col("sold_at") >= end_of_run_day(as_of), "future")

@@ -85,7 +85,7 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side. All of them end before the first failure is raised."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 

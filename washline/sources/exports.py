@@ -13,8 +13,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DoubleType, StructType
 
 from washline.schemas import INSTANT, LONG, TEXT, struct
@@ -64,10 +65,12 @@ EXPORTS = {
 }
 
 
-def read_export(spark: SparkSession, root: str, name: str, file_format: str = "parquet") -> DataFrame:
+def read_export(
+    reader: DataFrameReader | DataStreamReader, root: str, name: str, file_format: str = "parquet"
+) -> DataFrame:
     """One input table from the exports of all businesses under ``root``, in the library's own schema."""
     export, (schema, _) = EXPORTS[name], LAYOUTS[name]
-    files = spark.read.load(f"{root.rstrip('/')}/CNPJ_*_{export.dataset}/{export.table}", file_format, export.schema)
+    files = reader.load(f"{root.rstrip('/')}/CNPJ_*_{export.dataset}/{export.table}", file_format, export.schema)
     business = F.regexp_extract("_metadata.file_path", f"/CNPJ_([^/]*)_{export.dataset}/{export.table}/", 1)
     return files.withColumn("cnpj", business).select(
         *(F.col(export.renamed.get(field.name, field.name)).cast(field.dataType).alias(field.name) for field in schema)
@@ -75,5 +78,7 @@ def read_export(spark: SparkSession, root: str, name: str, file_format: str = "p
 
 
 def with_business_exports(inputs: Inputs, root: str, file_format: str = "parquet") -> Inputs:
-    """``inputs`` with customers, sales and history taken from the exports under ``root``."""
-    return inputs.reading(**{name: partial(read_export, inputs.spark, root, name, file_format) for name in EXPORTS})
+    """``inputs`` with customers, sales and history, and the stream of sales, taken from the exports under ``root``."""
+    tables = {name: partial(read_export, inputs.spark.read, root, name, file_format) for name in EXPORTS}
+    arriving = partial(read_export, root=root, name="shop_sales", file_format=file_format)
+    return inputs.reading(**tables).streaming(shop_sales=arriving)

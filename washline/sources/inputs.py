@@ -8,6 +8,7 @@ from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from washline import schemas
 from washline.session import configure
@@ -42,6 +43,7 @@ class Inputs:
     data_dir: str
     businesses: Sequence[str] | DataFrame | None = None
     readers: Mapping[str, Callable[[], DataFrame]] = field(default_factory=dict)
+    streams: Mapping[str, Callable[[DataStreamReader], DataFrame]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         configure(self.spark)
@@ -57,9 +59,11 @@ class Inputs:
 
     def reading(self, **readers: Callable[[], DataFrame]) -> Inputs:
         """Take tables from any other Spark source: ``inputs.reading(shop_sales=lambda: spark.table("sales"))``."""
-        if unknown := readers.keys() - LAYOUTS.keys():
-            raise ValueError(f"no such input tables: {sorted(unknown)}")
-        return replace(self, readers={**self.readers, **readers})
+        return replace(self, readers={**self.readers, **_known_tables(readers)})
+
+    def streaming(self, **streams: Callable[[DataStreamReader], DataFrame]) -> Inputs:
+        """Take streams from any other Spark source: ``inputs.streaming(shop_sales=lambda it: it.table("sales"))``."""
+        return replace(self, streams={**self.streams, **_known_tables(streams)})
 
     def tenants(self) -> DataFrame:
         return self._read("tenants")
@@ -97,15 +101,22 @@ class Inputs:
     def sales_stream(self, files_per_batch: int | None = None) -> DataFrame:
         return self._stream("shop_sales", files_per_batch)
 
+    def requests_stream(self, files_per_batch: int | None = None) -> DataFrame:
+        return self._stream("run_requests", files_per_batch)
+
     def _stream(self, name: str, files_per_batch: int | None) -> DataFrame:
         """A table as a stream of the files that it has or gains."""
-        table = input_table(self._folder, name)
-        reader = self.spark.readStream.schema(table.schema)
+        reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if name in self.streams:
+            return self.streams[name](reader)
+        if name in self.readers:
+            raise ValueError(f"{name} is read from another source, so its stream has to be given to Inputs.streaming")
+        table = input_table(self._folder, name)
         # A stream refuses the path of a single file, but takes a pattern that matches just that file.
         path = (self._folder / f"{{{name}.parquet}}").path if table.folder.is_file() else table.folder.path
-        return table.as_declared(reader.parquet(path))
+        return table.as_declared(reader.schema(table.schema).parquet(path))
 
     @property
     def _folder(self) -> Folder:
@@ -116,3 +127,9 @@ class Inputs:
 
 
 Data = str | PathLike | Inputs
+
+
+def _known_tables(sources: Mapping[str, Callable]) -> Mapping[str, Callable]:
+    if unknown := sources.keys() - LAYOUTS.keys():
+        raise ValueError(f"no such input tables: {sorted(unknown)}")
+    return sources

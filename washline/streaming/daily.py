@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from washline.clock import DEFAULT_AS_OF
 from washline.functions.columns import flatten
 from washline.plans.campaigns import STANDARD
-from washline.plans.publishing import Publisher
+from washline.plans.publisher import Publisher
 from washline.session import concurrently
 from washline.sources.inputs import Data
 from washline.sources.workspace import Workspace

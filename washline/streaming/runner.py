@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -22,6 +25,11 @@ class Pace:
     every: str | None = None
     files_per_batch: int | None = None
 
+    def clock(self, as_of: datetime) -> Callable[[], datetime]:
+        """Gives each micro-batch's run time: ``as_of`` throughout, or moving on from it if the stream keeps running."""
+        started = time.monotonic()
+        return lambda: as_of + timedelta(seconds=time.monotonic() - started if self.every else 0)
+
 
 CATCH_UP = Pace()
 
