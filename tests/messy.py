@@ -13,7 +13,16 @@ from random import Random
 from tests.tables import OTHER_SHOP, SHOP, Shop, at, cpf_of, tenant
 
 BUSINESSES = [SHOP] * 5 + [OTHER_SHOP] * 2 + ["", "12.345/0001-ç "]
-ACCOUNTS = {"t1": SHOP, "t2": SHOP, "007": OTHER_SHOP, "a/b=é": BUSINESSES[-1], "": SHOP, "t6": None, "t7": "", "t8": " "}
+ACCOUNTS = {
+    "t1": SHOP,
+    "t2": SHOP,
+    "007": OTHER_SHOP,
+    "a/b=é": BUSINESSES[-1],
+    "": SHOP,
+    "t6": None,
+    "t7": "",
+    "t8": " ",
+}
 CAMPAIGNS = ["birthday", "welcome", "reactivation", "reactivation", "loyalty", "loyalty", "promo", "Birthday", "verão"]
 STATUSES = ["pending", "sent", "delivered", "failed", "failed", "read", "SENT", "", None]
 IDS = [*range(90), -5, 2**53 + 1, 2**63 - 1]
@@ -140,7 +149,8 @@ def _event(dice: _Dice, number: int) -> dict:
 
 
 def _target(dice: _Dice) -> dict:
-    payload = {"birth_date": dice.maybe("1990-03-15T00:00:00.000Z"), "purchase_count": 7, "total_spent": Decimal("0.10")}
+    born = dice.maybe("1990-03-15T00:00:00.000Z")
+    payload = {"birth_date": born, "purchase_count": 7, "total_spent": Decimal("0.10")}
     return {
         "tenant_id": dice.choice([*ACCOUNTS, "t1", "t1", "gone"]),
         "campaign_type": dice.choice([*CAMPAIGNS[:7], ""]),

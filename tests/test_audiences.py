@@ -29,11 +29,26 @@ def voucher(number, when, **changes):
 CASES = {
     "birthday is read in UTC": (customer(1, "1990-03-15"), [], [], "birthday"),
     "birthday is not read locally": (customer(2, "1990-03-16 01:00"), [], [], None),
-    "congratulated yesterday": (customer(3, "1990-03-15"), [], [logged(3, "birthday", "2025-03-15 02:59:59")], "birthday"),
-    "a failed message blocks": (customer(4, "1990-03-15"), [], [logged(4, "birthday", "2025-03-15 03:00", "failed")], None),
+    "congratulated yesterday": (
+        customer(3, "1990-03-15"),
+        [],
+        [logged(3, "birthday", "2025-03-15 02:59:59")],
+        "birthday",
+    ),
+    "a failed message blocks": (
+        customer(4, "1990-03-15"),
+        [],
+        [logged(4, "birthday", "2025-03-15 03:00", "failed")],
+        None,
+    ),
     "nine digits": (customer(5, "1990-03-15", phone="90000-0001"), [], [], None),
     "no phone": (customer(6, "1990-03-15", phone=None), [], [], None),
-    "another campaign's message": (customer(7, "1990-03-15"), [], [logged(7, "loyalty", "2025-03-15 08:00")], "birthday"),
+    "another campaign's message": (
+        customer(7, "1990-03-15"),
+        [],
+        [logged(7, "loyalty", "2025-03-15 08:00")],
+        "birthday",
+    ),
     "first second of yesterday": (customer(10, registered="2025-03-14 03:00"), [], [], "welcome"),
     "two days ago": (customer(11, registered="2025-03-14 02:59:59"), [], [], None),
     "last second of yesterday": (customer(12, registered="2025-03-15 02:59:59"), [], [], "welcome"),
@@ -41,12 +56,27 @@ CASES = {
     "an undated welcome blocks": (customer(14, registered="2025-03-14 12:00"), [], [logged(14, "welcome", None)], None),
     "90 idle days": (customer(20), [sale(20, "2024-12-16 02:59:59")], [], "reactivation"),
     "89 idle days": (customer(21), [sale(21, "2024-12-16 03:00")], [], None),
-    "a failed sale is none": (customer(22), [sale(22, OLD), sale(22, "2025-03-10", status="FALHA")], [], "reactivation"),
+    "a failed sale is none": (
+        customer(22),
+        [sale(22, OLD), sale(22, "2025-03-10", status="FALHA")],
+        [],
+        "reactivation",
+    ),
     "message 30 days old": (customer(23), [sale(23, OLD)], [logged(23, "reactivation", "2025-02-13 03:00")], None),
-    "message 31 days old": (customer(24), [sale(24, OLD)], [logged(24, "reactivation", "2025-02-13 02:59")], "reactivation"),
+    "message 31 days old": (
+        customer(24),
+        [sale(24, OLD)],
+        [logged(24, "reactivation", "2025-02-13 02:59")],
+        "reactivation",
+    ),
     "never bought": (customer(25), [], [], None),
     "a future sale is the latest": (customer(26), [sale(26, OLD), sale(26, "2025-03-20 12:00")], [], None),
-    "an undated invitation is none": (customer(27), [sale(27, OLD)], [logged(27, "reactivation", None)], "reactivation"),
+    "an undated invitation is none": (
+        customer(27),
+        [sale(27, OLD)],
+        [logged(27, "reactivation", None)],
+        "reactivation",
+    ),
     "null tax numbers do not match": (customer(28, cpf=None), [sale(28, OLD, cpf=None)], [], None),
     "a sale of another business": (customer(29), [sale(29, OLD, cnpj=OTHER_SHOP)], [], None),
     "first second of the period": (customer(30), [*four_sales(30), sale(30, "2024-12-01 03:00")], [], "loyalty"),
@@ -54,7 +84,12 @@ CASES = {
     "voucher 30 days old": (customer(32), [*four_sales(32), voucher(32, "2025-02-13 03:00")], [], None),
     "voucher 31 days old": (customer(33), [*four_sales(33), voucher(33, "2025-02-13 02:59:59")], [], "loyalty"),
     "fifth sale tomorrow": (customer(34), [*four_sales(34), sale(34, "2025-03-16 03:00")], [], None),
-    "fifth sale without amount": (customer(35), [*four_sales(35), sale(35, "2025-03-16 02:59:59", None)], [], "loyalty"),
+    "fifth sale without amount": (
+        customer(35),
+        [*four_sales(35), sale(35, "2025-03-16 02:59:59", None)],
+        [],
+        "loyalty",
+    ),
     "a failed voucher": (customer(36), [*four_sales(36) * 2, voucher(36, "2025-03-10", status="FALHA")], [], "loyalty"),
 }
 

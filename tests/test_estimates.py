@@ -47,7 +47,9 @@ def test_reach(spark, messy, shop):
 
 def test_spend_quantiles(spark, messy, shop):
     dice = Random(4)
-    many = [sale(dice.randrange(9000), "2025-01-10", f"{dice.uniform(0, 90):.2f}", cnpj=LARGE_SHOP) for _ in range(30_000)]
+    many = [
+        sale(dice.randrange(9000), "2025-01-10", f"{dice.uniform(0, 90):.2f}", cnpj=LARGE_SHOP) for _ in range(30_000)
+    ]
     amounts = defaultdict(lambda: defaultdict(list))
     for row in purchases_of(shop.add(shop_sales=messy.rows["shop_sales"]).add(shop_sales=many)):
         if at("2024-12-01 03:00") <= row["sold_at"] < at("2025-03-16 03:00"):
@@ -68,7 +70,8 @@ def test_delivery_latency(spark, shop):
 
     history = [delivered(number, after + delay) for number, after in enumerate(micros) for delay in (0, 10**9)]
     left_out = [delivered(-1, -1), logged(1, "loyalty", sent, "delivered", "untimed"), logged(1, "loyalty", sent)]
-    [(_, _, n_messages, *estimates)] = rows(approx_delivery_latency_job(spark, shop.add(message_history=history + left_out)))
+    shop.add(message_history=history + left_out)
+    [(_, _, n_messages, *estimates)] = rows(approx_delivery_latency_job(spark, shop))
     assert n_messages == len(micros)
     assert_quantiles(estimates, (0.5, 0.9, 0.99), [after // 1000 for after in micros])
 

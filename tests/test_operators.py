@@ -69,6 +69,12 @@ def test_identical_rows_of_a_hot_key_are_still_numbered_once_each(spark, setting
         assert rows(numbered, "ahead") == [(None,), *((ahead,) for ahead in range(1, 500))]
 
 
+def test_identical_rows_of_a_hot_key_stay_spread_over_tasks(spark):
+    copies = spark.range(80_000, numPartitions=8).selectExpr("'hot' AS key", "0 AS time")
+    numbered = Groups.measure(copies, ["key"]).running(copies, ["time"], ahead=earlier("sum", "1L"))
+    assert max(bag(numbered.selectExpr("spark_partition_id()", "ahead IS NULL")).values()) <= 20_000
+
+
 def test_repeat_rows(spark):
     counted = frame(spark, "name n", [("none", 0), ("one", 1), (None, 4), ("many", 13)])
     assert bag(repeat_rows(counted, "n", chunk=4)) == {("one",): 1, (None,): 4, ("many",): 13}
@@ -129,7 +135,11 @@ def test_similar_texts_finds_every_pair(spark, crowd):
 
 def test_near_duplicate_customers_match_brute_force(spark, messy, shop):
     long_note = "nota " * 300
-    extra = [customer(501, name=long_note + "a"), customer(502, name="B" + long_note), customer(503, name="İ" + long_note)]
+    extra = [
+        customer(501, name=long_note + "a"),
+        customer(502, name="B" + long_note),
+        customer(503, name="İ" + long_note),
+    ]
     people = [
         (row["cnpj"], row["birth_ts"].date(), row["id"], row["name"].lower().strip(" "))
         for row in shop.add(shop_customers=messy.rows["shop_customers"] + extra).rows["shop_customers"]

@@ -15,6 +15,7 @@ from washline.clock import DEFAULT_AS_OF
 from washline.plans import export, publishing, snapshots
 from washline.plans.publisher import CampaignsFailed
 from washline.plans.replay import audience_backfill_job
+from washline.plans.run_report import RunReport
 from washline.schemas import TARGET
 from washline.sources.folders import Folder
 from washline.sources.inputs import Inputs
@@ -27,7 +28,7 @@ def day(shop):
     """Account t1 has a birthday and a reactivation audience today; t2 has no audience, and t3 no business."""
     return shop.add(
         tenants=[tenant("t1"), tenant("t2", OTHER_SHOP), tenant("t3", "")],
-        shop_customers=[customer(1, "1990-03-15"), customer(1, "1990-03-15"), customer(None, "1990-03-15"), customer(2)],
+        shop_customers=[*(customer(number, "1990-03-15") for number in (1, 1, None)), customer(2)],
         shop_sales=[sale(2, "2024-10-01")],
         stored_targets=[
             target("t1", "birthday", 1, status="failed", attempts=3),
@@ -111,6 +112,13 @@ def test_a_restart_completes_only_the_failed_campaigns(spark, day, out):
     assert keys(table(spark, day, out))[:2] == ["t1/birthday/1", "t1/reactivation/2"]
 
 
+def test_a_run_killed_before_its_report_still_reports_what_it_replaced(spark, day, out):
+    with stop_at(RunReport, "_write"), pytest.raises(Stopped):
+        publishing.publish_campaigns_job(spark, day, out_dir=out)
+    report = publishing.publish_campaigns_job(spark, day, out_dir=out)
+    assert_same(report, run_sql(statement("publish_campaigns"), day))
+
+
 def test_a_run_stopped_during_the_first_copy_is_completed(spark, day, out):
     with stop_at(Folder, "mark", lambda folder, marker: marker == "_FILLED"), pytest.raises(Stopped):
         Workspace.at(spark, day, out).open_targets()

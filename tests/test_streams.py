@@ -58,6 +58,14 @@ def test_rejected_events_are_kept_once_and_a_restart_adds_nothing(spark, shop, o
     assert rows(spark.read.parquet(f"{out}/rejected_stream"), "event_id", "reject_reason") == [(2, "no_sent_at")]
 
 
+def test_a_stream_killed_at_its_very_start_can_start_again(spark, shop, out):
+    offsets = Path(out, "checkpoints/history/offsets")
+    offsets.mkdir(parents=True)
+    (offsets / ".0.unfinished.tmp").touch()
+    shop.add(message_feed=[event(1, "create", None, document())])
+    assert record_history_job(spark, shop, out_dir=out).count() == 1
+
+
 def test_a_running_stream_picks_up_new_files(spark, shop, out):
     options = {"out_dir": out, "pace": Pace(every="200 milliseconds")}
     running = threading.Thread(target=record_history_job, args=(spark, shop), kwargs=options)
@@ -75,7 +83,8 @@ def test_a_running_stream_picks_up_new_files(spark, shop, out):
 
 
 def test_a_late_sale_joins_two_visits(spark, shop, out):
-    shop.add(shop_sales=[sale(1, "2025-03-01 23:00"), sale(1, "2025-03-02 03:00"), sale(1, "2025-03-02 05:00:00.000001")])
+    times = ["2025-03-01 23:00", "2025-03-02 03:00", "2025-03-02 05:00:00.000001"]
+    shop.add(shop_sales=[sale(1, when) for when in times])
     assert stream_visits_job(spark, shop, out_dir=out).count() == 3
     shop.add(shop_sales=[sale(1, "2025-03-02 01:00", None)])
     assert rows(stream_visits_job(spark, shop, out_dir=out), "visit_end", "n_purchases", "total_spent") == [
@@ -130,7 +139,12 @@ def test_attempts_are_counted_once_and_start_afresh_with_a_new_publication(spark
 @pytest.mark.parametrize("newest_by, expected", [((), [(1, 1), (2, 2), (3, 1)]), (("version",), [(1, 5), (3, 1)])])
 def test_folding_an_upsert_table_changes_no_row(spark, out, newest_by, expected):
     table = UpsertTable(Folder(spark, out), struct(key=LONG, version=LONG), ["key"], newest_by, fold_every=2)
-    batches = ["(1L, 5L, false), (2L, 1L, false)", "(2L, 3L, true)", "(3L, 1L, false)", "(1L, 1L, false), (2L, 2L, false)"]
+    batches = [
+        "(1L, 5L, false), (2L, 1L, false)",
+        "(2L, 3L, true)",
+        "(3L, 1L, false)",
+        "(1L, 1L, false), (2L, 2L, false)",
+    ]
     for batch_id, changes in enumerate(batches):
         table.write(spark.sql(f"VALUES {changes} AS changes(key, version, deleted)"), batch_id)
     assert rows(table.read()) == expected

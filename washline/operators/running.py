@@ -140,7 +140,8 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures
     n_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     ranged = rows.withColumn("_slice", F.spark_partition_id()).repartitionByRange(n_slices, *keys, *order, "_slice")
     slices = cut_lineage(ranged.withColumn("_slice", F.spark_partition_id()))
-    within = _windowed(slices, [*keys, "_slice"], order, measures)
+    # Copies compress to almost nothing, so Spark would merge their slices into one task again if left to choose.
+    within = _windowed(slices.repartitionById(n_slices, "_slice"), [*keys, "_slice"], order, measures)
 
     totals = slices.groupBy(*keys, "_slice").agg(
         *(F.expr(f"{measure.function}({measure.value}) AS _total_{name}") for name, measure in measures.items())

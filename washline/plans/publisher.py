@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import partial, reduce
 from urllib.parse import quote_plus
 
@@ -18,20 +18,18 @@ from pyspark.sql import functions as F
 
 from washline.functions.columns import flatten
 from washline.operators.accounts import (
-    all_accounts,
     for_campaigns,
     requested_scopes,
     requests_of_day,
     resolve_tenants,
     split_runnable,
 )
-from washline.operators.targets import audience_sizes, build_targets, unaddressable_rows
+from washline.operators.targets import build_targets, unaddressable_rows
 from washline.plans.audiences import select_accounts, select_audiences
-from washline.plans.campaigns import STANDARD, Campaign, names
-from washline.schemas import CAMPAIGN, FLAG, LONG, PAYLOAD, SNAPSHOT, TEXT, struct
+from washline.plans.campaigns import Campaign, names
+from washline.schemas import CAMPAIGN, PAYLOAD
 from washline.session import concurrently, cut_lineage
 from washline.sources.inputs import Inputs
-from washline.sources.tables import Table
 from washline.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -39,23 +37,12 @@ log = logging.getLogger(__name__)
 # Given the inputs, the campaign's name and the run time, returns cnpj, customer_id, name, phone and payload fields.
 AudienceRule = Callable[[Inputs, str, datetime], DataFrame]
 
-REPORT = struct(
-    tenant_id=TEXT,
-    cnpj=TEXT,
-    campaign_type=TEXT,
-    success=FLAG,
-    error=TEXT,
-    n_found=LONG,
-    n_targets=LONG,
-    n_replaced=LONG,
-)
-
 
 class CampaignsFailed(RuntimeError):
     """Some campaigns could not be published. All the others were."""
 
     def __init__(self, errors: Mapping[str, Exception]) -> None:
-        super().__init__("; ".join(f"{name}: {_summary(error)}" for name, error in errors.items()))
+        super().__init__("; ".join(f"{name}: {error_summary(error)}" for name, error in errors.items()))
         self.errors = dict(errors)
 
 
@@ -153,42 +140,11 @@ def isolate_failures(campaigns: Sequence[Campaign], run: Callable[[Sequence[Camp
     return {}
 
 
-def publish_campaigns(workspace: Workspace, as_of: datetime, campaigns: Sequence[Campaign] = STANDARD) -> DataFrame:
-    """Publish for all accounts and report on every account and campaign, instead of raising.
-
-    The report is kept per run time. Starting the same run again leaves the campaigns that it has completed alone,
-    since the sender may be working through them, and does only those that failed or were not reached.
-    """
-    inputs = workspace.inputs
-    accounts = all_accounts(inputs.tenants())
-    publisher = Publisher(workspace, inputs, partial(for_campaigns, split_runnable(accounts)[0]), as_of)
-    report = Table(workspace.folder / f"run_reports/{as_of.astimezone(UTC):%Y%m%dT%H%M%SZ}", REPORT, ["campaign_type"])
-
-    def write_report(group: Sequence[str], sizes: DataFrame, failure: str | None) -> None:
-        counts = ["n_found", "n_targets", "n_replaced"]
-        error = F.coalesce(F.expr("nullif(outcome, 'ok')"), F.lit(failure))
-        lines = for_campaigns(accounts, group).withColumns({"success": error.isNull(), "error": error})
-        report.replace_partitions(lines.join(sizes.select(*SNAPSHOT, *counts), SNAPSHOT, "left").fillna(0, counts))
-
-    def run(group: Sequence[Campaign]) -> None:
-        group_names = names(group)
-        stored = cut_lineage(_of_campaigns(inputs.stored_targets(), group_names).groupBy(*SNAPSHOT).count())
-        audience = publisher.publish(select_audiences(inputs, group, as_of), group_names)
-        sizes = audience_sizes(audience, publisher.scopes(group_names)).join(stored, SNAPSHOT, "left")
-        write_report(group_names, sizes.selectExpr("*", "IF(n_targets > 0, count, 0) AS n_replaced"), None)
-        for name in group_names:
-            report.folder.mark(f"_DONE_{quote_plus(name)}")
-
-    if remaining := [each for each in campaigns if not report.folder.is_marked(f"_DONE_{quote_plus(each.name)}")]:
-        for name, error in isolate_failures(remaining, run).items():
-            write_report([name], report.empty(), _summary(error))
-    return report.read()
+def error_summary(error: Exception) -> str:
+    """An error's type and first line, without the stack trace that Spark adds."""
+    first_line = str(error).strip().partition("\n")[0]
+    return f"{type(error).__name__}: {first_line}"
 
 
 def _of_campaigns(rows: DataFrame, campaigns: Sequence[str]) -> DataFrame:
     return rows.where(F.col("campaign_type").isin(*campaigns))
-
-
-def _summary(error: Exception) -> str:
-    first_line = str(error).strip().partition("\n")[0]
-    return f"{type(error).__name__}: {first_line}"

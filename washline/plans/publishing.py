@@ -17,7 +17,8 @@ from washline.operators.purchases import join_purchases, successful_sales
 from washline.operators.suppression import join_last_message, past_cooldown
 from washline.plans import campaigns as definitions
 from washline.plans.campaigns import COOLDOWN_DAYS, STANDARD, Campaign
-from washline.plans.publisher import AudienceRule, Publisher, publish_campaigns
+from washline.plans.publisher import AudienceRule, Publisher
+from washline.plans.run_report import publish_campaigns
 from washline.schemas import BUYER
 from washline.sources.inputs import Data, Inputs
 from washline.sources.workspace import Workspace

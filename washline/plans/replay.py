@@ -25,6 +25,7 @@ from washline.operators.suppression import is_blocking
 from washline.plans.audiences import match_rules
 from washline.plans.campaigns import STANDARD, Campaign, cooldowns
 from washline.schemas import BUYER, CAMPAIGN, DAY, LONG, RECIPIENT, TEXT, struct
+from washline.session import cut_lineage
 from washline.sources.inputs import Data, Inputs
 from washline.sources.tables import Table
 from washline.sources.workspace import Workspace
@@ -168,9 +169,10 @@ def audience_backfill_job(
     workspace = Workspace.at(spark, data, out_dir)
     span = Span.of_past_runs(as_of, days)
     table = Table(workspace.folder / "audience_backfill", BACKFILL, ["run_date"])
-    # A row without a business marks each date as run, and replaces the date's folder even if nobody is selected.
+    sizes = cut_lineage(audience_backfill(workspace.inputs, span))
+    # A date that selects nobody gets one row without a business, which replaces what an earlier run found for it.
     dates = spark.range(days).select(F.date_add(F.lit(span.first), F.col("id").cast("int")).alias("run_date"))
-    table.replace_partitions(audience_backfill(workspace.inputs, span).unionByName(dates, allowMissingColumns=True))
+    table.replace_partitions(sizes.unionByName(dates.join(sizes, "run_date", "left_anti"), allowMissingColumns=True))
     return table.read().where(F.col("run_date").between(span.first, span.last)).where("cnpj IS NOT NULL")
 
 

@@ -41,6 +41,7 @@ class Workspace:
         return self._targets.open(self._given.stored_targets)
 
     def versions(self, name: str) -> Versions:
+        """The versions of the output ``name``."""
         return Versions(self.folder / name)
 
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Table:
@@ -50,5 +51,10 @@ class Workspace:
             table.append(rows)
         return table
 
+    def save_once(self, name: str, rows: DataFrame) -> Table:
+        """Write ``rows`` as the output ``name``, unless an earlier run has. Either way, return what was written."""
+        version = self.versions(name).latest()
+        return self.save(name, rows) if version is None else Table(version, rows.schema)
+
     def _current_targets(self) -> DataFrame:
         return self._targets.read() if self._targets.exists() else self._given.stored_targets()
