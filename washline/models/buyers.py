@@ -145,7 +145,11 @@ def buyer_outlook(workspace: Workspace, as_of: datetime) -> DataFrame:
 def lapse_model_job(
     spark: SparkSession, data: Data, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Predict which active buyers will go 90 days without a purchase, so that they can be contacted sooner."""
+    """Train and back-test an early warning for buyers who are about to drift away.
+
+    Saves the model ``lapse`` and its quality report. Returns a row per buyer who was active 90 days ago, with the
+    ``probability`` given then and whether they have ``lapsed`` since.
+    """
     workspace = Workspace.at(spark, data, out_dir)
     learn_at, predict_at = cutoffs = _cutoffs(as_of)
     buyers = cut_lineage(active_buyers_at(workspace.inputs.sales(), workspace.inputs.customers(), cutoffs))
@@ -158,7 +162,11 @@ def lapse_model_job(
 def spend_forecast_job(
     spark: SparkSession, data: Data, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Predict what each buyer will spend in 90 days, to rank an audience by expected value."""
+    """Train and back-test a forecast of what each buyer is worth per quarter.
+
+    Saves the models ``spend_chance`` and ``spend_amount`` and their quality report. Returns a row per buyer known 90
+    days ago, with the spend predicted then and the actual one.
+    """
     workspace = Workspace.at(spark, data, out_dir)
     learn_at, predict_at = cutoffs = _cutoffs(as_of)
     buyers = cut_lineage(buyers_at(workspace.inputs.sales(), cutoffs))

@@ -17,7 +17,7 @@ from washline.session import concurrently, cut_lineage
 from washline.sources.inputs import Data
 from washline.sources.workspace import Workspace
 
-# Messages of the last 73 days are kept from training to judge the model on.
+# Messages of the last 73 days are kept from training to test the model on.
 HELD_OUT_DAYS = 73
 
 FAILURE = Features(
@@ -85,7 +85,11 @@ def messages_with_record(history: DataFrame) -> DataFrame:
 def delivery_failure_model_job(
     spark: SparkSession, data: Data, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Predict which recent messages fail, from the form of the number dialled and its earlier record."""
+    """Train and back-test a score for how likely a message is to bounce.
+
+    It goes by the form of the number and by what happened to earlier messages on it. Saves the model
+    ``delivery_failure`` and its quality report. Returns the recent settled messages with ``probability`` and outcome.
+    """
     workspace = Workspace.at(spark, data, out_dir)
     history, held_out_from = workspace.inputs.history(), day_start(run_day(as_of, -HELD_OUT_DAYS))
 

@@ -23,7 +23,7 @@ from washline.session import cut_lineage
 from washline.sources.inputs import Data, Inputs
 from washline.sources.workspace import Workspace
 
-# Sends of the last 59 days are kept from training to judge the models on, as far as their week is over.
+# Sends of the last 59 days are kept from training to test the models on, as far as their week is over.
 HELD_OUT_DAYS = 59
 _WEEK = timedelta(hours=RESPONSE_HOURS)
 
@@ -153,7 +153,11 @@ def uplift_quality(scored: DataFrame) -> DataFrame:
 def response_model_job(
     spark: SparkSession, data: Data, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Predict for the recent sends whether a purchase follows within a week, having learnt from the earlier ones."""
+    """Train and back-test a score for how likely a message is to bring its recipient in.
+
+    Saves the model ``response`` and its quality report. Returns the recent sends, which it has not learnt from, each
+    with its ``probability`` and whether it ``converted`` within a week.
+    """
     workspace = Workspace.at(spark, data, out_dir)
     inputs = workspace.inputs
     held_out_from, judged_until = day_start(run_day(as_of, -HELD_OUT_DAYS)), day_start(run_day(as_of, -_WEEK.days))
@@ -173,10 +177,11 @@ def campaign_uplift_job(
     as_of: datetime = DEFAULT_AS_OF,
     min_uplift: float = WORTHWHILE_UPLIFT,
 ) -> DataFrame:
-    """Estimate for each customer how much a message now would raise the chance of a purchase within a week.
+    """Tell the customers whom a message would bring in from those who come, or stay away, regardless.
 
-    Weeks after a message are compared with quiet weeks of customers who stood alike in everything that the
-    campaigns select on. That is an observational estimate; confirm it with a control group before relying on it.
+    Returns a row per customer with the chance of a purchase in the next week with a message and without. Weeks after
+    a message are compared with quiet weeks of customers who stood alike in everything that the campaigns select on.
+    That is an observational estimate; confirm it with a control group before relying on it.
     """
     workspace = Workspace.at(spark, data, out_dir)
     held_out_from = day_start(run_day(as_of, -HELD_OUT_DAYS))

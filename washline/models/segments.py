@@ -49,7 +49,11 @@ def segment_profiles(segmented: DataFrame) -> DataFrame:
 def buyer_segments_job(
     spark: SparkSession, data: Data, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Sort all buyers into five segments by recency, frequency and spend, and save the centres and their profiles."""
+    """Let k-means sort all buyers into five kinds.
+
+    Saves the model ``segments`` and a report with each kind's size and averages, which may suggest an audience that
+    no campaign serves yet. Returns every buyer with their ``segment``.
+    """
     workspace = Workspace.at(spark, data, out_dir)
     buyers = cut_lineage(lifetime_totals(workspace.inputs.sales(), as_of))
     if buyers.isEmpty():

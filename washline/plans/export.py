@@ -69,7 +69,11 @@ def read_documents(folder: Folder) -> DataFrame:
 
 
 def export_target_documents_job(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:
-    """Export the pending targets as JSON documents. A new export replaces the last only once it is checked."""
+    """Write the pending targets out in the JSON form that the sender reads.
+
+    The output ``target_documents`` has a folder per account and campaign, and replaces the last export only once it
+    has been read back and checked. Returns each document with its path.
+    """
     workspace = Workspace.at(spark, data, out_dir)
     documents = target_documents(workspace.inputs.stored_targets())
     with workspace.versions("target_documents").publishing() as folder:

@@ -85,9 +85,10 @@ def suppression_list(history: DataFrame, cooldowns: Cooldowns, as_of: datetime)
 
 
 def append_history_job(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:
-    """Backfill the history from the feed and return the added rows.
+    """Catch the history up in one batch, after the stream was down or before it first starts.
 
-    What is missing is judged against the history as it stands, so a rerun, even after a stop, adds nothing twice.
+    Returns the rows that it added; refused events go to ``rejected_events``. What is missing is decided against the
+    history as it stands, so a rerun, even after a stop, adds nothing twice.
     """
     workspace = Workspace.at(spark, data, out_dir)
     feed = workspace.inputs.feed()
@@ -103,17 +104,22 @@ def append_history_job(spark: SparkSession, data: Data, *, out_dir: str | None =
 
 
 def validate_messages_job(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:
-    """Quarantine the events that the history refuses, whole, and list each with its reason."""
+    """Quarantine the events that are too incomplete to record.
+
+    They are written whole to ``rejected_events``, so that they can be mended and fed in again. Returns a row per
+    event with its ``reject_reason`` and how often it was delivered.
+    """
     workspace = Workspace.at(spark, data, out_dir)
     quarantined = workspace.save("rejected_events", rejected_events(workspace.inputs.feed())).read()
     return quarantined.groupBy("event_id", "op", *MESSAGE, "reject_reason").agg(*named(n_deliveries="count(*)"))
 
 
 def rekey_message_feed_job(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:
-    """Rewrite message events under their bare business number, which is what the history is keyed by.
+    """Rewrite event paths that name an account, or carry a prefix, to the plain business number.
 
-    Events whose path names an account or a prefixed number would otherwise suppress nobody. The output
-    ``rekeyed_feed`` can be ingested like any feed; events of no known business go to ``unkeyed_events``.
+    The history is keyed by that number, so such events would otherwise suppress nobody. The output ``rekeyed_feed``
+    can be ingested like any feed; events of no known business go to ``unkeyed_events``. Returns how each event was
+    keyed.
     """
     workspace = Workspace.at(spark, data, out_dir)
     events = cut_lineage(rekey_message_feed(workspace.inputs.feed(), workspace.inputs.tenants()))
@@ -127,7 +133,11 @@ def rekey_message_feed_job(spark: SparkSession, data: Data, *, out_dir: str | No
 
 
 def compact_history_job(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:
-    """Rewrite the stored history without the copies that redelivered events left in it. No audience changes."""
+    """Shrink the stored history by merging rows that were logged more than once.
+
+    No audience changes. The new version takes over only after its ``n_copies`` have been found to add up to the old
+    one's rows. Returns the new version.
+    """
     history = Workspace.at(spark, data, out_dir).history
     return flatten(history.replace_stored(compact_history(history.read_stored())), "metadata")
 
@@ -135,5 +145,9 @@ def compact_history_job(spark: SparkSession, data: Data, *, out_dir: str | None
 def last_message_job(
     spark: SparkSession, data: Data, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """List each customer's latest message per campaign, and the day from which another is allowed."""
+    """Show who is in a cooldown, and until when.
+
+    A row per customer and standard campaign that has ever written to them: the latest send, the day that they are
+    ``free_from``, and whether they are ``blocked`` today.
+    """
     return suppression_list(Workspace.at(spark, data, out_dir).inputs.history(), standard_cooldowns(), as_of)

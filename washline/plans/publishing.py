@@ -45,7 +45,11 @@ def birthday_campaign_job(
     as_of: datetime = DEFAULT_AS_OF,
     tenant_id: str | None = None,
 ) -> DataFrame:
-    """Publish the customers whose birthday is today and who have not been congratulated yet."""
+    """Publish today's birthday greetings.
+
+    A customer gets one if they can be reached and no birthday message is on record for today or later. Returns the
+    new targets, one per account and customer, and puts them in place of that account's birthday snapshot.
+    """
     return _publish_one(Workspace.at(spark, data, out_dir), definitions.birthday(), as_of, tenant_id)
 
 
@@ -57,7 +61,11 @@ def welcome_campaign_job(
     as_of: datetime = DEFAULT_AS_OF,
     tenant_id: str | None = None,
 ) -> DataFrame:
-    """Publish the customers who registered yesterday and have never been welcomed."""
+    """Publish a greeting for yesterday's sign-ups.
+
+    Any welcome row in the history, even an undated or failed one, rules a customer out for good. Returns the new
+    targets, one per account and customer, and puts them in place of that account's welcome snapshot.
+    """
     return _publish_one(Workspace.at(spark, data, out_dir), definitions.welcome(), as_of, tenant_id)
 
 
@@ -69,7 +77,11 @@ def reactivation_campaign_job(
     as_of: datetime = DEFAULT_AS_OF,
     tenant_id: str | None = None,
 ) -> DataFrame:
-    """Publish the buyers who have been away for 90 days or more and were not invited back in the last 30."""
+    """Publish invitations for buyers who have stayed away at least 90 days.
+
+    An invitation in the last 30 days holds back the next. Returns the new targets, each with the latest purchase and
+    its age, and puts them in place of that account's reactivation snapshot.
+    """
     return _publish_one(Workspace.at(spark, data, out_dir), definitions.reactivation(), as_of, tenant_id)
 
 
@@ -81,7 +93,11 @@ def loyalty_campaign_job(
     as_of: datetime = DEFAULT_AS_OF,
     tenant_id: str | None = None,
 ) -> DataFrame:
-    """Publish the buyers with five or more purchases who had no voucher or loyalty message in the last 30 days."""
+    """Publish rewards for buyers with at least five purchases in the loyalty period.
+
+    A voucher payment or a loyalty message in the last 30 days holds one back. Returns the new targets, each with
+    count, spend and latest purchase, and puts them in place of that account's loyalty snapshot.
+    """
     return _publish_one(Workspace.at(spark, data, out_dir), definitions.loyalty(), as_of, tenant_id)
 
 
@@ -94,9 +110,10 @@ def run_all_tenants_job(
     on_empty: str = "keep",
     campaigns: Sequence[Campaign] = STANDARD,
 ) -> DataFrame:
-    """The daily run: publish all four campaigns for every account that can run, and return the whole table.
+    """Do the daily run: every campaign, for every account that can run, at one run time.
 
-    A snapshot whose audience is empty today keeps its old targets unless ``on_empty`` is ``"clear"``.
+    Returns the targets table as read back afterwards. A snapshot whose audience is empty today keeps its old targets
+    unless ``on_empty`` is ``"clear"``. If a campaign fails, the others are published before the error is raised.
     """
     workspace = Workspace.at(spark, data, out_dir)
     Publisher.for_accounts(workspace, as_of, on_empty=on_empty).publish_all(campaigns)
@@ -119,9 +136,10 @@ def run_requested_campaigns_job(
     tenant_id: str | None = None,
     campaign: str = "all",
 ) -> DataFrame:
-    """Publish what today's requests ask for, and set aside the requests whose account cannot run.
+    """Publish only the campaigns that accounts have asked for today.
 
-    With ``tenant_id``, serve that one account directly instead of the request log.
+    Returns the new targets. Requests whose account cannot run go to the output ``refused_requests``. With
+    ``tenant_id``, that one account is served directly and the request log is not read.
     """
     workspace, campaigns = Workspace.at(spark, data, out_dir), definitions.choose(campaign)
     if tenant_id is None:
@@ -139,7 +157,11 @@ def publish_campaigns_job(
     as_of: datetime = DEFAULT_AS_OF,
     campaigns: Sequence[Campaign] = STANDARD,
 ) -> DataFrame:
-    """Do the daily run and report outcome and audience size per account and campaign, failures included."""
+    """Do the daily run and keep a report of it, from which a restart carries on.
+
+    Returns a line per account and campaign: whether it worked, the error if not, and how many rows were found,
+    published and replaced. A failed campaign keeps its old snapshots.
+    """
     return publish_campaigns(Workspace.at(spark, data, out_dir), as_of, campaigns)
 
 
@@ -153,12 +175,20 @@ def run_campaign_job(
     campaign: str = "promo",
     rule: AudienceRule = signed_up_without_buying,
 ) -> DataFrame:
-    """Publish a campaign of your own; by default, a promotion for recent sign-ups who have not bought yet."""
+    """Publish a campaign of your own, from any rule that yields customers.
+
+    The default ``rule`` nudges people who signed up 7 to 90 days ago and have not bought yet. Returns the new
+    targets; rows without an id or a usable phone go to the output ``set_aside/<campaign>``.
+    """
     return Publisher.for_accounts(Workspace.at(spark, data, out_dir), as_of, tenant_id).run_campaign(campaign, rule)
 
 
 def resolve_tenants_job(spark: SparkSession, data: Data) -> DataFrame:
-    """Find the business behind every logged request, or the reason why the request cannot run."""
+    """Tell for every logged request whether it could run, and for which business.
+
+    The ``outcome`` is ``ok``, ``missing_id``, ``no_config`` or ``no_cnpj``. Account ids match exactly, so a stray
+    space or capital shows up as ``no_config``.
+    """
     inputs = Inputs.of(spark, data)
     return resolve_tenants(inputs.requests().drop("requested_at"), inputs.tenants())
 

@@ -162,9 +162,10 @@ def send_calendar(inputs: Inputs, span: Span, campaigns: Sequence[Campaign] = ST
 def audience_backfill_job(
     spark: SparkSession, data: Data, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF, days: int = 30
 ) -> DataFrame:
-    """Recompute the audience sizes of the last ``days`` daily runs, each as the data stood at its run time.
+    """Reconstruct how large each audience was on the past ``days`` mornings.
 
-    Results are kept in a folder per run date, so running a date again replaces that date only.
+    Each run sees only rows dated before its own run time. Returns a row per date, business and campaign. The table
+    ``audience_backfill`` has a folder per date, so running a date again replaces that date only.
     """
     workspace = Workspace.at(spark, data, out_dir)
     span = Span.of_past_runs(as_of, days)
@@ -179,7 +180,11 @@ def audience_backfill_job(
 def send_calendar_job(
     spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF, days: int = 60
 ) -> DataFrame:
-    """Plan the messages of the next ``days`` days, today included, assuming no new customers or sales."""
+    """Forecast the sender's workload for the coming ``days`` days, message by message.
+
+    It assumes that everyone selected is messaged, which starts their cooldown, and that no new customers or sales
+    arrive. Returns a row per date, campaign and customer, starting today.
+    """
     return send_calendar(Inputs.of(spark, data), Span(run_day(as_of), run_day(as_of, days - 1)))
 
 

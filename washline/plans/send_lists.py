@@ -55,18 +55,29 @@ def holdout_split(targets: DataFrame, tenants: DataFrame, share: float = HOLDOUT
 
 
 def order_by_purchases_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Put each account's loyalty audience in sending order, best customers first."""
+    """Number the loyalty targets so that the best customers are served first.
+
+    That matters when a sender cannot get through a whole audience. ``send_order`` runs from 1 within each account.
+    """
     return order_by_purchases(run_all_campaigns(Inputs.of(spark, data), as_of, campaigns=[loyalty()]))
 
 
 def one_message_per_phone_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Build today's send list so that no phone gets two messages, from two campaigns or for two customers."""
+    """Thin today's targets so that no phone buzzes twice.
+
+    A row per account and phone. Birthday beats welcome, then reactivation, then loyalty; ``n_dropped`` counts the
+    targets that gave way.
+    """
     return one_message_per_phone(run_all_campaigns(Inputs.of(spark, data), as_of), names())
 
 
 def holdout_split_job(
     spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF, share: float = HOLDOUT_SHARE
 ) -> DataFrame:
-    """Hold back a stable random part of today's targets as a control group for measuring the campaigns."""
+    """Draw a control group from today's targets.
+
+    Comparing the customers who are ``held_out`` with the rest shows what a campaign really achieves. Returns every
+    target with its lot, which is the same on every day and for every account of a business.
+    """
     inputs = Inputs.of(spark, data)
     return holdout_split(run_all_campaigns(inputs, as_of), inputs.tenants(), share)

@@ -87,7 +87,11 @@ def scan_targets_job(
     tenant_id: str | None = None,
     campaign: str | None = None,
 ) -> DataFrame:
-    """Show the size, sending progress and age of every stored snapshot, or of a single one."""
+    """See how far the sender has got with each snapshot.
+
+    A row per account and campaign with its targets by status, the attempts made and its age in days. ``tenant_id``
+    and ``campaign`` narrow it down.
+    """
     stored = Workspace.at(spark, data, out_dir).inputs.stored_targets()
     return snapshot_progress(scan_targets(stored, tenant_id, campaign), as_of)
 
@@ -95,7 +99,10 @@ def scan_targets_job(
 def target_snapshot_diff_job(
     spark: SparkSession, data: Data, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Preview a run: who would enter, leave or stay in each audience, compared with the stored targets."""
+    """Dry-run the daily run against what is published now.
+
+    A row per target of either side, marked ``added``, ``removed``, ``changed`` or ``same``. Nothing is written.
+    """
     inputs = Workspace.at(spark, data, out_dir).inputs
     return target_snapshot_diff(inputs.stored_targets(), run_all_campaigns(inputs, as_of))
 
@@ -103,7 +110,11 @@ def target_snapshot_diff_job(
 def merge_targets_job(
     spark: SparkSession, data: Data, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Publish like the daily run, but without resetting the sender's progress on customers who stay."""
+    """Refresh the snapshots while the sender is partway through them.
+
+    Unlike in the daily run, a customer who stays keeps their status, attempts and creation time, and so is not sent
+    the same message again. Returns the targets table as read back.
+    """
     workspace = Workspace.at(spark, data, out_dir)
     table = workspace.open_targets()
     table.rewrite(keep_progress(run_all_campaigns(workspace.inputs, as_of), table.read()))
@@ -113,7 +124,10 @@ def merge_targets_job(
 def clear_targets_job(
     spark: SparkSession, data: Data, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Empty the snapshots that today's valid requests name, and return the targets that remain."""
+    """Empty the snapshots that today's valid requests name.
+
+    The sender then has nothing to do for them until they are published again. Returns the targets that remain.
+    """
     workspace = Workspace.at(spark, data, out_dir)
     inputs = workspace.inputs
     runnable, _ = split_runnable(resolve_tenants(requests_of_day(inputs.requests(), as_of), inputs.tenants()))
@@ -125,7 +139,11 @@ def clear_targets_job(
 def purge_stale_targets_job(
     spark: SparkSession, data: Data, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Remove the old targets that no daily run would replace, and list them in the output ``purged_targets``."""
+    """Drop the leftovers that no daily run would ever replace.
+
+    A run skips empty audiences and broken accounts, so their old targets would stay pending for good. Returns the
+    dropped targets with reason and age, and keeps that list in the output ``purged_targets``.
+    """
     workspace = Workspace.at(spark, data, out_dir)
     inputs = workspace.inputs
     stale = stale_targets(inputs.stored_targets(), run_all_campaigns(inputs, as_of), inputs.tenants(), as_of)

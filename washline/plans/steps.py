@@ -98,7 +98,11 @@ def recent_voucher_users_job(spark: SparkSession, data: Data, *, as_of: datetime
 
 
 def purchase_profile_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Show each buyer's recency, loyalty-period totals and recent voucher use, selected or not."""
+    """Show the figures by which reactivation and loyalty decide on each buyer.
+
+    A row per buyer, selected or not: the latest purchase and its age, count and spend in the loyalty period, and
+    whether a recent voucher excludes them.
+    """
     return purchases.purchase_profile(Inputs.of(spark, data).sales(), as_of).select(
         *BUYER,
         "last_purchase_ts",

@@ -47,7 +47,11 @@ def table_inventory(inputs: Inputs) -> DataFrame:
 def scan_business_tables_job(
     spark: SparkSession, data: Data, *, out_dir: str | None = None, cnpjs: Sequence[str] | None = None
 ) -> DataFrame:
-    """Store customers, sales and history per business, and account for the rows read back, of all or of ``cnpjs``."""
+    """Lay out customers, sales and history in a folder per business.
+
+    A run for one account then reads only its own files. The output ``by_business`` holds the copies. Returns row
+    counts and time spans per table and business as read back, for all businesses or for ``cnpjs``.
+    """
     workspace = Workspace.at(spark, data, out_dir)
     with workspace.versions("by_business").publishing() as folder:
         stored = store_by_business(workspace.inputs, folder)

@@ -78,7 +78,11 @@ def e164_phones(customers: DataFrame) -> DataFrame:
 
 
 def normalize_phones_job(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:
-    """Write contacts with a phone in dialling form, and apart from them those whose phone is unusable."""
+    """Show what the campaigns would dial for every customer row.
+
+    Writes the outputs ``clean_contacts`` and, for phones with fewer than ten digits, ``rejected_contacts``. Returns
+    the rows of both.
+    """
     workspace = Workspace.at(spark, data, out_dir)
     clean, rejected = normalize_phones(project_contacts(workspace.inputs.customers()))
     clean, rejected = concurrently(
@@ -92,7 +96,11 @@ def normalize_phones_job(spark: SparkSession, data: Data, *, out_dir: str | None
 
 
 def dedupe_customers_job(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:
-    """Write one contact record per customer, by business, and set aside the rows that have no id."""
+    """Pick the best of each customer's repeated rows.
+
+    Writes the output ``clean_customers`` by business and returns it. Rows that have no id go to
+    ``customers_without_id``.
+    """
     workspace = Workspace.at(spark, data, out_dir)
     customers = workspace.inputs.customers()
     cleaned, _ = concurrently(
@@ -104,10 +112,18 @@ def dedupe_customers_job(spark: SparkSession, data: Data, *, out_dir: str | None
 
 
 def contact_quality_report_job(spark: SparkSession, data: Data) -> DataFrame:
-    """Show per business what in its customer list keeps people out of campaigns or lets them in twice."""
+    """Give each business a to-do list for its customer data.
+
+    A row per business that counts missing ids, phones and dates, malformed tax numbers, leap-day birthdays, and
+    phones and tax numbers that several customers share.
+    """
     return contact_quality_report(Inputs.of(spark, data).customers())
 
 
 def e164_phones_job(spark: SparkSession, data: Data) -> DataFrame:
-    """Put phones in true international form, and show where the campaigns would dial another number."""
+    """Check the campaigns' dialling form against the E.164 standard.
+
+    The two differ for ten-digit numbers and for those typed with a leading zero. A row per business and phone as
+    typed, with both forms and whether it ``agrees``.
+    """
     return e164_phones(Inputs.of(spark, data).customers())

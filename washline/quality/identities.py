@@ -70,10 +70,18 @@ def customer_identity_clusters(customers: DataFrame) -> DataFrame:
 
 
 def near_duplicate_customers_job(spark: SparkSession, data: Data) -> DataFrame:
-    """Find people who registered twice at one business under slightly different names."""
+    """Pair up customer ids that look like one person with a typo in the name.
+
+    Each of the two would be messaged. A row per pair with the same business and birth date and names at most two
+    edits apart.
+    """
     return near_duplicate_customers(Inputs.of(spark, data).customers())
 
 
 def customer_identity_clusters_job(spark: SparkSession, data: Data) -> DataFrame:
-    """Group the customer records that chains of shared tax numbers and phones connect."""
+    """Tie together the customer ids that belong to one person or family.
+
+    Ids that share a phone or a tax number are linked, also by way of others. A row per id with its cluster and the
+    cluster's size.
+    """
     return customer_identity_clusters(Inputs.of(spark, data).customers())

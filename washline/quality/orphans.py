@@ -40,12 +40,18 @@ def orphan_history(history: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def unmatched_sales_job(spark: SparkSession, data: Data) -> DataFrame:
-    """Find the buyers whom no campaign can reach, and those whom only punctuation hides."""
+    """List the buyers who are missing from the customer list, and so from every audience.
+
+    A row per buyer with their purchases, and the ``likely_id`` of a customer whose tax number has the same digits.
+    """
     inputs = Inputs.of(spark, data)
     return unmatched_sales(inputs.sales(), inputs.customers())
 
 
 def orphan_history_job(spark: SparkSession, data: Data) -> DataFrame:
-    """Find the history that blocks nobody because its customer id matches no customer."""
+    """List the messages that start no cooldown because nobody has their customer id.
+
+    A row per business and unknown id, with the ``likely_id`` where only spaces or leading zeros are in the way.
+    """
     inputs = Inputs.of(spark, data)
     return orphan_history(inputs.history(), inputs.customers())

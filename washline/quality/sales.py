@@ -35,7 +35,11 @@ def judge_sales(sales: DataFrame, as_of: datetime) -> DataFrame:
 def validate_sales_job(
     spark: SparkSession, data: Data, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Write the sound sales by business, quarantine every other row with its reason, and total both."""
+    """Separate the sales that can be trusted from those that cannot.
+
+    Writes ``clean_sales`` by business, and repeats, undated, future, anonymous and unpriced rows to
+    ``quarantined_sales``. Returns rows and amounts per business and outcome.
+    """
     workspace = Workspace.at(spark, data, out_dir)
     judged = cut_lineage(judge_sales(workspace.inputs.sales(), as_of))
     concurrently(

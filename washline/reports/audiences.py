@@ -156,31 +156,53 @@ def failed_send_retries(inputs: Inputs, as_of: datetime, campaigns: Sequence[Cam
 
 
 def audience_funnel_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Show per business and campaign how many customers each selection step lets through."""
+    """Trace where a campaign loses its customers, from the whole list down to the targets.
+
+    A row per business and campaign, with what is left after the rule, the phone check, the cooldown, the voucher
+    check and the merging of repeated ids.
+    """
     return audience_funnel(Inputs.of(spark, data), as_of)
 
 
 def exclusion_reasons_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Say why a customer who meets a campaign's rule gets no message today."""
+    """Answer "why did this customer not get the message?"
+
+    A row per campaign and customer who meets its rule but is left out today, for ``no_phone``, because they were
+    ``messaged`` already, or for a ``voucher``.
+    """
     return exclusion_reasons(Inputs.of(spark, data), as_of)
 
 
 def audience_overlap_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Count how many customers would hear from each combination of campaigns today."""
+    """See how often several campaigns go after the same person today.
+
+    A row per account and combination of campaigns, such as ``birthday+loyalty``, with its number of customers.
+    """
     return audience_overlap(run_all_campaigns(Inputs.of(spark, data), as_of))
 
 
 def threshold_sweep_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Size the reactivation and loyalty audiences under other thresholds and cooldowns."""
+    """Try out other limits for reactivation and loyalty without publishing anything.
+
+    A row per business, campaign, threshold and cooldown, with the number of targets that the setting would give.
+    """
     return threshold_sweep(Inputs.of(spark, data), as_of)
 
 
 def missed_welcomes_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Find the customers whose one day for a welcome passed without a message."""
+    """List the sign-ups who slipped through without a greeting.
+
+    The welcome campaign looks at a customer on one day only and never catches up. A row per reachable customer, with
+    how many ``days_late`` a welcome would be now.
+    """
     inputs = Inputs.of(spark, data)
     return missed_welcomes(inputs.customers(), inputs.history(), as_of)
 
 
 def failed_send_retries_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Find the customers who are in a cooldown only because of messages that never reached them."""
+    """List the customers worth another try because their last messages never arrived.
+
+    A failed message starts a cooldown like any other. A row per campaign and customer whom nothing else holds back,
+    with the phone and the number of failures.
+    """
     return failed_send_retries(Inputs.of(spark, data), as_of)

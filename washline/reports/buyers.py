@@ -183,30 +183,53 @@ def best_send_time(sales: DataFrame) -> DataFrame:
 
 
 def daily_sales_job(spark: SparkSession, data: Data) -> DataFrame:
-    """Report each business's sales, buyers and voucher use per day, with trailing 30-day revenue."""
+    """Report the everyday trade against which a campaign's effect has to be seen.
+
+    A row per business and day with its sales, failures, buyers, voucher payments and revenue, and the revenue of the
+    30 days ending on it.
+    """
     return daily_sales(Inputs.of(spark, data).sales())
 
 
 def cohort_retention_job(spark: SparkSession, data: Data) -> DataFrame:
-    """Follow each month's first-time buyers: how many keep buying, and what they spend."""
+    """Show how well a business holds on to the buyers that it won in each month.
+
+    A row per business, month of the first purchase and number of months since, with the share who bought again and
+    their revenue.
+    """
     return cohort_retention(Inputs.of(spark, data).sales())
 
 
 def buyer_lifecycle_monthly_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Count new, active, returned and lapsed buyers at every month end, by the 90-day rule."""
+    """Take stock of every business's buyers after each completed month.
+
+    Each buyer is new, active, returned or lapsed, by the same 90 days as the reactivation campaign. A row per
+    business and month.
+    """
     return buyer_lifecycle_monthly(Inputs.of(spark, data).sales(), as_of)
 
 
 def approx_active_buyers_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Track day by day how many of a business's buyers are not yet due for reactivation."""
+    """Chart the size of each business's active clientele over time.
+
+    A row per business and day with the buyers of the 90 days ending on it. An estimate would do for a chart, but the
+    exact count turns out cheaper.
+    """
     return active_buyers(Inputs.of(spark, data).sales(), as_of)
 
 
 def time_to_return_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Estimate how long buyers stay away, to judge whether 90 days is the right moment to invite them back."""
+    """Show how the chance of a return fades with time away.
+
+    Where the curve flattens is the moment for an invitation. A row per business and number of idle days, with the
+    share of buyers ``still_away``.
+    """
     return time_to_return(Inputs.of(spark, data).sales(), as_of)
 
 
 def best_send_time_job(spark: SparkSession, data: Data) -> DataFrame:
-    """Find the weekday and hour at which each buyer usually comes, to time their messages."""
+    """Learn each buyer's laundry routine, so that a message can arrive just before it.
+
+    A row per buyer with their most usual weekday and hour in local time, and the number of days that this rests on.
+    """
     return best_send_time(Inputs.of(spark, data).sales())

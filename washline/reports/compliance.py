@@ -132,26 +132,45 @@ def campaign_reach(history: DataFrame) -> DataFrame:
 
 
 def cooldown_violations_job(spark: SparkSession, data: Data) -> DataFrame:
-    """List the sends that reached a customer again sooner than their campaign allows."""
+    """Catch the sends that broke their campaign's cooldown.
+
+    The campaigns only pick targets, and a sender can still retry or work from an old list. A row per offending send,
+    with the one before it and the days between them.
+    """
     return cooldown_violations(Inputs.of(spark, data).history(), campaigns.cooldowns())
 
 
 def cooldown_replay_job(spark: SparkSession, data: Data) -> DataFrame:
-    """Work out which reactivation and loyalty sends would have gone out had the cooldown always held."""
+    """Rerun the reactivation and loyalty history under a cooldown that never fails.
+
+    A row per send, telling whether it would have been ``allowed`` and otherwise what it was ``blocked_by``. Unlike in
+    ``cooldown_violations``, a refused send starts no cooldown.
+    """
     cooldowns = campaigns.cooldowns([campaigns.reactivation(), campaigns.loyalty()])
     return cooldown_replay(Inputs.of(spark, data).history(), cooldowns)
 
 
 def send_eligibility_audit_job(spark: SparkSession, data: Data) -> DataFrame:
-    """Check whether each reactivation and loyalty message was due when it was sent."""
+    """Hold past reactivation and loyalty sends against what their buyer had bought by then.
+
+    A row per send with the idle days and purchases at that moment, and the verdict ``due``, ``not_due`` or
+    ``no_buyer``.
+    """
     return send_eligibility_audit(Inputs.of(spark, data))
 
 
 def contact_pressure_job(spark: SparkSession, data: Data) -> DataFrame:
-    """Measure how heavily each customer is messaged across campaigns, which no single cooldown limits."""
+    """Spot the customers who hear from a business too often.
+
+    Each campaign minds only its own cooldown. A row per customer with all their sends and their busiest seven days.
+    """
     return contact_pressure(Inputs.of(spark, data).history())
 
 
 def approx_campaign_reach_job(spark: SparkSession, data: Data) -> DataFrame:
-    """Estimate how many different customers each business has messaged, by month, by campaign and overall."""
+    """Count the people reached, as opposed to the messages sent.
+
+    Rows come at three grains: ``month``, ``campaign`` and ``business``. The counts are estimates with a standard
+    error below 1%.
+    """
     return campaign_reach(Inputs.of(spark, data).history())

@@ -90,25 +90,45 @@ def delivery_latency(history: DataFrame) -> DataFrame:
 
 
 def message_status_timeline_job(spark: SparkSession, data: Data) -> DataFrame:
-    """Rebuild how long each message stayed in each status, and where it stands now."""
+    """Turn each message's log rows into periods of unchanged status.
+
+    A row per period with its start and end, for seeing where messages wait. The period without an end is the
+    message's present state.
+    """
     return message_status_timeline(Inputs.of(spark, data).history())
 
 
 def delivery_rates_job(spark: SparkSession, data: Data) -> DataFrame:
-    """Report the daily share of delivered messages per business and campaign, counting each message once."""
+    """Track what share of each day's messages got through.
+
+    A row per business, campaign and day of the first try. A message counts once, however many rows and retries it
+    has.
+    """
     return delivery_rates(Inputs.of(spark, data).history())
 
 
 def status_transitions_job(spark: SparkSession, data: Data) -> DataFrame:
-    """Count the status changes that messages go through, and flag those that run backwards."""
+    """Map how messages move from status to status.
+
+    A row per business, campaign and move, with its share among the moves from that status. One marked ``backwards``,
+    such as delivered to sent, points to a fault in the sender or the feed.
+    """
     return status_transitions(Inputs.of(spark, data).history())
 
 
 def dead_phones_job(spark: SparkSession, data: Data) -> DataFrame:
-    """List the numbers that a business should stop dialling because its messages keep failing there."""
+    """Name the numbers that are no longer worth dialling.
+
+    A row per business and phone with two or more failed messages since the last that arrived, and since when it has
+    been failing.
+    """
     return dead_phones(Inputs.of(spark, data).history())
 
 
 def approx_delivery_latency_job(spark: SparkSession, data: Data) -> DataFrame:
-    """Estimate typical and worst delivery times per business and campaign."""
+    """Gauge how long messages take to arrive.
+
+    A row per business and campaign with the median, 90th and 99th percentile in milliseconds, each within 0.05% of
+    its rank.
+    """
     return delivery_latency(Inputs.of(spark, data).history())

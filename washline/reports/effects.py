@@ -136,20 +136,35 @@ def welcome_activation(inputs: Inputs, days: int = ACTIVATION_DAYS) -> DataFrame
 
 
 def campaign_conversion_job(spark: SparkSession, data: Data) -> DataFrame:
-    """Measure per campaign and month how often a message is followed by a purchase within a week."""
+    """Rate the campaigns by how many recipients buy in the next seven days.
+
+    A row per business, campaign and month of sending, with the sends, those that converted, and those after which a
+    voucher was redeemed.
+    """
     return campaign_conversion(Inputs.of(spark, data))
 
 
 def revenue_attribution_job(spark: SparkSession, data: Data) -> DataFrame:
-    """Credit every purchase to the last message of the week before it, and total the revenue by campaign and month."""
+    """Split each month's revenue among the campaigns, last touch first.
+
+    A purchase goes to the buyer's latest send of the seven days before, or to ``(none)``, so the rows of a business
+    and month add up to all its purchases.
+    """
     return revenue_attribution(Inputs.of(spark, data))
 
 
 def winback_episodes_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """List every absence of 90 days or more, with the reactivation messages sent and the day of return."""
+    """Show what became of buyers who stayed away long enough to be invited back.
+
+    A row per absence of at least 90 days, with the invitations sent during it and the ``return_day`` if there is one.
+    """
     return winback_episodes(Inputs.of(spark, data), as_of)
 
 
 def welcome_activation_job(spark: SparkSession, data: Data) -> DataFrame:
-    """Compare how many new customers come back within 30 days, with and without a welcome message."""
+    """See whether a welcome goes together with a better start.
+
+    A row per business, month of registration and whether the customers were ``welcomed``, with how many bought on
+    one, and on several, of their next 30 days.
+    """
     return welcome_activation(Inputs.of(spark, data))

@@ -61,10 +61,18 @@ def feed_sequence_gaps(feed: DataFrame) -> DataFrame:
 
 
 def feed_outcome_report_job(spark: SparkSession, data: Data) -> DataFrame:
-    """Account for every feed event by day: recorded, rejected, unchanged or ignored, and how many came late."""
+    """Reconcile each day's feed with what the history took from it.
+
+    A row per day of arrival. Ignored, unchanged, recorded and rejected events add up to ``n_events``; what ``n_rows``
+    has beyond that are redeliveries.
+    """
     return feed_outcome_report(Inputs.of(spark, data).feed())
 
 
 def feed_sequence_gaps_job(spark: SparkSession, data: Data) -> DataFrame:
-    """Detect lost events by checking that each event of a message starts where the one before it ended."""
+    """Find the traces of events that the feed lost.
+
+    A row per event that opens its message without being a create (``no_create``), or that starts from another status
+    than its predecessor left (``broken_chain``).
+    """
     return feed_sequence_gaps(Inputs.of(spark, data).feed())

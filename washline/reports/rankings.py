@@ -98,15 +98,27 @@ def heavy_cpfs(sales: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
 
 
 def rfm_scores_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Score each buyer's recency, frequency and spend against the others of the same business."""
+    """Grade buyers from 1 to 5 on how lately, how often and how much they buy.
+
+    Grades are fifths within the buyer's own business, so small and large shops can share one audience rule. A row per
+    buyer.
+    """
     return rfm_scores(Inputs.of(spark, data).sales(), as_of)
 
 
 def approx_spend_quantiles_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Estimate the spread of purchase counts and spend per business, as a guide for loyalty thresholds."""
+    """Show what an ordinary and an exceptional buyer look like at each business.
+
+    That helps to choose a loyalty threshold. A row per business with estimated percentiles of purchases and spend in
+    the loyalty period.
+    """
     return spend_quantiles(Inputs.of(spark, data).sales(), as_of)
 
 
 def approx_heavy_cpfs_job(spark: SparkSession, data: Data, *, share: float = HEAVY_SHARE) -> DataFrame:
-    """Spot tax numbers with an implausible share of a business's purchases, such as counter placeholders."""
+    """Unmask the tax numbers that buy too much to be a person.
+
+    A number typed at the counter for every walk-in would top the loyalty list. A row per buyer with about ``share``
+    of a business's purchases or more.
+    """
     return heavy_cpfs(Inputs.of(spark, data).sales(), share)

@@ -181,7 +181,11 @@ def stream_purchase_profile_job(
     as_of: datetime = DEFAULT_AS_OF,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep each buyer's latest purchase, latest voucher and loyalty totals current from the arriving sales."""
+    """Maintain running totals per buyer, which spare the daily run its scan of all sales.
+
+    The table ``purchase_totals`` follows the arriving sales. Returns each buyer's latest purchase, latest voucher and
+    loyalty totals for the run at ``as_of``.
+    """
     workspace = Workspace.at(spark, data, out_dir)
     totals = track_purchase_totals(workspace, workspace.inputs.sales_stream(pace.files_per_batch), as_of, pace)
     profile = profile_on(totals.read(), as_of)
@@ -196,7 +200,11 @@ def stream_loyalty_milestones_job(
     as_of: datetime = DEFAULT_AS_OF,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Notice when a buyer makes the fifth purchase of the loyalty period, and so qualifies for its campaign."""
+    """Announce new loyalty customers as they qualify.
+
+    The table ``loyalty_milestones`` has a row per buyer with five purchases in the period, telling when they got
+    there and how long it took. Returns those who had by the run's day.
+    """
     workspace = Workspace.at(spark, data, out_dir)
     milestones = track_milestones(workspace, workspace.inputs.sales_stream(pace.files_per_batch), pace)
     return milestones.read().where(F.col("qualified_at") < end_of_run_day(as_of))
@@ -205,6 +213,10 @@ def stream_loyalty_milestones_job(
 def stream_visits_job(
     spark: SparkSession, data: Data, *, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Group a buyer's payments into visits, since one load takes a washer and a dryer; two idle hours end a visit."""
+    """Count trips to the shop instead of machine payments.
+
+    One load pays for a washer and a dryer, which flatters purchase counts. Two idle hours end a visit. Returns the
+    table ``visits``, with each one's span, payments and spend.
+    """
     workspace = Workspace.at(spark, data, out_dir)
     return track_visits(workspace, workspace.inputs.sales_stream(pace.files_per_batch), pace).read()

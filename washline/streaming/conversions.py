@@ -94,7 +94,11 @@ def track_conversions(workspace: Workspace, feed: DataFrame, sales: DataFrame, p
 def stream_conversions_job(
     spark: SparkSession, data: Data, *, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Match new messages with the purchases that follow them within a week, as both arrive."""
+    """Report a campaign's successes while it is still running.
+
+    The table ``conversions`` has a row per send whose buyer purchased in the next seven days, with the first such
+    purchase, their number and revenue. Returns its current rows.
+    """
     workspace = Workspace.at(spark, data, out_dir)
     inputs = workspace.inputs
     feed, sales = inputs.feed_stream(pace.files_per_batch), inputs.sales_stream(pace.files_per_batch)

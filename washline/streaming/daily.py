@@ -20,7 +20,10 @@ from washline.streaming.history import record_history, track_last_messages
 def ingest_then_publish_job(
     spark: SparkSession, data: Data, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Close the loop: record the feed in the history, then publish audiences without the people just contacted."""
+    """Bring the history up to date first, and only then do the daily run.
+
+    Otherwise a customer whose message is still waiting in the feed would be picked again. Returns the new targets.
+    """
     workspace = Workspace.at(spark, data, out_dir)
     feed = workspace.inputs.feed_stream()
     concurrently(spark, workspace.history.open, lambda: record_history(workspace, feed))

@@ -67,7 +67,11 @@ def read_message_changes_job(
 def record_history_job(
     spark: SparkSession, data: Data, *, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Turn the stream of message creates and status changes into history rows, and return all it has recorded."""
+    """Write the sender's activity into the history as it comes in.
+
+    This is what starts the cooldowns. Every delivery of a valid create or status change adds a row; refused events go
+    to ``rejected_stream``. Returns all that the stream has recorded so far.
+    """
     workspace = Workspace.at(spark, data, out_dir)
     record_history(workspace, workspace.inputs.feed_stream(pace.files_per_batch), pace)
     return flatten(workspace.history.streamed.read().drop("event_id"), "metadata")
@@ -76,7 +80,11 @@ def record_history_job(
 def stream_history_once_job(
     spark: SparkSession, data: Data, *, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Record each message event exactly once, however often and however late the feed delivers it again."""
+    """Like ``record_history``, but a redelivered event adds no second row.
+
+    Use one or the other on an output folder. This one keeps the history free of copies, at the price of remembering
+    every event id. Returns all that it has recorded, with the ``event_id``.
+    """
     workspace = Workspace.at(spark, data, out_dir)
     record_history_once(workspace, workspace.inputs.feed_stream(pace.files_per_batch), pace)
     return flatten(workspace.history.streamed_once.read(), "metadata")
@@ -85,6 +93,9 @@ def stream_history_once_job(
 def stream_last_message_job(
     spark: SparkSession, data: Data, *, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep a table of each customer's latest send per campaign current, so that the history need not be reread."""
+    """Maintain the one fact that cooldowns need: when each campaign last wrote to each customer.
+
+    The table ``last_messages`` is filled from the history once and then follows the feed. Returns its current rows.
+    """
     workspace = Workspace.at(spark, data, out_dir)
     return track_last_messages(workspace, workspace.inputs.feed_stream(pace.files_per_batch), pace).read()

@@ -81,7 +81,11 @@ def track_alerts(
 def stream_message_state_job(
     spark: SparkSession, data: Data, *, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Mirror the sender's message documents in a table, following creates, updates and deletes."""
+    """Mirror the sender's message documents in a table.
+
+    The table ``message_state`` follows creates, updates and deletes in the order in which they happened, not in which
+    they arrive. Returns a row per living message.
+    """
     workspace = Workspace.at(spark, data, out_dir)
     return track_message_state(workspace, workspace.inputs.feed_stream(pace.files_per_batch), pace).read()
 
@@ -89,7 +93,11 @@ def stream_message_state_job(
 def stream_delivery_counts_job(
     spark: SparkSession, data: Data, *, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Count created, sent, delivered and failed messages per business, campaign and hour as they happen."""
+    """Feed a live view of the sender's throughput and failures.
+
+    The table ``delivery_counts`` has a row per business, campaign and hour, which late events correct. Returns its
+    current rows.
+    """
     workspace = Workspace.at(spark, data, out_dir)
     return track_delivery_counts(workspace, workspace.inputs.feed_stream(pace.files_per_batch), pace).read()
 
@@ -102,7 +110,11 @@ def stream_overdue_messages_job(
     as_of: datetime = DEFAULT_AS_OF,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Alert on the messages that were neither delivered nor failed a day after they were created."""
+    """Flag the messages that have been stuck for more than 24 hours.
+
+    Returns the rows of the table ``alerts`` whose deadline has passed at ``as_of``. An alert goes away if word comes
+    that its message was settled in time.
+    """
     workspace = Workspace.at(spark, data, out_dir)
     alerts = track_alerts(workspace, workspace.inputs.feed_stream(pace.files_per_batch), pace).read()
     return alerts.where(F.col("deadline") <= as_of).drop("deadline")

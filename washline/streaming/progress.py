@@ -90,7 +90,11 @@ def track_target_progress(workspace: Workspace, feed: DataFrame, pace: Pace = CA
 def stream_target_progress_job(
     spark: SparkSession, data: Data, *, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Update every stored target's status and attempts from the message events of its customer and campaign."""
+    """Tick off targets as the sender reports on them.
+
+    A target takes the status of its customer's latest event since it was published, and each new message counts as an
+    attempt. Updates the targets table and returns every target's progress.
+    """
     workspace = Workspace.at(spark, data, out_dir)
     progress = track_target_progress(workspace, workspace.inputs.feed_stream(pace.files_per_batch), pace).read()
     joined = workspace.inputs.stored_targets().join(progress, PUBLICATION, "left")
