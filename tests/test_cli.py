@@ -1,5 +1,7 @@
 """The command line passes its options on to the jobs."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.compare import rows, values
@@ -19,6 +21,11 @@ def test_every_job_is_a_documented_command():
     assert all(name in listing and job.__doc__ for name, job in jobs().items())
 
 
+def test_every_job_is_in_the_readme():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in jobs() if f"`{name}`" not in readme] == []
+
+
 def test_commands_on_one_output_folder_close_the_loop(spark, shop, out):
     shop.add(
         tenants=[tenant()],

@@ -1,5 +1,7 @@
 """What the history makes of change events, and the batch jobs that add to it and rewrite it."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.compare import assert_same, bag, rows, run_sql, saved, values
@@ -13,6 +15,7 @@ from washline.schemas import FEED
 from washline.sources.inputs import Inputs
 from washline.sources.tables import RowsLost, Table
 from washline.sources.workspace import Workspace
+from washline.streaming.history import record_history_job
 
 # What it shows: the event's op, before and after, and "recorded", the reason for rejecting it, or None.
 CASES = {
@@ -79,13 +82,33 @@ def test_compaction_can_be_repeated_and_changes_no_audience(spark, messy, out):
     assert_same(run_all_campaigns_job(spark, compacted), run_sql(statement("run_all_campaigns"), messy))
 
 
+def test_compaction_absorbs_streamed_files_while_the_stream_goes_on(spark, shop, out):
+    history = Workspace.at(spark, shop, out).history
+
+    def deliver_twice(number):
+        shop.add(message_feed=[event(number, "create", None, document(customer_id=str(number)))] * 2)
+        record_history_job(spark, shop, out_dir=out)
+
+    deliver_twice(1)
+    [first_file] = Path(out, "history/streamed").glob("*/*/part-*")
+    deliver_twice(2)
+    jobs.compact_history_job(spark, shop, out_dir=out)
+    assert values(history.read(), "customer_id") == ["1", "2", "2"]
+
+    deliver_twice(3)
+    # Made unreadable for the test, to show that an absorbed file is not opened again.
+    first_file.write_bytes(b"")
+    assert rows(jobs.compact_history_job(spark, shop, out_dir=out), "customer_id", "n_copies") == [("1", 2), ("2", 2)]
+    assert values(history.read(), "customer_id") == ["1", "2", "3", "3"]
+
+
 def test_a_compaction_that_stops_or_loses_rows_leaves_the_history_as_it_was(spark, messy, out):
     history = Workspace.at(spark, messy, out).history
     before = bag(history.open().read())
     with stop_at(Table, "append", afterwards=True), pytest.raises(Stopped):
         jobs.compact_history_job(spark, messy, out_dir=out)
     with pytest.raises(RowsLost):
-        history.replace_stored(history.read_stored().where("status = 'sent'"))
+        history.compact(lambda stored: stored.where("status = 'sent'"))
     assert bag(history.read()) == before
 
 

@@ -133,13 +133,12 @@ def rekey_message_feed_job(spark: SparkSession, data: Data, *, out_dir: str | No
 
 
 def compact_history_job(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:
-    """Shrink the stored history by merging rows that were logged more than once.
+    """Shrink the history by merging rows that were logged more than once, and the streams' small files.
 
-    No audience changes. The new version takes over only after its ``n_copies`` have been found to add up to the old
-    one's rows. Returns the new version.
+    No audience changes. The new version takes over only after its ``n_copies`` have been found to add up to the rows
+    that went in. Returns the new version.
     """
-    history = Workspace.at(spark, data, out_dir).history
-    return flatten(history.replace_stored(compact_history(history.read_stored())), "metadata")
+    return flatten(Workspace.at(spark, data, out_dir).history.compact(compact_history), "metadata")
 
 
 def last_message_job(

@@ -19,11 +19,11 @@ BUSINESS_TABLES = {"shop_customers": "registered_ts", "shop_sales": "sold_at", "
 
 
 def store_by_business(inputs: Inputs, folder: Folder) -> Inputs:
-    """Copy customers, sales and history into a folder per business, and return inputs that read the copies."""
+    """Copy customers, sales and history into a folder per business, in time order; return inputs that read them."""
 
     def copy(name: str) -> Table:
         layout = input_table(folder, name)
-        table = Table(layout.folder, layout.schema, ["cnpj"])
+        table = Table(layout.folder, layout.schema, ["cnpj"], sort_by=[BUSINESS_TABLES[name]])
         table.append(inputs.business_table(name))
         return table
 

@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SQL_DEFAULTS = {
     # Split the hot keys of a join even where that costs the next step a shuffle.
@@ -47,9 +48,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's defaults to a session. A value that someone has already set is left alone."""
-    defaults = dict(SQL_DEFAULTS)
+    cores = spark.sparkContext.defaultParallelism
+    defaults = {**SQL_DEFAULTS, SHUFFLE_PARTITIONS: str(max(200, 3 * cores))}
     if _is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults[SHUFFLE_PARTITIONS] = str(cores)
         # On one machine, listing a table's folders is quicker than starting a job to list them.
         defaults["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "1024"
     for key, value in defaults.items():
@@ -60,7 +62,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -14,6 +14,9 @@ from washline.sources.tables import RowsLost, Table
 STORED = struct(HISTORY, n_copies=LONG)
 STREAMED = struct(struct(event_id=LONG), HISTORY)
 
+# When a streamed file was written. The stream's own file list records it, so it never changes afterwards.
+_WRITTEN_MS = "unix_millis(_metadata.file_modification_time)"
+
 
 class HistoryTable:
     """One log made of a stored part, which batch jobs write, and the parts that streams write.
@@ -37,33 +40,56 @@ class HistoryTable:
 
     def read(self) -> DataFrame:
         """Stored and streamed rows as one table."""
-        rows = self.read_stored().drop("n_copies")
-        for part in (self.streamed, self.streamed_once):
-            if part.folder.exists():
-                rows = rows.unionByName(part.read().drop("event_id"))
-        return rows
-
-    def read_stored(self) -> DataFrame:
-        """The stored part, with the number of logged rows that each row stands for."""
         version = self._versions.latest()
-        if version is None:
-            return self._first_rows().selectExpr(*HISTORY.names, "1L AS n_copies")
-        return Table(version, STORED, CAMPAIGN).read().fillna(1, ["n_copies"])
+        rows = self._stored(version).select(*HISTORY.names)
+        for fresh in self._not_absorbed(version).values():
+            rows = rows.unionByName(fresh.select(*HISTORY.names))
+        return rows
 
     def append(self, rows: DataFrame) -> None:
+        """Add rows to the stored part."""
         self.open().append(rows)
 
-    def replace_stored(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the stored part if, as read back, they stand for as many logged rows as it does now."""
-        expected = _logged_rows(self.read_stored())
+    def compact(self, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Make a new stored part by applying ``merge`` to the old one and to the streams' many small files.
+
+        The new part takes over only if its ``n_copies``, as read back, add up to the rows that went in. From then on
+        readers skip the streamed files that it has absorbed. A stream may keep running meanwhile: its very newest
+        files are left for next time, since the next ones could bear the same time.
+        """
+        previous = self._versions.latest()
+        rows, markers = self._stored(previous), []
+        for prefix, fresh in self._not_absorbed(previous).items():
+            if (newest := fresh.selectExpr("max(written_ms)").first()[0]) is not None:
+                rows = rows.unionByName(fresh.where(f"written_ms < {newest}").drop("written_ms"))
+                markers.append(f"{prefix}{newest}")
+        expected = _logged_rows(rows)
         with self._versions.publishing() as version:
-            table = Table(version, STORED, CAMPAIGN)
-            table.append(rows)
+            table = Table(version, STORED, CAMPAIGN, sort_by=["sent_at"])
+            table.append(merge(rows))
             written = table.read()
             if (found := _logged_rows(written)) != expected:
                 raise RowsLost(f"{version.path} accounts for {found} history rows instead of {expected}")
+            for marker in markers:
+                version.mark(marker)
         return written
 
+    def _stored(self, version: Folder | None) -> DataFrame:
+        if version is None:
+            return self._first_rows().selectExpr(*HISTORY.names, "1L AS n_copies")
+        return Table(version, STORED, CAMPAIGN).read().fillna(1, ["n_copies"])
+
+    def _not_absorbed(self, version: Folder | None) -> dict[str, DataFrame]:
+        """Each stream's rows that ``version`` does not hold, under the prefix of the marker that tells from when."""
+        parts = {"_HOLDS_STREAMED_BEFORE_": self.streamed, "_HOLDS_STREAMED_ONCE_BEFORE_": self.streamed_once}
+        fresh = {}
+        for prefix, part in parts.items():
+            if part.folder.exists():
+                since = max(version.numbered(prefix) if version else [], default=0)
+                rows = part.read().where(f"{_WRITTEN_MS} >= {since}")
+                fresh[prefix] = rows.selectExpr(*HISTORY.names, "1L AS n_copies", f"{_WRITTEN_MS} AS written_ms")
+        return fresh
+
 
 def _logged_rows(stored: DataFrame) -> int:
     return stored.selectExpr("coalesce(sum(n_copies), 0)").first()[0]

@@ -23,12 +23,14 @@ class Table:
     """Where a table lies, what it holds and which columns name its folders. It takes one writer at a time.
 
     Writes ``gather`` each folder's rows, so that not every task leaves a small file in every folder. Where a write
-    fills only one folder, that shuffle can be saved.
+    fills only one folder, that shuffle can be saved. Within a file, rows are ordered by ``sort_by``, so that filters
+    on those columns skip most of it.
     """
 
     folder: Folder
     schema: StructType
     partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
     gather: bool = True
 
     def read(self) -> DataFrame:
@@ -79,6 +81,8 @@ class Table:
         return self._arranged(rows).write.format("parquet").partitionBy(*self.partition_by)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        # Unlike a repartition, a rebalance splits a large folder over many tasks.
         rows = rows.selectExpr(*self.schema.names)
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by and self.gather else rows
+        if self.partition_by and self.gather:
+            # Unlike a repartition, a rebalance splits a large folder over many tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
+        return rows.sortWithinPartitions(*self.partition_by, *self.sort_by) if self.sort_by else rows
