@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegressionModel
 
 from tests.compare import bag, rows, saved
 from tests.tables import at, customer, logged, sale
@@ -51,7 +51,7 @@ def test_lapse_model(spark, sample, out):
     predictions = bag(result, *BUYER, "probability")
     assert bag(buyers.lapse_model_job(spark, earlier), *BUYER, "probability") == predictions
 
-    model = LogisticRegressionModel.load(model_path(Workspace(sample, out), "lapse"))
+    model = GeneralizedLinearRegressionModel.load(model_path(Workspace(sample, out), "lapse"))
     again = buyers.active_buyers_at(sample.sales(), sample.customers(), [date(2024, 12, 15)])
     assert bag(again.select(*BUYER, buyers.LAPSE.probability(model))) == predictions
 
@@ -148,6 +148,13 @@ def test_buyer_segments(spark, sample, out):
     assert bag(segments.assign_segments(model, result.drop("segment"))) == bag(result)
 
 
+@pytest.mark.parametrize("kinds", [1, 2, 4])
+def test_fewer_kinds_of_buyers_than_segments(spark, shop, kinds):
+    shop.add(shop_sales=[sale(number, "2025-03-01", f"{10 ** (number % kinds)}.00") for number in range(12)])
+    sizes = bag(segments.buyer_segments_job(spark, shop), "segment")
+    assert list(sizes.values()) == [12 // kinds] * kinds
+
+
 def test_uplift_finds_the_customers_whom_a_message_sways(spark, shop):
     # Made up so that the truth is known: regulars (even ids) buy in most weeks whatever they are sent, and are
     # messaged more. The others have lapsed and come back only after a message, every second time.

@@ -11,15 +11,22 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from washline.clock import DEFAULT_AS_OF, run_day
 from washline.functions.columns import money, named
 from washline.functions.dates import local_day
-from washline.models.training import DECIMALS, Features, classification_quality, is_saved, model_path, save_models
+from washline.models.training import (
+    DECIMALS,
+    Features,
+    LinearModel,
+    classification_quality,
+    is_saved,
+    model_path,
+    save_models,
+)
 from washline.operators.purchases import INACTIVE_DAYS, purchases
 from washline.schemas import BUYER
 from washline.session import concurrently, cut_lineage
@@ -46,6 +53,7 @@ _HABITS = {
 
 LAPSE = Features({**_HABITS, "registered": "registered"})
 SPEND = Features({**_HABITS, "log_ticket": "log_ticket", "active": "recent_visits > 0"})
+_SPEND_MODELS = ("spend_chance", "spend_amount")
 
 
 def buyers_at(sales: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
@@ -93,7 +101,7 @@ def active_buyers_at(sales: DataFrame, customers: DataFrame, cutoffs: Sequence[d
     return with_registration(buyers_at(sales, cutoffs).where("recent_visits > 0"), customers)
 
 
-def predicted_spend(chance: LogisticRegressionModel, amount: LinearRegressionModel) -> Column:
+def predicted_spend(chance: LinearModel, amount: LinearModel) -> Column:
     """The chance of spending anything, which most buyers do not, times the typical amount of those who do.
 
     The more purchases a buyer made lately, the more their own recent spend counts instead. No model of ordinary
@@ -124,12 +132,8 @@ def buyer_outlook(workspace: Workspace, as_of: datetime) -> DataFrame:
     others it is taken from the spend model. ``spend_at_risk`` ranks buyers by how much it is worth to keep them: it is
     that chance times their visits of the last 90 days, at their typical spend.
     """
-    lapse, chance, amount = concurrently(
-        workspace.spark,
-        lambda: LogisticRegressionModel.load(model_path(workspace, "lapse")),
-        lambda: LogisticRegressionModel.load(model_path(workspace, "spend_chance")),
-        lambda: LinearRegressionModel.load(model_path(workspace, "spend_amount")),
-    )
+    paths = (model_path(workspace, name) for name in ("lapse", *_SPEND_MODELS))
+    lapse, chance, amount = map(GeneralizedLinearRegressionModel.load, paths)
     buyers = with_registration(buyers_at(workspace.inputs.sales(), [run_day(as_of)]), workspace.inputs.customers())
     is_active = F.col("recent_visits") > 0
     lapse_probability = F.when(is_active, LAPSE.probability(lapse)).otherwise(1 - SPEND.probability(chance))
@@ -186,7 +190,7 @@ def buyer_outlook_job(
 ) -> DataFrame:
     """Score today's buyers for the risk of lapsing and for expected spend, training first if no model is saved yet."""
     workspace = Workspace.at(spark, data, out_dir)
-    trainers = {lapse_model_job: ["lapse"], spend_forecast_job: ["spend_chance", "spend_amount"]}
+    trainers = {lapse_model_job: ["lapse"], spend_forecast_job: _SPEND_MODELS}
     untrained = [job for job, models in trainers.items() if not all(is_saved(workspace, name) for name in models)]
     concurrently(spark, *(partial(job, spark, data, out_dir=workspace.folder.path, as_of=as_of) for job in untrained))
     return buyer_outlook(workspace, as_of)

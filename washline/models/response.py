@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from washline.clock import DEFAULT_AS_OF, day_start, run_day
 from washline.functions.columns import named
 from washline.functions.dates import hours_later
-from washline.models.training import Features, classification_quality, save_models
+from washline.models.training import Features, LinearModel, classification_quality, save_models
 from washline.operators.contacts import customer_identities
 from washline.operators.messages import RESPONSE_HOURS, buyer_sends, follows_in_time, send_rows, sends
 from washline.operators.purchases import INACTIVE_DAYS, purchases
@@ -124,7 +123,7 @@ def uplift_moments(inputs: Inputs, as_of: datetime) -> DataFrame:
     return moments.selectExpr(*CUSTOMER, "cpf", "sent_at", "messaged", registered_days)
 
 
-def with_uplift(model: LogisticRegressionModel, moments: DataFrame) -> DataFrame:
+def with_uplift(model: LinearModel, moments: DataFrame) -> DataFrame:
     """Add the chance of a purchase within a week without a message and with one, and their difference."""
     chance = UPLIFT.probability(model)
     return (
@@ -188,7 +187,8 @@ def campaign_uplift_job(
     moments = cut_lineage(uplift_moments(workspace.inputs, as_of))
     moments = cut_lineage(with_engagement(moments, workspace.inputs.sales(), as_of))
     past = moments.where("messaged IS NOT NULL")
-    model = UPLIFT.fit_logistic(past.where(hours_later("sent_at", RESPONSE_HOURS) < held_out_from), "converted")
+    settled = past.where(hours_later("sent_at", RESPONSE_HOURS) < held_out_from)
+    model = UPLIFT.fit_standardised_logistic(settled, "converted")
     held_out = with_uplift(model, past.where(F.col("sent_at") >= held_out_from))
     save_models(workspace, "campaign_uplift", uplift_quality(held_out), uplift=model)
     return with_uplift(model, moments.where("messaged IS NULL")).selectExpr(

@@ -21,6 +21,8 @@ from washline.sources.workspace import Workspace
 
 SEGMENTS = 5
 
+_POINT = "array(log1p(recency_days), log1p(purchase_count), log1p(greatest(total_spent, 0)))"
+
 
 def fit_segments(buyers: DataFrame, segments: int = SEGMENTS, seed: int = 1) -> PipelineModel:
     """Standardise the logarithms of recency, frequency and spend over all businesses, and find k-means centres."""
@@ -56,7 +58,8 @@ def buyer_segments_job(
     """
     workspace = Workspace.at(spark, data, out_dir)
     buyers = cut_lineage(lifetime_totals(workspace.inputs.sales(), as_of))
-    if buyers.isEmpty():
+    # MLlib's k-means fails unless there are at least two different points.
+    if not buyers.selectExpr(f"min({_POINT}) != max({_POINT})").first()[0]:
         return buyers.withColumn("segment", F.lit(0))
     model = fit_segments(buyers)
     segmented = assign_segments(model, buyers)
@@ -65,5 +68,4 @@ def buyer_segments_job(
 
 
 def _with_point(buyers: DataFrame) -> DataFrame:
-    point = F.expr("array(log1p(recency_days), log1p(purchase_count), log1p(greatest(total_spent, 0)))")
-    return buyers.withColumn("point", array_to_vector(point))
+    return buyers.withColumn("point", array_to_vector(F.expr(_POINT)))

@@ -8,15 +8,17 @@ from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from washline.functions.columns import named
-from washline.session import concurrently
+from washline.session import concurrently, cut_lineage
 from washline.sources.workspace import Workspace
 
+LinearModel = GeneralizedLinearRegressionModel | LogisticRegressionModel
+
 _RIDGE = 2e-3
 _PRIOR_WEIGHT = 1e-3
 _AUC_BINS = 1000
@@ -31,23 +33,33 @@ class Features:
 
     expressions: Mapping[str, str]
 
-    def fit_logistic(self, examples: DataFrame, label: str) -> LogisticRegressionModel:
+    def fit_logistic(self, examples: DataFrame, label: str) -> GeneralizedLinearRegressionModel:
         """Learn the chance that the SQL condition ``label`` holds."""
+        return self._fit(examples, label, "binomial")
+
+    def fit_standardised_logistic(self, examples: DataFrame, label: str) -> LogisticRegressionModel:
+        """Like :meth:`fit_logistic`, but shrinking all features alike, which steadies differences of predictions."""
         return LogisticRegression(weightCol="weight", regParam=_RIDGE, tol=1e-5).fit(self._points(examples, label))
 
-    def fit_linear(self, examples: DataFrame, label: str) -> LinearRegressionModel:
+    def fit_linear(self, examples: DataFrame, label: str) -> GeneralizedLinearRegressionModel:
         """Learn the value of the SQL expression ``label``."""
-        return LinearRegression(weightCol="weight", regParam=_RIDGE, solver="normal").fit(self._points(examples, label))
+        return self._fit(examples, label, "gaussian")
 
-    def estimate(self, model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    def estimate(self, model: LinearModel) -> Column:
         """A fitted model's linear term as a plain expression, so that scoring is compiled along with the query."""
         weighted = zip(model.coefficients, self._values(), strict=True)
         terms = (f"{float(weight)!r}D * {value}" for weight, value in weighted)
         return F.expr(" + ".join([f"{model.intercept!r}D", *terms]))
 
-    def probability(self, model: LogisticRegressionModel) -> Column:
+    def probability(self, model: LinearModel) -> Column:
+        """A logistic model's prediction."""
         return F.round(1 / (1 + F.exp(-self.estimate(model))), DECIMALS)
 
+    def _fit(self, examples: DataFrame, label: str, family: str) -> GeneralizedLinearRegressionModel:
+        # With so few features, reweighted least squares needs about five passes where gradient methods need forty.
+        regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE, tol=1e-3)
+        return regression.fit(cut_lineage(self._points(examples, label)))
+
     def _values(self) -> list[str]:
         return [f"coalesce(double({sql}), 0D)" for sql in self.expressions.values()]
 
