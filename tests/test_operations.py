@@ -5,6 +5,7 @@ from datetime import date
 from tests.compare import rows
 from tests.tables import OTHER_SHOP, SHOP, at, customer, logged, request, sale, target, tenant
 from washline.quality.accounts import audit_accounts_job
+from washline.quality.freshness import sales_freshness_job
 from washline.quality.repairs import preview_key_repairs_job
 from washline.reports.operations import run_coverage_job, screen_targets_job
 
@@ -25,6 +26,13 @@ def test_accounts_that_lead_nowhere_are_found(spark, shop):
     ]
 
 
+def test_silence_is_a_stall_only_for_a_busy_business(spark, shop):
+    busy = [sale(1, "2025-03-12 12:00")] * 140 + [sale(1, "2025-03-20")]
+    shop.add(shop_sales=[*busy, sale(1, "2025-03-01 12:00", cnpj=OTHER_SHOP)], shop_customers=[customer(1, cnpj="3")])
+    found = rows(sales_freshness_job(spark, shop), "cnpj", "silent_days", "stalled")
+    assert found == [(SHOP, 2, True), (OTHER_SHOP, 13, False), ("3", None, True)]
+
+
 def test_a_day_without_a_request_is_missed(spark, shop):
     shop.add(
         tenants=[tenant()],

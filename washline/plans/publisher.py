@@ -101,6 +101,7 @@ class Publisher:
             lambda: table.replace(build_targets(computed, scopes, self.as_of), scopes, self.on_empty),
             lambda: workspace.save(f"set_aside/{quote_plus(' '.join(campaigns))}", set_aside),
         )
+        log.info("published %s for %s", ", ".join(campaigns), self.as_of.isoformat())
         return computed
 
     def publish_all(self, campaigns: Sequence[Campaign], profile: DataFrame | None = None) -> DataFrame:

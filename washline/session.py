@@ -29,10 +29,21 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart": "false",
 }
 
+SINGLE_MACHINE_DEFAULTS = {
+    # A shuffle has one task per core here, so even a mildly oversized one leaves the other cores waiting.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Listing a table's folders is quicker than starting a job to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+}
+
 LAUNCH_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One micro-batch can generate more classes than the default cache holds, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -49,11 +60,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's defaults to a session. A value that someone has already set is left alone."""
     cores = spark.sparkContext.defaultParallelism
-    defaults = {**SQL_DEFAULTS, SHUFFLE_PARTITIONS: str(max(200, 3 * cores))}
     if _is_local(spark):
-        defaults[SHUFFLE_PARTITIONS] = str(cores)
-        # On one machine, listing a table's folders is quicker than starting a job to list them.
-        defaults["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "1024"
+        defaults = {**SQL_DEFAULTS, **SINGLE_MACHINE_DEFAULTS, SHUFFLE_PARTITIONS: str(cores)}
+    else:
+        defaults = {**SQL_DEFAULTS, SHUFFLE_PARTITIONS: str(max(200, 3 * cores))}
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 from washline.schemas import TEXT
 from washline.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 
 class RowsLost(RuntimeError):
     """What was read back does not account for everything that should have been written."""
@@ -78,6 +81,7 @@ class Table:
         return writer.partitionBy(*self.partition_by)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        log.info("writing %s", self.folder.path)
         return self._arranged(rows).write.format("parquet").partitionBy(*self.partition_by)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:

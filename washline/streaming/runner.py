@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -11,6 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from washline.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -41,6 +44,7 @@ def run_streams(workspace: Workspace, pace: Pace, **writers: DataStreamWriter) -
     try:
         for name, writer in writers.items():
             checkpoint = workspace.folder / f"checkpoints/{name}"
+            log.info("starting stream %s from %s", name, checkpoint.path)
             running.append(writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start())
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
