@@ -45,6 +45,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="washline", description="Run one of the campaign jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in sorted(jobs().items()):
@@ -69,6 +70,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run a job, and show or save its result."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("washline").setLevel(logging.INFO)

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -26,6 +26,14 @@ def quantiles(sql: str, *levels: float) -> str:
     return f"approx_percentile({sql}, array({', '.join(map(str, levels))}), 2000)"
 
 
+def window_per(keys: Sequence[str]) -> WindowSpec:
+    """A window over each key's rows, for keys whose rows are bounded. Others need ``operators.running``.
+
+    The finest key goes first, because a sort is quickest when its first column tells most rows apart.
+    """
+    return Window.partitionBy(*reversed(keys))
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where at least one of the conditions is."""
     return reduce(operator.or_, conditions)

@@ -87,10 +87,12 @@ STANDARD = (birthday(), welcome(), reactivation(), loyalty())
 
 
 def names(campaigns: Iterable[Campaign] = STANDARD) -> list[str]:
+    """The ``campaign_type`` of each campaign, in order of priority."""
     return [campaign.name for campaign in campaigns]
 
 
 def cooldowns(campaigns: Iterable[Campaign] = STANDARD) -> Cooldowns:
+    """Each campaign's days of cooldown by its name."""
     return {campaign.name: campaign.cooldown_days for campaign in campaigns}
 
 

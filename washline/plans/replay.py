@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from washline.clock import DEFAULT_AS_OF, day_start, run_day, wall_time
-from washline.functions.columns import by_campaign, named
+from washline.functions.columns import by_campaign, named, window_per
 from washline.functions.dates import local_day
 from washline.operators.contacts import project_contacts, reachable_customers
 from washline.operators.purchases import IS_VOUCHER, LOYALTY_START, join_purchases, purchases
@@ -85,7 +85,7 @@ def profile_stretches(sales: DataFrame, span: Span, start: date = LOYALTY_START)
             )
         )
     )
-    so_far = Window.partitionBy(*BUYER).orderBy("from_day")
+    so_far = window_per(BUYER).orderBy("from_day")
     # A future sale that a run can see is its buyer's latest, although it does not count for loyalty until its day.
     all_steps = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     seen = all_steps if span.run_time is None else so_far

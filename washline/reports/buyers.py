@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from washline.clock import DEFAULT_AS_OF, day_start, run_day
-from washline.functions.columns import money, named
+from washline.functions.columns import money, named, window_per
 from washline.functions.dates import local_day, local_hour, local_month
 from washline.operators.purchases import (
     INACTIVE_DAYS,
@@ -52,7 +52,7 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
         purchases(sales)
         .groupBy(*BUYER, local_month("sold_at").alias("month"))
         .agg(*named(spent="sum(amount)"))
-        .selectExpr("*", "min(month) OVER (PARTITION BY cnpj, cpf) AS cohort_month")
+        .withColumn("cohort_month", F.min("month").over(window_per(BUYER)))
     )
     # The whole cohort buys in its first month, so no month has more buyers.
     return (
@@ -71,7 +71,7 @@ def buyer_lifecycle_monthly(sales: DataFrame, as_of: datetime, lapse_days: int =
     """
     this_month = run_day(as_of).replace(day=1)
     last_month = (this_month - timedelta(days=1)).replace(day=1)
-    own_months = Window.partitionBy(*BUYER).orderBy("month")
+    own_months = window_per(BUYER).orderBy("month")
     visits = (
         purchases(sales.where(F.col("sold_at") < day_start(this_month)))
         .groupBy(*BUYER, local_month("sold_at").alias("month"))
@@ -116,15 +116,15 @@ def active_buyers(sales: DataFrame, as_of: datetime, days: int = INACTIVE_DAYS)
         .groupBy(*BUYER, *named(block=f"floor(unix_date(day) / {days})"))
         .agg(*named(first_day="min(day)", lapses_on=f"date_add(max(day), {days})"))
     )
-    begins_on = "greatest(first_day, lag(lapses_on) OVER (PARTITION BY cnpj, cpf ORDER BY block)) AS begins_on"
+    begins_on = F.greatest("first_day", F.lag("lapses_on").over(window_per(BUYER).orderBy("block")))
     steps = (
-        blocks.selectExpr("cnpj", begins_on, "lapses_on")
+        blocks.withColumn("begins_on", begins_on)
         .selectExpr("cnpj", "stack(2, begins_on, 1, lapses_on, -1) AS (day, step)")
         .where(F.col("day") < tomorrow)
         .groupBy("cnpj", "day")
         .agg(*named(step="sum(step)"))
     )
-    by_day = Window.partitionBy("cnpj").orderBy("day")
+    by_day = window_per(["cnpj"]).orderBy("day")
     levels = steps.withColumns(
         {"n_active": F.sum("step").over(by_day), "next_day": F.coalesce(F.lead("day").over(by_day), tomorrow)}
     )
@@ -141,14 +141,14 @@ def time_to_return(sales: DataFrame, as_of: datetime) -> DataFrame:
 
     Every purchase day starts a wait. One that is still open counts as at risk for as long as it has lasted.
     """
-    next_day = F.lead("day").over(Window.partitionBy(*BUYER).orderBy("day"))
+    next_day = F.lead("day").over(window_per(BUYER).orderBy("day"))
     waits = purchase_days(sales_through(sales, as_of)).select(
         "cnpj",
         F.datediff(F.coalesce(next_day, F.lit(run_day(as_of))), "day").alias("idle_days"),
         next_day.isNotNull().alias("returned"),
     )
     lengths = waits.groupBy("cnpj", "idle_days").agg(*named(n_waits="count(*)", n_returned="count_if(returned)"))
-    business = Window.partitionBy("cnpj")
+    business = window_per(["cnpj"])
     at_risk = F.sum("n_waits").over(business.orderBy(F.desc("idle_days"))).alias("n_at_risk")
     return (
         lengths.select("cnpj", "idle_days", at_risk, "n_returned")

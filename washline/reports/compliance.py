@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from washline.clock import day_start
-from washline.functions.columns import by_campaign, named
+from washline.functions.columns import by_campaign, named, window_per
 from washline.functions.dates import local_day, local_month
 from washline.operators.messages import buyer_sends, send_rows, sends
 from washline.operators.purchases import LOYALTY_START, purchases
@@ -91,7 +91,7 @@ def send_eligibility_audit(inputs: Inputs, start: date = LOYALTY_START) -> DataF
 def contact_pressure(history: DataFrame, days: int = PRESSURE_DAYS) -> DataFrame:
     """Each customer's sends over all campaigns, and the most within ``days`` days, with the first day ending such."""
     daily = sends(history).groupBy(*RECIPIENT, local_day("sent_at").alias("day")).agg(*named(n_sends="count(*)"))
-    stretch = Window.partitionBy(*CUSTOMER).orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
+    stretch = window_per(CUSTOMER).orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
     return (
         daily.withColumn("in_stretch", F.sum("n_sends").over(stretch))
         .groupBy(*CUSTOMER)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from washline.clock import DEFAULT_AS_OF, end_of_run_day, run_day
-from washline.functions.columns import money, named
+from washline.functions.columns import money, named, window_per
 from washline.functions.dates import local_day, local_month, registration_day
 from washline.operators.contacts import customer_identities
 from washline.operators.messages import buyer_sends, follows_in_time, response_week, sends, with_buyer
@@ -91,7 +91,7 @@ def winback_episodes(inputs: Inputs, as_of: datetime, min_days: int = INACTIVE_D
         .agg(*named(bought="bool_or(bought)", n_sends="count_if(NOT bought)"))
     )
     # One row per buyer and day: the calendar bounds these windows even for a counter CPF.
-    newest_first = Window.partitionBy(*BUYER).orderBy(F.desc("day"))
+    newest_first = window_per(BUYER).orderBy(F.desc("day"))
     sends_after = F.sum("n_sends").over(newest_first) - F.col("n_sends")
     return_day = F.lag("day").over(newest_first)
     return (
@@ -120,7 +120,7 @@ def welcome_activation(inputs: Inputs, days: int = ACTIVATION_DAYS) -> DataFrame
     bought = purchases(inputs.sales()).select(*BUYER, local_day("sold_at").alias("day"))
     # Purchases have a null "welcomed", so a tax number has at most three rows a day, however many people share it.
     timeline = registered.unionByName(bought, allowMissingColumns=True).groupBy(*BUYER, "day", "welcomed").count()
-    following = Window.partitionBy(*BUYER).orderBy(F.unix_date("day")).rangeBetween(1, days)
+    following = window_per(BUYER).orderBy(F.unix_date("day")).rangeBetween(1, days)
     return (
         timeline.withColumn("days_bought", F.count_if(F.isnull("welcomed")).over(following))
         .where("welcomed IS NOT NULL")

@@ -63,6 +63,7 @@ class Versions:
     folder: Folder
 
     def latest(self) -> Folder | None:
+        """The newest complete version, if there is any."""
         versions = (self.folder / f"v{number}" for number in reversed(self.folder.numbered("v")))
         return next((version for version in versions if version.is_marked(_PUBLISHED)), None)
 

@@ -52,6 +52,7 @@ class TargetTable:
         return self
 
     def read(self) -> DataFrame:
+        """All targets, without the placeholders of emptied snapshots."""
         return self._table.read_or_empty().where("customer_id IS NOT NULL")
 
     def replace(self, targets: DataFrame, scopes: DataFrame | None = None, on_empty: str = "keep") -> None:

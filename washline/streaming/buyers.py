@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from washline.clock import DEFAULT_AS_OF, day_start, end_of_run_day, run_day
-from washline.functions.columns import money, named
+from washline.functions.columns import money, named, window_per
 from washline.functions.dates import hours_later, local_day
 from washline.operators.purchases import (
     IS_VOUCHER,
@@ -79,7 +79,7 @@ def profile_on(totals: DataFrame, as_of: datetime) -> DataFrame:
 
 def earliest_purchases(times: DataFrame, count: int) -> DataFrame:
     """Each buyer's ``count`` earliest purchases, numbered. Spark trims every task's share before the shuffle."""
-    nth = "row_number() OVER (PARTITION BY cnpj, cpf ORDER BY sold_at) AS nth"
+    nth = "row_number() OVER (PARTITION BY cpf, cnpj ORDER BY sold_at) AS nth"
     return times.selectExpr(*BUYER, nth, "sold_at").where(f"nth <= {count}")
 
 
@@ -133,7 +133,7 @@ def merge_visits(bought: DataFrame, known: DataFrame, gap_hours: int = VISIT_GAP
         .selectExpr(*VISITS.names, "true AS is_new")
         .unionByName(known.selectExpr("*", "false AS is_new"))
     )
-    in_order = Window.partitionBy(*BUYER).orderBy("visit_start")
+    in_order = window_per(BUYER).orderBy("visit_start")
     reach = F.max(hours_later("visit_end", gap_hours)).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     chained = pieces.withColumn("reach", reach).withColumn(
         "merged_start", F.expr("max(IF(visit_start <= reach, NULL, visit_start))").over(in_order)
@@ -166,7 +166,9 @@ def track_visits(workspace: Workspace, sales: DataFrame, pace: Pace = CATCH_UP)
     table = UpsertTable(workspace.folder / "visits", VISITS, [*BUYER, "visit_start"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.write(merge_visits(batch, table.read(before=batch_id, only=batch.select(*BUYER))), batch_id)
+        in_reach = _within_reach_of(batch) if batch_id > 0 else None
+        known = table.read(before=batch_id, only=batch.select(*BUYER), where=in_reach)
+        table.write(merge_visits(batch, known), batch_id)
 
     bought = purchases(sales).select(*BUYER, "sold_at", "amount")
     run_streams(workspace, pace, visits=bought.writeStream.foreachBatch(handle))
@@ -220,3 +222,9 @@ def stream_visits_job(
     """
     workspace = Workspace.at(spark, data, out_dir)
     return track_visits(workspace, workspace.inputs.sales_stream(pace.files_per_batch), pace).read()
+
+
+def _within_reach_of(bought: DataFrame) -> Column:
+    """False for the visits that were over before any of the purchases, so that their files can be skipped."""
+    earliest = bought.selectExpr("coalesce(min(unix_micros(sold_at)), 0)").first()[0]
+    return F.col("visit_end") >= hours_later(f"timestamp_micros({earliest})", -VISIT_GAP_HOURS)

@@ -16,8 +16,8 @@ from washline.operators.feed import recorded_events
 from washline.operators.messages import RESPONSE_HOURS, response_week, with_buyer
 from washline.operators.purchases import purchases
 from washline.operators.running import as_of_join, earlier, upcoming
-from washline.operators.skew import lookup, narrow_to
-from washline.schemas import BUYER, CAMPAIGN, INSTANT, LONG, MONEY, SEND, TEXT, struct
+from washline.operators.skew import narrow_to
+from washline.schemas import BUYER, CAMPAIGN, CUSTOMER, INSTANT, LONG, MONEY, SEND, TEXT, struct
 from washline.session import concurrently, cut_lineage
 from washline.sources.inputs import Data
 from washline.sources.workspace import Workspace
@@ -27,8 +27,6 @@ from washline.streaming.sinks import BatchLog, UpsertTable
 _SENT = struct(event_id=LONG, cnpj=TEXT, campaign_type=TEXT, customer_id=TEXT, sent_at=INSTANT)
 CONVERSIONS = struct(_SENT, first_purchase_at=INSTANT, n_purchases=LONG, revenue=MONEY)
 
-_BUYER_WEEK = [*BUYER, "week"]
-
 
 def purchases_after(sent: DataFrame, bought: DataFrame) -> DataFrame:
     """The sends that purchases follow within a week, with the first of those, their number and their revenue.
@@ -74,17 +72,23 @@ def track_conversions(workspace: Workspace, feed: DataFrame, sales: DataFrame, p
     purchase_log = BatchLog(workspace.folder / "conversion_purchases", bought.schema)
     table = UpsertTable(workspace.folder / "conversions", CONVERSIONS, ["event_id"])
 
+    def log_sends(batch: DataFrame, batch_id: int) -> None:
+        sent = cut_lineage(batch.where("event_id IS NOT NULL").select(*creates.columns))
+        customers = workspace.inputs.customers().selectExpr("*", "string(id) AS customer_id")
+        send_log.write(with_buyer(sent, narrow_to(customers, sent, CUSTOMER)).where("cpf IS NOT NULL"), batch_id)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sent = with_buyer(batch.where("event_id IS NOT NULL").drop("cpf"), workspace.inputs.customers())
         concurrently(
             workspace.spark,
-            lambda: send_log.write(sent.where("cpf IS NOT NULL"), batch_id),
+            lambda: log_sends(batch, batch_id),
             lambda: purchase_log.write(batch.where("event_id IS NULL"), batch_id),
         )
-        touched = _weeks(purchase_log.read(batch_id), "week - 1, week").distinct()
-        reopened = lookup(send_log.read(last=batch_id - 1), touched, _BUYER_WEEK, "left_semi")
-        affected = cut_lineage(send_log.read(batch_id).unionByName(reopened).drop("batch").distinct())
-        table.write(purchases_after(affected, _purchases_near(affected, purchase_log.read())), batch_id)
+        affected = send_log.read(batch_id)
+        if batch_id > 0:
+            reopened = _in_weeks(send_log.read(last=batch_id - 1), purchase_log.read(batch_id), "week - 1, week")
+            affected = affected.unionByName(reopened)
+        affected = cut_lineage(affected.drop("batch").distinct())
+        table.write(purchases_after(affected, _in_weeks(purchase_log.read(), affected, "week, week + 1")), batch_id)
 
     arrivals = creates.unionByName(bought, allowMissingColumns=True)
     run_streams(workspace, pace, conversions=arrivals.writeStream.foreachBatch(handle))
@@ -105,13 +109,9 @@ def stream_conversions_job(
     return track_conversions(workspace, feed, sales, pace).read()
 
 
-def _purchases_near(sent: DataFrame, bought: DataFrame) -> DataFrame:
-    """At least those purchases that can answer one of the sends."""
-    needed = _weeks(sent, "week, week + 1")
+def _in_weeks(logged: DataFrame, around: DataFrame, weeks: str) -> DataFrame:
+    """At least those ``logged`` rows that fall in one of the ``weeks`` of a row of the same buyer in ``around``."""
+    wanted = around.selectExpr(*BUYER, f"explode(array({weeks})) AS week")
     # The calendar bounds this list. Given as constants, it lets the scan skip the row groups of other weeks.
-    weeks = [row.week for row in needed.select("week").distinct().collect()]
-    return narrow_to(bought.where(F.col("week").isin(weeks)), needed, _BUYER_WEEK)
-
-
-def _weeks(rows: DataFrame, weeks: str) -> DataFrame:
-    return rows.selectExpr(*BUYER, f"explode(array({weeks})) AS week")
+    numbers = [row.week for row in wanted.select("week").distinct().collect()]
+    return narrow_to(logged.where(F.col("week").isin(numbers)), wanted, wanted.columns)

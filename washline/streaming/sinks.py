@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +28,7 @@ class BatchLog:
         self._table = Table(folder, struct(schema, batch=LONG), ["batch"], gather=False)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Make ``rows`` the batch's content, in place of any earlier try."""
         self._table.replace_partitions(rows.withColumn("batch", F.lit(batch_id)))
         # An object store fills a folder file by file, so the folder alone does not show that a batch is whole.
         self._table.folder.mark(f"{_WRITTEN}{batch_id}")
@@ -85,10 +86,15 @@ class UpsertTable:
         self.log.write(whole, batch_id)
         self.log.folder_of(batch_id).mark(_FOLDED)
 
-    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those ``before`` a batch; all, or those matching ``only`` on some key columns."""
+    def read(self, before: int | None = None, only: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows, or those ``before`` a batch; all, or those matching ``only`` on some key columns.
+
+        ``where`` reaches the scan, ahead of picking the newest rows. So once it holds for a key it has to stay true.
+        """
         batches = self._batches_to_merge(before) or [INITIAL_BATCH]
         rows = self.log.read(batches[0], batches[-1])
+        if where is not None:
+            rows = rows.where(where | F.expr("deleted = true"))
         if only is not None:
             rows = lookup(rows, only.distinct(), only.columns, "left_semi")
         if len(batches) > 1:
