@@ -73,6 +73,11 @@ def test_clearing_on_empty_spares_accounts_that_did_not_run(spark, day):
     assert keys(result) == ["t1/birthday/1", "t1/reactivation/2", "t3/birthday/5"]
 
 
+def test_a_run_for_some_businesses_leaves_the_others_alone(spark, day):
+    result = publishing.run_all_tenants_job(spark, day, on_empty="clear", cnpjs=[OTHER_SHOP])
+    assert keys(result) == ["t1/birthday/1", "t1/birthday/8", "t1/reactivation/7", "t1/welcome/9", "t3/birthday/5"]
+
+
 def test_one_account_can_run_alone(spark, day, out):
     day.add(tenants=[tenant("t4")])
     served = publishing.run_requested_campaigns_job(spark, day, out_dir=out, tenant_id="t4", campaign="reactivation")

@@ -5,19 +5,21 @@ from pathlib import Path
 
 import pytest
 
-from tests.compare import assert_same, bag, rows, saved
-from tests.tables import OTHER_SHOP, SHOP, customer, logged, sale
+from tests.compare import assert_same, bag, rows, saved, values
+from tests.tables import OTHER_SHOP, SHOP, customer, document, event, logged, sale
 from washline import session
 from washline.plans.storage import BUSINESS_TABLES, store_by_business
 from washline.quality.customers import dedupe_customers_job, normalize_phones_job
 from washline.quality.sales import validate_sales_job
 from washline.schemas import LONG, SALES, struct
+from washline.sources.change_events import parse_change_events
 from washline.sources.exports import with_business_exports
 from washline.sources.folders import Folder, Versions
 from washline.sources.inputs import Inputs
 from washline.sources.tables import Table
 from washline.sources.workspace import Workspace
 from washline.streaming.buyers import stream_visits_job
+from washline.streaming.history import record_history_job
 
 
 def test_storing_by_business_keeps_every_row_value_and_type(spark, messy, out):
@@ -89,6 +91,31 @@ def test_business_exports_read_as_the_input_tables(spark, shop, tmp_path):
     assert_same(stream_visits_job(spark, imported), stream_visits_job(spark, given))
 
 
+def test_a_feed_of_json_lines_can_be_recorded(spark, shop, tmp_path):
+    proper = {
+        "event_id": 1,
+        "op": "create",
+        "path": f"users/{SHOP}/campaigns/loyalty/messages/m1",
+        "after": {"userId": "1", "sentAt": "2025-03-14T09:00:00-03:00", "status": "sent", "unknown": 1},
+        "changed_at": "2025-03-14T12:00:00Z",
+        "received_at": "2025-03-14T12:00:00",
+    }
+    # Broken on purpose for the test.
+    broken = ["", '{"event_id": 2', json.dumps(proper | {"op": None}), json.dumps(proper | {"after": {"sentAt": "?"}})]
+    (tmp_path / "events").mkdir()
+    (tmp_path / "events/part-0.json").write_text("\n".join([*broken, json.dumps(proper)]))
+    assert values(parse_change_events(spark.read.text(f"{tmp_path}/events"))[1], "value") == sorted(broken)
+
+    given = Inputs.of(spark, shop.add(message_feed=[event(1, "create", None, document())]))
+    parsing = given.streaming(message_feed=lambda reader: parse_change_events(reader.text(f"{tmp_path}/events"))[0])
+    assert bag(record_history_job(spark, parsing)) == bag(record_history_job(spark, given)) != {}
+
+
+def test_live_tables_are_never_built_from_part_of_the_businesses(spark, shop, out):
+    with pytest.raises(ValueError, match="all businesses"):
+        Workspace(Inputs.of(spark, shop).of_businesses([SHOP]), out)
+
+
 def test_a_table_from_another_source_is_not_streamed_from_the_folder(spark, shop):
     inputs = Inputs.of(spark, shop)
     with pytest.raises(ValueError, match="another source"):

@@ -53,9 +53,13 @@ def hours_later(column: str, hours: int) -> Column:
 
 def iso_text(column: str) -> Column:
     """An instant as UTC text cut to milliseconds, such as ``2024-12-16T02:59:59.123Z``; null stays null."""
-    millis = f"pmod(unix_millis({column}), 86400000)"
-    parts = f"{millis} div 3600000, {millis} div 60000 % 60, {millis} div 1000 % 60, {millis} % 1000"
-    return F.concat(utc_day(column).cast("string"), F.expr(f"format_string('T%02d:%02d:%02d.%03dZ', {parts})"))
+
+    def part(unit_ms: int, limit: int, width: int = 2) -> str:
+        return f"lpad(pmod(unix_millis({column}), {unit_ms * limit}) div {unit_ms}, {width}, '0')"
+
+    hour, minute, second, milli = part(3_600_000, 24), part(60_000, 60), part(1000, 60), part(1, 1000, 3)
+    time = F.expr(f"concat('T', {hour}, ':', {minute}, ':', {second}, '.', {milli}, 'Z')")
+    return F.concat(utc_day(column).cast("string"), time)
 
 
 def _wall_seconds(column: str, zone: str) -> str:

@@ -87,9 +87,9 @@ def select_audiences(
 
 
 def select_accounts(inputs: Inputs, tenant_id: str | None = None) -> tuple[Inputs, DataFrame]:
-    """Resolve one account or all of them. For one, the inputs come back narrowed to its business."""
+    """Resolve one account, or all of the businesses in view. For one, the inputs come back narrowed to its business."""
     if tenant_id is None:
-        return inputs, all_accounts(inputs.tenants())
+        return inputs, all_accounts(inputs.business_table("tenants"))
     request = inputs.spark.range(1).select(F.lit(tenant_id).alias("tenant_id"))
     account = resolve_tenants(request, inputs.tenants())
     cnpj = account.first().cnpj

@@ -108,15 +108,18 @@ def run_all_tenants_job(
     out_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     on_empty: str = "keep",
+    cnpjs: Sequence[str] | None = None,
     campaigns: Sequence[Campaign] = STANDARD,
 ) -> DataFrame:
     """Do the daily run: every campaign, for every account that can run, at one run time.
 
     Returns the targets table as read back afterwards. A snapshot whose audience is empty today keeps its old targets
     unless ``on_empty`` is ``"clear"``. If a campaign fails, the others are published before the error is raised.
+    ``cnpjs`` limits the run to some businesses, for instance while another one's files are being mended.
     """
     workspace = Workspace.at(spark, data, out_dir)
-    Publisher.for_accounts(workspace, as_of, on_empty=on_empty).publish_all(campaigns)
+    inputs = workspace.inputs.of_businesses(cnpjs)
+    Publisher.for_accounts(workspace, as_of, inputs=inputs, on_empty=on_empty).publish_all(campaigns)
     return flatten(workspace.inputs.stored_targets(), "data")
 
 

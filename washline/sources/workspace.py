@@ -24,6 +24,8 @@ class Workspace:
     """
 
     def __init__(self, given: Inputs, out_dir: str | None = None) -> None:
+        if given.businesses is not None:
+            raise ValueError("a workspace needs the inputs of all businesses, or it would lose the others' rows")
         self.spark = given.spark
         self.folder = Folder(self.spark, str(out_dir or f"{shared_folder(self.spark)}/washline-{uuid.uuid4().hex}"))
         self.history = HistoryTable(self.folder / "history", given.history)
