@@ -124,8 +124,10 @@ def test_a_run_killed_before_its_report_still_reports_what_it_replaced(spark, da
     assert_same(report, run_sql(statement("publish_campaigns"), day))
 
 
-def test_a_run_stopped_during_the_first_copy_is_completed(spark, day, out):
-    with stop_at(Folder, "mark", lambda folder, marker: marker == "_FILLED"), pytest.raises(Stopped):
+@pytest.mark.parametrize("missing", ["_FILLING", "_FILLED"])
+def test_a_run_stopped_during_the_first_copy_is_completed(spark, day, out, missing):
+    Path(out, "targets").mkdir(parents=True)
+    with stop_at(Folder, "mark", lambda folder, marker: marker == missing), pytest.raises(Stopped):
         Workspace.at(spark, day, out).open_targets()
     assert_same(publishing.run_all_tenants_job(spark, day, out_dir=out), run_sql(statement("run_all_tenants"), day))
 

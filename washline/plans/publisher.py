@@ -30,6 +30,7 @@ from washline.plans.campaigns import Campaign, names
 from washline.schemas import CAMPAIGN, PAYLOAD
 from washline.session import concurrently, cut_lineage
 from washline.sources.inputs import Inputs
+from washline.sources.targets import OnEmpty
 from washline.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -57,7 +58,7 @@ class Publisher:
     inputs: Inputs
     scopes: Callable[[Sequence[str]], DataFrame]
     as_of: datetime
-    on_empty: str = "keep"
+    on_empty: OnEmpty = "keep"
 
     @classmethod
     def for_accounts(
@@ -67,7 +68,7 @@ class Publisher:
         tenant_id: str | None = None,
         *,
         inputs: Inputs | None = None,
-        on_empty: str = "keep",
+        on_empty: OnEmpty = "keep",
     ) -> Publisher:
         """Publish for one account or all. Those that cannot run are listed in the output ``skipped_accounts``."""
         inputs, accounts = select_accounts(inputs or workspace.inputs, tenant_id)

@@ -21,6 +21,7 @@ from washline.plans.publisher import AudienceRule, Publisher
 from washline.plans.run_report import publish_campaigns
 from washline.schemas import BUYER
 from washline.sources.inputs import Data, Inputs
+from washline.sources.targets import OnEmpty
 from washline.sources.workspace import Workspace
 
 
@@ -107,7 +108,7 @@ def run_all_tenants_job(
     *,
     out_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
-    on_empty: str = "keep",
+    on_empty: OnEmpty = "keep",
     cnpjs: Sequence[str] | None = None,
     campaigns: Sequence[Campaign] = STANDARD,
 ) -> DataFrame:

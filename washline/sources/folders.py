@@ -30,13 +30,14 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.isFile(path)
 
+    def names(self) -> list[str]:
+        """The names of the folder's entries; none if it does not exist."""
+        file_system, path = self._resolve()
+        return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
+
     def numbered(self, prefix: str) -> list[int]:
         """The numbers of the entries named ``<prefix><number>``, ascending."""
-        file_system, path = self._resolve()
-        if not file_system.exists(path):
-            return []
-        names = (entry.getPath().getName() for entry in file_system.listStatus(path))
-        matches = (re.fullmatch(rf"{re.escape(prefix)}(-?[0-9]+)", name) for name in names)
+        matches = (re.fullmatch(rf"{re.escape(prefix)}(-?[0-9]+)", name) for name in self.names())
         return sorted(int(match[1]) for match in matches if match)
 
     def mark(self, marker: str) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from washline.schemas import SNAPSHOT, TARGETS
 from washline.sources.folders import Folder, Versions
 from washline.sources.tables import Table
 
-ON_EMPTY_CHOICES = ("keep", "clear")
+# What becomes of a snapshot whose new audience is empty.
+OnEmpty = Literal["keep", "clear"]
+ON_EMPTY_CHOICES = get_args(OnEmpty)
 
 _FILLING, _FILLED, _APPLIED = "_FILLING", "_FILLED", "_APPLIED"
 
@@ -39,7 +42,9 @@ class TargetTable:
 
     def exists(self) -> bool:
         """Whether the table is there, and not just the start of a first copy."""
-        return self.folder.exists() and (self.folder.is_marked(_FILLED) or not self.folder.is_marked(_FILLING))
+        if self.folder.is_marked(_FILLING):
+            return self.folder.is_marked(_FILLED)
+        return any(name.startswith(f"{SNAPSHOT[0]}=") for name in self.folder.names())
 
     def open(self, first_rows: Callable[[], DataFrame]) -> TargetTable:
         """Get ready to write: fill a new table from ``first_rows``, or finish what a stopped run began."""
@@ -55,7 +60,7 @@ class TargetTable:
         """All targets, without the placeholders of emptied snapshots."""
         return self._table.read_or_empty().where("customer_id IS NOT NULL")
 
-    def replace(self, targets: DataFrame, scopes: DataFrame | None = None, on_empty: str = "keep") -> None:
+    def replace(self, targets: DataFrame, scopes: DataFrame | None = None, on_empty: OnEmpty = "keep") -> None:
         """Replace every snapshot that ``targets`` has rows for.
 
         ``scopes`` names the snapshots that the run was for. One of them that got no targets keeps its old rows,

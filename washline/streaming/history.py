@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from washline.functions.columns import flatten
 from washline.operators.feed import change_summary, message_changes, recorded_events, rejected_events, to_history
@@ -24,21 +25,17 @@ def record_history(workspace: Workspace, feed: DataFrame, pace: Pace = CATCH_UP)
 
     The stream keeps no state. Copies are harmless to audiences, which ask only for the latest send or for any.
     """
-    rejected = rejected_events(feed)
-    run_streams(
-        workspace,
-        pace,
-        history=workspace.history.streamed.stream_writer(to_history(recorded_events(feed))),
-        rejected_stream=Table(workspace.folder / "rejected_stream", rejected.schema).stream_writer(rejected),
-    )
+    recording = workspace.history.streamed.stream_writer(to_history(recorded_events(feed)))
+    run_streams(workspace, pace, history=recording, rejected_stream=_quarantine(workspace, feed))
 
 
 def record_history_once(workspace: Workspace, feed: DataFrame, pace: Pace = CATCH_UP) -> None:
-    """Append a row for every valid event's first delivery."""
+    """Append a row for every valid event's first delivery, and write rejected events apart."""
     # A stream with state runs without adaptive execution, which would split a large folder. Ranges of ids do instead.
     rows = first_deliveries(to_history(recorded_events(feed)))
     gathered = rows.repartition(*CAMPAIGN, F.expr(f"event_id div {_IDS_PER_FILE}"))
-    run_streams(workspace, pace, history_once=workspace.history.streamed_once.stream_writer(gathered))
+    recording = workspace.history.streamed_once.stream_writer(gathered)
+    run_streams(workspace, pace, history_once=recording, rejected_stream=_quarantine(workspace, feed))
 
 
 def track_last_messages(workspace: Workspace, feed: DataFrame, pace: Pace = CATCH_UP) -> UpsertTable:
@@ -99,3 +96,8 @@ def stream_last_message_job(
     """
     workspace = Workspace.at(spark, data, out_dir)
     return track_last_messages(workspace, workspace.inputs.feed_stream(pace.files_per_batch), pace).read()
+
+
+def _quarantine(workspace: Workspace, feed: DataFrame) -> DataStreamWriter:
+    rejected = rejected_events(feed)
+    return Table(workspace.folder / "rejected_stream", rejected.schema).stream_writer(rejected)
