@@ -149,6 +149,15 @@ def test_a_job_without_an_output_folder_works_in_the_shared_one(spark, shop):
     assert one != other and one.parent == other.parent == Path(session.shared_folder(spark))
 
 
+def test_checkpoints_go_where_the_session_says(spark, settings, monkeypatch, tmp_path, out):
+    # The real setting is fixed once a session runs, so another key stands in for it.
+    monkeypatch.setattr(session, "CHECKPOINT_DIR", "spark.washline.standIn")
+    spark.sparkContext.setCheckpointDir(str(tmp_path / "elsewhere"))
+    with settings({session.CHECKPOINT_DIR: f"file://{out}/"}):
+        kept = session.cut_lineage(spark.range(3))
+    assert list(Path(out).glob("*/rdd-*/part-*")) and kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(session, "CHECKPOINT_DIR", "spark.washline.neverSet")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

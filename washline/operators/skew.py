@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from washline.session import cut_lineage
+from washline.session import cut_lineage, shuffle_partitions
 
 # The most rows of a few numbers each that are broadcast: some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -48,6 +48,6 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
 def repeat_rows(rows: DataFrame, count: str, chunk: int = 10_000) -> DataFrame:
     """Repeat each row as often as its column ``count`` says. A large count is spread over tasks in chunks."""
     chunks = rows.where(f"{count} > 0").selectExpr("*", f"explode(sequence(0L, {count} - 1, {chunk}L)) AS _first")
-    spread = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
+    spread = chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
     copies = spread.selectExpr("*", f"explode(array_repeat(true, int(least({chunk}, {count} - _first)))) AS _copy")
     return copies.drop(count, "_first", "_copy")

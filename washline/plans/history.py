@@ -20,7 +20,7 @@ from washline.sources.inputs import Data
 from washline.sources.workspace import Workspace
 
 # What a history row tells, and what may differ between two events that tell it.
-_FACT = ["cnpj", "campaign_type", "metadata.message_id", "metadata.source", "sent_at", "status", "previous_status"]
+_FACT = [*MESSAGE, "source", "sent_at", "status", "previous_status"]
 _TELLING = ["event_id", "customer_id", "message_content", "phone", "created_at", "updated_at"]
 
 # A business number in a path: 14 digits, bare or after this prefix.
@@ -29,18 +29,17 @@ _BUSINESS_SEGMENT = r"\A(?:CNPJ_)?([0-9]{14})\z"
 
 def missing_history(feed: DataFrame, history: DataFrame) -> DataFrame:
     """The feed's history rows whose fact the history does not hold yet, each from the earliest event to tell it."""
-    told = to_history(recorded_events(feed))
+    told = flatten(to_history(recorded_events(feed)), "metadata")
     # A day's events concern a sliver of the history, and only that sliver is shuffled.
-    held = narrow_to(history, told, _FACT).select(*_FACT).withColumn("held", F.lit(True))
-    tellings = told.selectExpr(*_FACT, f"struct({', '.join(_TELLING)}) AS telling", "false AS held")
-    facts = tellings.drop("telling", "held").columns
+    held = narrow_to(flatten(history, "metadata"), told, _FACT).selectExpr(*_FACT, "true AS held")
     return (
-        tellings.unionByName(held, allowMissingColumns=True)
-        .groupBy(F.xxhash64(*facts), *facts)
+        told.selectExpr(*_FACT, "false AS held", f"struct({', '.join(_TELLING)}) AS telling")
+        .unionByName(held, allowMissingColumns=True)
+        .groupBy(F.xxhash64(*_FACT), *_FACT)
         .agg(*named(held="bool_or(held)", first="min(telling)"))
         .where("NOT held")
-        .selectExpr(*facts, "first.*", "struct(message_id, source) AS metadata")
-        .select(*told.columns)
+        .selectExpr(*_FACT, "first.*", "struct(message_id, source) AS metadata")
+        .select("event_id", *HISTORY.names)
     )
 
 

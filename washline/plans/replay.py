@@ -108,7 +108,8 @@ def eligible_days(inputs: Inputs, campaigns: Sequence[Campaign], span: Span) ->
     if plain := [campaign for campaign in campaigns if not campaign.needs_sales]:
         matches.append(match_rules(_each_day(contacts, F.col("seen_from"), F.lit(span.last)), plain))
     if buying := [campaign for campaign in campaigns if campaign.needs_sales]:
-        stretches = join_purchases(contacts, profile_stretches(inputs.sales(), span))
+        # The join gathers the customers of a shared tax number; spread them before each is multiplied by the days.
+        stretches = join_purchases(contacts, profile_stretches(inputs.sales(), span)).hint("rebalance")
         daily = _each_day(stretches, F.greatest("seen_from", "from_day"), F.col("to_day")).selectExpr(
             "*",
             "datediff(today, last_purchase_day) AS days_since_last_purchase",
@@ -196,5 +197,5 @@ def _each_day(rows: DataFrame, first: Column, last: Column) -> DataFrame:
 
 def _each_due_day(rows: DataFrame, span: Span, name: str) -> DataFrame:
     """Each row once for every day that its ``due`` marks, with that day as the column ``name``."""
-    days = rows.withColumn("nth", F.explode(F.sequence(F.lit(0), F.lit(span.n_days - 1))))
+    days = rows.selectExpr("*", "explode(sequence(instr(due, '1') - 1, length(due) - instr(reverse(due), '1'))) AS nth")
     return days.where("substring(due, nth + 1, 1) = '1'").withColumn(name, F.date_add(F.lit(span.first), F.col("nth")))

@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -80,15 +81,17 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if not folder:
+    context, folder = spark.sparkContext, (spark.conf.get(CHECKPOINT_DIR, None) or "").rstrip("/")
+    if folder:
+        # Other code in the session may have pointed checkpoints at a folder that is not shared.
+        if f"{urlsplit(folder).path}/" not in (context.getCheckpointDir() or ""):
+            context.setCheckpointDir(folder)
+        return folder
+    if context.getCheckpointDir() is None:
         if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="washline-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="washline-"))
+    return context.getCheckpointDir()
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:

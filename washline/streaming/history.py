@@ -10,6 +10,7 @@ from washline.functions.columns import flatten
 from washline.operators.feed import change_summary, message_changes, recorded_events, rejected_events, to_history
 from washline.operators.suppression import last_message
 from washline.schemas import CAMPAIGN, RECIPIENT
+from washline.session import shuffle_partitions
 from washline.sources.inputs import Data
 from washline.sources.tables import Table
 from washline.sources.workspace import Workspace
@@ -17,7 +18,7 @@ from washline.streaming.redelivery import first_deliveries
 from washline.streaming.runner import CATCH_UP, Pace, run_streams
 from washline.streaming.sinks import INITIAL_BATCH, UpsertTable
 
-_IDS_PER_FILE = 1_000_000
+_IDS_PER_RANGE = 1_000_000
 
 
 def record_history(workspace: Workspace, feed: DataFrame, pace: Pace = CATCH_UP) -> None:
@@ -31,9 +32,11 @@ def record_history(workspace: Workspace, feed: DataFrame, pace: Pace = CATCH_UP)
 
 def record_history_once(workspace: Workspace, feed: DataFrame, pace: Pace = CATCH_UP) -> None:
     """Append a row for every valid event's first delivery, and write rejected events apart."""
-    # A stream with state runs without adaptive execution, which would split a large folder. Ranges of ids do instead.
+    # A stream with state runs without adaptive execution, which would split a large folder. Ranges of ids do instead,
+    # over at most a third of the tasks, so that scattered ids do not leave a file from every task in every folder.
+    lanes = max(1, shuffle_partitions(workspace.spark) // 3)
     rows = first_deliveries(to_history(recorded_events(feed)))
-    gathered = rows.repartition(*CAMPAIGN, F.expr(f"event_id div {_IDS_PER_FILE}"))
+    gathered = rows.repartition(*CAMPAIGN, F.expr(f"pmod(hash(event_id div {_IDS_PER_RANGE}), {lanes})"))
     recording = workspace.history.streamed_once.stream_writer(gathered)
     run_streams(workspace, pace, history_once=recording, rejected_stream=_quarantine(workspace, feed))
 
