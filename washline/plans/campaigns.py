@@ -31,6 +31,7 @@ class Campaign:
     Attributes:
         name: The ``campaign_type`` of its targets and messages.
         rule: Builds a condition over a contact, ``today`` and, if it needs sales, the contact's purchase profile.
+            To be replayed over a span of days, a rule that needs sales has to go by the profile alone.
         payload: For each payload field that it fills, the column to fill it from.
         cooldown_days: A message this many days old, or younger, blocks another. ``None`` blocks for ever.
         voucher_days: A voucher payment this many days old, or younger, excludes the buyer. ``None`` ignores them.

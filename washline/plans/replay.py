@@ -1,8 +1,8 @@
 """Running the campaigns for a span of days at once: back over past runs, or ahead as a calendar.
 
 Each table is read once, however long the span. Sales become a buyer's successive profiles, each valid for a
-stretch of days. The campaigns' own rules are then tried day by day within a task, and only one bit for each
-customer and day is shuffled.
+stretch of days. The campaigns' own rules are then tried day by day within a task, and from there on a set of days
+travels as one bit per day.
 """
 
 from __future__ import annotations
@@ -11,13 +11,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 from functools import reduce
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from washline.clock import DEFAULT_AS_OF, day_start, run_day, wall_time
-from washline.functions.columns import by_campaign, named, window_per
+from washline.functions.columns import any_of, by_campaign, named, window_per
 from washline.functions.dates import local_day
 from washline.operators.contacts import project_contacts, reachable_customers
 from washline.operators.purchases import IS_VOUCHER, LOYALTY_START, join_purchases, purchases
@@ -67,6 +66,23 @@ class Span:
         latest_run = local_day(f"timestamp_micros(unix_micros({column}) - {after_midnight}L)")
         return F.greatest(F.lit(self.first), F.date_add(latest_run, 1))
 
+    @property
+    def words(self) -> dict[str, date]:
+        """The 64-bit columns that together hold a set of the span's days, each with the day of its lowest bit."""
+        return {f"days_{nth}": self.first + timedelta(days=nth) for nth in range(0, self.n_days, _WORD_BITS)}
+
+    def day_set(self, first: Column, last: Column) -> dict[str, Column]:
+        """The days from ``first`` through ``last``, as values for the columns :attr:`words`."""
+
+        def onwards(day: Column, lowest: date) -> Column:
+            shift = F.greatest(F.datediff(day, F.lit(lowest)), F.lit(0))
+            return F.when(shift < _WORD_BITS, F.call_function("shiftleft", F.expr("-1L"), shift)).otherwise(0)
+
+        return {
+            word: onwards(first, lowest).bitwiseAND(F.bitwise_not(onwards(F.date_add(last, 1), lowest)))
+            for word, lowest in self.words.items()
+        }
+
 
 def profile_stretches(sales: DataFrame, span: Span, start: date = LOYALTY_START) -> DataFrame:
     """Each buyer's purchase profiles, each valid ``from_day`` through ``to_day``; at most one per day of the span."""
@@ -100,33 +116,39 @@ def profile_stretches(sales: DataFrame, span: Span, start: date = LOYALTY_START)
     ).where("from_day <= to_day")
 
 
+def buyer_days(sales: DataFrame, campaigns: Sequence[Campaign], span: Span) -> DataFrame:
+    """For each buyer and campaign, the set of days on which the rule holds and no voucher excludes them.
+
+    This is worked out before the join with the customers, however many of them share the tax number.
+    """
+    daily = _each_day(profile_stretches(sales, span), F.col("from_day"), F.col("to_day")).selectExpr(
+        "*",
+        "datediff(today, last_purchase_day) AS days_since_last_purchase",
+        "datediff(today, last_voucher_day) AS days_since_last_voucher",
+    )
+    matches = _matching_days(daily, campaigns, span)
+    return matches.groupBy(*BUYER, "campaign_type").agg(*(F.bit_or(word).alias(word) for word in span.words))
+
+
 def eligible_days(inputs: Inputs, campaigns: Sequence[Campaign], span: Span) -> DataFrame:
-    """Each customer and campaign with every ``today`` that would select them if they had no messages; rows repeat."""
+    """Sets of days on which a campaign would select a customer who had no messages; a customer may have several."""
     contacts = reachable_customers(project_contacts(inputs.customers().where("id IS NOT NULL")))
-    contacts = contacts.withColumn("seen_from", span.seen_from("registered_ts"))
+    seen = span.seen_from("registered_ts"), F.lit(span.last)
     matches = []
     if plain := [campaign for campaign in campaigns if not campaign.needs_sales]:
-        matches.append(match_rules(_each_day(contacts, F.col("seen_from"), F.lit(span.last)), plain))
+        matches.append(_matching_days(_each_day(contacts, *seen), plain, span))
     if buying := [campaign for campaign in campaigns if campaign.needs_sales]:
-        # The join gathers the customers of a shared tax number; spread them before each is multiplied by the days.
-        stretches = join_purchases(contacts, profile_stretches(inputs.sales(), span)).hint("rebalance")
-        daily = _each_day(stretches, F.greatest("seen_from", "from_day"), F.col("to_day")).selectExpr(
-            "*",
-            "datediff(today, last_purchase_day) AS days_since_last_purchase",
-            "datediff(today, last_voucher_day) AS days_since_last_voucher",
-        )
-        matches.append(match_rules(daily, buying))
-    selected = (each.where("NOT recent_voucher").select(*RECIPIENT, "today") for each in matches)
-    return reduce(DataFrame.unionByName, selected)
+        while_seen = {word: F.col(word).bitwiseAND(days) for word, days in span.day_set(*seen).items()}
+        matches.append(join_purchases(contacts, buyer_days(inputs.sales(), buying, span)).withColumns(while_seen))
+    return reduce(DataFrame.unionByName, (each.select(*RECIPIENT, *span.words) for each in matches))
 
 
 def blocked_days(history: DataFrame, campaigns: Sequence[Campaign], span: Span) -> DataFrame:
-    """Each customer and campaign with every ``today`` on which a recorded message blocks them; rows repeat."""
-    cooldown, last = by_campaign(cooldowns(campaigns)).cast("int"), F.lit(span.last)
+    """For each recorded message that still matters, the set of days on which it blocks its customer."""
     blocking = history.where(is_blocking(cooldowns(campaigns), day_start(span.first))).where("customer_id IS NOT NULL")
-    through = F.least(F.date_add(local_day("sent_at"), cooldown), last)
-    spells = blocking.groupBy(*RECIPIENT, span.seen_from("sent_at").alias("since")).agg(F.max(through).alias("through"))
-    return _each_day(spells, F.col("since"), F.col("through")).select(*RECIPIENT, "today")
+    cooldown_end = F.date_add(local_day("sent_at"), by_campaign(cooldowns(campaigns)).cast("int"))
+    days = span.day_set(span.seen_from("sent_at"), F.coalesce(cooldown_end, F.lit(span.last)))
+    return blocking.withColumns(days).select(*RECIPIENT, *span.words)
 
 
 def due_days(inputs: Inputs, campaigns: Sequence[Campaign], span: Span) -> DataFrame:
@@ -136,13 +158,15 @@ def due_days(inputs: Inputs, campaigns: Sequence[Campaign], span: Span) -> DataF
     """
     eligible = eligible_days(inputs, campaigns, span).withColumn("blocks", F.lit(False))
     blocked = blocked_days(inputs.history(), campaigns, span).withColumn("blocks", F.lit(True))
-    days = eligible.unionByName(blocked).withColumn("nth", F.datediff("today", F.lit(span.first)))
-    words = []
-    for word in range(ceil(span.n_days / _WORD_BITS)):
-        bit = f"IF(nth div {_WORD_BITS} = {word}, shiftleft(1L, nth % {_WORD_BITS}), 0L)"
-        bits = f"bit_or(IF(blocks, 0L, {bit})) & ~bit_or(IF(blocks, {bit}, 0L))"
-        words.append(F.expr(f"rpad(reverse(bin({bits})), {_WORD_BITS}, '0')"))
-    return days.groupBy(*RECIPIENT).agg(F.concat(*words).alias("due")).where("contains(due, '1')")
+    free = {word: f"bit_or(IF(blocks, 0L, {word})) & ~bit_or(IF(blocks, {word}, 0L))" for word in span.words}
+    spelt = ", ".join(f"rpad(reverse(bin({word})), {_WORD_BITS}, '0')" for word in span.words)
+    return (
+        eligible.unionByName(blocked)
+        .groupBy(*RECIPIENT)
+        .agg(*named(**free))
+        .where(any_of(F.col(word) != 0 for word in span.words))
+        .selectExpr(*RECIPIENT, f"concat({spelt}) AS due")
+    )
 
 
 def audience_backfill(inputs: Inputs, span: Span, campaigns: Sequence[Campaign] = STANDARD) -> DataFrame:
@@ -195,6 +219,12 @@ def _each_day(rows: DataFrame, first: Column, last: Column) -> DataFrame:
     return rows.withColumn("today", F.explode(day_numbers)).withColumn("today", F.date_from_unix_date("today"))
 
 
+def _matching_days(daily: DataFrame, campaigns: Sequence[Campaign], span: Span) -> DataFrame:
+    """Each row once for every campaign that takes it on its ``today``, with that one day as a set."""
+    today = F.col("today")
+    return match_rules(daily, campaigns).where("NOT recent_voucher").withColumns(span.day_set(today, today))
+
+
 def _each_due_day(rows: DataFrame, span: Span, name: str) -> DataFrame:
     """Each row once for every day that its ``due`` marks, with that day as the column ``name``."""
     days = rows.selectExpr("*", "explode(sequence(instr(due, '1') - 1, length(due) - instr(reverse(due), '1'))) AS nth")
