@@ -9,9 +9,9 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GeneralizedLinearRegressionModel
 
-from tests.compare import bag, rows, saved
+from tests.compare import assert_same, bag, rows, run_sql, saved
 from tests.tables import at, customer, logged, sale
-from washline.catalog import jobs
+from washline.catalog import jobs, with_terms
 from washline.clock import DEFAULT_AS_OF
 from washline.models import buyers, delivery, response, segments
 from washline.models.training import model_path
@@ -21,6 +21,27 @@ from washline.sources.workspace import Workspace
 
 MODELS = [name for name, job in jobs().items() if job.__module__.startswith("washline.models.")]
 
+# Which rows a model scores, and the facts shown beside its predictions.
+FACTS = {
+    "lapse_model": """-- uses: purchases
+        SELECT cnpj, cpf, NOT bool_or(day BETWEEN '2024-12-15' AND '2025-03-14') AS lapsed
+        FROM purchases GROUP BY ALL HAVING bool_or(day BETWEEN '2024-09-16' AND '2024-12-14')""",
+    "spend_forecast": """-- uses: purchases
+        SELECT cnpj, cpf, coalesce(sum(amount) FILTER (day BETWEEN '2024-12-15' AND '2025-03-14'), 0)::DECIMAL(28, 2)
+               AS actual_spend
+        FROM purchases GROUP BY ALL HAVING min(day) < '2024-12-15'""",
+    "response_model": """-- uses: sends, purchases
+        SELECT cnpj, campaign_type, customer_id, sent_at,
+               EXISTS (SELECT 1 FROM purchases p WHERE p.cnpj = s.cnpj AND p.cpf = s.cpf
+                       AND sold_at > sent_at AND sold_at <= sent_at + INTERVAL 168 HOUR) AS converted
+        FROM sends s WHERE cpf IS NOT NULL AND day BETWEEN '2025-01-15' AND '2025-03-07'""",
+    "delivery_failure_model": """-- uses: messages
+        SELECT cnpj, campaign_type, message_id, outcome = 'failed' AS failed
+        FROM messages WHERE outcome <> 'open' AND day >= '2025-01-01'""",
+    "buyer_segments": """-- uses: rfm_scores
+        SELECT cnpj, cpf, recency_days, purchase_count, total_spent FROM rfm_scores""",
+}
+
 
 @pytest.fixture
 def sample(spark, sample_data):
@@ -177,6 +198,12 @@ def test_uplift_finds_the_customers_whom_a_message_sways(spark, shop):
     assert (scored.persuadable == lapsed).mean() >= 0.9
 
 
+@pytest.mark.parametrize("name", FACTS)
+def test_the_facts_beside_the_predictions_are_exact(spark, messy, name):
+    expected = run_sql(with_terms(FACTS[name]), messy)
+    assert_same(jobs()[name](spark, messy).select(*expected.column_names), expected)
+
+
 @pytest.mark.parametrize("name", MODELS)
 def test_a_model_scores_every_messy_row(spark, messy, name):
     scored = frame(jobs()[name](spark, messy))

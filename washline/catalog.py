@@ -35,9 +35,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def statement(name: str) -> str | None:
     """The SQL for a job with its default options, over views named after the input tables; ``None`` if it has none."""
     source = _sql_file(name)
-    if not source.is_file():
-        return None
-    query = source.read_text(encoding="utf-8")
+    return with_terms(source.read_text(encoding="utf-8")) if source.is_file() else None
+
+
+def with_terms(query: str) -> str:
+    """A query together with the definitions of everything that it uses."""
     terms: dict[str, str] = {}
     _add_terms(query, terms)
     definitions = ",\n".join(f"{term} AS (\n{text})" for term, text in {**terms, "result": query}.items())
