@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same, rows, run_sql, values
 from tests.faults import stop_at
-from tests.tables import at, customer, document, event, sale, target, tenant
+from tests.tables import at, customer, document, event, request, sale, target, tenant
 from washline.catalog import jobs, statement
 from washline.clock import DEFAULT_AS_OF
 from washline.operators.purchases import purchase_profile
@@ -25,6 +25,7 @@ from washline.streaming.conversions import stream_conversions_job
 from washline.streaming.history import record_history_job
 from washline.streaming.monitoring import stream_overdue_messages_job
 from washline.streaming.progress import stream_target_progress_job
+from washline.streaming.requests import stream_run_requests_job
 from washline.streaming.runner import Pace
 from washline.streaming.sinks import UpsertTable
 
@@ -82,6 +83,24 @@ def test_a_running_stream_picks_up_new_files(spark, shop, out):
         running.join()
 
 
+def test_a_request_is_served_once_and_only_on_its_own_day(spark, shop, out):
+    def published(as_of):
+        return rows(stream_run_requests_job(spark, shop, out_dir=out, as_of=as_of), "tenant_id", "created_at")
+
+    shop.add(tenants=[tenant("t1"), tenant("t2")], shop_customers=[customer(1, "1990-03-15")])
+    shop.add(run_requests=[request(1, "t1", "all"), request(2, "t2", "all", "2025-03-14 12:00")])
+    assert published(DEFAULT_AS_OF) == [("t1", at("2025-03-15 09:30"))]
+    shop.add(run_requests=[request(3, "t2", "birthday", "2025-03-15 10:00")])
+    an_hour_later = published(DEFAULT_AS_OF + timedelta(hours=1))
+    assert an_hour_later == [("t1", at("2025-03-15 09:30")), ("t2", at("2025-03-15 10:30"))]
+
+
+def test_the_run_time_moves_on_only_in_a_stream_that_keeps_running():
+    fixed, moving = Pace().clock(DEFAULT_AS_OF), Pace(every="1 minute").clock(DEFAULT_AS_OF)
+    time.sleep(0.01)
+    assert fixed() == DEFAULT_AS_OF < moving()
+
+
 def test_a_late_sale_joins_two_visits(spark, shop, out):
     times = ["2025-03-01 23:00", "2025-03-02 03:00", "2025-03-02 05:00:00.000001"]
     shop.add(shop_sales=[sale(1, when) for when in times])
