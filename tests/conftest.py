@@ -1,14 +1,14 @@
 from __future__ import annotations
 
 import os
-from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from tests.messy import write_messy_tables
 from tests.tables import Shop
-from washline.session import build_session
+from washline.session import build_session, changed_settings
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +28,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_data():
     """The folder that holds the sample tables at their several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -51,19 +53,4 @@ def out(tmp_path):
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of a ``with`` block."""
-
-    @contextmanager
-    def changed(values):
-        before = {key: spark.conf.get(key, None) for key in values}
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
-
-    return changed
+    return partial(changed_settings, spark)

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from washline.sources.folders import Folder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -79,7 +83,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a session that runs in one process may leave the setting out; it then gets a folder that goes when it ends.
     """
     context, folder = spark.sparkContext, (spark.conf.get(CHECKPOINT_DIR, None) or "").rstrip("/")
     if folder:
@@ -87,10 +91,10 @@ def shared_folder(spark: SparkSession) -> str:
         if f"{urlsplit(folder).path}/" not in (context.getCheckpointDir() or ""):
             context.setCheckpointDir(folder)
         return folder
+    if not _is_local(spark):
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
     if context.getCheckpointDir() is None:
-        if not _is_local(spark):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="washline-"))
+        context.setCheckpointDir(Folder(spark, Path(tempfile.gettempdir()).as_uri()).temporary("washline").path)
     return context.getCheckpointDir()
 
 
@@ -100,6 +104,40 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like :func:`cut_lineage`, but as Parquet, which is smaller and lets each reader skip the columns it doesn't need.
+
+    The shuffle files behind ``rows`` are released as soon as the table is written, and the table itself when the
+    application ends.
+    """
+    spark = rows.sparkSession
+    table = scratch_folder(spark) / "rows"
+    with changed_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(table.path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(table.path)
+
+
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A new folder that every executor can reach, and that lasts as long as the application."""
+    return Folder(spark, shared_folder(spark)).temporary("scratch")
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side. All of them end before the first failure is raised."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
@@ -108,4 +146,4 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,8 +1,9 @@
-"""Folders on any file system that Spark can write to. Nothing here deletes or moves a file."""
+"""Folders on any file system that Spark can write to. Only a folder made by ``temporary`` is ever removed."""
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,6 +23,12 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
@@ -42,12 +49,28 @@ class Folder:
 
     def mark(self, marker: str) -> None:
         """Leave an empty file to record that a step is complete. Spark skips names that start with ``_``."""
-        file_system, path = (self / marker)._resolve()
-        file_system.create(path).close()
+        (self / marker).write_bytes(b"")
 
     def is_marked(self, marker: str) -> bool:
         return (self / marker).exists()
 
+    def write_bytes(self, content: bytes) -> None:
+        """Make this path a small file."""
+        file_system, path = self._resolve()
+        stream = file_system.create(path)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def temporary(self, prefix: str) -> Folder:
+        """Make a folder with a name of its own in this one, which goes when the application ends."""
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        file_system, path = folder._resolve()
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+        return folder
+
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
