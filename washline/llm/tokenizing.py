@@ -53,13 +53,14 @@ class WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer, slot_bits: int = 22) -> None:
         self._tokenizer = tokenizer
+        self._added = [token.content.encode().lower() for token in tokenizer.get_added_tokens_decoder().values()]
         self._shift = np.uint64(64 - slot_bits)
         self._slots = np.zeros(1 << slot_bits, [("hash", np.uint64), ("start", np.int32), ("count", np.int32)])
         self._pool = np.empty(2 << slot_bits, np.uint32)
         self._used = 0
 
     def encode(self, texts: Sequence[bytes]) -> Tokens:
-        words = Words([text.lower() for text in texts])
+        words = Words([self._folded(text) for text in texts])
         last, following = words.octets[words.ends - 1], words.octets[words.ends]
         # A full stop or comma after a letter is a token of its own; parting them makes far fewer distinct words.
         parted = _among(b".,")[last] & (words.octets[words.ends - 2] - np.uint8(ord("a")) < 26)
@@ -75,6 +76,11 @@ class WordEncoder:
         closes = _among(b".!?")[last] | _among(b"\r\n")[following]
         return Tokens(self._pool[ranges(entries["start"], counts)], before_word[words.first[1:]], before_word[1:][closes])
 
+    def _folded(self, text: bytes) -> bytes:
+        """In lower case, unless that could make or spoil one of the added tokens, which are matched as written."""
+        lowered = text.lower()
+        return text if any(token in lowered for token in self._added) else lowered
+
     def _look_up(self, data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         if self._used > 1.75 * len(self._slots):
             self._slots[:], self._used = 0, 0
