@@ -65,14 +65,15 @@ def read_assignments(text: str) -> Iterator[Assignment]:
     A reference means the latest assignment to that name. One that assigns no constant makes the name unknown again.
     """
     constants: dict[str, Assignment] = {}
-    at = 0
+    at = bare_end = 0
     while target := _TARGET.search(text, at):
         assignment, at = Assignment(target[target.lastgroup]), target.end()
         variable = _RECEIVER.sub("", assignment.name)
         if "+=" in target[0] and variable in constants:
             assignment.sources.append(constants[variable])
         if not _read_expression(text, at, constants, assignment) and (bare := _BARE.match(text, at)):
-            at = bare.end()
+            # An unquoted value may hold another assignment, as in "note: key=1", but is read no more than twice.
+            at, bare_end = at if at >= bare_end else bare_end, bare.end()
             if _is_data(bare, target):
                 assignment.literals.append(Literal(*bare.span(), quoted=False))
         if assignment.literals or assignment.sources:
