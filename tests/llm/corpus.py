@@ -54,6 +54,6 @@ def odd_rows() -> list[tuple]:
         (7, prose(6, 70), None),
         (None, prose(8, 60), "b"),
         (None, None, None),
-        (-(2**63), "ünï cödé 東京 🙂 \x00 İK " * 30, "é"),
+        (-(2**63), "ünï\u00a0cödé 東京 🙂 \x00 İK " * 30, "é"),
         (2**63 - 2, prose(9, 60_000) + " " + "x" * 3000, "b"),
     ]

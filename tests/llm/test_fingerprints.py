@@ -48,7 +48,9 @@ def test_long_texts_give_unbiased_estimates(spark):
 
 
 def test_empty_texts_are_alike_and_contained_in_anything(spark):
-    assert estimates(spark, [("", " "), ("", "a"), ("a", ""), ("A  b", "a b")]) == [(1, 1, 0), (0, 1, 0), (0, 0, 1), (1, 1, 1)]
+    assert estimates(
+        spark, [("", " "), ("", "a"), ("a", ""), ("A  b", "a b")]
+    ) == [(1, 1, 0), (0, 1, 0), (0, 0, 1), (1, 1, 1)]
 
 
 def test_the_sketches_of_overlapping_parts_merge_into_that_of_the_whole(spark):

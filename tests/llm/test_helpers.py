@@ -59,7 +59,7 @@ def test_other_columns_pass_through_and_an_empty_table_stays_empty(spark, name):
 def test_bytes_that_are_not_text_become_replacement_characters(spark):
     # Corrupted on purpose for the test.
     docs = spark.sql("SELECT 1L AS doc_id, CAST(X'61FF62' AS STRING) AS text")
-    assert redact_secrets(docs).first().text == "a�b"
+    assert redact_secrets(docs).first().text == "a\ufffdb"
 
 
 @given(st.lists(st.binary(max_size=80) | st.text("ab \n\0", max_size=80).map(str.encode), max_size=6))

@@ -75,7 +75,12 @@ def test_hostile_pages_are_rendered_whole_and_quickly(piece):
 
 def test_null_empty_and_repeated_pages(spark):
     pages = spark.createDataFrame([(None,), ("",), *[("<title> a &amp;\nb</title>c",)] * 2], "html string")
-    assert [row[1:] for row in extract_text(pages).collect()] == [(None, ""), (None, ""), ("a & b", "c"), ("a & b", "c")]
+    assert [row[1:] for row in extract_text(pages).collect()] == [
+        (None, ""),
+        (None, ""),
+        ("a & b", "c"),
+        ("a & b", "c"),
+    ]
 
 
 def test_the_sample_keeps_every_word_outside_the_markup_in_order(spark, sample):

@@ -70,7 +70,9 @@ def test_the_licenses_of_a_notice(scanned, text):
 
 def test_gating_by_keyword_loses_no_match(scanned):
     for text, row in scanned.items():
-        assert sorted((it.rule, it.start, it.end, it.suppressed) for it in row.detections) == every_rule_everywhere(text)
+        assert sorted(
+            (it.rule, it.start, it.end, it.suppressed) for it in row.detections
+        ) == every_rule_everywhere(text)
 
 
 def test_spark_can_compile_every_rule(spark):
@@ -88,7 +90,9 @@ def test_rules_of_ones_own(spark):
 
 def test_odd_rows_and_a_text_of_nothing_but_notices(spark):
     *odd, crowded = scan_licenses(frame(spark, [*odd_rows(), (99, "cc by " * 5000)])).collect()
-    assert [(row.n_words, row.licenses, row.score) for row in odd] == [(len(words_of(it[1])), [], 0) for it in odd_rows()]
+    assert [
+        (row.n_words, row.licenses, row.score) for row in odd
+    ] == [(len(words_of(it[1])), [], 0) for it in odd_rows()]
     assert [it.start for it in crowded.detections] == list(range(0, 10_000, 2))
 
 
@@ -107,5 +111,7 @@ def test_the_samples_common_names_are_counted_without_python_or_a_shuffle(spark,
             if " ".join(words[at : at + phrase.count(" ") + 1]) == phrase
         ]
         starts, labels = [at for at, _ in places], sorted({label for _, label in places})
-        assert row[1:6] == (len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(labels))
+        assert row[1:6] == (
+            len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(labels)
+        )
         assert set(labels) <= set(row.labels.split(","))

@@ -39,7 +39,7 @@ def check_plan(plan, rows, slack=0.5):
 
 def lopsided_rows():
     """Sources so unequal that capping one pushes the next over its own cap."""
-    counts = {"a": 1, "b": 6, "c": 90, "Z": 3, "é": 9, "🙂": 2, "￿": 20, None: 4}
+    counts = {"a": 1, "b": 6, "c": 90, "Z": 3, "é": 9, "🙂": 2, "\uffff": 20, None: 4}
     sources = [source for source, count in counts.items() for _ in range(count)]
     return [(number, prose(number, 5 + number % 40), source) for number, source in enumerate(sources)]
 

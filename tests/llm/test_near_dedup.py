@@ -77,4 +77,6 @@ def test_odd_rows(spark):
     found = group_near_duplicates(docs).collect()
     assert len(found) == len(odd_rows())
     assert [(row.doc_id, row.component_id) for row in found if not row.kept] == [(7, 6)]
-    assert Counter(map(tuple, drop_near_duplicates(docs).collect())) == Counter({row for row in odd_rows() if row[0] != 7})
+    assert Counter(
+        map(tuple, drop_near_duplicates(docs).collect())
+    ) == Counter({row for row in odd_rows() if row[0] != 7})

@@ -65,7 +65,7 @@ def test_no_choice_of_cuts_is_cheaper(steps):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text() | st.text("aZs'.,! \n\t1é́ Σ"), min_size=1, max_size=4))
+@given(st.lists(st.text() | st.text("aZs'.,! \n\t1é\u0301\u00a0Σ"), min_size=1, max_size=4))
 def test_encoding_by_word_gives_the_tokenizers_ids_even_from_a_tiny_table(tokenizer, texts):
     encoded = [text.encode() for text in [*texts, "a<|endoftext|>. <|ENDOFTEXT|> <|endoftext|>"]]
     by_word = WordEncoder(tokenizer, slot_bits=3)

@@ -82,7 +82,9 @@ def test_a_passage_needs_its_full_length_and_the_rest_keeps_its_spacing(spark):
 )
 def test_odd_rows(spark, operator, losses):
     found = operator(frame(spark, odd_rows())).collect()
-    assert Counter((row.doc_id, row.n_words) for row in found) == Counter((it[0], len(words_of(it[1]))) for it in odd_rows())
+    assert Counter((row.doc_id, row.n_words) for row in found) == Counter(
+        (it[0], len(words_of(it[1]))) for it in odd_rows()
+    )
     assert Counter((row.doc_id, row.n_removed) for row in found if row.n_removed and row.doc_id > 0) == losses
 
 
@@ -92,6 +94,9 @@ def test_phrases_are_listed_with_their_counts(spark):
 
 
 def test_a_passage_in_every_document_overloads_no_shard(spark):
-    docs = frame(spark, [(number, f"{prose(number, 20)} {prose(999, 12)} {prose(-number - 999, 20)}") for number in range(1, 400)])
+    docs = frame(
+        spark,
+        [(number, f"{prose(number, 20)} {prose(999, 12)} {prose(-number - 999, 20)}") for number in range(1, 400)],
+    )
     routes = Stretches.of(docs, Sampling(10, 3, crowd=50)).occurrences.select("route", "digest").distinct()
     assert routes.groupBy("route").count().agg({"count": "max"}).first()[0] <= 50

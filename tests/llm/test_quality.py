@@ -17,7 +17,8 @@ def signals_of(text):
     windows = list(zip(*(words[shift:] for shift in range(8))))
     counts = Counter(windows)
     repeated = {at + shift for at, window in enumerate(windows) if counts[window] > 1 for shift in range(8)}
-    return len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(repeated)
+    symbols = sum(map(text.count, "#*$%&|<>"))
+    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def site(name, good, bad):
@@ -25,7 +26,11 @@ def site(name, good, bad):
 
 
 def test_signals_of_odd_and_repetitive_texts(spark):
-    rows = [*odd_rows(), *((seed, prose(seed, 60, 2).replace("w1 w1 ", "#\n")) for seed in range(30)), (0, "a\r\na\n \n \na")]
+    rows = [
+        *odd_rows(),
+        *((seed, prose(seed, 60, 2).replace("w1 w1 ", "#\n")) for seed in range(30)),
+        (0, "a\r\na\n \n \na"),
+    ]
     found = measure(frame(spark, rows)).select(*SIGNALS[:5]).collect()
     assert [tuple(row) for row in found] == [signals_of(row[1]) for row in rows]
 

@@ -57,8 +57,13 @@ NOT_FOUND = {
 def by_pattern(text):
     spans = []
     assign = r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    for rank, (kind, pattern, least) in enumerate([("assign", assign, 12), ("access", "(AKIA[A-Z0-9]+)", 18), ("hex", "([0-9a-f]+)", 16)]):
-        spans += [(it.start(1), rank, f"{kind}:{it.start(1)}:{it.end(1)}") for it in re.finditer(pattern, text) if len(it[1]) >= least]
+    for rank, (kind, pattern, least) in enumerate(
+        [("assign", assign, 12), ("access", "(AKIA[A-Z0-9]+)", 18), ("hex", "([0-9a-f]+)", 16)]
+    ):
+        spans += [
+            (it.start(1), rank, f"{kind}:{it.start(1)}:{it.end(1)}")
+            for it in re.finditer(pattern, text) if len(it[1]) >= least
+        ]
     return [span for _, _, span in sorted(spans)]
 
 

@@ -87,7 +87,7 @@ class Element:
 
 def parse_page(html: str) -> tuple[Element, str | None]:
     """The page's visible tree, and its title if it has one."""
-    tokens = list(_tokens(html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")))
+    tokens = list(_tokens(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")))
     builder = _TreeBuilder(_style_rules(content for kind, tag, content in tokens if (kind, tag) == ("text", "style")))
     for kind, tag, content in tokens:
         if kind == "text":
@@ -206,7 +206,7 @@ def _tokens(html: str) -> Iterator[tuple[str, str | None, str]]:
 def _decoded(text: str) -> str:
     """Resolve character references. Python refuses numbers with thousands of digits, so those are settled first."""
     if "&#" in text:
-        text = _OVERLONG_REFERENCE.sub(lambda found: "�" if found[0].startswith("&") else "", text)
+        text = _OVERLONG_REFERENCE.sub(lambda found: "\ufffd" if found[0].startswith("&") else "", text)
     return unescape(text)
 
 

@@ -89,7 +89,7 @@ def extract_text_job(spark: SparkSession, data: str | PathLike) -> DataFrame:
 
 
 def remove_repeats_job(spark: SparkSession, data: str | PathLike) -> DataFrame:
-    """Cut all but the first occurrence of each passage of 50 words or more, and give every document's remaining text."""
+    """Cut all but the first occurrence of each passage of 50 words or more, and give each text that remains."""
     cleaned = remove_repeats(read_table(spark, data).select("doc_id", "text"))
     return cleaned.selectExpr(
         "doc_id", "n_words", "n_repeated", "n_removed", "n_repeated > 0 AS has_repeat", "repeated", "removed", "text"
@@ -97,7 +97,7 @@ def remove_repeats_job(spark: SparkSession, data: str | PathLike) -> DataFrame:
 
 
 def remove_phrases_job(spark: SparkSession, data: str | PathLike) -> DataFrame:
-    """Cut every run of 35 words that occurs twice, and give each document's cuts and a digest of its remaining words."""
+    """Cut every run of 35 words that occurs twice, and give each document's cuts and a digest of what remains."""
     cleaned = remove_phrases(read_table(spark, data).select("doc_id", "text"))
     digest = F.sha2(F.trim(F.regexp_replace("text", SPACE, " ")), 256)
     return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"), "removed")

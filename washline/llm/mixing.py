@@ -50,9 +50,8 @@ def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     planned, cut = attach(sizes, _cuts(sizes, mixture), source_key=F.col("source_key"))
     size = F.col("size")
     taken = cut.epochs * size + F.when(F.col("draw") < cut.draw, size).otherwise(_cut_words(F.col("draw"), cut))
-    return planned.select(
-        "doc_id", "source", "size", cut.source_size.alias("source_size"), cut.target.alias("target"), taken.alias("taken")
-    )
+    of_source = (cut[name].alias(name) for name in ("source_size", "target"))
+    return planned.select("doc_id", "source", "size", *of_source, taken.alias("taken"))
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:

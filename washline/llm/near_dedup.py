@@ -69,7 +69,9 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     keyed = docs.withColumn(slot, F.struct(*(value.alias(name) for name, value in identity().items())))
     others = F.to_json(F.struct("*").dropFields("text"))
     rank = spare_name(keyed)
-    ranked = keyed.withColumn(rank, others).withColumn(rank, F.row_number().over(Window.partitionBy(slot).orderBy(rank)))
+    ranked = keyed.withColumn(rank, others).withColumn(
+        rank, F.row_number().over(Window.partitionBy(slot).orderBy(rank))
+    )
     return ranked.where(F.col(rank) == 1).join(leaders, slot, "left_semi").drop(slot, rank)
 
 
@@ -115,7 +117,9 @@ def _star_links(members: DataFrame, sets: DataFrame, likeness: Likeness) -> Data
     hubs = members.groupBy("bucket").agg(F.max(F.struct("company", "node")).node.alias("hub"))
     pairs = lookup(members, hubs, ["bucket"]).where("node != hub").select("node", "hub").distinct()
     compared = pairs.join(sets, "node").join(sets.selectExpr("node AS hub", "shingles AS hub_shingles"), "hub")
-    sizes = (F.size(it).cast("long") for it in (F.array_intersect("shingles", "hub_shingles"), "shingles", "hub_shingles"))
+    sizes = (
+        F.size(it).cast("long") for it in (F.array_intersect("shingles", "hub_shingles"), "shingles", "hub_shingles")
+    )
     return stored(compared.where(likeness.links(*sizes)).select(*_edge("node", "hub")))
 
 

@@ -80,7 +80,8 @@ class Stretches:
         """Give ``function`` about ``shard_size`` distinct stretches at a time, with all repeats of their windows.
 
         A stretch has a ``digest``, its ``text`` with single spaces, the word ``seed_at`` where its seed begins, its
-        number of ``copies``, and the place of the ``first``: its document's ``id`` and ``key``, and the word it is ``at``.
+        number of ``copies``, and the place of the ``first``: its document's ``id`` and ``key``, and the word it is
+        ``at``.
         """
         distinct = self.occurrences.groupBy("route", "digest", "seed_at").agg(
             F.first("text", ignorenulls=True).alias("text"),

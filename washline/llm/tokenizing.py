@@ -16,7 +16,7 @@ from washline.llm.words import Words, hash_ranges, ranges
 _SENTENCE_END = re.compile(r"[.!?](?=[\x20\x09-\x0D])|[^\x20\x09-\x0D](?=[\r\n])")
 
 # Made-up text on which a tokenizer shows whether case, spacing or a word's neighbours change its ids.
-_PROBE = "The cat's HAT,  a\tnew\nline.\r\n\x0b\x0cNew York 1,024. x2, (é) é ́a 東京 ... it 's e.g. a-b, .a ,"
+_PROBE = "The cat's HAT,  a\tnew\nline.\r\n\x0b\x0cNew York 1,024. x2, (é) e\u0301 \u0301a 東京 ... it 's e.g. a-b, .a ,"
 
 
 class Tokens(NamedTuple):
@@ -74,7 +74,9 @@ class WordEncoder:
         counts = entries["count"].astype(np.int64)
         before_word = np.concatenate([[0], np.cumsum(counts)])[unit_bounds]
         closes = _among(b".!?")[last] | _among(b"\r\n")[following]
-        return Tokens(self._pool[ranges(entries["start"], counts)], before_word[words.first[1:]], before_word[1:][closes])
+        return Tokens(
+            self._pool[ranges(entries["start"], counts)], before_word[words.first[1:]], before_word[1:][closes]
+        )
 
     def _folded(self, text: bytes) -> bytes:
         """In lower case, unless that could make or spoil one of the added tokens, which are matched as written."""

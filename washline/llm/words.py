@@ -42,7 +42,9 @@ def hash_ranges(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     """Hash many short pieces of ``data`` together, eight bytes at a time. Seven more bytes must follow the last."""
     at_any_byte = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     lengths = ends - starts
-    hashes = mix((at_any_byte[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64) * np.uint64(_BASE))
+    hashes = mix(
+        (at_any_byte[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64) * np.uint64(_BASE)
+    )
     longer = np.flatnonzero(lengths > 8)
     for done in range(8, _SHORT_WORD, 8):
         rest = lengths[longer] - done

@@ -44,7 +44,9 @@ def prepare(spark: SparkSession) -> None:
         context.addPyFile(target.uri)
 
 
-def with_computed(rows: DataFrame, function: Callable[..., Columns], schema: str, text: Column, *more: Column) -> DataFrame:
+def with_computed(
+    rows: DataFrame, function: Callable[..., Columns], schema: str, text: Column, *more: Column
+) -> DataFrame:
     """Add the columns ``schema`` to ``rows``, without a shuffle.
 
     ``function`` gets a list of UTF-8 texts and a list for each of ``more``, and returns one value per text and column.
@@ -80,7 +82,9 @@ def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], sc
     return map_partitions(rows.withColumn("text", F.col("text").cast("binary")), each_slice, schema)
 
 
-def map_groups(rows: DataFrame, key: str, function: Callable[[pa.RecordBatch], Columns], schema: str, at_once: int) -> DataFrame:
+def map_groups(
+    rows: DataFrame, key: str, function: Callable[[pa.RecordBatch], Columns], schema: str, at_once: int
+) -> DataFrame:
     """Shuffle by the number ``key``, and give ``function`` whole groups, about ``at_once`` rows at a time.
 
     This suits millions of small groups, which ``applyInArrow`` would send one by one. The caller bounds their size.
