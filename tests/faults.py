@@ -1,4 +1,4 @@
-"""Stopping a job at a chosen step, as a lost machine would."""
+"""Watching a job's steps, and stopping it at a chosen one as a lost machine would."""
 
 from __future__ import annotations
 
@@ -27,3 +27,11 @@ def stop_at(owner: type, method: str, when: Callable[..., bool] = lambda *args:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(owner, method, stopping)
         yield
+
+
+@contextmanager
+def calls_of(owner: type, method: str):
+    """Give a list that gains the arguments of every call of a method."""
+    calls = []
+    with stop_at(owner, method, lambda *args: calls.append(args)):
+        yield calls

@@ -71,6 +71,7 @@ def write_messy_tables(shop: Shop, seed: int) -> Shop:
         message_history=dice.with_repeats([_history_row(dice) for _ in range(600)]),
         message_feed=dice.with_repeats([_event(dice, number) for number in range(500)]),
         stored_targets=targets.values(),
+        holdout_log=[_draw(dice, number) for number in range(400)],
     )
 
 
@@ -83,6 +84,17 @@ def _request(dice: _Dice, number: int) -> dict:
     }
 
 
+def _draw(dice: _Dice, number: int) -> dict:
+    return {
+        "draw_id": number,
+        "cnpj": dice.choice(BUSINESSES),
+        "campaign_type": dice.choice(CAMPAIGNS),
+        "customer_id": dice.customer_id() or "",
+        "drawn_at": dice.instant(),
+        "held_out": dice.random() < 0.5,
+    }
+
+
 def _customer(dice: _Dice) -> dict:
     number, line = dice.number(), dice.randrange(400)
     phones = [f"(11) 90000-{line:04}", f"+55 11 90000-{line:04}", f"(21) 3000-{line:04}", dice.choice(ODD_PHONES)]

@@ -84,6 +84,11 @@ def target(tenant_id: str, campaign: str, number: int, **changes) -> dict:
     return {**row, "phone": "5511900000001", **progress, **changes}
 
 
+def draw(number: int, customer_number: int, held_out: bool, when="2025-03-01 09:30", **changes) -> dict:
+    row = {"draw_id": number, "cnpj": SHOP, "campaign_type": "loyalty", "customer_id": str(customer_number)}
+    return {**row, "drawn_at": at(when), "held_out": held_out, **changes}
+
+
 def document(status: str | None = "sent", customer_id: str | None = "1", when="2025-03-14 12:00", **changes) -> dict:
     return {"customer_id": customer_id, "sent_at": at(when), "status": status, **changes}
 

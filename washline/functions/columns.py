@@ -16,6 +16,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
 
 
+def quoted(name: str) -> str:
+    """Any text as a name in SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def money(sql: str) -> str:
     """SQL for an amount of money in which a missing value counts as zero."""
     return f"CAST(coalesce({sql}, 0) AS DECIMAL(28, 2))"

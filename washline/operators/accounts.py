@@ -50,6 +50,11 @@ def for_campaigns(rows: DataFrame, campaigns: Sequence[str]) -> DataFrame:
     return rows.withColumn("campaign_type", F.explode(F.lit(list(campaigns))))
 
 
+def of_campaigns(rows: DataFrame, campaigns: Sequence[str]) -> DataFrame:
+    """The rows of the named campaigns."""
+    return rows.where(F.col("campaign_type").isin(*campaigns))
+
+
 def requests_of_day(requests: DataFrame, as_of: datetime) -> DataFrame:
     """Requests made on the run's business day, at any hour."""
     requested_at = F.col("requested_at")

@@ -10,6 +10,9 @@ from washline.schemas import MESSAGE
 # A message lives at users/{cnpj}/campaigns/{campaign_type}/messages/{message_id}.
 MESSAGE_PATH = r"\Ausers/[^/]+/campaigns/[^/]+/messages/[^/]+\z"
 
+# A business number in a path: 14 digits, bare or after this prefix.
+_BUSINESS_SEGMENT = r"\A(?:CNPJ_)?([0-9]{14})\z"
+
 # The values of metadata.source on history rows made from a create and from a status change.
 CREATE_SOURCE = "cloud-function"
 STATUS_CHANGE_SOURCE = "status-update"
@@ -65,12 +68,34 @@ def change_summary(changes: DataFrame) -> DataFrame:
     )
 
 
-def validate_messages(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split changes into those to record and those rejected, the latter with a ``reject_reason``.
+def with_business(events: DataFrame, tenants: DataFrame) -> DataFrame:
+    """Make ``cnpj`` the bare number behind the path's ``segment``, or null, and tell how it was ``keyed_by``."""
+    accounts = tenants.where("cnpj != ''").selectExpr("tenant_id AS segment", "cnpj AS account_cnpj")
+    events = events.withColumnRenamed("cnpj", "segment")
+    number = F.nullif(F.regexp_extract("segment", _BUSINESS_SEGMENT, 1), F.lit(""))
+    return (
+        events.join(accounts, "segment", "left")
+        .withColumn("number", number)
+        .selectExpr(
+            *events.columns,
+            """CASE WHEN number = segment THEN 'cnpj' WHEN number IS NOT NULL THEN 'prefixed'
+                    WHEN account_cnpj IS NOT NULL THEN 'account' ELSE 'unknown' END AS keyed_by""",
+            "coalesce(number, account_cnpj) AS cnpj",
+        )
+    )
+
 
-    An update that keeps the status is in neither: there is nothing to record, however incomplete it is.
+def judge_changes(changes: DataFrame) -> DataFrame:
+    """Add a ``reject_reason``, which is null for the changes to record.
+
+    An update that keeps the status is left out: there is nothing to record, however incomplete it is.
     """
-    judged = changes.where(f"NOT ({KEEPS_STATUS})").selectExpr("*", f"{REJECT_REASON} AS reject_reason")
+    return changes.where(f"NOT ({KEEPS_STATUS})").withColumn("reject_reason", F.expr(REJECT_REASON))
+
+
+def validate_messages(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split changes into those to record and those rejected, the latter with their ``reject_reason``."""
+    judged = judge_changes(changes)
     return judged.where("reject_reason IS NULL").drop("reject_reason"), judged.where("reject_reason IS NOT NULL")
 
 

@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from washline.functions.columns import named
+from washline.functions.columns import money, named
 from washline.functions.dates import hours_later
 from washline.operators.contacts import customer_identities
+from washline.operators.running import as_of_join, earlier, upcoming
 from washline.operators.skew import lookup
-from washline.schemas import CUSTOMER, MESSAGE, SEND
+from washline.schemas import BUYER, CUSTOMER, MESSAGE, SEND
 from washline.session import cut_lineage
 
 # When a history row was written.
@@ -53,6 +54,34 @@ def buyer_sends(history: DataFrame, customers: DataFrame) -> DataFrame:
     return cut_lineage(with_buyer(sends(history), customers))
 
 
+def purchases_after(sent: DataFrame, bought: DataFrame) -> DataFrame:
+    """Add to distinct rows with a buyer what was bought in the week after their ``sent_at``.
+
+    ``n_purchases`` and ``revenue`` are the buyer's running totals a week later, less those at that time.
+    ``first_purchase_at`` is the buyer's next purchase, however late.
+    """
+    ends = sent.withColumn("closes_at", hours_later("sent_at", RESPONSE_HOURS)).selectExpr(
+        *sent.columns, "stack(2, sent_at, -1, closes_at, 1) AS (taken_at, sign)"
+    )
+    totals = as_of_join(
+        ends,
+        bought,
+        BUYER,
+        ("taken_at", "sold_at"),
+        ties="earlier",
+        count=earlier("sum", "1L"),
+        spent=earlier("sum", "amount"),
+        next_purchase=upcoming("sold_at"),
+    )
+    return totals.groupBy(*sent.columns).agg(
+        *named(
+            first_purchase_at="min(next_purchase)",
+            n_purchases="coalesce(sum(sign * count), 0)",
+            revenue=money("sum(IF(sign > 0, spent, -spent))"),
+        )
+    )
+
+
 def message_rows(history: DataFrame) -> DataFrame:
     """The history rows that belong to a message, with ``message_id`` at the top level."""
     return history.where("metadata.message_id IS NOT NULL").selectExpr("*", "metadata.message_id")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from washline.session import cut_lineage, shuffle_partitions
@@ -12,6 +12,9 @@ from washline.session import cut_lineage, shuffle_partitions
 # The most rows of a few numbers each that are broadcast: some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# The most keys that are written into a plan as constants.
+MAX_LISTED_VALUES = 1000
+
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join ``rows``, which may have hot keys, with a table that has few rows per key.
@@ -45,6 +48,21 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.join(F.broadcast(hashes), key_hash == F.col("_wanted"), "left_semi")
 
 
+def few_values(rows: DataFrame, keys: Sequence[str]) -> list[Row] | None:
+    """The distinct values of ``keys``, or ``None`` if they are many.
+
+    Unlike a join, constants let a scan skip folders and row groups. Callers fall back on a join, with the same result.
+    """
+    values = rows.select(*keys).distinct().take(MAX_LISTED_VALUES + 1)
+    return values if len(values) <= MAX_LISTED_VALUES else None
+
+
+def businesses_of(rows: DataFrame) -> Sequence[str] | DataFrame:
+    """The businesses that ``rows`` concern, as a list if they are few and else as a table."""
+    listed = few_values(rows, ["cnpj"])
+    return rows.select("cnpj").distinct() if listed is None else [cnpj for (cnpj,) in listed]
+
+
 def repeat_rows(rows: DataFrame, count: str, chunk: int = 10_000) -> DataFrame:
     """Repeat each row as often as its column ``count`` says. A large count is spread over tasks in chunks."""
     chunks = rows.where(f"{count} > 0").selectExpr("*", f"explode(sequence(0L, {count} - 1, {chunk}L)) AS _first")

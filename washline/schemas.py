@@ -34,8 +34,13 @@ TENANTS = struct(tenant_id=TEXT, cnpj=TEXT)
 
 REQUESTS = struct(request_id=LONG, tenant_id=TEXT, campaign_type=TEXT, requested_at=INSTANT)
 
+DRAWS = struct(draw_id=LONG, cnpj=TEXT, campaign_type=TEXT, customer_id=TEXT, drawn_at=INSTANT, held_out=FLAG)
+
 CUSTOMERS = struct(cnpj=TEXT, id=LONG, name=TEXT, cpf=TEXT, phone=TEXT, birth_ts=INSTANT, registered_ts=INSTANT)
 
+# Exports may number their customers in any way, so there the id is text.
+EXPORTED_CUSTOMERS = struct(**{field.name: TEXT if field.name == "id" else field.dataType for field in CUSTOMERS})
+
 SALES = struct(cnpj=TEXT, cpf=TEXT, sold_at=INSTANT, amount=PRICE, status=TEXT, payment_type=TEXT)
 
 HISTORY = struct(

@@ -1,4 +1,4 @@
-"""Folders on any file system that Spark can write to. Only a folder made by ``temporary`` is ever removed."""
+"""Folders on any file system that Spark can write to. Only one that this run has made can be removed."""
 
 from __future__ import annotations
 
@@ -20,6 +20,9 @@ class Folder:
     spark: SparkSession
     path: str
 
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, Folder) and other.path == self.path
+
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
@@ -42,6 +45,20 @@ class Folder:
         file_system, path = self._resolve()
         return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
 
+    def has_matches(self) -> bool:
+        """Whether anything matches this path as a pattern."""
+        file_system, path = self._resolve()
+        return bool(file_system.globStatus(path))
+
+    def stamp(self) -> str:
+        """A text that changes when files are added, removed or resized below this path, or it is replaced."""
+        file_system, path = self._resolve()
+        if not file_system.exists(path):
+            return ""
+        content = file_system.getContentSummary(path)
+        changed = file_system.getFileStatus(path).getModificationTime()
+        return f"{self.uri} {content.getFileCount()} {content.getLength()} {changed}"
+
     def numbered(self, prefix: str) -> list[int]:
         """The numbers of the entries named ``<prefix><number>``, ascending."""
         matches = (re.fullmatch(rf"{re.escape(prefix)}(-?[0-9]+)", name) for name in self.names())
@@ -54,6 +71,15 @@ class Folder:
     def is_marked(self, marker: str) -> bool:
         return (self / marker).exists()
 
+    def read_bytes(self) -> bytes:
+        """The content of this path, which is a small file."""
+        file_system, path = self._resolve()
+        stream = file_system.open(path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write_bytes(self, content: bytes) -> None:
         """Make this path a small file."""
         file_system, path = self._resolve()
@@ -63,19 +89,34 @@ class Folder:
         finally:
             stream.close()
 
-    def temporary(self, prefix: str) -> Folder:
+    def claim(self, name: str) -> OwnFolder:
+        """A path in this folder at which there is nothing yet."""
+        folder = OwnFolder(self.spark, (self / name).path)
+        if folder.exists():
+            raise FileExistsError(folder.path)
+        return folder
+
+    def temporary(self, prefix: str) -> OwnFolder:
         """Make a folder with a name of its own in this one, which goes when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        folder = self.claim(f"{prefix}-{uuid.uuid4().hex}")
         file_system, path = folder._resolve()
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
         return folder
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+class OwnFolder(Folder):
+    """A path that was free when this run claimed it, so that all in it is this run's own work."""
+
+    def remove(self) -> None:
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
+
+
 @dataclass(frozen=True)
 class Versions:
     """An output that each run replaces as a whole: ``v1``, ``v2`` and so on under one folder.
@@ -92,8 +133,13 @@ class Versions:
         return next((version for version in versions if version.is_marked(_PUBLISHED)), None)
 
     @contextmanager
-    def publishing(self) -> Iterator[Folder]:
+    def publishing(self) -> Iterator[OwnFolder]:
         """Give an unused folder, which becomes the latest version if the block ends without an error."""
-        version = self.folder / f"v{max(self.folder.numbered('v'), default=0) + 1}"
+        version = self.folder.claim(f"v{max(self.folder.numbered('v'), default=0) + 1}")
         yield version
         version.mark(_PUBLISHED)
+
+    def withdraw(self, version: OwnFolder) -> None:
+        """Remove a version that this run has published. Its mark goes first, so a stop never leaves half a version."""
+        OwnFolder(version.spark, (version / _PUBLISHED).path).remove()
+        version.remove()

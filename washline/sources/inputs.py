@@ -24,6 +24,7 @@ LAYOUTS = {
     "message_history": (schemas.HISTORY, schemas.CAMPAIGN),
     "message_feed": (schemas.FEED, []),
     "stored_targets": (schemas.TARGETS, schemas.SNAPSHOT),
+    "holdout_log": (schemas.DRAWS, []),
 }
 
 
@@ -86,9 +87,19 @@ class Inputs:
     def stored_targets(self) -> DataFrame:
         return self._read("stored_targets")
 
+    def draws(self) -> DataFrame:
+        return self.business_table("holdout_log")
+
     def business_table(self, name: str) -> DataFrame:
         """A table that is keyed by business, cut down to the businesses in view."""
-        rows = self._read(name)
+        return self.in_view(self._read(name))
+
+    def own_table(self, name: str) -> Table | None:
+        """Where a table lies in the input folder, unless it is read from another source."""
+        return None if name in self.readers else input_table(self._folder, name)
+
+    def in_view(self, rows: DataFrame) -> DataFrame:
+        """Those of any rows with a ``cnpj`` that belong to the businesses in view."""
         if self.businesses is None:
             return rows
         if isinstance(self.businesses, DataFrame):

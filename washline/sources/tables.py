@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import secrets
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from washline.schemas import TEXT
+from washline.functions.columns import any_of, quoted
+from washline.schemas import TEXT, struct
 from washline.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
+# Values that name a folder on any file system, even with every character escaped, and that Spark reads back unchanged.
+_FOLDER_NAME = r"\A(?!__HIVE_DEFAULT_PARTITION__)[\x20-\x7D]{0,64}\z"
+_HASHED = "~"
+
 
 class RowsLost(RuntimeError):
     """What was read back does not account for everything that should have been written."""
@@ -28,6 +35,9 @@ class Table:
     Writes ``gather`` each folder's rows, so that not every task leaves a small file in every folder. Where a write
     fills only one folder, that shuffle can be saved. Within a file, rows are ordered by ``sort_by``, so that filters
     on those columns skip most of it.
+
+    With ``any_keys``, a text that is too long or too odd for a folder name gives the folder its hash instead, and is
+    kept in the column ``verbatim``. Reading undoes that. ``options`` are passed to the Parquet reader.
     """
 
     folder: Folder
@@ -35,18 +45,29 @@ class Table:
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     gather: bool = True
+    any_keys: bool = False
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
         """All rows. Filters on the partition columns skip whole folders."""
-        return self.as_declared(self.folder.spark.read.schema(self.schema).parquet(self.folder.path))
+        return self.as_declared(self._reader().parquet(self.folder.path))
 
     def read_folders(self, folders: Sequence[Folder]) -> DataFrame:
         """The rows in some of the table's folders. The others are not even listed."""
         if not folders:
             return self.empty()
-        reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path)
+        reader = self._reader().option("basePath", self.folder.path)
         return self.as_declared(reader.parquet(*(folder.path for folder in folders)))
 
+    def read_partitions(self, keys: Iterable[tuple[str, ...]]) -> DataFrame:
+        """The rows with some values of the first partition columns, from just their folders."""
+        return self.read_folders([folder for folder in map(self.folder_of, sorted(set(keys))) if folder.exists()])
+
+    def folder_of(self, key: Sequence[str]) -> Folder:
+        """Where Spark puts the rows with these values of the first partition columns."""
+        naming = getattr(self.folder.spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+        return self.folder / "/".join(map(naming.getPartitionPathString, self.partition_by, key))
+
     def read_or_empty(self) -> DataFrame:
         """All rows of a table that may not have been written yet."""
         return self.read() if self.folder.exists() else self.empty()
@@ -58,10 +79,14 @@ class Table:
         """Undo what folders do to a table: Spark moves their columns to the end and reads ``''`` as null."""
         if rows.columns == self.schema.names:
             return rows
-        text_keys = [name for name in self.partition_by if self.schema[name].dataType == TEXT]
-        if text_keys:
-            rows = rows.fillna("", text_keys)
-        return rows.selectExpr(*self.schema.names)
+        if self._text_keys:
+            rows = rows.fillna("", self._text_keys)
+        if self.any_keys:
+            # Two scans, so that filters on the partition columns still skip folders in the first, which has nearly all.
+            hashed = any_of(F.col(name).startswith(_HASHED) for name in self._text_keys)
+            restored = rows.where(hashed).withColumns({name: F.col("verbatim")[name] for name in self._text_keys})
+            rows = rows.where(~hashed).unionByName(restored)
+        return rows.selectExpr(*map(quoted, self.schema.names))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, and nothing that a killed write has left behind."""
@@ -75,18 +100,53 @@ class Table:
             raise ValueError(f"{self.folder.path} has no partitions to replace")
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.folder.path)
 
+    def empty_partitions(self, rows: DataFrame) -> None:
+        """Leave the partitions that ``rows`` has rows for without any, in one write however many they are.
+
+        Spark replaces only partitions that it writes a file to. So each gets a marker, which is neither Parquet nor,
+        with its leading underscore, seen by readers.
+        """
+        markers = rows.select(*self.partition_by).distinct().withColumn("value", F.lit(""))
+        writer = markers.write.partitionBy(*self.partition_by).option("mapreduce.output.basename", "_EMPTY")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(self.folder.path)
+
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A sink that appends a stream exactly once. It has to be the table's only writer, ever."""
         writer = self._arranged(rows).writeStream.format("parquet").option("path", self.folder.path)
         return writer.partitionBy(*self.partition_by)
 
+    @property
+    def _text_keys(self) -> list[str]:
+        return [name for name in self.partition_by if self.schema[name].dataType == TEXT]
+
+    def _reader(self) -> DataFrameReader:
+        verbatim = {"verbatim": struct(**dict.fromkeys(self._text_keys, TEXT))} if self.any_keys else {}
+        return self.folder.spark.read.schema(struct(self.schema, **verbatim)).options(**self.options)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         log.info("writing %s", self.folder.path)
         return self._arranged(rows).write.format("parquet").partitionBy(*self.partition_by)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        rows = rows.selectExpr(*self.schema.names)
+        rows = rows.selectExpr(*map(quoted, self.schema.names))
+        if self.any_keys:
+            is_odd = any_of(~F.col(name).rlike(_FOLDER_NAME) for name in self._text_keys)
+            names = {name: _folder_name(F.col(name)) for name in self._text_keys}
+            rows = rows.withColumns({"verbatim": F.when(is_odd, F.struct(*self._text_keys)), **names})
         if self.partition_by and self.gather:
             # Unlike a repartition, a rebalance splits a large folder over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         return rows.sortWithinPartitions(*self.partition_by, *self.sort_by) if self.sort_by else rows
+
+
+def save_schema(folder: Folder, schema: StructType) -> None:
+    """Keep a schema in a folder whose content is not fixed in advance."""
+    (folder / "_schema.json").write_bytes(schema.json().encode())
+
+
+def load_schema(folder: Folder) -> StructType:
+    return StructType.fromJson(json.loads((folder / "_schema.json").read_bytes()))
+
+
+def _folder_name(value: Column) -> Column:
+    return F.when(value.rlike(_FOLDER_NAME), value).otherwise(F.concat(F.lit(_HASHED), F.sha2(value, 256)))
