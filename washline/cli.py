@@ -39,6 +39,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "on_empty": {"choices": ON_EMPTY_CHOICES, "help": "what happens to a snapshot whose audience is empty"},
     "start": {"type": date.fromisoformat, "help": "the first day of the loyalty period"},
     "days": {"type": int, "help": "how many days"},
+    "control_days": {"type": int, "help": "the days between two unmessaged moments of a customer"},
+    "source": {"help": "the folder of the exports to import"},
     "share": {"type": float, "help": "a fraction from 0 to 1"},
     "min_uplift": {"type": float, "help": "the gain in purchase probability that is worth a message"},
 }
@@ -60,7 +62,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     parameters = inspect.signature(job).parameters
     inputs = Inputs(spark, args.data)
     if args.exports:
-        inputs = with_business_exports(inputs, args.exports, args.exports_format)
+        quarantine = args.out_dir and f"{args.out_dir}/quarantined_exports"
+        inputs = with_business_exports(inputs, args.exports, args.exports_format, quarantine)
     if args.out_dir and "out_dir" not in parameters:
         inputs = Workspace(inputs, args.out_dir).inputs
     options = {"as_of": datetime.now(UTC), **{name: value for name, value in vars(args).items() if value is not None}}

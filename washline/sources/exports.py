@@ -4,45 +4,67 @@
     <root>/CNPJ_<cnpj>_RAW/vendas/...
     <root>/CNPJ_<cnpj>_CAMPAIGN/message_history/...
 
-The files of all businesses are read as one table, with the business taken from each file's path.
+The files of all businesses are read as one table, with the business taken from each file's path. Customer ids of
+any form are kept as text, and a JSON line that cannot be read as it stands is never turned into nulls.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial, reduce
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from washline.schemas import INSTANT, LONG, TEXT, struct
-from washline.sources.inputs import LAYOUTS, Inputs
+from washline.functions.columns import any_of
+from washline.schemas import EXPORTED_CUSTOMERS, HISTORY, INSTANT, SALES, TEXT, struct
+from washline.sources.folders import Folder, Versions
+from washline.sources.inputs import Inputs
+from washline.sources.tables import Table
+
+_JSON = {"timeZone": "UTC", "allowSingleQuotes": "false"}
 
 
 @dataclass(frozen=True)
 class Export:
-    """Where an input table lies within a business's export, its columns there, and their names where ours differ."""
+    """Where an input table lies within a business's export, its columns there and here, and the names that differ."""
 
     dataset: str
     table: str
     schema: StructType
+    ours: StructType
     renamed: Mapping[str, str]
 
+    def files(self, root: str) -> str:
+        return f"{root.rstrip('/')}/CNPJ_*_{self.dataset}/{self.table}"
+
+    def business(self) -> Column:
+        """The business in a file's path, which is a URI. A folder's name has ``%2F`` for a slash."""
+        segment = F.regexp_extract("_metadata.file_path", f".*/CNPJ_([^/]*)_{self.dataset}/{self.table}/", 1)
+        return _unescaped(_unescaped(segment))
+
+    def columns(self, record: Column) -> dict[str, Column]:
+        """Our columns, but for the business, from an exported record. A value that does not fit becomes null."""
+        fields = (field for field in self.ours if field.name != "cnpj")
+        return {it.name: record[self.renamed.get(it.name, it.name)].try_cast(it.dataType) for it in fields}
+
 
 EXPORTS = {
     "shop_customers": Export(
         "RAW",
         "clientes",
-        struct(id=LONG, nome=TEXT, cpf=TEXT, telefone=TEXT, dataNascimento=INSTANT, dataCadastro=INSTANT),
+        struct(id=TEXT, nome=TEXT, cpf=TEXT, telefone=TEXT, dataNascimento=INSTANT, dataCadastro=INSTANT),
+        EXPORTED_CUSTOMERS,
         {"name": "nome", "phone": "telefone", "birth_ts": "dataNascimento", "registered_ts": "dataCadastro"},
     ),
     "shop_sales": Export(
         "RAW",
         "vendas",
         struct(cpfCliente=TEXT, data=INSTANT, valor=DoubleType(), status=TEXT, tipoPagamento=TEXT),
+        SALES,
         {"cpf": "cpfCliente", "sold_at": "data", "amount": "valor", "payment_type": "tipoPagamento"},
     ),
     "message_history": Export(
@@ -60,25 +82,91 @@ EXPORTS = {
             updated_at=INSTANT,
             metadata=struct(messageId=TEXT, source=TEXT),
         ),
+        HISTORY,
         {"customer_id": "user_id"},
     ),
 }
 
 
-def read_export(
-    reader: DataFrameReader | DataStreamReader, root: str, name: str, file_format: str = "parquet"
-) -> DataFrame:
-    """One input table from the exports of all businesses under ``root``, in the library's own schema."""
-    export, (schema, _) = EXPORTS[name], LAYOUTS[name]
-    files = reader.load(f"{root.rstrip('/')}/CNPJ_*_{export.dataset}/{export.table}", file_format, export.schema)
-    business = F.regexp_extract("_metadata.file_path", f"/CNPJ_([^/]*)_{export.dataset}/{export.table}/", 1)
-    return files.withColumn("cnpj", business).select(
-        *(F.col(export.renamed.get(field.name, field.name)).cast(field.dataType).alias(field.name) for field in schema)
+def export_lines(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Every ``line`` of the JSON exports of one table under ``root``, with its business; none if there are no exports.
+
+    They may also lie in ``<root>/<table>/cnpj=<cnpj>``, as exports that were made for many businesses at once do.
+    """
+    export, schema = EXPORTS[name], struct(cnpj=TEXT, line=TEXT)
+    parts = []
+    if Folder(spark, export.files(root)).has_matches():
+        parts.append(_lines(spark.read, root, export))
+    together = Folder(spark, root) / export.table
+    if (together / "cnpj=*").has_matches():
+        parts.append(spark.read.schema(schema).text(together.path).fillna("", "cnpj"))
+    return reduce(DataFrame.unionByName, parts or [spark.createDataFrame([], schema)])
+
+
+def parse_export(lines: DataFrame, name: str) -> DataFrame:
+    """Add to each exported ``line`` the columns of the table ``name``, and the first ``outcome`` that applies.
+
+    ``bad_json``: it is not one complete object. ``bad_time`` and ``bad_value``: it gives a time, or another value,
+    that cannot be read. Otherwise ``ok``.
+    """
+    export = EXPORTS[name]
+    as_text = struct(**dict.fromkeys([*export.schema.names, "_corrupt_record"], TEXT))
+    # Parsed twice: a member that is there as text, but null as its type, could not be read.
+    parsed = lines.withColumns(
+        {"given": F.from_json("line", as_text, _JSON), "record": F.from_json("line", export.schema, _JSON)}
+    )
+    columns = export.columns(F.col("record"))
+
+    def is_unreadable(field: StructField) -> Column:
+        return F.col("given")[export.renamed.get(field.name, field.name)].isNotNull() & columns[field.name].isNull()
+
+    is_object = F.col("line").rlike(r"(?s)\A\s*\{.*\}\s*\z") & F.expr("json_array_length('[' || line || ']') <=> 1")
+    outcome = (
+        F.when(~is_object | F.isnotnull("given._corrupt_record"), "bad_json")
+        .when(any_of(is_unreadable(field) for field in export.ours if field.dataType == INSTANT), "bad_time")
+        .when(any_of(is_unreadable(field) for field in export.ours if field.dataType != TEXT), "bad_value")
+        .otherwise("ok")
     )
+    return parsed.withColumns({**columns, "outcome": outcome}).drop("given", "record")
+
+
+def with_business_exports(
+    inputs: Inputs, root: str, file_format: str = "parquet", quarantine: str | None = None
+) -> Inputs:
+    """``inputs`` with customers, sales and history, and the stream of sales, taken from the exports under ``root``.
+
+    A bad JSON line fails the job that reads it. Given a ``quarantine`` folder, the bad lines of a table are instead
+    written there when it is first opened, and left out. A stream always fails on one.
+    """
+
+    def read(reader: DataFrameReader | DataStreamReader, name: str, set_aside: bool = False) -> DataFrame:
+        export = EXPORTS[name]
+        if file_format != "json":
+            return _columnar(reader, root, export, file_format)
+        judged = parse_export(_lines(reader, root, export), name)
+        if set_aside:
+            refused = judged.where("outcome != 'ok'").select("cnpj", "outcome", "line")
+            with Versions(Folder(inputs.spark, quarantine) / name).publishing() as version:
+                Table(version, refused.schema).append(refused)
+        complaint = "false" if set_aside else f"raise_error(concat(outcome, ' in the {name} export of ', cnpj))"
+        return judged.where(f"IF(outcome = 'ok', true, {complaint})").select(*export.ours.names)
+
+    tables = {name: cache(partial(read, inputs.spark.read, name, quarantine is not None)) for name in EXPORTS}
+    return inputs.reading(**tables).streaming(shop_sales=partial(read, name="shop_sales"))
+
+
+def _lines(reader: DataFrameReader | DataStreamReader, root: str, export: Export) -> DataFrame:
+    return reader.text(export.files(root)).select(export.business().alias("cnpj"), F.col("value").alias("line"))
+
+
+def _columnar(reader: DataFrameReader | DataStreamReader, root: str, export: Export, file_format: str) -> DataFrame:
+    # Ids may be numbers or texts, so the customers' files have to say which.
+    files = reader.load(export.files(root), file_format, None if "id" in export.schema.names else export.schema)
+    given = {name: F.col(name) if name in files.columns else F.lit(None) for name in export.schema.names}
+    fields = (field for field in export.ours if field.name != "cnpj")
+    columns = (given[export.renamed.get(it.name, it.name)].cast(it.dataType).alias(it.name) for it in fields)
+    return files.select(export.business().alias("cnpj"), *columns)
 
 
-def with_business_exports(inputs: Inputs, root: str, file_format: str = "parquet") -> Inputs:
-    """``inputs`` with customers, sales and history, and the stream of sales, taken from the exports under ``root``."""
-    tables = {name: partial(read_export, inputs.spark.read, root, name, file_format) for name in EXPORTS}
-    arriving = partial(read_export, root=root, name="shop_sales", file_format=file_format)
-    return inputs.reading(**tables).streaming(shop_sales=arriving)
+def _unescaped(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
