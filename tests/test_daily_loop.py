@@ -5,10 +5,11 @@ from itertools import count
 
 import pytest
 
-from tests.compare import rows
-from tests.tables import customer, document, event, sale, tenant
+from tests.compare import rows, values
+from tests.tables import Shop, customer, document, event, sale, tenant
 from washline.clock import DEFAULT_AS_OF
-from washline.plans.history import compact_history_job
+from washline.plans.history import append_history_job, compact_history_job
+from washline.sources.workspace import Workspace
 from washline.streaming.daily import ingest_then_publish_job, publish_incrementally_job
 
 
@@ -38,3 +39,19 @@ def test_a_month_of_runs(spark, shop, out, daily_run):
     compact_history_job(spark, shop, out_dir=out)
     assert run_and_send(31) == [("1", "reactivation")]
     assert run_and_send(32) == [("3", "loyalty")]
+
+
+@pytest.mark.parametrize("daily_run", [ingest_then_publish_job, publish_incrementally_job])
+def test_a_backfill_from_elsewhere_starts_a_cooldown(spark, shop, tmp_path, out, daily_run):
+    def sent(number):
+        return event(
+            number, "create", None, document("sent", str(number)), message=f"m{number}", campaign="reactivation"
+        )
+
+    buyers = (1, 2, 3)
+    shop.add(tenants=[tenant()], shop_customers=map(customer, buyers), message_feed=[sent(1)])
+    shop.add(shop_sales=[sale(number, "2024-10-01") for number in buyers])
+    assert values(daily_run(spark, shop, out_dir=out), "customer_id") == ["2", "3"]
+    append_history_job(spark, Shop(tmp_path / "archive").add(message_feed=[sent(2)]), out_dir=out)
+    assert values(daily_run(spark, shop, out_dir=out, as_of=DEFAULT_AS_OF + timedelta(days=1)), "customer_id") == ["3"]
+    assert values(Workspace.at(spark, shop, out).history.read(), "customer_id") == ["1", "2"]

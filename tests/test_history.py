@@ -1,21 +1,21 @@
 """What the history makes of change events, and the batch jobs that add to it and rewrite it."""
 
-from pathlib import Path
-
 import pytest
 
 from tests.compare import assert_same, bag, rows, run_sql, saved, values
 from tests.faults import Stopped, stop_at
-from tests.tables import SHOP, Shop, document, event, tenant
+from tests.tables import OTHER_SHOP, SHOP, Shop, at, customer, document, event, logged, tenant
 from washline.catalog import statement
 from washline.operators.feed import recorded_events, rejected_events, to_history
 from washline.plans import history as jobs
 from washline.plans.audiences import run_all_campaigns_job
 from washline.schemas import FEED
+from washline.sources.history import HistoryTable
 from washline.sources.inputs import Inputs
 from washline.sources.tables import RowsLost, Table
 from washline.sources.workspace import Workspace
-from washline.streaming.history import record_history_job
+from washline.streaming.daily import ingest_then_publish_job, rekey_then_publish_job
+from washline.streaming.history import record_history_job, stream_history_once_job
 
 # What it shows: the event's op, before and after, and "recorded", the reason for rejecting it, or None.
 CASES = {
@@ -89,17 +89,36 @@ def test_compaction_absorbs_streamed_files_while_the_stream_goes_on(spark, shop,
         shop.add(message_feed=[event(number, "create", None, document(customer_id=str(number)))] * 2)
         record_history_job(spark, shop, out_dir=out)
 
-    deliver_twice(1)
-    [first_file] = Path(out, "history/streamed").glob("*/*/part-*")
-    deliver_twice(2)
-    jobs.compact_history_job(spark, shop, out_dir=out)
-    assert values(history.read(), "customer_id") == ["1", "2", "2"]
-
-    deliver_twice(3)
-    # Made unreadable for the test, to show that an absorbed file is not opened again.
-    first_file.write_bytes(b"")
-    assert rows(jobs.compact_history_job(spark, shop, out_dir=out), "customer_id", "n_copies") == [("1", 2), ("2", 2)]
-    assert values(history.read(), "customer_id") == ["1", "2", "3", "3"]
+    shop.add(message_history=[logged(0, "loyalty", "2025-01-01")])
+    for number in (1, 2, 3):
+        deliver_twice(number)
+        assert [
+            file.split("/")[-4] for file in history.read().inputFiles() if "/streamed/" in file
+        ] == [f"batch={number - 1}"]
+        compacted = rows(jobs.compact_history_job(spark, shop, out_dir=out), "customer_id", "n_copies")
+        assert compacted == [("0", 1), ("1", 2), ("2", 2), ("3", 2)][: number + 1]
+    assert values(history.read(), "customer_id") == ["0", "1", "2", "3"]
+    assert not any("/streamed/" in file for file in history.read().inputFiles())
+
+
+@pytest.mark.parametrize(
+    "job", [record_history_job, stream_history_once_job, ingest_then_publish_job, jobs.append_history_job]
+)
+def test_segments_that_cannot_name_a_folder_are_recorded_verbatim(spark, shop, out, job):
+    keys = [
+        (SHOP, "x" * 300),
+        ("ç" * 300, "loyalty"),
+        (SHOP, "__HIVE_DEFAULT_PARTITION__"),
+        ("~a\0", ".."),
+        (SHOP, "ok"),
+    ]
+    paths = (f"users/{cnpj}/campaigns/{campaign}/messages/m1" for cnpj, campaign in keys)
+    shop.add(message_feed=[event(number, "create", None, document(), path=path) for number, path in enumerate(paths)])
+    job(spark, shop, out_dir=out)
+    history = Workspace.at(spark, shop, out).history
+    assert rows(history.read(), "cnpj", "campaign_type") == sorted(keys)
+    assert rows(jobs.compact_history_job(spark, shop, out_dir=out), "cnpj", "campaign_type") == sorted(keys)
+    assert history.read().where(f"cnpj = '{SHOP}'").count() == 3
 
 
 def test_a_compaction_that_stops_or_loses_rows_leaves_the_history_as_it_was(spark, messy, out):
@@ -117,5 +136,42 @@ def test_rekeyed_events_are_a_feed_under_the_bare_business_number(spark, shop, o
     paths = [f"users/{segment}/campaigns/loyalty/messages/m1" for segment in segments]
     events = [event(number, "create", None, document(), path=path) for number, path in enumerate(paths)]
     jobs.rekey_message_feed_job(spark, shop.add(tenants=[tenant()], message_feed=events * 2), out_dir=out)
-    assert values(to_history(recorded_events(saved(spark, out, "rekeyed_feed"))), "cnpj") == [SHOP] * 3
-    assert values(saved(spark, out, "unkeyed_events"), "path") == paths[3:]
+    rekeyed = saved(spark, out, "rekeyed_feed")
+    assert values(to_history(recorded_events(rekeyed.where("known = 'true'"))), "cnpj") == [SHOP] * 3
+    assert values(rekeyed.where("known = 'false'"), "path") == paths[3:]
+
+
+def test_a_send_under_any_name_of_a_business_counts_for_all_its_accounts(spark, shop, out):
+    segments = [SHOP, f"CNPJ_{SHOP}", "t1", "t3", "nobody"]
+    shop.add(
+        tenants=[tenant("t1"), tenant("t2"), tenant("t3", OTHER_SHOP)],
+        shop_customers=[customer(number, "1990-03-15") for number in range(5)],
+        message_feed=[
+            event(number, "create", None, document("sent", str(number), "2025-03-15 08:00"), path=path)
+            for number, path in enumerate(f"users/{segment}/campaigns/birthday/messages/m1" for segment in segments)
+        ],
+    )
+    published = rows(rekey_then_publish_job(spark, shop, out_dir=out), "tenant_id", "customer_id")
+    assert published == [("t1", "3"), ("t1", "4"), ("t2", "3"), ("t2", "4")]
+    set_aside = spark.read.parquet(f"{out}/rejected_stream_rekeyed")
+    assert rows(set_aside, "segment", "reject_reason") == [("nobody", "unknown_business")]
+
+
+def test_events_are_repaired_only_from_witnesses_that_agree(spark, shop, out):
+    shop.add(
+        message_feed=[
+            *[event(1, "create", None, document(customer_id="", when=None), message="clear")] * 2,
+            event(2, "delete", document(customer_id="7"), None, message="clear"),
+            event(3, "create", None, document(customer_id=None), message="disputed"),
+            event(4, "update", document(customer_id="8"), document(customer_id="8 "), message="disputed"),
+            event(5, "create", None, document(None, "7"), message="clear"),
+        ]
+    )
+    with stop_at(HistoryTable, "append", afterwards=True), pytest.raises(Stopped):
+        jobs.replay_rejected_events_job(spark, shop, out_dir=out)
+    result = jobs.replay_rejected_events_job(spark, shop, out_dir=out)
+    assert rows(result, "event_id", "customer_id", "recovered") == [(1, "7", True), (3, None, False), (5, "7", False)]
+    history = Workspace.at(spark, shop, out).history.read()
+    assert rows(history, "customer_id", "sent_at") == [("7", at("2025-03-14 12:00"))]
+    quarantined = rows(saved(spark, out, "rejected_events"), "event_id", "reject_reason")
+    assert quarantined == [(3, "no_customer"), (5, "no_status")]

@@ -1,4 +1,4 @@
-"""Batch work on the change feed and the message history: backfill, quarantine, re-keying and compaction."""
+"""Batch work on the change feed and the message history: backfill, quarantine, repair, re-keying and compaction."""
 
 from __future__ import annotations
 
@@ -10,22 +10,27 @@ from pyspark.sql import functions as F
 from washline.clock import DEFAULT_AS_OF
 from washline.functions.columns import by_campaign, flatten, named
 from washline.functions.dates import local_day
-from washline.operators.feed import message_events, recorded_events, rejected_events, to_history
-from washline.operators.skew import narrow_to
+from washline.operators.feed import (
+    REJECT_REASON,
+    message_events,
+    recorded_events,
+    rejected_events,
+    to_history,
+    with_business,
+)
+from washline.operators.skew import lookup, narrow_to
 from washline.operators.suppression import Cooldowns, history_for, is_blocking, last_message
 from washline.plans.campaigns import cooldowns as standard_cooldowns
 from washline.schemas import HISTORY, MESSAGE
-from washline.session import concurrently, cut_lineage
+from washline.session import concurrently, stored
 from washline.sources.inputs import Data
+from washline.sources.tables import Table
 from washline.sources.workspace import Workspace
 
 # What a history row tells, and what may differ between two events that tell it.
 _FACT = [*MESSAGE, "source", "sent_at", "status", "previous_status"]
 _TELLING = ["event_id", "customer_id", "message_content", "phone", "created_at", "updated_at"]
 
-# A business number in a path: 14 digits, bare or after this prefix.
-_BUSINESS_SEGMENT = r"\A(?:CNPJ_)?([0-9]{14})\z"
-
 
 def missing_history(feed: DataFrame, history: DataFrame) -> DataFrame:
     """The feed's history rows whose fact the history does not hold yet, each from the earliest event to tell it."""
@@ -45,19 +50,24 @@ def missing_history(feed: DataFrame, history: DataFrame) -> DataFrame:
 
 def rekey_message_feed(feed: DataFrame, tenants: DataFrame) -> DataFrame:
     """Each message event once, with the bare ``cnpj`` behind its path's ``segment`` and how that was ``keyed_by``."""
-    accounts = tenants.where("cnpj != ''").selectExpr("tenant_id AS segment", "cnpj AS account_cnpj")
-    events = message_events(feed).distinct().withColumnRenamed("cnpj", "segment")
-    number = F.nullif(F.regexp_extract("segment", _BUSINESS_SEGMENT, 1), F.lit(""))
-    return (
-        events.join(accounts, "segment", "left")
-        .withColumn("number", number)
-        .selectExpr(
-            *events.columns,
-            """CASE WHEN number = segment THEN 'cnpj' WHEN number IS NOT NULL THEN 'prefixed'
-                    WHEN account_cnpj IS NOT NULL THEN 'account' ELSE 'unknown' END AS keyed_by""",
-            "coalesce(number, account_cnpj) AS cnpj",
-        )
+    return with_business(message_events(feed).distinct(), tenants)
+
+
+def repair_events(rejected: DataFrame, feed: DataFrame) -> DataFrame:
+    """Fill an event's missing customer or send time where all that the feed says of its message agrees on one.
+
+    Adds ``recovered``, which tells whether the history takes the event now. A value that is there never changes.
+    """
+    related = narrow_to(feed, rejected, ["path"]).unionByName(rejected.select(*feed.columns))
+    documents = related.selectExpr("path", "inline(array(before, after))")
+    only = "IF(min({0}) = max({0}), min({0}), NULL)"
+    agreed = documents.groupBy("path").agg(
+        *named(only_customer=only.format("nullif(customer_id, '')"), only_time=only.format("sent_at"))
     )
+    after = """struct(coalesce(nullif(after.customer_id, ''), only_customer, after.customer_id) AS customer_id,
+                      coalesce(after.sent_at, only_time) AS sent_at, after.status, after.content, after.phone)"""
+    repaired = lookup(rejected, agreed, ["path"]).withColumn("after", F.expr(after))
+    return repaired.selectExpr(*rejected.columns, f"({REJECT_REASON}) IS NULL AS recovered")
 
 
 def compact_history(stored: DataFrame) -> DataFrame:
@@ -92,14 +102,8 @@ def append_history_job(spark: SparkSession, data: Data, *, out_dir: str | None =
     workspace = Workspace.at(spark, data, out_dir)
     feed = workspace.inputs.feed()
     missing = missing_history(feed, workspace.history.read())
-    added, _, _ = concurrently(
-        spark,
-        lambda: cut_lineage(missing),
-        workspace.history.open,
-        lambda: workspace.save("rejected_events", rejected_events(feed)),
-    )
-    workspace.history.append(added)
-    return flatten(added, "metadata")
+    concurrently(spark, workspace.history.open, lambda: workspace.save("rejected_events", rejected_events(feed)))
+    return flatten(workspace.history.append(missing), "metadata")
 
 
 def validate_messages_job(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:
@@ -113,21 +117,40 @@ def validate_messages_job(spark: SparkSession, data: Data, *, out_dir: str | Non
     return quarantined.groupBy("event_id", "op", *MESSAGE, "reject_reason").agg(*named(n_deliveries="count(*)"))
 
 
+def replay_rejected_events_job(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:
+    """Mend quarantined events from the other events of their message, and record those that are then complete.
+
+    Otherwise their customers would be in no cooldown. ``rejected_events`` is first brought up to date with the feed,
+    and keeps only the events that are still incomplete once the others are in the history. Returns a row per rejected
+    event with its repaired values, and whether it was ``recovered``.
+    """
+    workspace = Workspace.at(spark, data, out_dir)
+    feed = workspace.inputs.feed()
+    rejected = rejected_events(feed)
+    if earlier := workspace.versions("rejected_events").latest():
+        rejected = rejected.unionByName(Table(earlier, rejected.schema).read())
+    repaired = stored(repair_events(workspace.save("rejected_events", rejected.distinct()).read(), feed))
+    recovered = repaired.where("recovered").select(*feed.columns)
+    workspace.history.append(missing_history(recovered, workspace.history.read()))
+    quarantine = Table(workspace.versions("rejected_events").latest(), rejected.schema).read()
+    workspace.save("rejected_events", quarantine.join(recovered, "event_id", "left_anti"))
+    return repaired.select(
+        "event_id", "op", *MESSAGE, "reject_reason", "after.customer_id", "after.sent_at", "after.status", "recovered"
+    )
+
+
 def rekey_message_feed_job(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:
     """Rewrite event paths that name an account, or carry a prefix, to the plain business number.
 
-    The history is keyed by that number, so such events would otherwise suppress nobody. The output ``rekeyed_feed``
-    can be ingested like any feed; events of no known business go to ``unkeyed_events``. Returns how each event was
-    keyed.
+    The history is keyed by that number, so such events would otherwise suppress nobody. In the output ``rekeyed_feed``,
+    the folder ``known=true`` can be ingested like any feed, and ``known=false`` has the events of no known business.
+    Returns how each event was keyed.
     """
     workspace = Workspace.at(spark, data, out_dir)
-    events = cut_lineage(rekey_message_feed(workspace.inputs.feed(), workspace.inputs.tenants()))
-    path = F.expr("concat('users/', cnpj, '/campaigns/', campaign_type, '/messages/', message_id)")
-    concurrently(
-        spark,
-        lambda: workspace.save("rekeyed_feed", events.where("cnpj IS NOT NULL").withColumn("path", path)),
-        lambda: workspace.save("unkeyed_events", events.where("cnpj IS NULL")),
-    )
+    keyed = rekey_message_feed(workspace.inputs.feed(), workspace.inputs.tenants())
+    path = F.expr("coalesce(concat('users/', cnpj, '/campaigns/', campaign_type, '/messages/', message_id), path)")
+    rewritten = keyed.withColumns({"path": path, "known": F.isnotnull("cnpj")})
+    events = workspace.save("rekeyed_feed", rewritten, ["known"], gather=False).read()
     return events.select("event_id", "segment", "keyed_by", *MESSAGE)
 
 

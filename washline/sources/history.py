@@ -2,93 +2,112 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from washline.schemas import CAMPAIGN, HISTORY, LONG, struct
+from washline.sources.batches import INITIAL_BATCH, BatchLog
 from washline.sources.folders import Folder, Versions
 from washline.sources.tables import RowsLost, Table
 
 # After compaction a stored row stands for n_copies logged rows; elsewhere the column is null and means one.
 STORED = struct(HISTORY, n_copies=LONG)
-STREAMED = struct(struct(event_id=LONG), HISTORY)
+FROM_EVENTS = struct(struct(event_id=LONG), HISTORY)
 
-# When a streamed file was written. The stream's own file list records it, so it never changes afterwards.
-_WRITTEN_MS = "unix_millis(_metadata.file_modification_time)"
+STREAMS = ("streamed", "streamed_once", "streamed_rekeyed")
+
+# How far the history has grown: the last batch of each stream, and the last backfill.
+Position = Mapping[str, int]
 
 
 class HistoryTable:
-    """One log made of a stored part, which batch jobs write, and the parts that streams write.
+    """One log made of a stored part, which batch jobs write, and the batches that streams have added since.
 
-    They lie apart because Spark reads a stream's folder through the stream's own file list, and would not see
-    files that a batch job put there. Until the first batch write, the stored part is ``first_rows``.
+    Until the first batch write, the stored part is ``first_rows``. Business and campaign come verbatim from the paths
+    of events, so every part takes values that cannot name a folder.
     """
 
     def __init__(self, folder: Folder, first_rows: Callable[[], DataFrame]) -> None:
+        self.folder = folder
+        self.streams = {name: BatchLog(Table(folder / name, FROM_EVENTS, CAMPAIGN, any_keys=True)) for name in STREAMS}
+        self._backfills = BatchLog(Table(folder / "backfills", FROM_EVENTS))
         self._first_rows = first_rows
         self._versions = Versions(folder / "stored")
-        self.streamed = Table(folder / "streamed", STREAMED, CAMPAIGN)
-        self.streamed_once = Table(folder / "streamed_once", STREAMED, CAMPAIGN, gather=False)
 
     def open(self) -> Table:
         """The stored part, copied from ``first_rows`` if this is its first use."""
         if self._versions.latest() is None:
             with self._versions.publishing() as version:
-                Table(version, HISTORY, CAMPAIGN).append(self._first_rows())
-        return Table(self._versions.latest(), HISTORY, CAMPAIGN)
+                Table(version, HISTORY, CAMPAIGN, any_keys=True).append(self._first_rows())
+        return Table(self._versions.latest(), HISTORY, CAMPAIGN, any_keys=True)
 
     def read(self) -> DataFrame:
         """Stored and streamed rows as one table."""
-        version = self._versions.latest()
-        rows = self._stored(version).select(*HISTORY.names)
-        for fresh in self._not_absorbed(version).values():
-            rows = rows.unionByName(fresh.select(*HISTORY.names))
-        return rows
+        return self._logged(self.position()).select(*HISTORY.names)
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add rows with an ``event_id`` to the stored part. Returns them as saved, so they may be derived from it."""
+        backfill = self._backfills.last() + 1
+        self._backfills.write(rows, backfill)
+        added = self._backfills.read(backfill, backfill).drop("batch")
+        self.open().append(added)
+        return added
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to the stored part."""
-        self.open().append(rows)
+    def position(self) -> Position:
+        return {name: log.last() for name, log in self._additions().items()}
+
+    def added_since(self, earlier: Position) -> DataFrame:
+        """At least the rows that any writer has added since ``earlier``, without reading the others.
+
+        If a compaction has retired some of their batches, which may since have been expired, this is the whole history.
+        """
+        if any(last > earlier[name] for name, last in self._absorbed(self._versions.latest()).items()):
+            return self.read()
+        parts = (log.read(earlier[name] + 1).select(*HISTORY.names) for name, log in self._additions().items())
+        return reduce(DataFrame.unionByName, parts)
 
     def compact(self, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Make a new stored part by applying ``merge`` to the old one and to the streams' many small files.
+        """Make a new stored part by applying ``merge`` to the old one and to all batches committed so far.
 
         The new part takes over only if its ``n_copies``, as read back, add up to the rows that went in. From then on
-        readers skip the streamed files that it has absorbed. A stream may keep running meanwhile: its very newest
-        files are left for next time, since the next ones could bear the same time.
+        readers do not even list the batches that it has absorbed. Streams may keep running meanwhile.
         """
-        previous = self._versions.latest()
-        rows, markers = self._stored(previous), []
-        for prefix, fresh in self._not_absorbed(previous).items():
-            if (newest := fresh.selectExpr("max(written_ms)").first()[0]) is not None:
-                rows = rows.unionByName(fresh.where(f"written_ms < {newest}").drop("written_ms"))
-                markers.append(f"{prefix}{newest}")
+        position = self.position()
+        rows = self._logged(position)
         expected = _logged_rows(rows)
         with self._versions.publishing() as version:
-            table = Table(version, STORED, CAMPAIGN, sort_by=["sent_at"])
+            table = Table(version, STORED, CAMPAIGN, sort_by=["sent_at"], any_keys=True)
             table.append(merge(rows))
             written = table.read()
             if (found := _logged_rows(written)) != expected:
                 raise RowsLost(f"{version.path} accounts for {found} history rows instead of {expected}")
-            for marker in markers:
-                version.mark(marker)
+            for name in self.streams:
+                version.mark(f"{_holds(name)}{position[name]}")
         return written
 
-    def _stored(self, version: Folder | None) -> DataFrame:
+    def _additions(self) -> dict[str, BatchLog]:
+        return {**self.streams, "backfills": self._backfills}
+
+    def _absorbed(self, version: Folder | None) -> Position:
+        return {name: max(version.numbered(_holds(name)) if version else [], default=INITIAL_BATCH) for name in STREAMS}
+
+    def _logged(self, through: Position) -> DataFrame:
+        version = self._versions.latest()
         if version is None:
-            return self._first_rows().selectExpr(*HISTORY.names, "1L AS n_copies")
-        return Table(version, STORED, CAMPAIGN).read().fillna(1, ["n_copies"])
-
-    def _not_absorbed(self, version: Folder | None) -> dict[str, DataFrame]:
-        """Each stream's rows that ``version`` does not hold, under the prefix of the marker that tells from when."""
-        parts = {"_HOLDS_STREAMED_BEFORE_": self.streamed, "_HOLDS_STREAMED_ONCE_BEFORE_": self.streamed_once}
-        fresh = {}
-        for prefix, part in parts.items():
-            if part.folder.exists():
-                since = max(version.numbered(prefix) if version else [], default=0)
-                rows = part.read().where(f"{_WRITTEN_MS} >= {since}")
-                fresh[prefix] = rows.selectExpr(*HISTORY.names, "1L AS n_copies", f"{_WRITTEN_MS} AS written_ms")
-        return fresh
+            rows = self._first_rows().selectExpr(*HISTORY.names, "1L AS n_copies")
+        else:
+            rows = Table(version, STORED, CAMPAIGN, any_keys=True).read().fillna(1, ["n_copies"])
+        for name, absorbed in self._absorbed(version).items():
+            if through[name] > absorbed:
+                fresh = self.streams[name].read(absorbed + 1, through[name])
+                rows = rows.unionByName(fresh.selectExpr(*HISTORY.names, "1L AS n_copies"))
+        return rows
+
+
+def _holds(stream: str) -> str:
+    return f"_HOLDS_{stream.upper()}_THROUGH_"
 
 
 def _logged_rows(stored: DataFrame) -> int:

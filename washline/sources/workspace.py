@@ -6,8 +6,11 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from washline.schemas import EXPORTED_CUSTOMERS
 from washline.session import shared_folder
+from washline.sources.businesses import BUSINESS_TABLES, BusinessTables
 from washline.sources.folders import Folder, Versions
 from washline.sources.history import HistoryTable
 from washline.sources.inputs import Data, Inputs
@@ -29,7 +32,12 @@ class Workspace:
         self.spark = given.spark
         self.folder = Folder(self.spark, str(out_dir or f"{shared_folder(self.spark)}/washline-{uuid.uuid4().hex}"))
         self.history = HistoryTable(self.folder / "history", given.history)
-        self.inputs = given.reading(message_history=self.history.read, stored_targets=self._current_targets)
+        self.imported_customers = Table(self.folder / "imported_customers", EXPORTED_CUSTOMERS, ["cnpj"], any_keys=True)
+        self.inputs = given.reading(
+            shop_customers=self._current_customers,
+            message_history=self.history.read,
+            stored_targets=self._current_targets,
+        )
         self._given = given
         self._targets = TargetTable(self.folder / "targets")
 
@@ -42,14 +50,37 @@ class Workspace:
         """The targets table, ready to be written."""
         return self._targets.open(self._given.stored_targets)
 
+    def stamps(self) -> dict[str, str | None]:
+        """The state of the files behind customers, sales and history; ``None`` where it cannot be told."""
+        tables = {name: self._given.own_table(name) for name in BUSINESS_TABLES}
+        stamps = {name: table and table.folder.stamp() for name, table in tables.items()}
+        if self.imported_customers.folder.exists():
+            stamps["shop_customers"] = None
+        if stamps["message_history"] is not None:
+            stamps["message_history"] += self.history.folder.stamp()
+        return stamps
+
+    def business_tables(self) -> BusinessTables:
+        """The tables that can be read by business: from the copy ``by_business`` if it is current, or as given."""
+        superseded = {"shop_customers": self.imported_customers.folder, "message_history": self.history.folder}
+        given = {
+            name: table
+            for name in BUSINESS_TABLES
+            if (table := self._given.own_table(name)) and (table.folder / "cnpj=*").has_matches()
+            if name not in superseded or not superseded[name].exists()
+        }
+        copy = self.versions("by_business").latest()
+        copied = BusinessTables.of_copy(copy, self.stamps()) if copy else BusinessTables()
+        return BusinessTables({**given, **copied.tables}, copied.expected)
+
     def versions(self, name: str) -> Versions:
         """The versions of the output ``name``."""
         return Versions(self.folder / name)
 
-    def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Table:
+    def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), gather: bool = True) -> Table:
         """Write ``rows`` as the newest version of the output ``name``."""
         with self.versions(name).publishing() as version:
-            table = Table(version, rows.schema, partition_by)
+            table = Table(version, rows.schema, partition_by, gather=gather)
             table.append(rows)
         return table
 
@@ -58,5 +89,15 @@ class Workspace:
         version = self.versions(name).latest()
         return self.save(name, rows) if version is None else Table(version, rows.schema)
 
+    def _current_customers(self) -> DataFrame:
+        """The imported customers of the businesses that have any, and the given ones of the others."""
+        if not self.imported_customers.folder.exists():
+            return self._given.customers()
+        imported, table = self.imported_customers.read(), self._given.own_table("shop_customers")
+        if table and not table.folder.exists():
+            return imported
+        others = self._given.customers().join(imported.select("cnpj").distinct(), "cnpj", "left_anti")
+        return imported.unionByName(others.withColumn("id", F.col("id").cast("string")))
+
     def _current_targets(self) -> DataFrame:
         return self._targets.read() if self._targets.exists() else self._given.stored_targets()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from washline.clock import DEFAULT_AS_OF, day_start, end_of_run_day, run_day
@@ -21,7 +21,7 @@ from washline.operators.purchases import (
 from washline.schemas import BUYER, INSTANT, INT, LONG, MONEY, TEXT, struct
 from washline.sources.inputs import Data
 from washline.sources.workspace import Workspace
-from washline.streaming.runner import CATCH_UP, Pace, run_streams
+from washline.streaming.runner import CATCH_UP, Pace, each_batch, run_streams
 from washline.streaming.sinks import UpsertTable
 
 VISIT_GAP_HOURS = 2
@@ -54,7 +54,7 @@ def track_purchase_totals(
         )
     )
     table = UpsertTable(workspace.folder / "purchase_totals", totals.schema, [*BUYER, "counts_from"])
-    run_streams(workspace, pace, purchase_totals=totals.writeStream.outputMode("update").foreachBatch(table.write))
+    run_streams(workspace, pace, purchase_totals=each_batch(totals, table.write).outputMode("update"))
     return table
 
 
@@ -104,16 +104,16 @@ def track_milestones(
 
     Beside it lie each buyer's ``count`` earliest purchases, which is all that a late sale has to be compared with.
     """
-    earliest = UpsertTable(workspace.folder / "first_purchases", FIRST_PURCHASES, [*BUYER, "nth"])
+    earliest = UpsertTable(workspace.folder / "first_purchases", FIRST_PURCHASES, [*BUYER, "nth"], bucket_by=BUYER)
     milestones = UpsertTable(workspace.folder / "loyalty_milestones", MILESTONES, BUYER)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         known = earliest.read(before=batch_id, only=batch.select(*BUYER)).drop("nth")
         earliest.write(earliest_purchases(batch.unionByName(known), count), batch_id)
-        milestones.write(loyalty_milestones(earliest.log.read(batch_id, batch_id), count), batch_id)
+        milestones.write(loyalty_milestones(earliest.changed_by(batch_id), count), batch_id)
 
     times = sales_since(purchases(sales), start).select(*BUYER, "sold_at")
-    run_streams(workspace, pace, loyalty_milestones=times.writeStream.foreachBatch(handle))
+    run_streams(workspace, pace, loyalty_milestones=each_batch(times, handle))
     return milestones
 
 
@@ -163,15 +163,14 @@ def merge_visits(bought: DataFrame, known: DataFrame, gap_hours: int = VISIT_GAP
 
 def track_visits(workspace: Workspace, sales: DataFrame, pace: Pace = CATCH_UP) -> UpsertTable:
     """Keep a table of visits. Spark's session windows would need a watermark, and so would drop late sales."""
-    table = UpsertTable(workspace.folder / "visits", VISITS, [*BUYER, "visit_start"])
+    table = UpsertTable(workspace.folder / "visits", VISITS, [*BUYER, "visit_start"], bucket_by=BUYER)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        in_reach = _within_reach_of(batch) if batch_id > 0 else None
-        known = table.read(before=batch_id, only=batch.select(*BUYER), where=in_reach)
+        known = table.read(before=batch_id, only=batch.select(*BUYER))
         table.write(merge_visits(batch, known), batch_id)
 
     bought = purchases(sales).select(*BUYER, "sold_at", "amount")
-    run_streams(workspace, pace, visits=bought.writeStream.foreachBatch(handle))
+    run_streams(workspace, pace, visits=each_batch(bought, handle))
     return table
 
 
@@ -222,9 +221,3 @@ def stream_visits_job(
     """
     workspace = Workspace.at(spark, data, out_dir)
     return track_visits(workspace, workspace.inputs.sales_stream(pace.files_per_batch), pace).read()
-
-
-def _within_reach_of(bought: DataFrame) -> Column:
-    """False for the visits that were over before any of the purchases, so that their files can be skipped."""
-    earliest = bought.selectExpr("coalesce(min(unix_micros(sold_at)), 0)").first()[0]
-    return F.col("visit_end") >= hours_later(f"timestamp_micros({earliest})", -VISIT_GAP_HOURS)

@@ -10,88 +10,64 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from washline.functions.columns import money, named
-from washline.functions.dates import hours_later
 from washline.operators.feed import recorded_events
-from washline.operators.messages import RESPONSE_HOURS, response_week, with_buyer
+from washline.operators.messages import purchases_after, response_week, with_buyer
 from washline.operators.purchases import purchases
-from washline.operators.running import as_of_join, earlier, upcoming
-from washline.operators.skew import narrow_to
-from washline.schemas import BUYER, CAMPAIGN, CUSTOMER, INSTANT, LONG, MONEY, SEND, TEXT, struct
+from washline.operators.skew import businesses_of, lookup, narrow_to
+from washline.schemas import BUYER, CAMPAIGN, CUSTOMER, INSTANT, LONG, MONEY, TEXT, struct
 from washline.session import concurrently, cut_lineage
 from washline.sources.inputs import Data
 from washline.sources.workspace import Workspace
-from washline.streaming.runner import CATCH_UP, Pace, run_streams
-from washline.streaming.sinks import BatchLog, UpsertTable
+from washline.streaming.runner import CATCH_UP, Pace, each_batch, run_streams
+from washline.streaming.sinks import PartedLog, UpsertTable
 
 _SENT = struct(event_id=LONG, cnpj=TEXT, campaign_type=TEXT, customer_id=TEXT, sent_at=INSTANT)
 CONVERSIONS = struct(_SENT, first_purchase_at=INSTANT, n_purchases=LONG, revenue=MONEY)
 
-
-def purchases_after(sent: DataFrame, bought: DataFrame) -> DataFrame:
-    """The sends that purchases follow within a week, with the first of those, their number and their revenue.
-
-    Number and revenue are the buyer's running totals a week after the send, less those at the send.
-    """
-    ends = sent.withColumn("closes_at", hours_later("sent_at", RESPONSE_HOURS)).selectExpr(
-        "event_id", *SEND, "cpf", "stack(2, sent_at, -1, closes_at, 1) AS (taken_at, sign)"
-    )
-    totals = as_of_join(
-        ends,
-        bought,
-        BUYER,
-        ("taken_at", "sold_at"),
-        ties="earlier",
-        count=earlier("sum", "1L"),
-        spent=earlier("sum", "amount"),
-        next_purchase=upcoming("sold_at"),
-    )
-    return (
-        totals.groupBy("event_id", *SEND, "cpf")
-        .agg(
-            *named(
-                first_purchase_at="min(next_purchase)",
-                n_purchases="sum(sign * count)",
-                revenue=money("sum(IF(sign > 0, spent, -spent))"),
-            )
-        )
-        .where("n_purchases > 0")
-        .drop("cpf")
-    )
+_WEEKS_PER_PART = 4
 
 
 def track_conversions(workspace: Workspace, feed: DataFrame, sales: DataFrame, pace: Pace = CATCH_UP) -> UpsertTable:
-    """Keep a table of the sends that have converted. A send's buyer is looked up when the send arrives."""
+    """Keep a table of the sends that have converted.
+
+    A batch reads the logs only around the weeks of its own rows, and logs and customers only of its own businesses.
+    A send's buyer is looked up whenever the send or a purchase near it arrives, so the customer may be listed later.
+    """
     creates = (
         recorded_events(feed.where("op = 'create'"))
         .select("event_id", *CAMPAIGN, "after.customer_id", "after.sent_at")
         .withColumn("week", response_week("sent_at"))
     )
     bought = purchases(sales).select(*BUYER, "sold_at", "amount").withColumn("week", response_week("sold_at"))
-    send_log = BatchLog(workspace.folder / "conversion_sends", struct(creates.schema, cpf=TEXT))
-    purchase_log = BatchLog(workspace.folder / "conversion_purchases", bought.schema)
+    period = F.floor(F.col("week") / _WEEKS_PER_PART)
+    send_log = PartedLog(workspace.folder / "conversion_sends", creates.schema, period, ["cnpj", "week"])
+    purchase_log = PartedLog(workspace.folder / "conversion_purchases", bought.schema, period, ["cnpj", "week"])
     table = UpsertTable(workspace.folder / "conversions", CONVERSIONS, ["event_id"])
 
-    def log_sends(batch: DataFrame, batch_id: int) -> None:
-        sent = cut_lineage(batch.where("event_id IS NOT NULL").select(*creates.columns))
-        customers = workspace.inputs.customers().selectExpr("*", "string(id) AS customer_id")
-        send_log.write(with_buyer(sent, narrow_to(customers, sent, CUSTOMER)).where("cpf IS NOT NULL"), batch_id)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        concurrently(
+        new_sends, new_purchases = batch.where("event_id IS NOT NULL"), batch.where("event_id IS NULL")
+        _, _, inputs = concurrently(
             workspace.spark,
-            lambda: log_sends(batch, batch_id),
-            lambda: purchase_log.write(batch.where("event_id IS NULL"), batch_id),
+            lambda: send_log.write(new_sends, batch_id),
+            lambda: purchase_log.write(new_purchases, batch_id),
+            lambda: workspace.inputs.of_businesses(businesses_of(batch)),
+        )
+        answered = _in_weeks(new_purchases, "week - 1, week")
+        earlier = inputs.in_view(send_log.read(before=batch_id, near=answered)).withColumn("is_new", F.lit(False))
+        sent = cut_lineage(new_sends.selectExpr(*creates.columns, "true AS is_new").unionByName(earlier))
+        sent = with_buyer(
+            sent, narrow_to(inputs.customers().selectExpr("*", "string(id) AS customer_id"), sent, CUSTOMER)
+        )
+        marked = lookup(sent, answered.withColumn("is_answered", F.lit(True)), answered.columns, "left")
+        affected = cut_lineage(
+            marked.where("cpf IS NOT NULL AND (is_new OR is_answered)").select(*creates.columns, "cpf").distinct()
         )
-        affected = send_log.read(batch_id)
-        if batch_id > 0:
-            reopened = _in_weeks(send_log.read(last=batch_id - 1), purchase_log.read(batch_id), "week - 1, week")
-            affected = affected.unionByName(reopened)
-        affected = cut_lineage(affected.drop("batch").distinct())
-        table.write(purchases_after(affected, _in_weeks(purchase_log.read(), affected, "week, week + 1")), batch_id)
+        following = _in_weeks(affected, "week, week + 1")
+        nearby = narrow_to(inputs.in_view(purchase_log.read(batch_id + 1, following)), following, following.columns)
+        table.write(purchases_after(affected, nearby).where("n_purchases > 0"), batch_id)
 
     arrivals = creates.unionByName(bought, allowMissingColumns=True)
-    run_streams(workspace, pace, conversions=arrivals.writeStream.foreachBatch(handle))
+    run_streams(workspace, pace, conversions=each_batch(arrivals, handle))
     return table
 
 
@@ -109,9 +85,6 @@ def stream_conversions_job(
     return track_conversions(workspace, feed, sales, pace).read()
 
 
-def _in_weeks(logged: DataFrame, around: DataFrame, weeks: str) -> DataFrame:
-    """At least those ``logged`` rows that fall in one of the ``weeks`` of a row of the same buyer in ``around``."""
-    wanted = around.selectExpr(*BUYER, f"explode(array({weeks})) AS week")
-    # The calendar bounds this list. Given as constants, it lets the scan skip the row groups of other weeks.
-    numbers = [row.week for row in wanted.select("week").distinct().collect()]
-    return narrow_to(logged.where(F.col("week").isin(numbers)), wanted, wanted.columns)
+def _in_weeks(rows: DataFrame, weeks: str) -> DataFrame:
+    """The buyers of ``rows``, each with the ``weeks`` that follow from a row's own."""
+    return rows.selectExpr(*BUYER, f"explode(array({weeks})) AS week").distinct()

@@ -14,7 +14,7 @@ from washline.session import concurrently
 from washline.sources.inputs import Data
 from washline.sources.workspace import Workspace
 from washline.streaming.buyers import profile_on, track_purchase_totals
-from washline.streaming.history import record_history, track_last_messages
+from washline.streaming.history import record_history, record_rekeyed_history, summarise_history
 
 
 def ingest_then_publish_job(
@@ -30,20 +30,37 @@ def ingest_then_publish_job(
     return flatten(Publisher.for_accounts(workspace, as_of).publish_all(STANDARD), "data")
 
 
+def rekey_then_publish_job(
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Like ``ingest_then_publish``, for a sender that files messages under an account or under ``CNPJ_<number>``.
+
+    Taken verbatim, such events would start no cooldown. Here they are recorded under their business, so a send by one
+    account counts for all accounts of that business. Incomplete events and those of no known business go to
+    ``rejected_stream_rekeyed``. Returns the new targets.
+    """
+    workspace = Workspace.at(spark, data, out_dir)
+    feed = workspace.inputs.feed_stream()
+    concurrently(spark, workspace.history.open, lambda: record_rekeyed_history(workspace, feed))
+    return flatten(Publisher.for_accounts(workspace, as_of).publish_all(STANDARD), "data")
+
+
 def publish_incrementally_job(
     spark: SparkSession, data: Data, *, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Publish all campaigns from the running purchase totals and last messages, reading only what is new.
 
-    The targets are those of ``ingest_then_publish``. But after the first run on an output folder, a day's work
+    Targets and history are those of ``ingest_then_publish``. But after the first run on an output folder, a day's work
     grows with the number of customers and that day's sales and events, no longer with all sales and all history.
     """
     workspace = Workspace.at(spark, data, out_dir)
-    totals, last_messages = concurrently(
+    totals, _, _ = concurrently(
         spark,
         lambda: track_purchase_totals(workspace, workspace.inputs.sales_stream(), as_of).read(),
-        lambda: track_last_messages(workspace, workspace.inputs.feed_stream()).read(),
+        lambda: record_history(workspace, workspace.inputs.feed_stream()),
+        workspace.history.open,
     )
+    last_messages = summarise_history(workspace)
     # Suppression only ever asks for a customer's latest message, so that one can stand in for their history.
     inputs = workspace.inputs.reading(
         message_history=lambda: last_messages.withColumnRenamed("last_message_sent", "sent_at")

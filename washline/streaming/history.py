@@ -2,57 +2,84 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from washline.functions.columns import flatten
-from washline.operators.feed import change_summary, message_changes, recorded_events, rejected_events, to_history
+from washline.operators.feed import (
+    change_summary,
+    judge_changes,
+    message_changes,
+    recorded_events,
+    to_history,
+    with_business,
+)
 from washline.operators.suppression import last_message
-from washline.schemas import CAMPAIGN, RECIPIENT
-from washline.session import shuffle_partitions
+from washline.schemas import INSTANT, RECIPIENT, TEXT, struct
+from washline.session import concurrently
+from washline.sources.batches import INITIAL_BATCH, BatchLog
 from washline.sources.inputs import Data
 from washline.sources.tables import Table
 from washline.sources.workspace import Workspace
 from washline.streaming.redelivery import first_deliveries
-from washline.streaming.runner import CATCH_UP, Pace, run_streams
-from washline.streaming.sinks import INITIAL_BATCH, UpsertTable
+from washline.streaming.runner import CATCH_UP, Pace, each_batch, run_streams
+from washline.streaming.sinks import UpsertTable
 
-_IDS_PER_RANGE = 1_000_000
+LAST_MESSAGES = struct(cnpj=TEXT, campaign_type=TEXT, customer_id=TEXT, last_message_sent=INSTANT)
 
 
-def record_history(workspace: Workspace, feed: DataFrame, pace: Pace = CATCH_UP) -> None:
+def record_history(workspace: Workspace, feed: DataFrame, pace: Pace = CATCH_UP) -> BatchLog:
     """Append a row for every delivery of a valid create or status change, and write rejected events apart.
 
     The stream keeps no state. Copies are harmless to audiences, which ask only for the latest send or for any.
     """
-    recording = workspace.history.streamed.stream_writer(to_history(recorded_events(feed)))
-    run_streams(workspace, pace, history=recording, rejected_stream=_quarantine(workspace, feed))
+    return _record(workspace, judge_changes(message_changes(feed)), "", pace)
 
 
-def record_history_once(workspace: Workspace, feed: DataFrame, pace: Pace = CATCH_UP) -> None:
+def record_history_once(workspace: Workspace, feed: DataFrame, pace: Pace = CATCH_UP) -> BatchLog:
     """Append a row for every valid event's first delivery, and write rejected events apart."""
-    # A stream with state runs without adaptive execution, which would split a large folder. Ranges of ids do instead,
-    # over at most a third of the tasks, so that scattered ids do not leave a file from every task in every folder.
-    lanes = max(1, shuffle_partitions(workspace.spark) // 3)
-    rows = first_deliveries(to_history(recorded_events(feed)))
-    gathered = rows.repartition(*CAMPAIGN, F.expr(f"pmod(hash(event_id div {_IDS_PER_RANGE}), {lanes})"))
-    recording = workspace.history.streamed_once.stream_writer(gathered)
-    run_streams(workspace, pace, history_once=recording, rejected_stream=_quarantine(workspace, feed))
+    return _record(workspace, first_deliveries(judge_changes(message_changes(feed))), "_once", pace)
+
+
+def record_rekeyed_history(workspace: Workspace, feed: DataFrame, pace: Pace = CATCH_UP) -> BatchLog:
+    """Like :func:`record_history`, but under the business that an event's path stands for, whichever way it names it.
+
+    The events of no known business are rejected too, as ``unknown_business``.
+    """
+    judged = judge_changes(with_business(message_changes(feed), workspace.inputs.tenants()))
+    reason = F.expr("coalesce(reject_reason, IF(cnpj IS NULL, 'unknown_business', NULL))")
+    return _record(workspace, judged.withColumn("reject_reason", reason), "_rekeyed", pace)
 
 
 def track_last_messages(workspace: Workspace, feed: DataFrame, pace: Pace = CATCH_UP) -> UpsertTable:
     """Keep each customer's latest send per campaign, starting from the history. A late event never moves it back."""
-    recorded = last_message(workspace.inputs.history())
-    table = UpsertTable(workspace.folder / "last_messages", recorded.schema, RECIPIENT, ["last_message_sent"])
-    if not table.log.batches():
-        table.write(recorded, INITIAL_BATCH)
+    table = UpsertTable(workspace.folder / "last_messages", LAST_MESSAGES, RECIPIENT, ["last_message_sent"])
+    table.write(last_message(workspace.inputs.history()), INITIAL_BATCH)
     sent = to_history(recorded_events(feed)).where("customer_id IS NOT NULL")
     changes = sent.selectExpr(*RECIPIENT, "sent_at AS last_message_sent")
     run_streams(workspace, pace, last_messages=changes.writeStream.foreachBatch(table.write))
     return table
 
 
+def summarise_history(workspace: Workspace) -> DataFrame:
+    """Each customer's latest send per campaign, from the table ``history_summary`` and what the history has gained.
+
+    It follows the history itself and not the feed, so it sees the rows of every stream, backfill and repair. Merging a
+    row twice changes nothing, so a stop at any point does no harm.
+    """
+    history, positions = workspace.history, workspace.versions("history_summary/_positions")
+    table = UpsertTable(workspace.folder / "history_summary", LAST_MESSAGES, RECIPIENT, ["last_message_sent"])
+    history.open()
+    position, earlier = history.position(), positions.latest()
+    gained = history.added_since(json.loads((earlier / "position").read_bytes())) if earlier else history.read()
+    table.write(last_message(gained), table.log.batches.last() + 1)
+    with positions.publishing() as version:
+        (version / "position").write_bytes(json.dumps(position).encode())
+    return table.read()
+
+
 def read_message_changes_job(
     spark: SparkSession, data: Data, *, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -73,8 +100,8 @@ def record_history_job(
     to ``rejected_stream``. Returns all that the stream has recorded so far.
     """
     workspace = Workspace.at(spark, data, out_dir)
-    record_history(workspace, workspace.inputs.feed_stream(pace.files_per_batch), pace)
-    return flatten(workspace.history.streamed.read().drop("event_id"), "metadata")
+    recorded = record_history(workspace, workspace.inputs.feed_stream(pace.files_per_batch), pace)
+    return flatten(recorded.read().drop("event_id", "batch"), "metadata")
 
 
 def stream_history_once_job(
@@ -83,11 +110,12 @@ def stream_history_once_job(
     """Like ``record_history``, but a redelivered event adds no second row.
 
     Use one or the other on an output folder. This one keeps the history free of copies, at the price of remembering
-    every event id. Returns all that it has recorded, with the ``event_id``.
+    every event id. Refused events go to ``rejected_stream_once``. Returns all that it has recorded, with the
+    ``event_id``.
     """
     workspace = Workspace.at(spark, data, out_dir)
-    record_history_once(workspace, workspace.inputs.feed_stream(pace.files_per_batch), pace)
-    return flatten(workspace.history.streamed_once.read(), "metadata")
+    recorded = record_history_once(workspace, workspace.inputs.feed_stream(pace.files_per_batch), pace)
+    return flatten(recorded.read().drop("batch"), "metadata")
 
 
 def stream_last_message_job(
@@ -101,6 +129,17 @@ def stream_last_message_job(
     return track_last_messages(workspace, workspace.inputs.feed_stream(pace.files_per_batch), pace).read()
 
 
-def _quarantine(workspace: Workspace, feed: DataFrame) -> DataStreamWriter:
-    rejected = rejected_events(feed)
-    return Table(workspace.folder / "rejected_stream", rejected.schema).stream_writer(rejected)
+def _record(workspace: Workspace, judged: DataFrame, variant: str, pace: Pace) -> BatchLog:
+    """Read the events once, and write each batch's valid ones to the history and the others to the quarantine."""
+    history = workspace.history.streams[f"streamed{variant}"]
+    quarantine = BatchLog(Table(workspace.folder / f"rejected_stream{variant}", judged.schema))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        concurrently(
+            workspace.spark,
+            lambda: history.write(to_history(batch.where("reject_reason IS NULL")), batch_id),
+            lambda: quarantine.write(batch.where("reject_reason IS NOT NULL"), batch_id),
+        )
+
+    run_streams(workspace, pace, **{f"history{variant}": each_batch(judged, handle)})
+    return history

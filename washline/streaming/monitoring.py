@@ -15,7 +15,7 @@ from washline.schemas import CAMPAIGN, MESSAGE
 from washline.sources.inputs import Data
 from washline.sources.workspace import Workspace
 from washline.streaming.redelivery import first_deliveries
-from washline.streaming.runner import CATCH_UP, Pace, run_streams
+from washline.streaming.runner import CATCH_UP, Pace, each_batch, run_streams
 from washline.streaming.sinks import UpsertTable
 
 OVERDUE_HOURS = 24
@@ -47,7 +47,7 @@ def track_delivery_counts(workspace: Workspace, feed: DataFrame, pace: Pace = CA
         )
     )
     table = UpsertTable(workspace.folder / "delivery_counts", counts.schema, [*CAMPAIGN, "hour_start"])
-    run_streams(workspace, pace, delivery_counts=counts.writeStream.outputMode("update").foreachBatch(table.write))
+    run_streams(workspace, pace, delivery_counts=each_batch(counts, table.write).outputMode("update"))
     return table
 
 
@@ -74,7 +74,7 @@ def track_alerts(
         .selectExpr("*", "(resolved_at <= deadline) IS TRUE AS deleted")
     )
     table = UpsertTable(workspace.folder / "alerts", alerts.schema, MESSAGE)
-    run_streams(workspace, pace, alerts=alerts.writeStream.outputMode("update").foreachBatch(table.write))
+    run_streams(workspace, pace, alerts=each_batch(alerts, table.write).outputMode("update"))
     return table
 
 

@@ -8,8 +8,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from washline.session import changed_settings
 from washline.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -37,6 +39,23 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A sink that computes each micro-batch once, and lets ``handle`` read it as often as it likes, or not at all.
+
+    Spark turns adaptive execution off for streams with state. ``handle`` gets it back, to split hot keys and folders.
+    """
+
+    def once(batch: DataFrame, batch_id: int) -> None:
+        try:
+            batch.persist().write.format("noop").mode("append").save()
+            with changed_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                handle(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return stream.writeStream.foreachBatch(once)
+
+
 def run_streams(workspace: Workspace, pace: Pace, **writers: DataStreamWriter) -> None:
     """Run the writers, each from the checkpoint of its name, until all have ended. If one fails, all are stopped."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}

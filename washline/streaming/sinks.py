@@ -1,8 +1,8 @@
-"""Tables that micro-batches write to. A batch that Spark repeats after a stop replaces its own first attempt."""
+"""Tables that micro-batches write to and look rows up in, at a cost that follows the batch and not the table's age."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,48 +11,80 @@ from pyspark.sql.types import StructType
 from washline.functions.columns import named
 from washline.operators.skew import lookup
 from washline.schemas import FLAG, LONG, struct
+from washline.session import shuffle_partitions
+from washline.sources.batches import BatchLog
 from washline.sources.folders import Folder
 from washline.sources.tables import Table
 
-# The batch number under which a table is filled before its stream starts.
-INITIAL_BATCH = -1
+FOLD_EVERY = 16
 
-FOLD_EVERY = 32
-_FOLDED, _WRITTEN = "_FOLDED", "_WRITTEN_"
 
+class PartedLog:
+    """Rows in ``batch=N/part=P``, where ``part`` is a number with a bounded range, such as a bucket or a month.
 
-class BatchLog:
-    """What each micro-batch delivered, in a folder per ``batch``."""
+    Each batch notes which batches hold each part, so a reader opens only the folders of the parts that it wants. A part
+    that is spread over ``fold_every`` folders is written again as one. Folders that the last note does not name may
+    be expired.
+    """
+
+    def __init__(
+        self, folder: Folder, schema: StructType, part: Column, sort_by: Sequence[str], fold_every: int = FOLD_EVERY
+    ) -> None:
+        self.batches = BatchLog(Table(folder, struct(schema, part=LONG), ["part"], sort_by))
+        self._columns = schema.names
+        self._part = part
+        self._fold_every = fold_every
 
-    def __init__(self, folder: Folder, schema: StructType) -> None:
-        self._table = Table(folder, struct(schema, batch=LONG), ["batch"], gather=False)
+    def write(
+        self, rows: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Add a batch's rows. ``merge`` may thin them out together with those of the parts that are folded."""
+        holders = self._holders(batch_id)
+        full = {part: holders.pop(part) for part in list(holders) if len(holders[part]) >= self._fold_every}
+        rows = rows.select(*self._columns)
+        if full:
+            rows = merge(rows.unionByName(self._read(full)))
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the batch's content, in place of any earlier try."""
-        self._table.replace_partitions(rows.withColumn("batch", F.lit(batch_id)))
-        # An object store fills a folder file by file, so the folder alone does not show that a batch is whole.
-        self._table.folder.mark(f"{_WRITTEN}{batch_id}")
+        def note() -> dict[int, list[int]]:
+            written = self.batches.folder_of(batch_id).numbered("part=")
+            return holders | {part: [*holders.get(part, []), batch_id] for part in written}
 
-    def read(self, first: int = INITIAL_BATCH, last: int | None = None) -> DataFrame:
-        """The rows of the batches from ``first`` through ``last``."""
-        wanted = (batch for batch in self.batches() if batch >= first and (last is None or batch <= last))
-        return self._table.read_folders([self.folder_of(batch) for batch in wanted])
+        self.batches.write(rows.withColumn("part", self._part), batch_id, note)
 
-    def batches(self) -> list[int]:
-        """The batches that are completely written and have any rows, ascending."""
-        folder = self._table.folder
-        return sorted(set(folder.numbered(_WRITTEN)) & set(folder.numbered("batch=")))
+    def read(
+        self,
+        before: int | None = None,
+        near: DataFrame | None = None,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """All rows, or those written ``before`` a batch; of all parts, or of those in which a row of ``near`` falls.
 
-    def folder_of(self, batch_id: int) -> Folder:
-        return self._table.folder / f"batch={batch_id}"
+        ``merge`` is applied if some part has to be put together from several batches.
+        """
+        holders = self._holders(before)
+        if holders and near is not None:
+            holders = {part: holders[part] for part in self._parts_of(near) if part in holders}
+        rows = self._read(holders)
+        return merge(rows) if any(len(batches) > 1 for batches in holders.values()) else rows
+
+    def _parts_of(self, rows: DataFrame) -> Iterable[int]:
+        return (part for (part,) in rows.select(self._part).distinct().collect())
+
+    def _holders(self, before: int | None) -> dict[int, list[int]]:
+        note = self.batches.note(self.batches.last() if before is None else before - 1) or {}
+        return {int(part): batches for part, batches in note.items()}
+
+    def _read(self, holders: Mapping[int, list[int]]) -> DataFrame:
+        folders = (self.batches.folder_of(batch) / f"part={part}" for part in holders for batch in holders[part])
+        return self.batches.read_folders(folders).select(*self._columns)
 
 
 class UpsertTable:
     """A keyed table to which a micro-batch writes only the rows it changes; reading picks each key's newest.
 
     The newest row is that of the latest batch, or the one with the greatest ``newest_by`` where rows carry their own
-    order. A row with ``deleted`` set removes its key. Every ``fold_every`` batches the whole table is written along
-    with the changes, so a reader never has more folders than that to merge, and older ones may be expired.
+    order. A row with ``deleted`` set removes its key. Rows lie in hash buckets of ``bucket_by``, which is all keys
+    unless given. As with Spark's own stream state, there are as many as the session had shuffle partitions at first.
     """
 
     def __init__(
@@ -61,53 +93,48 @@ class UpsertTable:
         schema: StructType,
         keys: Sequence[str],
         newest_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
         fold_every: int = FOLD_EVERY,
     ) -> None:
         fields = StructType([field for field in schema if field.name != "deleted"])
-        self.log = BatchLog(folder, struct(fields, deleted=FLAG))
+        bucket = F.pmod(F.hash(*(bucket_by or keys)), F.lit(_number_of_buckets(folder)))
+        self.log = PartedLog(folder, struct(fields, deleted=FLAG, written_in=LONG), bucket, keys, fold_every)
         self._columns = fields.names
         self._keys = keys
         self._newest_by = newest_by
-        self._fold_every = fold_every
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
         """Apply a batch's changes, which have one row per key unless ``newest_by`` tells them apart."""
         if "deleted" not in changes.columns:
             changes = changes.withColumn("deleted", F.lit(False))
-        changes = changes.selectExpr(*self._columns, "deleted", f"{batch_id}L AS batch")
-        unfolded = self._batches_to_merge(before=batch_id)
-        if len(unfolded) < self._fold_every:
-            self.log.write(self._newest(changes) if self._newest_by else changes, batch_id)
-            return
-        whole = self._newest(self.log.read(unfolded[0], unfolded[-1]).unionByName(changes))
-        if not self._newest_by:
-            # Where batches give the order, no late row can revive a key, so old deletions need not be remembered.
-            whole = whole.where(f"NOT deleted OR batch = {batch_id}")
-        self.log.write(whole, batch_id)
-        self.log.folder_of(batch_id).mark(_FOLDED)
-
-    def read(self, before: int | None = None, only: DataFrame | None = None, where: Column | None = None) -> DataFrame:
-        """The current rows, or those ``before`` a batch; all, or those matching ``only`` on some key columns.
-
-        ``where`` reaches the scan, ahead of picking the newest rows. So once it holds for a key it has to stay true.
-        """
-        batches = self._batches_to_merge(before) or [INITIAL_BATCH]
-        rows = self.log.read(batches[0], batches[-1])
-        if where is not None:
-            rows = rows.where(where | F.expr("deleted = true"))
+        changes = changes.selectExpr(*self._columns, "deleted", f"{batch_id}L AS written_in")
+        # Where batches give the order, no late row can revive a key, so old deletions need not be remembered.
+        needed = "true" if self._newest_by else f"NOT deleted OR written_in = {batch_id}"
+        one_per_key = self._newest(changes) if self._newest_by else changes
+        self.log.write(one_per_key, batch_id, lambda rows: self._newest(rows).where(needed))
+
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those ``before`` a batch; all, or those that match ``only`` in ``bucket_by``."""
+        rows = self.log.read(before, only, self._newest)
         if only is not None:
+            # Spark moves this join below the choice of the newest rows, since it is on their keys.
             rows = lookup(rows, only.distinct(), only.columns, "left_semi")
-        if len(batches) > 1:
-            rows = self._newest(rows)
         return rows.where("NOT deleted").selectExpr(*self._columns)
 
-    def _batches_to_merge(self, before: int | None) -> list[int]:
-        batches = [batch for batch in self.log.batches() if before is None or batch < before]
-        folds = (at for at in reversed(range(len(batches))) if self.log.folder_of(batches[at]).is_marked(_FOLDED))
-        return batches[next(folds, 0) :]
+    def changed_by(self, batch_id: int) -> DataFrame:
+        """The rows that one batch added or changed."""
+        written = self.log.batches.read(batch_id, batch_id)
+        return written.where(f"written_in = {batch_id} AND NOT deleted").selectExpr(*self._columns)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = ", ".join(name for name in rows.columns if name not in self._keys)
-        order = ", ".join([*self._newest_by, "batch"])
+        order = ", ".join([*self._newest_by, "written_in"])
         newest = rows.groupBy(*self._keys).agg(*named(newest=f"max_by(struct({values}), struct({order}))"))
         return newest.selectExpr(*self._keys, "newest.*")
+
+
+def _number_of_buckets(table: Folder) -> int:
+    layout = table / "_layout"
+    if not layout.numbered("buckets-"):
+        layout.mark(f"buckets-{shuffle_partitions(table.spark)}")
+    return layout.numbered("buckets-")[0]
