@@ -5,18 +5,21 @@ from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.dataset as arrow_files
 import pytest
 
 from tests.compare import assert_same, bag, rows, run_sql, saved, values
 from tests.faults import Stopped, stop_at
-from tests.tables import OTHER_SHOP, customer, request, sale, target, tenant
+from tests.tables import OTHER_SHOP, SHOP, customer, logged, request, sale, target, tenant
 from washline.catalog import statement
 from washline.clock import DEFAULT_AS_OF
 from washline.plans import export, publishing, snapshots
-from washline.plans.publisher import CampaignsFailed
+from washline.plans.publisher import CampaignsFailed, Publisher
 from washline.plans.replay import audience_backfill_job
 from washline.plans.run_report import RunReport
+from washline.plans.storage import scan_business_tables_job
 from washline.schemas import TARGET
+from washline.sources.businesses import store_by_business
 from washline.sources.folders import Folder
 from washline.sources.inputs import Inputs
 from washline.sources.tables import RowsLost, Table
@@ -118,7 +121,7 @@ def test_a_restart_completes_only_the_failed_campaigns(spark, day, out):
 
 
 def test_a_run_killed_before_its_report_still_reports_what_it_replaced(spark, day, out):
-    with stop_at(RunReport, "_write"), pytest.raises(Stopped):
+    with stop_at(RunReport, "record"), pytest.raises(Stopped):
         publishing.publish_campaigns_job(spark, day, out_dir=out)
     report = publishing.publish_campaigns_job(spark, day, out_dir=out)
     assert_same(report, run_sql(statement("publish_campaigns"), day))
@@ -159,6 +162,110 @@ def test_purging_twice_removes_nothing_more(spark, day, out):
     assert keys(table(spark, day, out)) == ["t1/birthday/1", "t1/birthday/8", "t1/reactivation/7"]
 
 
+@pytest.mark.parametrize(
+    "job", [snapshots.clear_targets_job, snapshots.purge_stale_targets_job, publishing.replace_targets_job]
+)
+def test_an_emptied_snapshot_is_empty_for_every_reader(spark, day, out, job):
+    day.add(run_requests=[request(1, "t1", "all")])
+    with stop_at(Table, "empty_partitions"), pytest.raises((Stopped, CampaignsFailed)):
+        job(spark, day, out_dir=out)
+    assert keys(spark.read.parquet(f"{out}/targets")) == keys(table(spark, day, out))
+    job(spark, day, out_dir=out)
+    plain = arrow_files.dataset(f"{out}/targets", partitioning="hive").to_table()
+    assert keys(plain) == keys(spark.read.parquet(f"{out}/targets")) == keys(table(spark, day, out))
+    assert "t1/welcome/9" not in keys(plain)
+
+
+@pytest.fixture
+def two_businesses(day):
+    """Now t2 has the same two audiences as t1, and both businesses have a history."""
+    return day.add(
+        shop_customers=[customer(1, "1990-03-15", cnpj=OTHER_SHOP), customer(2, cnpj=OTHER_SHOP)],
+        shop_sales=[sale(2, "2024-10-01", cnpj=OTHER_SHOP)],
+        message_history=[logged(9, "birthday", "2025-03-15 08:00", cnpj=cnpj) for cnpj in (SHOP, OTHER_SHOP)],
+    )
+
+
+# Ways in which a file is spoilt for the test.
+SPOILT = {
+    "emptied": lambda content: b"",
+    "cut short": lambda content: content[:100],
+    "garbled within": lambda content: content[:4] + b"\xff" * 60 + content[64:],
+}
+
+
+@pytest.mark.parametrize(
+    "name, how, copied", [
+        ("shop_sales", "emptied", True),
+        ("message_history", "garbled within", True),
+        ("shop_sales", "cut short", False),
+    ]
+)
+def test_a_damaged_business_fails_alone_and_is_retried_alone(spark, two_businesses, tmp_path, out, name, how, copied):
+    data, store = Inputs.of(spark, two_businesses), Path(out, "by_business/v1")
+    if copied:
+        scan_business_tables_job(spark, data, out_dir=out)
+    else:
+        store_by_business(data, Folder(spark, str(store := tmp_path / "by_business")))
+        data = Inputs.of(spark, store).reading(tenants=data.tenants, stored_targets=data.stored_targets)
+    [file] = store.glob(f"{name}.parquet/cnpj={SHOP}/part-*")
+    content = file.read_bytes()
+    file.write_bytes(SPOILT[how](content))
+
+    report = publishing.publish_campaigns_job(spark, data, out_dir=out)
+    failed = ["loyalty", "reactivation"] if name == "shop_sales" else ["birthday", "loyalty", "reactivation", "welcome"]
+    assert rows(
+        report.where("error != 'no_cnpj'"), "tenant_id", "error", "campaign_type"
+    ) == [("t1", "unreadable", it) for it in failed]
+    assert {"t1/reactivation/7", "t2/birthday/1", "t2/reactivation/2"} <= set(keys(table(spark, data, out)))
+
+    file.write_bytes(content)
+    assert_same(
+        publishing.publish_campaigns_job(spark, data, out_dir=out),
+        run_sql(statement("publish_campaigns"), two_businesses),
+    )
+    attempts = RunReport(Workspace(data, out), DEFAULT_AS_OF).attempts()
+    assert rows(attempts.where("attempt = 2"), "tenant_id", "campaign_type") == [("t1", it) for it in failed]
+    assert all(name in cause for cause in values(attempts.where("error = 'unreadable'"), "cause"))
+    assert keys(table(spark, data, out)) == keys(run_sql(statement("run_all_tenants"), two_businesses))
+
+
+def test_one_account_reads_its_own_folders_of_the_copy_while_that_is_current(spark, two_businesses, out):
+    def sales_files():
+        return Publisher.for_accounts(
+            Workspace.at(spark, two_businesses, out), DEFAULT_AS_OF, "t1"
+        ).inputs.sales().inputFiles()
+
+    scan_business_tables_job(spark, two_businesses, out_dir=out)
+    [file] = sales_files()
+    assert f"by_business/v1/shop_sales.parquet/cnpj={SHOP}/" in file
+    two_businesses.add(shop_sales=[sale(2, "2025-03-14")])
+    assert not any("by_business" in file for file in sales_files())
+
+
+def test_a_campaigns_own_payload_reaches_the_sender_and_outlives_other_runs(spark, day, out):
+    def rule(*payload):
+        columns = ["cnpj", "id AS customer_id", "name", "phone", *payload]
+        return lambda inputs, campaign, as_of: inputs.customers().where("id = 1").selectExpr(*columns)
+
+    own = rule(
+        "' \"é\" ' AS `coupon.code`", "map('a', array(1.5D)) AS prices", "struct(true AS status, 7 AS name) AS data"
+    )
+    published = publishing.run_campaign_job(spark, day, out_dir=out, campaign="summer", rule=own)
+    assert rows(published, "status", "data_status") == [("pending", True)]
+    snapshots.merge_targets_job(spark, day, out_dir=out)
+    documents = dict(rows(export.export_target_documents_job(spark, day, out_dir=out), "campaign_type", "document"))
+    assert json.loads(documents["summer"])["data"] == {
+        "coupon.code": ' "é" ',
+        "prices": {"a": [1.5]},
+        "status": True,
+        "name": 7,
+    }
+    assert json.loads(documents["reactivation"])["data"].keys() == {"lastPurchaseDate", "daysSinceLastPurchase"}
+    with pytest.raises(ValueError, match="already stored"):
+        publishing.run_campaign_job(spark, day, out_dir=out, campaign="winter", rule=rule("1 AS prices"))
+
+
 def test_any_rule_can_be_published_under_any_name(spark, day, out):
     def everyone(inputs, campaign, as_of):
         return inputs.customers().selectExpr("cnpj", "id AS customer_id", "name", "phone", "3 AS purchase_count")
@@ -209,5 +316,5 @@ def test_backfilling_a_date_again_replaces_only_that_date(spark, day, out):
     assert audience_backfill_job(spark, day, out_dir=out, days=3).count() == 4
     day.add(shop_sales=[sale(2, "2025-03-01")])
     assert audience_backfill_job(spark, day, out_dir=out, as_of=DEFAULT_AS_OF - timedelta(days=1), days=1).isEmpty()
-    kept = spark.read.parquet(f"{out}/audience_backfill").where("campaign_type = 'reactivation'")
+    kept = spark.read.parquet(f"{out}/audience_backfill").where("campaign_type IS DISTINCT FROM 'birthday'")
     assert [run_date.day for run_date in values(kept, "run_date")] == [13, 15]

@@ -1,7 +1,8 @@
 """The steps that turn any audience into pending targets.
 
 An *audience* has a row for each selected customer row: ``cnpj``, ``campaign_type``, ``customer_id``, ``name``,
-the raw ``phone``, and any of the payload's fields as top-level columns.
+and the raw ``phone``. All its other columns are payload, and so are the fields of a struct named ``data``, which is
+the place for payload fields that bear one of those five names.
 """
 
 from __future__ import annotations
@@ -11,8 +12,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from washline.functions.columns import named
+from washline.functions.columns import named, quoted
 from washline.functions.identifiers import is_reachable
 from washline.operators.contacts import normalize_phones
 from washline.operators.skew import lookup
@@ -25,23 +27,39 @@ def unaddressable_rows(audience: DataFrame) -> DataFrame:
     return audience.withColumn("reason", reason).where("reason IS NOT NULL")
 
 
+def payload_of(audience: DataFrame) -> dict[str, str]:
+    """The payload fields that an audience fills, each with the SQL that gives it."""
+    fields = {}
+    for column in audience.schema:
+        if column.name == "data" and isinstance(column.dataType, StructType):
+            fields |= {name: f"data.{quoted(name)}" for name in column.dataType.names}
+        elif column.name not in (*RECIPIENT, "name", "phone"):
+            fields[column.name] = quoted(column.name)
+    return fields
+
+
 def to_targets(audience: DataFrame) -> DataFrame:
-    """Give the addressable rows the common shape: a phone in dialling form and the payload under ``data``."""
-    dialled, _ = normalize_phones(audience.where("customer_id IS NOT NULL"))
-    present = set(audience.columns)
-    payload = ", ".join(
-        f"CAST({field.name if field.name in present else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
-        for field in PAYLOAD
-    )
-    return dialled.selectExpr(
+    """Give the addressable rows the common shape: a phone in dialling form and the payload under ``data``.
+
+    ``data`` has the standard fields, null where the audience lacks them, followed by the audience's own.
+    """
+    given = payload_of(audience)
+    standard = {it.name: f"CAST({given.pop(it.name, 'NULL')} AS {it.dataType.simpleString()})" for it in PAYLOAD}
+    payload = ", ".join(f"{sql} AS {quoted(name)}" for name, sql in (standard | given).items())
+    shaped = audience.where("customer_id IS NOT NULL").selectExpr(
         *CAMPAIGN, "string(customer_id) AS customer_id", "name", "phone", f"struct({payload}) AS data"
     )
+    return normalize_phones(shaped)[0].select(*shaped.columns)
 
 
 def dedupe_targets(targets: DataFrame, key: Sequence[str] = tuple(RECIPIENT)) -> DataFrame:
     """Keep one of each customer's rows, and the same one in every run: the least, with nulls first."""
-    least = targets.groupBy(*key).agg(*named(kept="min(struct(data.purchase_count, name, phone, data))"))
-    return least.selectExpr(*key, "kept.name", "kept.phone", "kept.data")
+    kept = "min(struct(data.purchase_count, name, phone, data))"
+    if targets.schema["data"].dataType.names != PAYLOAD.names:
+        # A caller's own fields may be of a type without an order, so they break the last ties as text.
+        standard = ", ".join(f"data.{name}" for name in PAYLOAD.names)
+        kept = f"min_by(struct(name, phone, data), struct(data.purchase_count, name, phone, {standard}, string(data)))"
+    return targets.groupBy(*key).agg(*named(kept=kept)).selectExpr(*key, "kept.name", "kept.phone", "kept.data")
 
 
 def mark_pending(targets: DataFrame, as_of: datetime) -> DataFrame:

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from washline.functions.columns import quoted
 from washline.operators.calendar import with_iso_timestamps
-from washline.schemas import INT, PAYLOAD, SNAPSHOT, TARGET, TEXT, struct
+from washline.schemas import INT, SNAPSHOT, TARGET, TEXT, struct
 from washline.sources.folders import Folder
 from washline.sources.inputs import Data
-from washline.sources.tables import RowsLost
+from washline.sources.tables import RowsLost, load_schema, save_schema
 from washline.sources.workspace import Workspace
 
-# The sender's names for the payload's fields.
+# The sender's names for the standard payload fields. A campaign's own fields keep theirs.
 PAYLOAD_MEMBERS = {
     "birth_date": "birthDate",
     "registration_date": "registrationDate",
@@ -21,23 +23,25 @@ PAYLOAD_MEMBERS = {
     "total_spent": "totalSpent",
 }
 
-DOCUMENT = struct(
-    customerId=TEXT,
-    name=TEXT,
-    phone=TEXT,
-    campaignType=TEXT,
-    status=TEXT,
-    attempts=INT,
-    createdAt=TEXT,
-    data=struct(**{PAYLOAD_MEMBERS[field.name]: field.dataType for field in PAYLOAD}),
-)
+_ENVELOPE = struct(customerId=TEXT, name=TEXT, phone=TEXT, campaignType=TEXT, status=TEXT, attempts=INT, createdAt=TEXT)
 
-_AS_JSON = f"to_json(struct({', '.join(DOCUMENT.names)}), map('ignoreNullFields', 'true')) AS document"
+_JSON_OPTIONS = "map('ignoreNullFields', 'true', 'timeZone', 'UTC')"
+_AS_JSON = f"to_json(struct({', '.join(_ENVELOPE.names)}, data), {_JSON_OPTIONS}) AS document"
+
+
+def document_schema(targets: DataFrame) -> StructType:
+    """The members of the targets' documents."""
+    payload = targets.schema["data"].dataType
+    members = {PAYLOAD_MEMBERS.get(field.name, field.name): field.dataType for field in payload}
+    if len(members) < len(payload):
+        raise ValueError(f"a payload field takes the document name of a standard one: {payload.names}")
+    return struct(_ENVELOPE, data=struct(**members))
 
 
 def target_documents(targets: DataFrame) -> DataFrame:
     """Each pending target's document path and its document as one line of JSON, without the null members."""
-    payload = ", ".join(f"data.{field} AS {member}" for field, member in PAYLOAD_MEMBERS.items())
+    names = zip(targets.schema["data"].dataType.names, document_schema(targets)["data"].dataType.names)
+    payload = ", ".join(f"data.{quoted(field)} AS {quoted(member)}" for field, member in names)
     members = with_iso_timestamps(targets.where("status = 'pending'"), {"createdAt": "created_at"}).selectExpr(
         *TARGET,
         "customer_id AS customerId",
@@ -53,10 +57,11 @@ def target_documents(targets: DataFrame) -> DataFrame:
     return members.selectExpr(*TARGET, path, _AS_JSON)
 
 
-def write_documents(documents: DataFrame, folder: Folder) -> None:
+def write_documents(documents: DataFrame, schema: StructType, folder: Folder) -> None:
     """Write JSON lines in a folder per account and campaign, and check that all of them parse back unchanged."""
     lines = documents.select(*SNAPSHOT, "document").hint("rebalance", *SNAPSHOT)
     lines.write.partitionBy(*SNAPSHOT).text(folder.path)
+    save_schema(folder, schema)
     expected, found = _fingerprint(documents), _fingerprint(read_documents(folder).selectExpr(*SNAPSHOT, _AS_JSON))
     if found != expected:
         raise RowsLost(f"{folder.path} does not hold the {expected[0]} documents that were written; found {found[0]}")
@@ -64,7 +69,7 @@ def write_documents(documents: DataFrame, folder: Folder) -> None:
 
 def read_documents(folder: Folder) -> DataFrame:
     """An export's documents, parsed, each with its account and campaign."""
-    schema = struct(DOCUMENT, tenant_id=TEXT, campaign_type=TEXT)
+    schema = struct(load_schema(folder), tenant_id=TEXT, campaign_type=TEXT)
     return folder.spark.read.json(folder.path, schema, mode="FAILFAST").fillna("", SNAPSHOT)
 
 
@@ -75,9 +80,10 @@ def export_target_documents_job(spark: SparkSession, data: Data, *, out_dir: str
     has been read back and checked. Returns each document with its path.
     """
     workspace = Workspace.at(spark, data, out_dir)
-    documents = target_documents(workspace.inputs.stored_targets())
+    targets = workspace.inputs.stored_targets()
+    documents = target_documents(targets)
     with workspace.versions("target_documents").publishing() as folder:
-        write_documents(documents, folder)
+        write_documents(documents, document_schema(targets), folder)
     return documents
 
 

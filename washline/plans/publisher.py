@@ -16,18 +16,20 @@ from urllib.parse import quote_plus
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from washline.functions.columns import flatten
+from washline.functions.columns import flatten, quoted
 from washline.operators.accounts import (
     for_campaigns,
+    of_campaigns,
     requested_scopes,
     requests_of_day,
     resolve_tenants,
     split_runnable,
 )
-from washline.operators.targets import build_targets, unaddressable_rows
+from washline.operators.skew import businesses_of
+from washline.operators.targets import build_targets, payload_of, unaddressable_rows
 from washline.plans.audiences import select_accounts, select_audiences
 from washline.plans.campaigns import Campaign, names
-from washline.schemas import CAMPAIGN, PAYLOAD
+from washline.schemas import CAMPAIGN
 from washline.session import concurrently, cut_lineage
 from washline.sources.inputs import Inputs
 from washline.sources.targets import OnEmpty
@@ -35,7 +37,7 @@ from washline.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-# Given the inputs, the campaign's name and the run time, returns cnpj, customer_id, name, phone and payload fields.
+# Given the inputs, the campaign's name and the run time, returns cnpj, customer_id, name, phone and any payload.
 AudienceRule = Callable[[Inputs, str, datetime], DataFrame]
 
 
@@ -74,6 +76,7 @@ class Publisher:
         inputs, accounts = select_accounts(inputs or workspace.inputs, tenant_id)
         runnable, skipped = split_runnable(accounts)
         workspace.save("skipped_accounts", skipped)
+        inputs = workspace.business_tables().read_by(inputs)
         return cls(workspace, inputs, partial(for_campaigns, runnable), as_of, on_empty)
 
     @classmethod
@@ -81,13 +84,18 @@ class Publisher:
         """Publish what the day's requests ask for. Those that cannot run go to the output ``refused_requests``."""
         inputs = workspace.inputs
         runnable, refused = split_runnable(resolve_tenants(requests_of_day(requests, as_of), inputs.tenants()))
-        # Written out, the scopes have a measured size, so Spark can broadcast them and skip other businesses' folders.
         served, _ = concurrently(
             workspace.spark,
             lambda: workspace.save("served_requests", requested_scopes(runnable, names())).read(),
             lambda: workspace.save("refused_requests", refused),
         )
-        return cls(workspace, inputs.of_businesses(served), partial(_of_campaigns, served), as_of)
+        return cls.for_scopes(workspace, served, as_of)
+
+    @classmethod
+    def for_scopes(cls, workspace: Workspace, scopes: DataFrame, as_of: datetime) -> Publisher:
+        """Publish the snapshots that ``scopes`` names, reading only their businesses."""
+        inputs = workspace.business_tables().read_by(workspace.inputs.of_businesses(businesses_of(scopes)))
+        return cls(workspace, inputs, partial(of_campaigns, scopes), as_of)
 
     def publish(self, audience: DataFrame, campaigns: Sequence[str]) -> DataFrame:
         """Replace the named campaigns' snapshots with an audience, and return the audience as computed for that.
@@ -122,12 +130,18 @@ class Publisher:
         return reduce(DataFrame.unionByName, published)
 
     def run_campaign(self, name: str, rule: AudienceRule) -> DataFrame:
-        """Publish any audience under any campaign name; return its targets with the payload fields that it fills."""
+        """Publish any audience under any campaign name; return its targets with the payload fields that it fills.
+
+        A field named like a column of the targets is returned as ``data_<name>``.
+        """
         if not name:
             raise ValueError("a campaign needs a name")
         audience = self.publish(rule(self.inputs, name, self.as_of).withColumn("campaign_type", F.lit(name)), [name])
         targets = build_targets(audience, self.scopes([name]), self.as_of)
-        return flatten(targets, "data", [field for field in PAYLOAD.names if field in audience.columns])
+        shown = {
+            field: f"data_{field}" if field.lower() in targets.columns else field for field in payload_of(audience)
+        }
+        return flatten(targets, "data", [f"{quoted(field)} AS {quoted(alias)}" for field, alias in shown.items()])
 
 
 def isolate_failures(campaigns: Sequence[Campaign], run: Callable[[Sequence[Campaign]], None]) -> dict[str, Exception]:
@@ -146,7 +160,3 @@ def error_summary(error: Exception) -> str:
     """An error's type and first line, without the stack trace that Spark adds."""
     first_line = str(error).strip().partition("\n")[0]
     return f"{type(error).__name__}: {first_line}"
-
-
-def _of_campaigns(rows: DataFrame, campaigns: Sequence[str]) -> DataFrame:
-    return rows.where(F.col("campaign_type").isin(*campaigns))

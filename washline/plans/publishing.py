@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from washline.clock import DEFAULT_AS_OF, day_start, run_day
 from washline.functions.columns import flatten
 from washline.operators.accounts import resolve_tenants
-from washline.operators.calendar import with_iso_timestamps
+from washline.operators.calendar import with_days_since, with_iso_timestamps
 from washline.operators.contacts import project_contacts
 from washline.operators.purchases import join_purchases, successful_sales
 from washline.operators.suppression import join_last_message, past_cooldown
@@ -19,11 +19,15 @@ from washline.plans import campaigns as definitions
 from washline.plans.campaigns import COOLDOWN_DAYS, STANDARD, Campaign
 from washline.plans.publisher import AudienceRule, Publisher
 from washline.plans.run_report import publish_campaigns
+from washline.plans.snapshots import payload_fields
 from washline.schemas import BUYER
 from washline.sources.inputs import Data, Inputs
 from washline.sources.targets import OnEmpty
 from washline.sources.workspace import Workspace
 
+# From this many days after signing up, a coupon is announced as the last one.
+LAST_CALL_DAYS = 60
+
 
 def signed_up_without_buying(
     inputs: Inputs, campaign: str, as_of: datetime, min_days: int = 7, max_days: int = 90
@@ -38,6 +42,17 @@ def signed_up_without_buying(
     return due.select("cnpj", "customer_id", "name", "phone", "registration_date")
 
 
+def with_coupon(inputs: Inputs, campaign: str, as_of: datetime) -> DataFrame:
+    """An audience rule with a payload of its own: a personal coupon for the sign-ups who have not bought anything."""
+    waiting = signed_up_without_buying(inputs, campaign, as_of).selectExpr("*", "timestamp(registration_date) AS since")
+    return with_days_since(waiting, {"days_registered": "since"}, as_of).selectExpr(
+        "* EXCEPT (since)",
+        "concat('PROMO-', customer_id) AS coupon_code",
+        "concat('Olá, ', name) AS greeting",
+        f"days_registered >= {LAST_CALL_DAYS} AS last_call",
+    )
+
+
 def birthday_campaign_job(
     spark: SparkSession,
     data: Data,
@@ -159,14 +174,17 @@ def publish_campaigns_job(
     *,
     out_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    tenant_id: str | None = None,
+    cnpjs: Sequence[str] | None = None,
     campaigns: Sequence[Campaign] = STANDARD,
 ) -> DataFrame:
     """Do the daily run and keep a report of it, from which a restart carries on.
 
     Returns a line per account and campaign: whether it worked, the error if not, and how many rows were found,
-    published and replaced. A failed campaign keeps its old snapshots.
+    published and replaced. What fails keeps its old snapshot. Where the tables lie in a folder per business, a
+    business with ``unreadable`` data fails alone. ``tenant_id`` or ``cnpjs`` limit the run, and what it reads.
     """
-    return publish_campaigns(Workspace.at(spark, data, out_dir), as_of, campaigns)
+    return publish_campaigns(Workspace.at(spark, data, out_dir), as_of, campaigns, tenant_id, cnpjs).summary()
 
 
 def run_campaign_job(
@@ -187,6 +205,26 @@ def run_campaign_job(
     return Publisher.for_accounts(Workspace.at(spark, data, out_dir), as_of, tenant_id).run_campaign(campaign, rule)
 
 
+def publish_open_payloads_job(
+    spark: SparkSession,
+    data: Data,
+    *,
+    out_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    campaign: str = "promo",
+    rule: AudienceRule = with_coupon,
+) -> DataFrame:
+    """Publish a campaign whose targets carry fields of its own, such as a coupon code, and list all payloads.
+
+    Every further column that ``rule`` returns goes under ``data``, in the targets table and in the sender's documents.
+    Returns a row for each filled payload field of each target in the table, with its ``kind`` and its ``value`` as
+    text.
+    """
+    workspace = Workspace.at(spark, data, out_dir)
+    Publisher.for_accounts(workspace, as_of).run_campaign(campaign, rule)
+    return payload_fields(workspace.inputs.stored_targets())
+
+
 def resolve_tenants_job(spark: SparkSession, data: Data) -> DataFrame:
     """Tell for every logged request whether it could run, and for which business.
 

@@ -196,10 +196,10 @@ def audience_backfill_job(
     span = Span.of_past_runs(as_of, days)
     table = Table(workspace.folder / "audience_backfill", BACKFILL, ["run_date"])
     sizes = cut_lineage(audience_backfill(workspace.inputs, span))
-    # A date that selects nobody gets one row without a business, which replaces what an earlier run found for it.
     dates = spark.range(days).select(F.date_add(F.lit(span.first), F.col("id").cast("int")).alias("run_date"))
-    table.replace_partitions(sizes.unionByName(dates.join(sizes, "run_date", "left_anti"), allowMissingColumns=True))
-    return table.read().where(F.col("run_date").between(span.first, span.last)).where("cnpj IS NOT NULL")
+    table.replace_partitions(sizes)
+    table.empty_partitions(dates.join(sizes, "run_date", "left_anti"))
+    return table.read().where(F.col("run_date").between(span.first, span.last))
 
 
 def send_calendar_job(

@@ -2,82 +2,144 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
-from functools import partial
-from urllib.parse import quote_plus
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from washline.functions.columns import named
-from washline.operators.accounts import all_accounts, for_campaigns, split_runnable
+from washline.functions.columns import by_campaign, named
+from washline.operators.accounts import for_campaigns, of_campaigns
+from washline.operators.skew import few_values
 from washline.operators.targets import audience_sizes
-from washline.plans.audiences import select_audiences
+from washline.plans.audiences import select_accounts, select_audiences
 from washline.plans.campaigns import STANDARD, Campaign, names
 from washline.plans.publisher import Publisher, error_summary, isolate_failures
-from washline.schemas import FLAG, LONG, SNAPSHOT, TEXT, struct
+from washline.schemas import CAMPAIGN, FLAG, LONG, SNAPSHOT, TEXT, struct
+from washline.sources.batches import BatchLog
+from washline.sources.businesses import Damage
+from washline.sources.inputs import Inputs
 from washline.sources.tables import Table
 from washline.sources.workspace import Workspace
 
-_COUNTS = struct(n_found=LONG, n_targets=LONG, n_replaced=LONG)
-REPORT = struct(struct(tenant_id=TEXT, cnpj=TEXT, campaign_type=TEXT, success=FLAG, error=TEXT), _COUNTS)
+log = logging.getLogger(__name__)
+
+_SIZES = struct(tenant_id=TEXT, campaign_type=TEXT, n_found=LONG, n_targets=LONG)
+_OUTCOME = struct(tenant_id=TEXT, cnpj=TEXT, campaign_type=TEXT, success=FLAG, error=TEXT)
+SUMMARY = struct(_OUTCOME, n_found=LONG, n_targets=LONG, n_replaced=LONG)
+REPORT = struct(SUMMARY, n_stored=LONG, cause=TEXT)
 
 
 class RunReport:
-    """One run time's report, in ``runs/<run time>/report``: a line for every account and campaign."""
+    """One run time's report, in ``runs/<run time>/report``: per attempt, a line for each account and campaign tried."""
 
-    def __init__(self, workspace: Workspace, accounts: DataFrame, as_of: datetime) -> None:
+    def __init__(self, workspace: Workspace, as_of: datetime) -> None:
         run = f"runs/{as_of.astimezone(UTC):%Y%m%dT%H%M%SZ}"
-        self._accounts = accounts
-        self._table = Table(workspace.folder / f"{run}/report", REPORT, ["campaign_type"])
+        self._workspace = workspace
+        self._log = BatchLog(Table(workspace.folder / f"{run}/report", REPORT))
         # Saved at the first start, because a restart may find snapshots already replaced.
-        sizes = workspace.inputs.stored_targets().groupBy(*SNAPSHOT).agg(*named(n_stored="count(*)"))
-        self._stored = workspace.save_once(f"{run}/stored_before", sizes).read()
-
-    def read(self) -> DataFrame:
-        return self._table.read()
-
-    def is_done(self, campaign: str) -> bool:
-        return self._table.folder.is_marked(_done_marker(campaign))
-
-    def record_success(self, campaigns: Sequence[str], sizes: DataFrame) -> None:
-        """Note that the campaigns are published, with each scope's ``n_found`` and ``n_targets``."""
-        counts = sizes.join(self._stored, SNAPSHOT, "left")
-        self._write(campaigns, counts.selectExpr("*", "IF(n_targets > 0, n_stored, 0) AS n_replaced"), None)
-        for campaign in campaigns:
-            self._table.folder.mark(_done_marker(campaign))
-
-    def record_failure(self, campaign: str, error: Exception) -> None:
-        self._write([campaign], self._table.empty(), error_summary(error))
-
-    def _write(self, campaigns: Sequence[str], counts: DataFrame, failure: str | None) -> None:
-        error = F.coalesce(F.expr("nullif(outcome, 'ok')"), F.lit(failure))
-        lines = for_campaigns(self._accounts, campaigns).withColumns({"success": error.isNull(), "error": error})
-        counted = lines.join(counts.select(*SNAPSHOT, *_COUNTS.names), SNAPSHOT, "left")
-        self._table.replace_partitions(counted.fillna(0, _COUNTS.names))
-
-
-def publish_campaigns(workspace: Workspace, as_of: datetime, campaigns: Sequence[Campaign] = STANDARD) -> DataFrame:
-    """Publish for all accounts and report on every account and campaign, instead of raising.
-
-    Starting the same run again leaves the campaigns that it has completed alone, since the sender may be working
-    through them, and does only those that failed or were not reached.
+        self._before = workspace.save_once(f"{run}/stored_before", self._snapshot_sizes("n_before")).read()
+
+    def is_started(self) -> bool:
+        return self._log.has(0)
+
+    def attempts(self) -> DataFrame:
+        """The lines of every ``attempt``, from 1, with each failure's ``cause`` and the ``n_stored`` afterwards."""
+        return self._log.read().selectExpr("int(batch + 1) AS attempt", *REPORT.names)
+
+    def summary(self) -> DataFrame:
+        """Where each account and campaign stands after its latest attempt."""
+        latest = f"max_by(struct({', '.join(SUMMARY.names)}), attempt)"
+        return self.attempts().groupBy(*SNAPSHOT).agg(*named(latest=latest)).select("latest.*")
+
+    def left_to_do(self, lines: DataFrame) -> DataFrame:
+        """Those ``lines`` that have neither succeeded nor been refused for their present reason."""
+        reported = self.attempts().selectExpr(*SNAPSHOT, "coalesce(error, 'ok') AS outcome")
+        return lines.join(reported, [*SNAPSHOT, "outcome"], "left_anti")
+
+    def record(self, lines: DataFrame, sizes: DataFrame, errors: Mapping[str, Exception]) -> None:
+        """Add an attempt: its ``lines`` with the ``cause`` of any damage, the sizes published, and any errors."""
+        failure = by_campaign({name: error_summary(error) for name, error in errors.items()}).cast("string")
+        error = F.coalesce(
+            F.expr("CASE WHEN outcome != 'ok' THEN outcome WHEN cause IS NOT NULL THEN 'unreadable' END"), failure
+        )
+        judged = lines.withColumns({"success": error.isNull(), "error": error, "cause": F.coalesce("cause", error)})
+        for counts in (sizes, self._before, self._snapshot_sizes("n_stored")):
+            judged = judged.join(counts, SNAPSHOT, "left")
+        counted = judged.fillna(0).selectExpr("*", "IF(n_targets > 0, n_before, 0) AS n_replaced")
+        self._log.write(counted, self._log.last() + 1)
+
+    def _snapshot_sizes(self, name: str) -> DataFrame:
+        return self._workspace.inputs.stored_targets().groupBy(*SNAPSHOT).agg(F.count("*").alias(name))
+
+
+def publish_campaigns(
+    workspace: Workspace,
+    as_of: datetime,
+    campaigns: Sequence[Campaign] = STANDARD,
+    tenant_id: str | None = None,
+    cnpjs: Sequence[str] | None = None,
+) -> RunReport:
+    """Make an attempt at the run for one account, some businesses or all, and report failures instead of raising.
+
+    A business whose folder of a table is damaged fails only those of its own campaigns that need the table. Any other
+    failure fails one campaign. Starting the same run again leaves what has been published alone, since the sender may
+    be working through it, and reads only the businesses that the report shows to have something left.
     """
-    inputs = workspace.inputs
-    accounts = all_accounts(inputs.tenants())
-    publisher = Publisher(workspace, inputs, partial(for_campaigns, split_runnable(accounts)[0]), as_of)
-    report = RunReport(workspace, accounts, as_of)
-
-    def run(group: Sequence[Campaign]) -> None:
-        audience = publisher.publish(select_audiences(inputs, group, as_of), names(group))
-        report.record_success(names(group), audience_sizes(audience, publisher.scopes(names(group))))
-
-    if remaining := [campaign for campaign in campaigns if not report.is_done(campaign.name)]:
-        for name, error in isolate_failures(remaining, run).items():
-            report.record_failure(name, error)
-    return report.read()
-
-
-def _done_marker(campaign: str) -> str:
-    return f"_DONE_{quote_plus(campaign)}"
+    report = RunReport(workspace, as_of)
+    inputs, accounts = select_accounts(workspace.inputs.of_businesses(cnpjs), tenant_id)
+    lines = for_campaigns(accounts, names(campaigns))
+    if report.is_started():
+        lines = report.left_to_do(lines)
+        if (left := few_values(lines, CAMPAIGN)) is not None:
+            campaigns = [each for each in campaigns if any(each.name == name for _, name in left)]
+            inputs = inputs.of_businesses(sorted({cnpj for cnpj, _ in left if cnpj}))
+    if campaigns:
+        _attempt(workspace, inputs, lines, campaigns, as_of, report)
+    return report
+
+
+def _attempt(
+    workspace: Workspace,
+    inputs: Inputs,
+    lines: DataFrame,
+    campaigns: Sequence[Campaign],
+    as_of: datetime,
+    report: RunReport,
+) -> None:
+    tables = workspace.business_tables()
+    sizes, judged = [Table(workspace.folder, _SIZES).empty()], {}
+
+    def run(damage: Damage, group: Sequence[Campaign]) -> None:
+        own = _with_cause(of_campaigns(lines, names(group)), damage, group)
+        judged.update({name: of_campaigns(own, [name]) for name in names(group)})
+        scopes = own.where("outcome = 'ok' AND cause IS NULL").select("tenant_id", *CAMPAIGN)
+        publisher = Publisher(workspace, tables.read_by(inputs, damage), partial(of_campaigns, scopes), as_of)
+        audience = publisher.publish(select_audiences(publisher.inputs, group, as_of), names(group))
+        sizes.append(audience_sizes(audience, scopes).select(*_SIZES.names))
+
+    damage, errors = tables.missing_rows(inputs), {}
+    try:
+        run(damage, campaigns)
+    except Exception as error:
+        log.warning("looking for damaged businesses after %s", error_summary(error))
+        # Nothing is published before a whole audience is computed, so the run can start over without what is damaged.
+        errors = isolate_failures(campaigns, partial(run, {**damage, **tables.unreadable_files(inputs)}))
+    report.record(reduce(DataFrame.unionByName, judged.values()), reduce(DataFrame.unionByName, sizes), errors)
+
+
+def _with_cause(lines: DataFrame, damage: Damage, campaigns: Sequence[Campaign]) -> DataFrame:
+    """Add the ``cause`` for which a line's campaign cannot read what it needs of its business; null if it can."""
+    causes = {
+        (cnpj, campaign.name): cause
+        for (table, cnpj), cause in sorted(damage.items())
+        for campaign in campaigns
+        if table != "shop_sales" or campaign.needs_sales
+    }
+    if not causes:
+        return lines.withColumn("cause", F.lit(None).cast("string"))
+    rows = [(*key, cause) for key, cause in causes.items()]
+    affected = lines.sparkSession.createDataFrame(rows, struct(cnpj=TEXT, campaign_type=TEXT, cause=TEXT))
+    return lines.join(affected, CAMPAIGN, "left")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from washline.clock import DEFAULT_AS_OF
 from washline.functions.columns import flatten, named
@@ -25,6 +26,8 @@ from washline.sources.inputs import Data
 from washline.sources.targets import scan_targets
 from washline.sources.workspace import Workspace
 
+_KINDS = {"string": "text", "byte": "integer", "short": "integer", "long": "integer"}
+
 
 def snapshot_progress(targets: DataFrame, as_of: datetime) -> DataFrame:
     """Each snapshot's size, how far the sender has got with it, and its age in days."""
@@ -44,6 +47,19 @@ def snapshot_progress(targets: DataFrame, as_of: datetime) -> DataFrame:
     return aged.selectExpr(*counts.columns, "int(age_days) AS age_days")
 
 
+def payload_fields(targets: DataFrame) -> DataFrame:
+    """A row for each filled ``field`` of each target's payload, with its ``kind`` and its ``value`` as text."""
+    entries = (
+        F.struct(
+            F.lit(field.name).alias("field"),
+            F.lit(_KINDS.get(field.dataType.typeName(), field.dataType.typeName())).alias("kind"),
+            F.col("data")[field.name].cast("string").alias("value"),
+        )
+        for field in targets.schema["data"].dataType
+    )
+    return targets.select(*TARGET, F.inline(F.array(*entries))).where("value IS NOT NULL")
+
+
 def target_snapshot_diff(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Every target of either table as ``added``, ``removed``, ``changed`` (name or phone) or ``same``."""
     old = stored.selectExpr(*TARGET, "struct(name, phone) AS old", "status AS old_status")

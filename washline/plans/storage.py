@@ -1,47 +1,50 @@
-"""Storing the large tables per business, so that a run for one account reads only its own folders."""
+"""Bringing the large tables into the output folder: a copy per business, and customers from raw exports."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from washline.functions.columns import named
-from washline.session import concurrently
-from washline.sources.folders import Folder
-from washline.sources.inputs import Data, Inputs, input_table
-from washline.sources.tables import Table
+from washline.schemas import TEXT, struct
+from washline.session import concurrently, stored
+from washline.sources.businesses import inventory_of, store_by_business
+from washline.sources.exports import export_lines, parse_export
+from washline.sources.inputs import Data
+from washline.sources.tables import RowsLost, Table
 from washline.sources.workspace import Workspace
 
-# The tables that are keyed by business, each with the column that dates its rows.
-BUSINESS_TABLES = {"shop_customers": "registered_ts", "shop_sales": "sold_at", "message_history": "sent_at"}
+QUARANTINED_LINES = struct(cnpj=TEXT, outcome=TEXT, line=TEXT)
 
 
-def store_by_business(inputs: Inputs, folder: Folder) -> Inputs:
-    """Copy customers, sales and history into a folder per business, in time order; return inputs that read them."""
+def import_customers(workspace: Workspace, lines: DataFrame) -> DataFrame:
+    """Replace the imported customers, and the quarantine, of every business that has any of the exported ``lines``.
 
-    def copy(name: str) -> Table:
-        layout = input_table(folder, name)
-        table = Table(layout.folder, layout.schema, ["cnpj"], sort_by=[BUSINESS_TABLES[name]])
-        table.append(inputs.business_table(name))
-        return table
-
-    copies = concurrently(inputs.spark, *(partial(copy, name) for name in BUSINESS_TABLES))
-    return inputs.reading(**{name: table.read for name, table in zip(BUSINESS_TABLES, copies)})
+    Returns a row per line, as read back: its ``outcome``, and the customer if that is ``ok``.
+    """
+    parsed = parse_export(lines, "shop_customers")
+    outcome = F.expr("IF(outcome != 'bad_json' AND id IS NULL, 'no_id', outcome)")
+    judged = stored(parsed.withColumns({"outcome": outcome, "line": F.when(outcome != "ok", F.col("line"))}))
+    businesses = judged.select("cnpj").distinct()
 
+    def replace(table: Table, rows: DataFrame) -> DataFrame:
+        table.replace_partitions(rows)
+        table.empty_partitions(businesses.subtract(rows.select("cnpj")))
+        return table.read().join(businesses, "cnpj", "left_semi")
 
-def table_inventory(inputs: Inputs) -> DataFrame:
-    """For each table and business: how many rows, how many of them undated, and the span of the others."""
-    times = (
-        inputs.business_table(name).selectExpr(f"'{name}' AS table_name", "cnpj", f"{column} AS ts")
-        for name, column in BUSINESS_TABLES.items()
-    )
-    return (
-        reduce(DataFrame.unionByName, times)
-        .groupBy("table_name", "cnpj")
-        .agg(*named(n_rows="count(*)", n_untimed="count_if(ts IS NULL)", first_ts="min(ts)", last_ts="max(ts)"))
+    quarantine = Table(workspace.folder / "quarantined_customers", QUARANTINED_LINES, ["cnpj"], any_keys=True)
+    imported, refused, n_lines = concurrently(
+        workspace.spark,
+        lambda: replace(workspace.imported_customers, judged.where("outcome = 'ok'")),
+        lambda: replace(quarantine, judged.where("outcome != 'ok'")),
+        lines.count,
     )
+    customers = imported.selectExpr("cnpj", "'ok' AS outcome", "id AS customer_id", "* EXCEPT (cnpj, id)")
+    result = customers.unionByName(refused.drop("line"), allowMissingColumns=True)
+    if (found := result.count()) != n_lines:
+        raise RowsLost(f"{found} rows were imported or quarantined, but the exports have {n_lines} lines")
+    return result
 
 
 def scan_business_tables_job(
@@ -49,10 +52,24 @@ def scan_business_tables_job(
 ) -> DataFrame:
     """Lay out customers, sales and history in a folder per business.
 
-    A run for one account then reads only its own files. The output ``by_business`` holds the copies. Returns row
-    counts and time spans per table and business as read back, for all businesses or for ``cnpjs``.
+    The output ``by_business`` holds the copies. As long as an original is unchanged, runs on this output folder read
+    its copy, so that one account reads only its own files. Returns row counts and time spans per table and business as
+    read back, for all businesses or for ``cnpjs``.
     """
     workspace = Workspace.at(spark, data, out_dir)
     with workspace.versions("by_business").publishing() as folder:
-        stored = store_by_business(workspace.inputs, folder)
-    return table_inventory(stored.of_businesses(cnpjs))
+        store_by_business(workspace.inputs, folder, workspace.stamps())
+    return workspace.inputs.of_businesses(cnpjs).in_view(inventory_of(folder).read())
+
+
+def import_customer_exports_job(
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, source: str | None = None
+) -> DataFrame:
+    """Load the businesses' JSON customer exports, and set aside the lines that cannot be trusted.
+
+    ``source``, or else the input folder, holds ``CNPJ_<cnpj>_RAW/clientes``. Ids of any form are kept as text. Later
+    jobs on this output folder take those businesses' customers from ``imported_customers``. Lines that are no JSON
+    object, lack an id or have an unreadable time go verbatim to ``quarantined_customers``. Returns a row per line.
+    """
+    workspace = Workspace.at(spark, data, out_dir)
+    return import_customers(workspace, export_lines(spark, source or workspace.inputs.data_dir, "shop_customers"))

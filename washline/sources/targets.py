@@ -7,10 +7,12 @@ from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from washline.schemas import SNAPSHOT, TARGETS
+from washline.operators.skew import few_values, lookup
+from washline.schemas import PAYLOAD, SNAPSHOT, TARGETS, struct
 from washline.sources.folders import Folder, Versions
-from washline.sources.tables import Table
+from washline.sources.tables import Table, load_schema, save_schema
 
 # What becomes of a snapshot whose new audience is empty.
 OnEmpty = Literal["keep", "clear"]
@@ -30,14 +32,13 @@ def scan_targets(targets: DataFrame, tenant_id: str | None = None, campaign: str
 class TargetTable:
     """Targets in a folder per account and campaign, changed only through Spark's partition overwrite.
 
-    That overwrite cannot leave a partition without rows. An emptied snapshot therefore holds one placeholder
-    row without a ``customer_id``, which :meth:`read` skips and any other reader has to skip too. In return, any
-    number of snapshots is emptied by one distributed write.
+    ``data`` has the standard payload fields and all that any campaign has added. The table keeps a list of them, so
+    that reading it need not open every file to find out.
     """
 
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
-        self._table = Table(folder, TARGETS, SNAPSHOT)
+        self._payloads = Versions(folder / "_payload")
         self._rewrites = Versions(folder / "_rewrites")
 
     def exists(self) -> bool:
@@ -49,16 +50,24 @@ class TargetTable:
     def open(self, first_rows: Callable[[], DataFrame]) -> TargetTable:
         """Get ready to write: fill a new table from ``first_rows``, or finish what a stopped run began."""
         if not self.exists():
-            write = self._table.replace_partitions if self.folder.exists() else self._table.append
+            write = Table.replace_partitions if self.folder.exists() else Table.append
             self.folder.mark(_FILLING)
-            write(first_rows())
+            rows = first_rows()
+            write(self._table_for(rows), rows)
             self.folder.mark(_FILLED)
-        self._finish_rewrite()
+        if (staged := self._rewrites.latest()) and not staged.is_marked(_APPLIED):
+            self._apply(staged)
         return self
 
     def read(self) -> DataFrame:
-        """All targets, without the placeholders of emptied snapshots."""
-        return self._table.read_or_empty().where("customer_id IS NOT NULL")
+        """All targets."""
+        return self._table().read_or_empty()
+
+    def read_snapshots(self, scopes: DataFrame) -> DataFrame:
+        """The targets of the snapshots that ``scopes`` names. If those are few, no other folder is even listed."""
+        if (few := few_values(scopes, SNAPSHOT)) is not None:
+            return self._table().read_partitions(few)
+        return lookup(self.read(), _snapshots(scopes), SNAPSHOT, "left_semi")
 
     def replace(self, targets: DataFrame, scopes: DataFrame | None = None, on_empty: OnEmpty = "keep") -> None:
         """Replace every snapshot that ``targets`` has rows for.
@@ -68,33 +77,53 @@ class TargetTable:
         """
         if on_empty not in ON_EMPTY_CHOICES:
             raise ValueError(f"on_empty must be one of {ON_EMPTY_CHOICES}, got {on_empty!r}")
+        if on_empty == "clear" and scopes is None:
+            raise ValueError("clearing empty audiences needs the scopes of the run")
+        self._table_for(targets).replace_partitions(targets)
         if on_empty == "clear":
-            if scopes is None:
-                raise ValueError("clearing empty audiences needs the scopes of the run")
-            empty = _snapshots(scopes).join(_snapshots(targets), SNAPSHOT, "left_anti")
-            targets = targets.unionByName(empty, allowMissingColumns=True)
-        self._table.replace_partitions(targets)
+            self.clear(_snapshots(scopes).join(_snapshots(targets), SNAPSHOT, "left_anti"))
 
     def clear(self, scopes: DataFrame) -> None:
         """Empty the snapshots that ``scopes`` names. Those that hold nothing are not touched."""
-        occupied = _snapshots(self.read().join(_snapshots(scopes), SNAPSHOT, "left_semi"))
-        self._table.replace_partitions(self._table.empty().unionByName(occupied, allowMissingColumns=True))
+        self._table().empty_partitions(self.read().join(_snapshots(scopes), SNAPSHOT, "left_semi"))
 
     def rewrite(self, targets: DataFrame) -> None:
         """Replace snapshots with rows that were derived from this very table.
 
         A stop between dropping an old partition and moving the new one in would lose the only copy of what such
-        rows are computed from. So they are saved first, and :meth:`open` applies them again if need be.
+        rows are computed from. So they are saved until they are in place, and :meth:`open` applies them if need be.
         """
         with self._rewrites.publishing() as staged:
-            Table(staged, TARGETS).append(targets)
-        self._finish_rewrite()
-
-    def _finish_rewrite(self) -> None:
-        staged = self._rewrites.latest()
-        if staged is not None and not staged.is_marked(_APPLIED):
-            self._table.replace_partitions(Table(staged, TARGETS).read())
-            staged.mark(_APPLIED)
+            Table(staged, self._table_for(targets).schema).append(targets)
+        self._apply(staged)
+        self._rewrites.withdraw(staged)
+
+    def _apply(self, staged: Folder) -> None:
+        table = self._table()
+        table.replace_partitions(Table(staged, table.schema).read())
+        staged.mark(_APPLIED)
+
+    def _payload(self) -> StructType:
+        version = self._payloads.latest()
+        return PAYLOAD if version is None else load_schema(version)
+
+    def _table(self) -> Table:
+        columns = {field.name: field.dataType for field in TARGETS} | {"data": self._payload()}
+        return Table(self.folder, struct(**columns), SNAPSHOT)
+
+    def _table_for(self, targets: DataFrame) -> Table:
+        """The table, once it knows all payload fields of ``targets``."""
+        payload = self._payload()
+        known, added = {field.name.lower(): field for field in payload}, {}
+        for field in targets.schema["data"].dataType:
+            if (stored := known.get(field.name.lower())) is None:
+                added[field.name] = field.dataType
+            elif stored.simpleString() != field.simpleString():
+                raise ValueError(f"payload field {field.simpleString()} is already stored as {stored.simpleString()}")
+        if added:
+            with self._payloads.publishing() as version:
+                save_schema(version, struct(payload, **added))
+        return self._table()
 
 
 def _snapshots(rows: DataFrame) -> DataFrame:
