@@ -10,22 +10,26 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same, rows, run_sql, values
-from tests.faults import stop_at
-from tests.tables import at, customer, document, event, request, sale, target, tenant
+from tests.faults import calls_of, stop_at
+from tests.tables import OTHER_SHOP, at, customer, document, event, request, sale, target, tenant
 from washline.catalog import jobs, statement
 from washline.clock import DEFAULT_AS_OF
 from washline.operators.purchases import purchase_profile
 from washline.plans.publishing import birthday_campaign_job
 from washline.schemas import LONG, struct
+from washline.session import SHUFFLE_PARTITIONS
+from washline.sources.batches import BatchLog
 from washline.sources.folders import Folder
+from washline.sources.inputs import Inputs
+from washline.sources.tables import Table
 from washline.sources.targets import TargetTable
 from washline.sources.workspace import Workspace
 from washline.streaming.buyers import profile_on, stream_visits_job, track_purchase_totals
 from washline.streaming.conversions import stream_conversions_job
 from washline.streaming.history import record_history_job
 from washline.streaming.monitoring import stream_overdue_messages_job
-from washline.streaming.progress import stream_target_progress_job
-from washline.streaming.requests import stream_run_requests_job
+from washline.streaming.progress import stream_target_progress_job, track_target_progress
+from washline.streaming.requests import request_outcomes, stream_run_requests_job
 from washline.streaming.runner import Pace
 from washline.streaming.sinks import UpsertTable
 
@@ -83,16 +87,24 @@ def test_a_running_stream_picks_up_new_files(spark, shop, out):
         running.join()
 
 
-def test_a_request_is_served_once_and_only_on_its_own_day(spark, shop, out):
-    def published(as_of):
-        return rows(stream_run_requests_job(spark, shop, out_dir=out, as_of=as_of), "tenant_id", "created_at")
+def test_every_request_gets_one_lasting_outcome_across_midnight_and_failures(spark, shop, out):
+    def published(data, as_of):
+        return rows(stream_run_requests_job(spark, data, out_dir=out, as_of=as_of), "tenant_id", "created_at")
 
+    past_midnight = DEFAULT_AS_OF.replace(hour=3, minute=0, second=10)
     shop.add(tenants=[tenant("t1"), tenant("t2")], shop_customers=[customer(1, "1990-03-15")])
-    shop.add(run_requests=[request(1, "t1", "all"), request(2, "t2", "all", "2025-03-14 12:00")])
-    assert published(DEFAULT_AS_OF) == [("t1", at("2025-03-15 09:30"))]
-    shop.add(run_requests=[request(3, "t2", "birthday", "2025-03-15 10:00")])
-    an_hour_later = published(DEFAULT_AS_OF + timedelta(hours=1))
-    assert an_hour_later == [("t1", at("2025-03-15 09:30")), ("t2", at("2025-03-15 10:30"))]
+    shop.add(run_requests=[request(1, "t1", "all", "2025-03-15 02:59:50"), request(2, "nobody", "all")])
+    assert published(shop, past_midnight) == [("t1", at("2025-03-15 03:00:10"))]
+
+    shop.add(run_requests=[request(3, "t2", "birthday"), request(4, "t2", "loyalty"), request(5, "t2", "promo")])
+    without_sales = Inputs.of(spark, shop).reading(shop_sales=lambda: 1 / 0)
+    assert published(without_sales, DEFAULT_AS_OF) == [
+        ("t1", at("2025-03-15 03:00:10")),
+        ("t2", at("2025-03-15 09:30")),
+    ]
+    outcomes = rows(request_outcomes(Workspace.at(spark, shop, out)).read(), "request_id", "outcome", "error")
+    assert [outcome for _, outcome, _ in outcomes] == ["served", "no_config", "served", "failed", "unknown_campaign"]
+    assert "ZeroDivisionError" in outcomes[3][2]
 
 
 def test_the_run_time_moves_on_only_in_a_stream_that_keeps_running():
@@ -156,8 +168,9 @@ def test_attempts_are_counted_once_and_start_afresh_with_a_new_publication(spark
 
 
 @pytest.mark.parametrize("newest_by, expected", [((), [(1, 1), (2, 2), (3, 1)]), (("version",), [(1, 5), (3, 1)])])
-def test_folding_an_upsert_table_changes_no_row(spark, out, newest_by, expected):
-    table = UpsertTable(Folder(spark, out), struct(key=LONG, version=LONG), ["key"], newest_by, fold_every=2)
+def test_folding_an_upsert_table_changes_no_row(spark, settings, out, newest_by, expected):
+    with settings({SHUFFLE_PARTITIONS: "1"}):
+        table = UpsertTable(Folder(spark, out), struct(key=LONG, version=LONG), ["key"], newest_by, fold_every=2)
     batches = [
         "(1L, 5L, false), (2L, 1L, false)",
         "(2L, 3L, true)",
@@ -168,4 +181,54 @@ def test_folding_an_upsert_table_changes_no_row(spark, out, newest_by, expected)
         table.write(spark.sql(f"VALUES {changes} AS changes(key, version, deleted)"), batch_id)
     assert rows(table.read()) == expected
     assert rows(table.read(before=2)) == [(1, 5)]
-    assert rows(table.log.read(2, 2).where("NOT deleted"), "key", "version") == [(1, 5), (3, 1)]
+    assert rows(table.log.batches.read(2, 2).where("NOT deleted"), "key", "version") == [(1, 5), (3, 1)]
+
+
+def test_the_last_of_many_batches_is_found_in_a_few_steps(spark, out):
+    log = BatchLog(Table(Folder(spark, out), struct(key=LONG)))
+    for batch_id in range(1440):
+        if batch_id < 10:
+            assert log.last() == batch_id - 1
+        Path(out, f"batch={batch_id}").mkdir(parents=True)
+        Path(out, f"batch={batch_id}/_COMMITTED").touch()
+    with calls_of(Folder, "_resolve") as lookups:
+        assert log.last() == 1439
+    assert len(lookups) < 25
+
+
+def test_the_work_of_a_small_batch_does_not_grow_with_earlier_batches(spark, out):
+    table = UpsertTable(Folder(spark, out), struct(key=LONG, version=LONG), ["key"], fold_every=3)
+    table.write(spark.range(100).selectExpr("id AS key", "0L AS version"), 0)
+    one_key, work = spark.sql("SELECT 7L AS key"), []
+    for batch_id in range(1, 10):
+        with calls_of(Folder, "_resolve") as lookups, calls_of(Table, "read_folders") as reads:
+            table.write(table.read(batch_id, one_key).selectExpr("key", "version + 1 AS version"), batch_id)
+        assert all(f"{out}/batch=" in folder.path for (folder,) in lookups)
+        written = list(Path(out, f"batch={batch_id}").glob("*/part-*"))
+        work.append((len(lookups), sum(len(folders) for _, folders in reads), len(written)))
+    assert max(work[5:]) == max(work[:4]) and {files for _, _, files in work} == {1}
+    assert rows(table.read()) == [(key, 9 if key == 7 else 0) for key in range(100)]
+
+
+def test_progress_touches_only_the_snapshots_of_its_events(spark, shop, out):
+    snapshots = [("t1", "loyalty"), ("t1", "welcome"), ("t2", "loyalty")]
+    shop.add(tenants=[tenant("t1"), tenant("t2", OTHER_SHOP)], stored_targets=[target(*key, 1) for key in snapshots])
+    workspace = Workspace.at(spark, shop.add(message_feed=[event(1, "create", None, document())]), out)
+    before = set(workspace.open_targets().read().inputFiles())
+    with calls_of(TargetTable, "read") as whole_reads, calls_of(Table, "read_partitions") as reads:
+        track_target_progress(workspace, workspace.inputs.feed_stream())
+    assert not whole_reads and [keys for _, keys in reads] == [[("t1", "loyalty")]]
+    assert len(before & set(workspace.inputs.stored_targets().inputFiles())) == 2
+    assert not list(Path(out, "targets/_rewrites").iterdir())
+
+
+def test_conversions_read_only_nearby_weeks_and_wait_for_a_late_customer(spark, shop, out):
+    shop.add(
+        message_feed=[event(1, "create", None, document())],
+        shop_sales=[sale(1, f"{year}-03-15") for year in (2020, 2022)],
+    )
+    assert stream_conversions_job(spark, shop, out_dir=out).isEmpty()
+    shop.add(shop_customers=[customer(1)], shop_sales=[sale(1, "2025-03-15")])
+    with calls_of(Table, "read_folders") as reads:
+        assert values(stream_conversions_job(spark, shop, out_dir=out), "n_purchases") == [1]
+    assert not [folder for _, folders in reads for folder in folders if "conversion_purchases/batch=0" in folder.path]

@@ -12,8 +12,8 @@ from washline.schemas import INSTANT, INT, LONG, RECIPIENT, SNAPSHOT, TARGET, TE
 from washline.sources.inputs import Data
 from washline.sources.workspace import Workspace
 from washline.streaming.redelivery import first_deliveries
-from washline.streaming.runner import CATCH_UP, Pace, run_streams
-from washline.streaming.sinks import BatchLog, UpsertTable
+from washline.streaming.runner import CATCH_UP, Pace, each_batch, run_streams
+from washline.streaming.sinks import UpsertTable
 
 # A target that is published again starts afresh, so progress belongs to one publication of it.
 PUBLICATION = [*TARGET, "created_at"]
@@ -65,25 +65,25 @@ def apply_progress(targets: DataFrame, progress: DataFrame) -> DataFrame:
 def track_target_progress(workspace: Workspace, feed: DataFrame, pace: Pace = CATCH_UP) -> UpsertTable:
     """Update the targets table from the feed, and return the table of progress that the updates come from.
 
+    A batch reads only the snapshots of its events' businesses and campaigns, and rewrites only those that it changes.
     This writes to the targets table, which takes one writer at a time: do not let it run while publishing.
     """
     events = recorded_events(feed).selectExpr(
         "event_id", "cnpj", "campaign_type", "after.customer_id", "op", "changed_at", "after.status AS new_status"
     )
     targets = workspace.open_targets()
-    arrivals = BatchLog(workspace.folder / "progress_events", events.schema)
-    progress = UpsertTable(workspace.folder / "target_progress", PROGRESS, PUBLICATION)
+    progress = UpsertTable(workspace.folder / "target_progress", PROGRESS, PUBLICATION, bucket_by=TARGET)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Read back, the batch is ordinary input, whose joins Spark may split; in a stateful stream it may not.
-        arrivals.write(batch, batch_id)
-        # A repeated batch must not count again from attempts that its first try has already stored.
-        if batch_id not in progress.log.batches():
-            arrived, so_far = arrivals.read(batch_id, batch_id), progress.read(before=batch_id)
-            progress.write(advance_progress(arrived, targets.read(), workspace.inputs.tenants(), so_far), batch_id)
-        targets.rewrite(apply_progress(targets.read(), progress.log.read(batch_id, batch_id)))
-
-    run_streams(workspace, pace, target_progress=first_deliveries(events).writeStream.foreachBatch(handle))
+        tenants = workspace.inputs.tenants()
+        concerned = batch.select(*RECIPIENT).distinct().join(tenants, "cnpj").select(*TARGET)
+        snapshots = targets.read_snapshots(concerned)
+        # A repeated batch does not count again: its progress is committed before any target shows it.
+        so_far = progress.read(before=batch_id, only=concerned)
+        progress.write(advance_progress(batch, snapshots, tenants, so_far), batch_id)
+        targets.rewrite(apply_progress(snapshots, progress.changed_by(batch_id)))
+
+    run_streams(workspace, pace, target_progress=each_batch(first_deliveries(events), handle))
     return progress
 
 

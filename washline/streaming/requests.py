@@ -6,14 +6,29 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from washline.clock import DEFAULT_AS_OF
-from washline.functions.columns import flatten
-from washline.plans.campaigns import STANDARD, Campaign
-from washline.plans.publisher import Publisher
+from washline.functions.columns import by_campaign, flatten
+from washline.operators.accounts import requested_scopes, resolve_tenants, split_runnable
+from washline.plans.campaigns import STANDARD, Campaign, names
+from washline.plans.publisher import CampaignsFailed, Publisher, error_summary
+from washline.schemas import INSTANT, REQUESTS, TEXT, struct
+from washline.sources.batches import BatchLog
 from washline.sources.inputs import Data
+from washline.sources.tables import Table
 from washline.sources.workspace import Workspace
-from washline.streaming.runner import CATCH_UP, Pace, run_streams
+from washline.streaming.runner import CATCH_UP, Pace, each_batch, run_streams
+
+OUTCOMES = struct(REQUESTS, cnpj=TEXT, outcome=TEXT, error=TEXT, handled_at=INSTANT)
+
+
+def request_outcomes(workspace: Workspace) -> BatchLog:
+    """The log with one row for every request that has arrived.
+
+    Its ``outcome`` is ``served``; ``failed``, with the ``error``; ``unknown_campaign``; or why its account cannot run.
+    """
+    return BatchLog(Table(workspace.folder / "request_outcomes", OUTCOMES))
 
 
 def serve_requests(
@@ -25,14 +40,33 @@ def serve_requests(
 ) -> None:
     """Publish what each micro-batch of requests asks for, in one run over just those businesses.
 
-    Requests of an earlier day have lapsed, and are passed over. Publishing twice leaves the same table, so a batch
-    that is repeated after a stop does no harm.
+    A request gets the audience of the moment at which it is handled, however long ago it was made. A campaign that
+    fails is noted with the requests for it, and the stream goes on.
     """
+    outcomes = request_outcomes(workspace)
 
-    def handle(batch: DataFrame, _: int) -> None:
-        Publisher.for_requests(workspace, batch, clock()).publish_all(campaigns)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if outcomes.has(batch_id):
+            return
+        now, errors = clock(), {}
+        resolved = resolve_tenants(batch, workspace.inputs.tenants())
+        scopes = requested_scopes(split_runnable(resolved)[0], names(campaigns))
+        asked = {name for (name,) in scopes.select("campaign_type").distinct().collect()}
+        try:
+            if asked:
+                Publisher.for_scopes(workspace, scopes, now).publish_all([it for it in campaigns if it.name in asked])
+        except CampaignsFailed as failure:
+            errors = {"all": str(failure), **{name: error_summary(error) for name, error in failure.errors.items()}}
+        error = F.when(F.col("outcome") == "ok", by_campaign(errors).cast("string"))
+        outcome = (
+            F.when(F.col("outcome") != "ok", F.col("outcome"))
+            .when(~F.col("campaign_type").isin("all", *names(campaigns)), "unknown_campaign")
+            .when(error.isNotNull(), "failed")
+            .otherwise("served")
+        )
+        outcomes.write(resolved.withColumns({"outcome": outcome, "error": error, "handled_at": F.lit(now)}), batch_id)
 
-    run_streams(workspace, pace, run_requests=requests.writeStream.foreachBatch(handle))
+    run_streams(workspace, pace, run_requests=each_batch(requests, handle))
 
 
 def stream_run_requests_job(
@@ -44,7 +78,10 @@ def stream_run_requests_job(
     pace: Pace = CATCH_UP,
     campaigns: Sequence[Campaign] = STANDARD,
 ) -> DataFrame:
-    """Publish an account's campaigns as soon as it asks for them, and return the targets table as it then stands."""
+    """Publish an account's campaigns as soon as it asks for them, and return the targets table as it then stands.
+
+    The table ``request_outcomes`` tells for every request whether it was served, and if not, why.
+    """
     workspace = Workspace.at(spark, data, out_dir)
     requests = workspace.inputs.requests_stream(pace.files_per_batch)
     serve_requests(workspace, requests, pace.clock(as_of), pace, campaigns)

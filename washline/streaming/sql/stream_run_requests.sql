@@ -1,4 +1,8 @@
--- uses: run_requested_campaigns, earlier_targets
-SELECT * FROM run_requested_campaigns
+-- uses: targets, earlier_targets
+WITH served AS (
+    SELECT * FROM targets t
+    WHERE EXISTS (SELECT 1 FROM run_requests r
+                  WHERE r.tenant_id = t.tenant_id AND r.campaign_type IN ('all', t.campaign_type)))
+SELECT * FROM served
 UNION ALL BY NAME
-SELECT * FROM earlier_targets ANTI JOIN run_requested_campaigns USING (tenant_id, campaign_type)
+SELECT * FROM earlier_targets ANTI JOIN served USING (tenant_id, campaign_type)
