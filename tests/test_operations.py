@@ -69,6 +69,29 @@ def test_each_reason_not_to_send(spark, shop):
     assert verdicts == ["no_business", "messaged", "expired", "dead_phone", "capped", "send"]
 
 
+def test_screening_heeds_cooldowns_and_counts_its_own_approvals(spark, shop):
+    shop.add(
+        tenants=[tenant("t1"), tenant("t2")],
+        stored_targets=[
+            target("t1", "welcome", 1),
+            target("t1", "loyalty", 2),
+            target("t1", "loyalty", 3),
+            target("t2", "loyalty", 3),
+            *(target("t1", campaign, 4) for campaign in ("birthday", "loyalty", "promo")),
+        ],
+        message_history=[
+            logged(1, "welcome", "2025-03-13 12:00"),
+            logged(2, "loyalty", "2025-02-13 03:00"),
+            logged(3, "loyalty", "2025-02-13 02:59"),
+            logged(4, "welcome", "2025-03-12 12:00"),
+        ],
+    )
+    verdicts = [
+        row[-1] for row in rows(screen_targets_job(spark, shop), "customer_id", "campaign_type", "tenant_id", "verdict")
+    ]
+    assert verdicts == ["cooldown", "cooldown", "send", "duplicate", "send", "capped", "capped"]
+
+
 def test_repaired_keys_change_who_is_selected(spark, shop):
     old = "2024-10-01 12:00"
     shop.add(

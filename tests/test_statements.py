@@ -17,6 +17,9 @@ SAMPLED = [
     "send_calendar",
     "audience_funnel",
     "revenue_attribution",
+    "campaign_lift",
+    "replay_rejected_events",
+    "screen_targets",
     "rfm_scores",
     "message_status_timeline",
     "customer_identity_clusters",

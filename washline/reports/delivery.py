@@ -11,6 +11,7 @@ from washline.operators.messages import LOGGED_AT, message_rows, messages
 from washline.operators.running import Groups, earlier, upcoming
 from washline.operators.skew import lookup
 from washline.schemas import CAMPAIGN, MESSAGE
+from washline.session import stored
 from washline.sources.inputs import Data, Inputs
 
 # The statuses of a message that goes well, in order.
@@ -66,7 +67,8 @@ def status_transitions(history: DataFrame) -> DataFrame:
 def dead_phones(history: DataFrame, min_failures: int = DEAD_AFTER_FAILURES) -> DataFrame:
     """Numbers on which at least ``min_failures`` messages have failed since the last one that was delivered."""
     number = ["cnpj", "phone"]
-    dialled = messages(history).where("sent_at IS NOT NULL AND phone IS NOT NULL")
+    settled = messages(history).where("sent_at IS NOT NULL AND phone IS NOT NULL AND outcome != 'open'")
+    dialled = stored(settled.select(*number, "sent_at", "outcome"))
     delivered = dialled.where("outcome = 'delivered'").groupBy(*number).agg(*named(last_delivered_at="max(sent_at)"))
     return (
         lookup(dialled.where("outcome = 'failed'"), delivered, number, "left")

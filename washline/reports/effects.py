@@ -1,8 +1,8 @@
-"""What customers do after a message. These are associations; ``holdout_split`` provides a control group."""
+"""What customers do after a message. Only ``campaign_lift`` has a control group; the rest are associations."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +11,21 @@ from washline.clock import DEFAULT_AS_OF, end_of_run_day, run_day
 from washline.functions.columns import money, named, window_per
 from washline.functions.dates import local_day, local_month, registration_day
 from washline.operators.contacts import customer_identities
-from washline.operators.messages import buyer_sends, follows_in_time, response_week, sends, with_buyer
+from washline.operators.messages import (
+    RESPONSE_HOURS,
+    buyer_sends,
+    follows_in_time,
+    purchases_after,
+    response_week,
+    sends,
+    with_buyer,
+)
 from washline.operators.purchases import INACTIVE_DAYS, IS_VOUCHER, purchases, sales_through
 from washline.operators.running import as_of_join, earlier
 from washline.operators.skew import lookup
 from washline.operators.suppression import history_for, last_message
 from washline.schemas import BUYER, CAMPAIGN, CUSTOMER, SEND
+from washline.session import cut_lineage
 from washline.sources.inputs import Data, Inputs
 
 UNATTRIBUTED = "(none)"
@@ -57,6 +66,38 @@ def campaign_conversion(inputs: Inputs) -> DataFrame:
     )
 
 
+def campaign_lift(inputs: Inputs, as_of: datetime) -> DataFrame:
+    """Per business and campaign, the week after a draw for those who were messaged against those who were held out."""
+    settled = inputs.draws().where(F.col("drawn_at") <= as_of - timedelta(hours=RESPONSE_HOURS))
+    logged = settled.withColumnRenamed("drawn_at", "sent_at")
+    draws = logged.groupBy(*SEND).agg(*named(held_out="min_by(held_out, draw_id)"))
+    outcomes = purchases_after(cut_lineage(with_buyer(draws, inputs.customers())), purchases(inputs.sales()))
+    figures = {}
+    for arm, member in {"messaged": "NOT held_out", "held_out": "held_out"}.items():
+        figures[f"n_{arm}"] = f"count_if({member})"
+        figures[f"rate_{arm}"] = f"try_divide(count_if({member} AND n_purchases > 0), count_if({member}))"
+        figures[f"cents_{arm}"] = f"sum(CAST(revenue * 100 AS DECIMAL(28, 0))) FILTER (WHERE {member})"
+    # Whole cents and a single division, so that the result is rounded only once.
+    excess = "cents_messaged * n_held_out - cents_held_out * n_messaged"
+    rounded = "(halves - halves % (2 * n_held_out)) / (200 * n_held_out)"
+    return (
+        outcomes.groupBy(*CAMPAIGN)
+        .agg(*named(**figures))
+        .selectExpr("*", f"{excess} AS excess", "2 * excess + IF(excess < 0, -n_held_out, n_held_out) AS halves")
+        .selectExpr(
+            *CAMPAIGN,
+            "n_messaged",
+            "n_held_out",
+            "rate_messaged",
+            "rate_held_out",
+            "rate_messaged - rate_held_out AS lift",
+            """sqrt(try_divide(rate_messaged * (1 - rate_messaged), n_messaged)
+                    + try_divide(rate_held_out * (1 - rate_held_out), n_held_out)) AS std_error""",
+            f"CAST(IF(n_held_out > 0, {rounded}, NULL) AS DECIMAL(28, 2)) AS extra_revenue",
+        )
+    )
+
+
 def revenue_attribution(inputs: Inputs) -> DataFrame:
     """Purchases, buyers and revenue per month, by the campaign that last messaged the buyer in the week before.
 
@@ -144,6 +185,16 @@ def campaign_conversion_job(spark: SparkSession, data: Data) -> DataFrame:
     return campaign_conversion(Inputs.of(spark, data))
 
 
+def campaign_lift_job(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Measure what each business's campaigns really add, against the customers who were held out at random.
+
+    A row per business and campaign with both groups' purchase rates in the week after the draw, their difference and
+    its standard error, and the revenue that the messages brought in beyond what would have come anyway. Everyone who
+    was not held out counts as messaged, also if the message failed, since only the draw itself is random.
+    """
+    return campaign_lift(Inputs.of(spark, data), as_of)
+
+
 def revenue_attribution_job(spark: SparkSession, data: Data) -> DataFrame:
     """Split each month's revenue among the campaigns, last touch first.
 

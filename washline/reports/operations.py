@@ -8,18 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from washline.clock import DEFAULT_AS_OF, day_start
-from washline.functions.columns import named
+from washline.functions.columns import by_campaign, named
 from washline.functions.dates import local_day
 from washline.operators.accounts import all_accounts, requested_campaigns, split_runnable, with_settings
 from washline.operators.calendar import with_days_since
-from washline.operators.messages import sends
-from washline.operators.skew import lookup
-from washline.operators.suppression import in_cooldown, last_message
-from washline.plans.campaigns import names
+from washline.operators.skew import businesses_of, lookup
+from washline.operators.suppression import in_cooldown, is_blocking
+from washline.plans.campaigns import cooldowns, names
 from washline.plans.replay import Span, audience_backfill
 from washline.reports.compliance import PRESSURE_DAYS
 from washline.reports.delivery import dead_phones
-from washline.schemas import CUSTOMER, RECIPIENT, SNAPSHOT, TARGET
+from washline.schemas import RECIPIENT, SNAPSHOT, TARGET
 from washline.sources.inputs import Data, Inputs
 from washline.sources.workspace import Workspace
 
@@ -52,24 +51,51 @@ def screen_targets(
     """Each pending target with the first ``verdict`` that applies.
 
     ``no_business``: its account has none any more. ``messaged``: its campaign has written to the customer since it
-    was published. ``expired``: it is older than ``max_age_days``. ``dead_phone``: messages keep failing on its number.
-    ``capped``: the customer had ``weekly_cap`` sends of any campaigns in the last seven days. Otherwise ``send``.
+    was published. ``expired``: it is older than ``max_age_days``. ``cooldown``: an earlier message of its campaign
+    still blocks it. ``dead_phone``: messages keep failing on its number. ``duplicate``: another account of the business
+    sends the same message. ``capped``: the last seven days' sends, and the targets approved here in order of campaign
+    priority, already make ``weekly_cap``. Otherwise ``send``.
     """
-    history = inputs.history()
-    this_week = sends(history.where(in_cooldown("sent_at", as_of, PRESSURE_DAYS - 1)))
-    targets = with_settings(inputs.stored_targets().where("status = 'pending'"), inputs.tenants())
-    targets = lookup(targets, last_message(history), RECIPIENT, "left")
-    targets = lookup(targets, dead_phones(history), ["cnpj", "phone"], "left")
-    targets = lookup(targets, this_week.groupBy(*CUSTOMER).agg(*named(n_sends="count(*)")), CUSTOMER, "left")
-    return with_days_since(targets, {"age_days": "created_at"}, as_of).selectExpr(
-        *TARGET,
-        "phone",
-        f"""CASE WHEN coalesce(cnpj, '') = '' THEN 'no_business'
-                 WHEN last_message_sent >= created_at THEN 'messaged'
-                 WHEN age_days > {max_age_days} THEN 'expired'
-                 WHEN failing_since IS NOT NULL THEN 'dead_phone'
-                 WHEN n_sends >= {weekly_cap} THEN 'capped'
-                 ELSE 'send' END AS verdict""",
+    pending = with_settings(inputs.stored_targets().where("status = 'pending'"), inputs.tenants())
+    history = inputs.of_businesses(businesses_of(pending)).in_view(inputs.history())
+    targets = lookup(pending, dead_phones(history), ["cnpj", "phone"], "left")
+    targets = with_days_since(targets, {"age_days": "created_at"}, as_of)
+
+    # One pass over the history gives each recipient's latest message and their sends of this week.
+    this_week = F.when(in_cooldown("sent_at", as_of, PRESSURE_DAYS - 1), F.col("sent_at"))
+    contacted = history.where("customer_id IS NOT NULL").groupBy(*RECIPIENT)
+    past = contacted.agg(
+        F.max("sent_at").alias("last_sent"),
+        F.count_distinct(this_week).alias("n_sends"),
+        F.bool_or(is_blocking(cooldowns(), as_of)).alias("blocks"),
+    )
+    # A customer has a row per campaign and account here, so these windows are small and share one shuffle.
+    customer, recipient = "PARTITION BY customer_id, cnpj", "PARTITION BY customer_id, cnpj, campaign_type"
+    priority = F.coalesce(by_campaign({name: rank for rank, name in enumerate(names())}), F.lit(len(names())))
+    return (
+        targets.select("tenant_id", *RECIPIENT, "phone", "created_at", "age_days", "failing_since")
+        .unionByName(past, allowMissingColumns=True)
+        .withColumns({"n_sends": F.expr(f"coalesce(sum(n_sends) OVER ({customer}), 0)"), "priority": priority})
+        .selectExpr(
+            "*",
+            f"""CASE WHEN coalesce(cnpj, '') = '' THEN 'no_business'
+                     WHEN max(last_sent) OVER ({recipient}) >= created_at THEN 'messaged'
+                     WHEN age_days > {max_age_days} THEN 'expired'
+                     WHEN bool_or(blocks) OVER ({recipient}) THEN 'cooldown'
+                     WHEN failing_since IS NOT NULL THEN 'dead_phone' END AS refusal""",
+        )
+        .where("tenant_id IS NOT NULL")
+        .selectExpr(
+            "*", f"refusal IS NULL AND tenant_id = min(IF(refusal IS NULL, tenant_id, NULL)) OVER ({recipient}) AS fit"
+        )
+        .selectExpr(
+            *TARGET,
+            "phone",
+            f"""CASE WHEN NOT fit THEN coalesce(refusal, 'duplicate')
+                     WHEN n_sends + count_if(fit) OVER ({customer} ORDER BY priority, campaign_type) > {weekly_cap}
+                         THEN 'capped'
+                     ELSE 'send' END AS verdict""",
+        )
     )
 
 
