@@ -3,15 +3,21 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.tables import SHOP
+from tests.compare import values
+from tests.faults import calls_of
+from tests.tables import SHOP, customer
 from washline.catalog import jobs
 from washline.clock import DEFAULT_AS_OF
 from washline.operators.skew import lookup
 from washline.plans.audiences import run_all_campaigns
-from washline.plans.storage import store_by_business
+from washline.quality.identities import matching_ids
+from washline.quality.sales import judge_sales
+from washline.sources.businesses import store_by_business
 from washline.sources.folders import Folder
 from washline.sources.inputs import Inputs
+from washline.sources.tables import Table
 from washline.sources.targets import scan_targets
 from washline.sources.workspace import Workspace
 from washline.streaming.buyers import earliest_purchases
@@ -93,3 +99,33 @@ def test_a_lookup_splits_a_hot_key_even_against_an_aggregate(spark, explain, set
 def test_earliest_purchases_are_trimmed_before_the_shuffle(spark, messy, explain):
     plan = explain(earliest_purchases(Inputs.of(spark, messy).sales(), 5), "simple")
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
+
+
+def test_the_pairs_of_a_crowded_name_are_made_once_and_by_all_tasks(spark, shop, settings):
+    shop.add(shop_customers=[customer(number, name="Maria") for number in range(3000)])
+    with settings(NO_BROADCAST):
+        pairs = matching_ids(Inputs.of(spark, shop).customers())
+        per_task = values(pairs.groupBy(F.spark_partition_id()).count(), "count")
+        assert sum(per_task) == pairs.where("id_a < id_b").distinct().count() == 4_498_500
+    assert len(per_task) == 8 and max(per_task) < 0.2 * sum(per_task)
+
+
+def test_screening_reads_the_history_once_beside_the_dead_phones(spark, messy, explain, settings):
+    with settings(NO_BROADCAST):
+        plan = explain(jobs()["screen_targets"](spark, messy))
+    [scan] = scans(plan, "message_history")
+    assert "In(cnpj" in line(scan, "PushedFilters") and "message_content" not in plan
+
+
+def test_sales_are_judged_from_one_scan(spark, messy, explain):
+    judged = judge_sales(Inputs.of(spark, messy).sales(), DEFAULT_AS_OF)
+    judged.toArrow()
+    final_plan = explain(judged, "simple").partition("Initial Plan")[0]
+    assert final_plan.count("FileScan") == 1 and "ReusedExchange" in final_plan
+
+
+@pytest.mark.parametrize("job", ["validate_sales", "rekey_message_feed"])
+def test_a_whole_table_is_written_once_and_the_result_comes_from_that(spark, messy, explain, job):
+    with calls_of(Table, "append") as writes:
+        plan = explain(jobs()[job](spark, messy))
+    assert len(writes) == 1 and plan.count("Location:") == 1 and "ExistingRDD" not in plan

@@ -6,12 +6,14 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_same, bag, rows, saved, values
-from tests.tables import OTHER_SHOP, SHOP, customer, document, event, logged, sale
+from tests.tables import OTHER_SHOP, SHOP, customer, document, event, logged, sale, tenant
 from washline import session
-from washline.plans.storage import BUSINESS_TABLES, store_by_business
+from washline.plans.publishing import birthday_campaign_job
+from washline.plans.storage import import_customer_exports_job
 from washline.quality.customers import dedupe_customers_job, normalize_phones_job
 from washline.quality.sales import validate_sales_job
-from washline.schemas import LONG, SALES, struct
+from washline.schemas import FLAG, LONG, SALES, struct
+from washline.sources.businesses import BUSINESS_TABLES, store_by_business
 from washline.sources.change_events import parse_change_events
 from washline.sources.exports import with_business_exports
 from washline.sources.folders import Folder, Versions
@@ -33,9 +35,10 @@ def test_storing_by_business_keeps_every_row_value_and_type(spark, messy, out):
 
 def test_screened_sales_are_all_either_clean_or_quarantined(spark, messy, out):
     validate_sales_job(spark, messy, out_dir=out)
-    clean = Table(Versions(Folder(spark, out) / "clean_sales").latest(), SALES, ["cnpj"]).read()
-    quarantined = saved(spark, out, "quarantined_sales")
-    assert bag(clean) + bag(quarantined, *SALES.names) == bag(Inputs.of(spark, messy).sales())
+    version = Versions(Folder(spark, out) / "screened_sales").latest()
+    written = Table(version, struct(SALES, quarantined=FLAG), ["quarantined", "cnpj"]).read()
+    clean, quarantined = (written.where(f"quarantined = {flag}").drop("quarantined") for flag in (False, True))
+    assert bag(clean) + bag(quarantined) == bag(Inputs.of(spark, messy).sales())
     assert set(bag(clean).values()) == {1}
 
 
@@ -87,10 +90,62 @@ def test_business_exports_read_as_the_input_tables(spark, shop, tmp_path):
     given = Inputs.of(spark, shop)
     imported = with_business_exports(given, str(tmp_path / "exports"), "json")
     for name in BUSINESS_TABLES:
-        assert_same(imported.business_table(name), given.business_table(name))
+        expected = given.business_table(name)
+        if "id" in expected.columns:
+            expected = expected.withColumn("id", expected.id.cast("string"))
+        assert_same(imported.business_table(name), expected)
     assert_same(stream_visits_job(spark, imported), stream_visits_job(spark, given))
 
 
+@pytest.fixture
+def exports(tmp_path):
+    """One business's customer export, of which the last six lines are broken on purpose for the test."""
+    ids = ["c-7", "007", 2**63 + 1]
+    good = [json.dumps({"id": it, "telefone": "11900000001", "dataNascimento": "1990-03-15"}) for it in ids]
+    bad = [
+        '{"id": 1',
+        '{"id": 1} {"id": 2}',
+        '[{"id": 1}]',
+        "",
+        '{"nome": "Ana"}',
+        '{"id": 4, "dataCadastro": "ontem"}',
+    ]
+    folder = tmp_path / f"exports/CNPJ_{SHOP}_RAW/clientes"
+    folder.mkdir(parents=True)
+    (folder / "part-0.json").write_text("\n".join([*good, *bad]))
+    return str(tmp_path / "exports"), bad
+
+
+def test_imported_text_ids_match_their_history_and_bad_lines_are_kept(spark, shop, exports, out):
+    source, bad = exports
+    shop.add(
+        tenants=[tenant("t1"), tenant("t2", OTHER_SHOP)],
+        shop_customers=[customer(5, "1990-03-15"), customer(6, "1990-03-15", cnpj=OTHER_SHOP)],
+        message_history=[logged(0, "birthday", "2025-03-15 08:00", customer_id="007")],
+    )
+    for _ in range(2):
+        outcomes = values(import_customer_exports_job(spark, shop, out_dir=out, source=source), "outcome")
+        assert outcomes == [*["bad_json"] * 4, "bad_time", "no_id", *["ok"] * 3]
+    assert values(spark.read.parquet(f"{out}/quarantined_customers"), "line") == sorted(bad)
+    assert values(birthday_campaign_job(spark, shop, out_dir=out), "customer_id") == ["6", str(2**63 + 1), "c-7"]
+
+
+def test_reading_exports_directly_refuses_bad_lines_or_sets_them_aside(spark, shop, exports, out):
+    source, _ = exports
+    with pytest.raises(Exception, match="bad_json"):
+        with_business_exports(Inputs.of(spark, shop), source, "json").customers().collect()
+    customers = with_business_exports(Inputs.of(spark, shop), source, "json", out).customers()
+    assert values(customers, "id") == [None, "007", str(2**63 + 1), "c-7"]
+    assert values(saved(spark, out, "shop_customers"), "outcome") == [*["bad_json"] * 4, "bad_time"]
+
+
+@pytest.mark.parametrize("given, read", [("7L", "7"), ("'c-7'", "c-7")])
+def test_columnar_exports_may_have_ids_of_either_type(spark, shop, out, given, read):
+    spark.sql(f"SELECT {given} AS id, 'Ana' AS nome").write.parquet(f"{out}/CNPJ_1 2%2F3_RAW/clientes")
+    customers = with_business_exports(Inputs.of(spark, shop), out).customers()
+    assert rows(customers, "cnpj", "id", "name", "phone") == [("1 2/3", read, "Ana", None)]
+
+
 def test_a_feed_of_json_lines_can_be_recorded(spark, shop, tmp_path):
     proper = {
         "event_id": 1,
@@ -160,7 +215,7 @@ def test_checkpoints_go_where_the_session_says(spark, settings, monkeypatch, tmp
 
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(session, "CHECKPOINT_DIR", "spark.washline.neverSet")
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    session.shared_folder(spark)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="all executors share"):
         session.shared_folder(spark)

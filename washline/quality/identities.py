@@ -11,15 +11,24 @@ from washline.functions.identifiers import dialling_number, has_nonzero_digit, p
 from washline.operators.components import connect
 from washline.operators.edit_distance import CROWD, similar_texts
 from washline.operators.skew import lookup
-from washline.session import cut_lineage
+from washline.session import cut_lineage, shuffle_partitions
 from washline.sources.inputs import Data, Inputs
 
+# About this many ids of one name travel together, so one row never makes more than some ten thousand pairs.
+IDS_PER_CHUNK = 128
+
 
 def near_duplicate_customers(customers: DataFrame, crowd: int = CROWD) -> DataFrame:
-    """Pairs of ids of one business with the same birth date and names at most two edits apart, ignoring case.
+    """Pairs of ids of one business with the same birth date and names at most two edits apart, ignoring case."""
+    return matching_ids(customers, crowd).groupBy("cnpj", "id_a", "id_b").agg(*named(distance="min(distance)"))
+
+
+def matching_ids(customers: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """Each such pair of ids once for every two of their names that match, with the ``distance`` between those.
 
     Names are matched once each, however many ids carry them, and only matches are traced back to ids. A placeholder
-    birth date that thousands share therefore costs no more than the pairs that it really holds.
+    birth date that thousands share therefore costs no more than the pairs that it really holds. The ids of a
+    crowded name are cut into chunks, and the pairs of chunks are dealt out to all tasks before they are expanded.
     """
     block = ["cnpj", "born"]
     holders = cut_lineage(
@@ -31,13 +40,21 @@ def near_duplicate_customers(customers: DataFrame, crowd: int = CROWD) -> DataFr
     spellings = holders.groupBy(*block, "text").agg(*named(n_ids="count(*)"))
     shared = spellings.where("n_ids > 1").selectExpr(*block, "text AS text_a", "text AS text_b", "0 AS distance")
     matches = similar_texts(spellings, block, crowd).unionByName(shared)
+    name, tasks = [*block, "text"], shuffle_partitions(customers.sparkSession)
+    chunk = F.expr(f"pmod(xxhash64(id), ceil(n_ids / {IDS_PER_CHUNK})) AS chunk")
+    chunks = cut_lineage(lookup(holders, spellings, name).groupBy(*name, chunk).agg(*named(ids="collect_list(id)")))
     for side in "ab":
-        ids = holders.selectExpr(*block, f"text AS text_{side}", f"id AS {side}")
-        matches = lookup(ids, matches, [*block, f"text_{side}"])
+        ids = chunks.selectExpr(*block, *(f"{column} AS {column}_{side}" for column in ("text", "chunk", "ids")))
+        # Spark splits tasks by the size of their input, and would not see that these few rows make very many.
+        joined = lookup(ids, matches, [*block, f"text_{side}"])
+        matches = joined.repartition(tasks, *(column for column in joined.columns if not column.startswith("ids_")))
+    within_chunk = "text_a = text_b AND chunk_a = chunk_b"
     return (
-        matches.where("a != b")
-        .groupBy("cnpj", *named(id_a="least(a, b)", id_b="greatest(a, b)"))
-        .agg(*named(distance="min(distance)"))
+        matches.where("text_a != text_b OR chunk_a <= chunk_b")
+        .selectExpr("cnpj", "distance", f"{within_chunk} AS within_chunk", "ids_b", "explode(ids_a) AS a")
+        .selectExpr("cnpj", "distance", "within_chunk", "a", "explode(ids_b) AS b")
+        .where("IF(within_chunk, a < b, a != b)")
+        .selectExpr("cnpj", "least(a, b) AS id_a", "greatest(a, b) AS id_b", "distance")
     )
 
 

@@ -12,13 +12,12 @@ from washline.functions.columns import money, named
 from washline.functions.identifiers import has_nonzero_digit, is_bare_cpf
 from washline.operators.skew import repeat_rows
 from washline.schemas import SALES
-from washline.session import concurrently, cut_lineage
 from washline.sources.inputs import Data
 from washline.sources.workspace import Workspace
 
 
 def judge_sales(sales: DataFrame, as_of: datetime) -> DataFrame:
-    """Each different row with its ``outcome``, and again as a ``repeat`` if it has copies, counted in ``n_rows``."""
+    """Every row with its ``outcome``. Equal rows are counted in one shuffle, and all but one become a ``repeat``."""
     outcome = (
         F.when(F.isnull("sold_at"), "no_time")
         .when(F.col("sold_at") >= end_of_run_day(as_of), "future")
@@ -27,9 +26,11 @@ def judge_sales(sales: DataFrame, as_of: datetime) -> DataFrame:
         .when(F.expr("amount IS NULL OR amount < 0"), "bad_amount")
         .otherwise("ok")
     )
-    counted = sales.groupBy(*SALES.names).agg(*named(n_copies="count(*)")).withColumn("first_outcome", outcome)
-    both = "stack(2, first_outcome, 1L, 'repeat', n_copies - 1) AS (outcome, n_rows)"
-    return counted.selectExpr(*SALES.names, both).where("n_rows > 0")
+    counted = sales.groupBy(*SALES.names).agg(*named(n_copies="count(*)"))
+    # Both branches ask for the count, so that they are the same shuffle and Spark runs it once.
+    firsts = counted.where("n_copies > 0").select(*SALES.names, outcome.alias("outcome"))
+    repeats = counted.selectExpr(*SALES.names, "'repeat' AS outcome", "n_copies - 1 AS n_repeats")
+    return firsts.unionByName(repeat_rows(repeats, "n_repeats"))
 
 
 def validate_sales_job(
@@ -37,16 +38,11 @@ def validate_sales_job(
 ) -> DataFrame:
     """Separate the sales that can be trusted from those that cannot.
 
-    Writes ``clean_sales`` by business, and repeats, undated, future, anonymous and unpriced rows to
-    ``quarantined_sales``. Returns rows and amounts per business and outcome.
+    Writes ``screened_sales`` by business: the good rows under ``quarantined=false``, and repeats, undated, future,
+    anonymous and unpriced rows, with their outcome, under ``quarantined=true``. Returns rows and amounts per business
+    and outcome, as read back.
     """
     workspace = Workspace.at(spark, data, out_dir)
-    judged = cut_lineage(judge_sales(workspace.inputs.sales(), as_of))
-    concurrently(
-        spark,
-        lambda: workspace.save("clean_sales", judged.where("outcome = 'ok'").select(*SALES.names), ["cnpj"]),
-        lambda: workspace.save("quarantined_sales", repeat_rows(judged.where("outcome != 'ok'"), "n_rows")),
-    )
-    return judged.groupBy("cnpj", "outcome").agg(
-        *named(n_rows="sum(n_rows)", total_amount=money("sum(amount * CAST(n_rows AS DECIMAL(15, 0)))"))
-    )
+    judged = judge_sales(workspace.inputs.sales(), as_of).selectExpr("*", "outcome != 'ok' AS quarantined")
+    written = workspace.save("screened_sales", judged, ["quarantined", "cnpj"]).read()
+    return written.groupBy("cnpj", "outcome").agg(*named(n_rows="count(*)", total_amount=money("sum(amount)")))
