@@ -127,11 +127,21 @@ def test_response_model(spark, sample, out):
     assert bag(blind.where(early), *SEND, "probability") == bag(result.where(early), *SEND, "probability") != {}
 
 
-def test_delivery_failure_model(spark, sample):
-    result = delivery.delivery_failure_model_job(spark, sample)
+def test_delivery_failure_model(spark, sample, out):
+    result = delivery.delivery_failure_model_job(spark, sample, out_dir=out)
     scored = frame(result)
-    assert auc(scored.failed, scored.probability) >= 0.7
-    assert not scored.duplicated(MESSAGE).any()
+    area = auc(scored.failed, scored.probability)
+    assert area >= 0.7 and not scored.duplicated(MESSAGE).any()
+    assert saved(spark, out, "model_reports/delivery_failure_model").first().auc == pytest.approx(area, abs=0.005)
+
+    # Trained without anything logged from 1 January on, the saved model gives the same predictions.
+    before = "coalesce(updated_at, created_at) < TIMESTAMP'2025-01-01 03:00:00Z'"
+    delivery.delivery_failure_model_job(
+        spark, sample.reading(message_history=lambda: sample.history().where(before)), out_dir=out
+    )
+    model = GeneralizedLinearRegressionModel.load(model_path(Workspace(sample, out), "delivery_failure"))
+    again = delivery.messages_with_record(sample.history()).join(result, MESSAGE, "left_semi")
+    assert bag(again.select(*MESSAGE, delivery.FAILURE.probability(model))) == bag(result, *MESSAGE, "probability")
 
 
 def test_a_message_sees_only_what_others_had_logged_before_it(spark, shop):
@@ -170,27 +180,50 @@ def test_buyer_segments(spark, sample, out):
 
 
 @pytest.mark.parametrize("kinds", [1, 2, 4])
-def test_fewer_kinds_of_buyers_than_segments(spark, shop, kinds):
+def test_fewer_kinds_of_buyers_than_segments(spark, shop, out, kinds):
     shop.add(shop_sales=[sale(number, "2025-03-01", f"{10 ** (number % kinds)}.00") for number in range(12)])
-    sizes = bag(segments.buyer_segments_job(spark, shop), "segment")
-    assert list(sizes.values()) == [12 // kinds] * kinds
+    result = segments.buyer_segments_job(spark, shop, out_dir=out)
+    assert list(bag(result, "segment").values()) == [12 // kinds] * kinds
+    assert rows(saved(spark, out, "model_reports/buyer_segments"), "n_buyers") == [(12 // kinds,)] * kinds
+    model = PipelineModel.load(model_path(Workspace.at(spark, shop, out), "segments"))
+    assert len(model.stages[-1].clusterCenters()) == kinds
+
+
+def test_uplift_learns_from_every_send_that_arrived_unless_told_otherwise(spark, shop):
+    history = [
+        logged(1, "welcome", "2019-01-01"),
+        logged(1, "loyalty", "2025-01-01", "failed"),
+        *(logged(1, "birthday", "2025-02-01", status) for status in ("failed", "delivered")),
+        logged(1, "promo", "2025-03-08 09:30:01"),
+    ]
+    inputs = Inputs.of(spark, shop.add(shop_customers=[customer(1)], message_history=history))
+    for days, campaigns in [(None, [("birthday",), ("welcome",)]), (364, [("birthday",)])]:
+        assert rows(
+            response.uplift_moments(inputs, DEFAULT_AS_OF, days).where("messaged"), "campaign_type"
+        ) == campaigns
 
 
 def test_uplift_finds_the_customers_whom_a_message_sways(spark, shop):
     # Made up so that the truth is known: regulars (even ids) buy in most weeks whatever they are sent, and are
-    # messaged more. The others have lapsed and come back only after a message, every second time.
+    # messaged more. The others have lapsed and come back only after an invitation, every second time.
     dice, now = Random(8), DEFAULT_AS_OF.replace(tzinfo=None)
     sales, history = [], []
     for number in range(800):
         sent = [now - timedelta(days=dice.uniform(10, 360)) for _ in range(1 if number % 2 else 3)]
-        history += [logged(number, "promo", when) for when in sent]
+        history += [logged(number, "reactivation" if number % 2 else "loyalty", when) for when in sent]
+        history.append(logged(number, "birthday", now - timedelta(days=dice.uniform(10, 360))))
         if number % 2:
             times = [now - timedelta(days=600), *(when + timedelta(days=2) for when in sent if dice.random() < 0.5)]
         else:
             times = [now - timedelta(days=dice.uniform(0, 500)) for _ in range(70)]
         sales += [sale(number, when) for when in times]
     shop.add(shop_customers=map(customer, range(800)), shop_sales=sales, message_history=history)
-    scored = frame(response.campaign_uplift_job(spark, shop, min_uplift=0.2))
+    shop.add(shop_customers=[customer(800, cpf=None)])
+    everyone = frame(response.campaign_uplift_job(spark, shop, min_uplift=0.2))
+    assert set(everyone.customer_id[~everyone.scorable]) == {"800"}
+    assert not everyone.persuadable[~everyone.scorable | (everyone.campaign_type == "birthday")].any()
+    their_campaign = np.where(everyone.customer_id.astype(int) % 2, "reactivation", "loyalty")
+    scored = everyone[everyone.scorable & (everyone.campaign_type == their_campaign)]
     lapsed = scored.customer_id.astype(int) % 2 == 1
     assert len(scored) == 800
     assert scored.uplift[lapsed].mean() == pytest.approx(0.5, abs=0.15)

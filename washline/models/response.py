@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +12,15 @@ from washline.clock import DEFAULT_AS_OF, day_start, run_day
 from washline.functions.columns import named
 from washline.functions.dates import hours_later
 from washline.models.training import Features, LinearModel, classification_quality, save_models
+from washline.operators.accounts import for_campaigns
 from washline.operators.contacts import customer_identities
-from washline.operators.messages import RESPONSE_HOURS, buyer_sends, follows_in_time, send_rows, sends
+from washline.operators.messages import RESPONSE_HOURS, buyer_sends, follows_in_time, send_rows
 from washline.operators.purchases import INACTIVE_DAYS, purchases
 from washline.operators.running import as_of_join, earlier, upcoming
 from washline.operators.skew import lookup
 from washline.plans.campaigns import names
 from washline.schemas import BUYER, CUSTOMER, SEND
-from washline.session import cut_lineage
+from washline.session import concurrently, cut_lineage
 from washline.sources.inputs import Data, Inputs
 from washline.sources.workspace import Workspace
 
@@ -29,9 +31,8 @@ _WEEK = timedelta(hours=RESPONSE_HOURS)
 # A purchase's weight in a buyer's momentum falls by a factor of e in this many days.
 _MOMENTUM_DAYS = 45
 
-# Uplift is learnt from the past year, with one unmessaged moment per customer in each eighth of it.
-UPLIFT_DAYS = 364
-_CONTROL_MOMENTS = 8
+# Sends are compared with unmessaged moments, of which each customer has one drawn in every stretch of so many days.
+CONTROL_DAYS = 45
 
 # The gain in the chance of a purchase from which a customer counts as persuadable.
 WORTHWHILE_UPLIFT = 0.05
@@ -51,6 +52,7 @@ UPLIFT = Features(
     {
         **_STANDING,
         "messaged": "messaged",
+        **{f"messaged_by_{name}": f"messaged AND campaign_type = '{name}'" for name in names()},
         **{f"messaged_{name}": f"IF(messaged, double({sql}), 0)" for name, sql in _ENGAGEMENT.items()},
     }
 )
@@ -84,23 +86,32 @@ def with_engagement(moments: DataFrame, sales: DataFrame, as_of: datetime) -> Da
     )
 
 
-def uplift_moments(inputs: Inputs, as_of: datetime) -> DataFrame:
+def uplift_moments(
+    inputs: Inputs, as_of: datetime, days: int | None = None, control_days: int = CONTROL_DAYS
+) -> DataFrame:
     """The moments to learn uplift from, and those to estimate it for, each as a ``sent_at`` of a customer.
 
-    ``messaged`` is true for the past year's sends. It is false for moments drawn at random, by hash, at which the
-    customer was registered and more than a week away from any send. It is null for every customer at ``as_of``.
+    ``messaged`` is true for the sends whose week is over, all or those of the last ``days``, unless they failed and
+    never arrived. It is false for moments of the same period, drawn at random by hash, at which the customer was
+    registered and more than a week away from any send. It is null for every customer at ``as_of``.
     """
-    first, last = as_of - _WEEK - timedelta(days=UPLIFT_DAYS), as_of - _WEEK
+    last = as_of - _WEEK
+    settled = inputs.history().where(F.isnotnull("customer_id") & (F.col("sent_at") <= last))
+    if days is not None:
+        settled = settled.where(F.col("sent_at") >= last - timedelta(days=days))
+    lost = "bool_or(status <=> 'failed') AND NOT bool_or((status IN ('delivered', 'read')) IS TRUE)"
     customers = cut_lineage(customer_identities(inputs.customers()))
     buyers = customers.where("cpf IS NOT NULL")
-    sent = lookup(sends(inputs.history().where(F.col("sent_at").between(first, last))), buyers, CUSTOMER)
+    sent = cut_lineage(lookup(settled.groupBy(*SEND).agg(*named(lost=lost)).where("NOT lost"), buyers, CUSTOMER))
 
-    stretch = UPLIFT_DAYS * 86400 // _CONTROL_MOMENTS
-    second = f"{int(first.timestamp())}L + nth * {stretch} + pmod(xxhash64(cnpj, customer_id, nth), {stretch})"
+    end, stretch = int(last.timestamp()), control_days * 86400
+    start = sent.selectExpr(f"coalesce(min(unix_seconds(sent_at)), {end})").first()[0]
+    second = f"{end}L - nth * {stretch}L - pmod(xxhash64(cnpj, customer_id, nth), {stretch})"
+    n_stretches = f"greatest({end}L - greatest({start}L, unix_seconds(registered_ts)), 0) DIV {stretch}"
     drawn = (
-        buyers.selectExpr("*", f"explode(sequence(0, {_CONTROL_MOMENTS - 1})) AS nth")
+        buyers.selectExpr("*", f"explode(sequence(0, {n_stretches})) AS nth")
         .selectExpr(*buyers.columns, f"timestamp_seconds({second}) AS sent_at")
-        .where("(registered_ts > sent_at) IS NOT TRUE")
+        .where(f"unix_seconds(sent_at) >= {start} AND (registered_ts > sent_at) IS NOT TRUE")
     )
     around = as_of_join(
         drawn,
@@ -115,12 +126,12 @@ def uplift_moments(inputs: Inputs, as_of: datetime) -> DataFrame:
     quiet = around.where(~F.coalesce(disturbed, F.lit(False)))
 
     moments = (
-        sent.selectExpr(*drawn.columns, "true AS messaged")
-        .unionByName(quiet.selectExpr(*drawn.columns, "false AS messaged"))
+        sent.selectExpr(*drawn.columns, "campaign_type", "true AS messaged")
+        .unionByName(quiet.selectExpr(*drawn.columns, "false AS messaged"), allowMissingColumns=True)
         .unionByName(customers.withColumn("sent_at", F.lit(as_of)), allowMissingColumns=True)
     )
     registered_days = f"IF(registered_ts <= sent_at, {_days_before_send('registered_ts')}, NULL) AS registered_days"
-    return moments.selectExpr(*CUSTOMER, "cpf", "sent_at", "messaged", registered_days)
+    return moments.selectExpr(*CUSTOMER, "cpf", "sent_at", "campaign_type", "messaged", registered_days)
 
 
 def with_uplift(model: LinearModel, moments: DataFrame) -> DataFrame:
@@ -136,8 +147,9 @@ def with_uplift(model: LinearModel, moments: DataFrame) -> DataFrame:
 
 
 def uplift_quality(scored: DataFrame) -> DataFrame:
-    """Per band of predicted uplift, the purchase rates seen with and without a message beside the predicted ones."""
-    return scored.groupBy(*named(uplift_from=f"floor(uplift / {WORTHWHILE_UPLIFT}) * {WORTHWHILE_UPLIFT}")).agg(
+    """Per campaign and band of predicted uplift, the purchase rates seen with and without a message, and predicted."""
+    band = named(uplift_from=f"floor(uplift / {WORTHWHILE_UPLIFT}) * {WORTHWHILE_UPLIFT}")
+    return scored.groupBy("campaign_type", *band).agg(
         *named(
             n_messaged="count_if(messaged)",
             rate_with="avg(int(converted)) FILTER (WHERE messaged)",
@@ -175,24 +187,36 @@ def campaign_uplift_job(
     out_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     min_uplift: float = WORTHWHILE_UPLIFT,
+    days: int | None = None,
+    control_days: int = CONTROL_DAYS,
 ) -> DataFrame:
     """Tell the customers whom a message would bring in from those who come, or stay away, regardless.
 
-    Returns a row per customer with the chance of a purchase in the next week with a message and without. Weeks after
-    a message are compared with quiet weeks of customers who stood alike in everything that the campaigns select on.
-    That is an observational estimate; confirm it with a control group before relying on it.
+    Returns a row per customer and campaign with the chance of a purchase in the next week with a message and without.
+    A customer without a tax number is not ``scorable``: no purchase can be tied to them, so their chances are 0.
+
+    It learns from all sends that arrived, or from those of the last ``days``. Their weeks are compared with quiet
+    weeks, one per customer in every ``control_days``, of customers who stood alike in everything that the campaigns
+    select on. That is an observational estimate; ``campaign_lift`` gives the averages from a true control group.
     """
     workspace = Workspace.at(spark, data, out_dir)
     held_out_from = day_start(run_day(as_of, -HELD_OUT_DAYS))
-    moments = cut_lineage(uplift_moments(workspace.inputs, as_of))
+    moments = cut_lineage(uplift_moments(workspace.inputs, as_of, days, control_days))
     moments = cut_lineage(with_engagement(moments, workspace.inputs.sales(), as_of))
     past = moments.where("messaged IS NOT NULL")
-    settled = past.where(hours_later("sent_at", RESPONSE_HOURS) < held_out_from)
-    model = UPLIFT.fit_standardised_logistic(settled, "converted")
-    held_out = with_uplift(model, past.where(F.col("sent_at") >= held_out_from))
-    save_models(workspace, "campaign_uplift", uplift_quality(held_out), uplift=model)
-    return with_uplift(model, moments.where("messaged IS NULL")).selectExpr(
-        *CUSTOMER, "probability_without", "probability_with", "uplift", f"uplift >= {min_uplift} AS persuadable"
+    earlier_weeks = past.where(hours_later("sent_at", RESPONSE_HOURS) < held_out_from)
+    model, on_trial = concurrently(
+        spark, *(partial(UPLIFT.fit_standardised_logistic, examples, "converted") for examples in (past, earlier_weeks))
+    )
+    recent = past.where(F.col("sent_at") >= held_out_from)
+    compared = recent.where("messaged").unionByName(for_campaigns(recent.where("NOT messaged"), names()))
+    save_models(workspace, "campaign_uplift", uplift_quality(with_uplift(on_trial, compared)), uplift=model)
+    return with_uplift(model, for_campaigns(moments.where("messaged IS NULL"), names())).selectExpr(
+        *CUSTOMER,
+        "campaign_type",
+        "cpf IS NOT NULL AS scorable",
+        *(f"IF(scorable, {name}, 0D) AS {name}" for name in ("probability_without", "probability_with", "uplift")),
+        f"scorable AND uplift >= {min_uplift} AS persuadable",
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +27,14 @@ _POINT = "array(log1p(recency_days), log1p(purchase_count), log1p(greatest(total
 def fit_segments(buyers: DataFrame, segments: int = SEGMENTS, seed: int = 1) -> PipelineModel:
     """Standardise the logarithms of recency, frequency and spend over all businesses, and find k-means centres."""
     scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
-    k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=5e-3, predictionCol="segment")
-    return Pipeline(stages=[scaler, k_means]).fit(_with_point(buyers))
+    points = _with_point(buyers).select("point")
+    if buyers.selectExpr(f"min({_POINT}) != max({_POINT})").first()[0]:
+        k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=5e-3, predictionCol="segment")
+        return Pipeline(stages=[scaler, k_means]).fit(points)
+    # With one point, or none, there is a single centre. Only the bisecting form of k-means can end with that.
+    if buyers.isEmpty():
+        points = buyers.sparkSession.range(1).select(array_to_vector(F.expr("array(0D, 0D, 0D)")).alias("point"))
+    return Pipeline(stages=[scaler, BisectingKMeans(k=segments, predictionCol="segment")]).fit(points)
 
 
 def assign_segments(model: PipelineModel, buyers: DataFrame) -> DataFrame:
@@ -58,9 +64,6 @@ def buyer_segments_job(
     """
     workspace = Workspace.at(spark, data, out_dir)
     buyers = cut_lineage(lifetime_totals(workspace.inputs.sales(), as_of))
-    # MLlib's k-means fails unless there are at least two different points.
-    if not buyers.selectExpr(f"min({_POINT}) != max({_POINT})").first()[0]:
-        return buyers.withColumn("segment", F.lit(0))
     model = fit_segments(buyers)
     segmented = assign_segments(model, buyers)
     save_models(workspace, "buyer_segments", segment_profiles(segmented), segments=model)
