@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.compare import bag, saved, values
 from tests.llm.corpus import frame, odd_rows, prose, with_clashing_columns, words_of
+from washline.llm.__main__ import main
 
 # Made up for the test.
 CREDENTIAL = "0a1b" * 10
@@ -49,3 +50,9 @@ def test_odd_and_empty_tables(spark, tmp_path, out, tokenizers, rows):
     pieces = corpus_pipeline.run(spark, str(tmp_path), out_dir=out)
     assert values(saved(spark, out, "secrets"), "doc_id") == ([None, 5, 6, 6, 2**63 - 2] if rows else [])
     assert bag(pieces.where("start = 0"), "doc_id") == bag(saved(spark, out, "mixing"), "doc_id")
+
+
+def test_a_job_runs_from_the_command_line(spark, tmp_path, out):
+    corpus(spark, tmp_path, [(1, f"token={CREDENTIAL}")])
+    main(["scan_secrets", "--data", str(tmp_path), "--save", out])
+    assert values(spark.read.parquet(out), "spans") == ["assign:6:46,hex:6:46"]

@@ -47,7 +47,7 @@ _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _PLACEHOLDER = re.compile(
     r"(.)\1*|<.*>|\[.*\]|\{.*\}|%\(?\w*\)?s|null|none|nil|true|false|undefined|required|optional|(bearer|basic|token) ?"
     r"|password|secret|.*(change_?me|example|placeholder|redacted|your[_ -]|xxxx|\*\*\*|\.\.\.).*",
-    re.IGNORECASE,
+    re.IGNORECASE | re.DOTALL,
 )
 _SYNTAX = ("=", ":", "(", "<", "--", "ENV ", "ARG ", "setenv ", "#define ")
 _SHORTEST, _LONG = 6, 16
