@@ -72,6 +72,7 @@ def write_messy_tables(shop: Shop, seed: int) -> Shop:
         message_feed=dice.with_repeats([_event(dice, number) for number in range(500)]),
         stored_targets=targets.values(),
         holdout_log=[_draw(dice, number) for number in range(400)],
+        sales_feed=_deliveries(dice),
     )
 
 
@@ -123,6 +124,12 @@ def _sale(dice: _Dice) -> dict:
     }
 
 
+def _deliveries(dice: _Dice) -> list[dict]:
+    sales = dice.with_repeats([_sale(dice) for _ in range(100)])
+    delivered = dice.with_repeats([{**sale, "sale_id": number} for number, sale in enumerate(sales)])
+    return [{**sale, "delivery_id": number, "received_at": dice.instant()} for number, sale in enumerate(delivered)]
+
+
 def _history_row(dice: _Dice) -> dict:
     source = dice.choice(["cloud-function", "status-update"])
     return {

@@ -34,7 +34,7 @@ from washline.streaming.runner import Pace
 from washline.streaming.sinks import UpsertTable
 
 STREAMS = [name for name, job in jobs().items() if job.__module__.startswith("washline.streaming.")]
-ARRIVING = ("message_feed", "shop_sales", "run_requests")
+ARRIVING = ("message_feed", "shop_sales", "sales_feed", "run_requests")
 
 
 def forget_last_commits(out):

@@ -43,6 +43,9 @@ EXPORTED_CUSTOMERS = struct(**{field.name: TEXT if field.name == "id" else field
 
 SALES = struct(cnpj=TEXT, cpf=TEXT, sold_at=INSTANT, amount=PRICE, status=TEXT, payment_type=TEXT)
 
+APP_SALES = struct(struct(sale_id=LONG), SALES)
+SALES_FEED = struct(struct(delivery_id=LONG), APP_SALES, received_at=INSTANT)
+
 HISTORY = struct(
     cnpj=TEXT,
     customer_id=TEXT,

@@ -25,6 +25,7 @@ LAYOUTS = {
     "message_feed": (schemas.FEED, []),
     "stored_targets": (schemas.TARGETS, schemas.SNAPSHOT),
     "holdout_log": (schemas.DRAWS, []),
+    "sales_feed": (schemas.SALES_FEED, []),
 }
 
 
@@ -112,6 +113,9 @@ class Inputs:
     def sales_stream(self, files_per_batch: int | None = None) -> DataFrame:
         return self._stream("shop_sales", files_per_batch)
 
+    def app_sales_stream(self, files_per_batch: int | None = None) -> DataFrame:
+        return self._stream("sales_feed", files_per_batch)
+
     def requests_stream(self, files_per_batch: int | None = None) -> DataFrame:
         return self._stream("run_requests", files_per_batch)
 
