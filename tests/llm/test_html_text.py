@@ -45,6 +45,7 @@ CASES = {
     "tall and wide cells": ("<table><td>東京<br>a<td>b<br>c</table>", "東京 | b\na    | c"),
     "nested table": ("<table><tr><td><table><td>a<td>b</table><td>c<tr><td>d<td>e</table>", "a | b | c\nd     | e"),
     "text astray in a table": ("<table>a<tr><td>b</td>c</table><td>d", "ac\nb\n\nd"),
+    "ends out of order": ("<b><p>a</b>b</p><template><table><td>x</template>c", "ab\n\nc"),
     "stray and missing ends": ("</div></b>a<div><span>b</div>c<a href='", "a\nb\nc"),
 }
 

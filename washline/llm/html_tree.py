@@ -49,6 +49,14 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(ROW_GROUPS, (ROW_GROUPS | {"tr", "caption"}, _TABLE_SCOPE)),
 }
 
+# The open elements beyond which an end tag does not look for its start. Other end tags never close a block.
+_END_SCOPES = {
+    **dict.fromkeys(_INLINE_SCOPE | _NEVER_SHOWN | _tags("select optgroup svg"), _SCOPE),
+    **dict.fromkeys(_TABLE_PARTS, _TABLE_SCOPE),
+    "li": _SCOPE | LISTS,
+    "template": frozenset(),
+}
+
 # As in browsers, elements nested more deeply than this become siblings. Their text is still shown.
 MAX_DEPTH = 100
 
@@ -131,7 +139,7 @@ class _TreeBuilder:
             self._pop()
 
     def end(self, tag: str) -> None:
-        scope = _TABLE_SCOPE if tag in _TABLE_PARTS else _SCOPE
+        scope = _END_SCOPES.get(tag, _INLINE_SCOPE)
         if self._open[-1].tag == tag and tag != "body":
             self._pop()
         elif not self._close(HEADINGS if tag in HEADINGS else {tag}, scope) and tag in ("p", "br"):
