@@ -33,6 +33,7 @@ FOUND = {
     "image file": f"ENV ADMIN_PASSWORD {VALUE}",
     "option": f"login --password {VALUE} --verbose",
     "connection string": f'url = "Server=db;Pwd={VALUE};Port=1"',
+    "address": f"postgres://app:{VALUE}@db.example:5432/shop",
     "within prose": f"It's simple, and we don't hide it: senha = '{VALUE}' opens the door.",
     "after a colon": f"Note: pwd={VALUE}",
     "through two names": f'a = "{VALUE}"\nself.b = a\npassword = self.b',

@@ -37,6 +37,7 @@ _REFERENCE = re.compile(r"(?:\$\{|[$@*%])?([A-Za-z_][\w.]*+)[}%]?(?![(\[-])", re
 _INTERPOLATION = re.compile(r"[$#]?\{([A-Za-z_][\w.]*+)\}|\$([A-Za-z_]\w*+)", re.ASCII)
 _CONCATENATION = re.compile(r"[ \t]*+(?:\+|\.\.?(?=[ \"'$])|\|\||\?\?|or\b)\s*+|[ \t]++(?=[\"'])")
 _BARE = re.compile(r"""[^\s"'`,;&<>(){}\[\]]++""")
+_URL_PASSWORD = re.compile(r"""://[^\s:/@"']*+:([^\s/@"']++)@""")
 _IDENTIFIER = re.compile(r"[$@]?[A-Za-z_.-]+")
 _RECEIVER = re.compile(r"\A(?:self|this|cls)\.")
 
@@ -60,7 +61,7 @@ class Assignment:
 
 
 def read_assignments(text: str) -> Iterator[Assignment]:
-    """The assignments of ``text`` that have a constant part, in order.
+    """The assignments of ``text`` that have a constant part, in order, and then the passwords that URLs carry.
 
     A reference means the latest assignment to that name. One that assigns no constant makes the name unknown again.
     """
@@ -81,6 +82,10 @@ def read_assignments(text: str) -> Iterator[Assignment]:
             yield assignment
         else:
             constants.pop(variable, None)
+    for login in _URL_PASSWORD.finditer(text):
+        assignment = Assignment("password")
+        _read_string(text, *login.span(1), constants, assignment)
+        yield assignment
 
 
 def _read_expression(text: str, at: int, constants: dict[str, Assignment], into: Assignment) -> bool:
