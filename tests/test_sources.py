@@ -185,6 +185,14 @@ def test_an_append_does_not_pick_up_what_a_killed_one_left(spark, out):
     assert rows(table.read()) == [(0,), (1,)]
 
 
+def test_a_folder_lists_entries_of_any_name(spark, tmp_path):
+    folder, names = tmp_path / "a, b", [",", "k=%2F {x}", "v1"]
+    assert Folder(spark, str(folder)).names() == []
+    for name in names:
+        (folder / name).mkdir(parents=True)
+    assert sorted(Folder(spark, str(folder)).names()) == names and Folder(spark, f"{folder}/v1").names() == []
+
+
 def test_an_unfinished_version_is_never_the_latest(spark, out):
     versions = Versions(Folder(spark, out))
     assert versions.latest() is None

@@ -53,7 +53,8 @@ class CampaignsFailed(RuntimeError):
 class Publisher:
     """One run's publishing: into which workspace, from which inputs, and at what time.
 
-    ``scopes`` gives, for some campaign names, the snapshots that the run is for.
+    ``scopes`` gives, for some campaign names, the snapshots that the run is for. Rows that cannot become targets go to
+    the output ``<set_aside>/<campaigns>``.
     """
 
     workspace: Workspace
@@ -61,6 +62,7 @@ class Publisher:
     scopes: Callable[[Sequence[str]], DataFrame]
     as_of: datetime
     on_empty: OnEmpty = "keep"
+    set_aside: str = "set_aside"
 
     @classmethod
     def for_accounts(
@@ -98,17 +100,14 @@ class Publisher:
         return cls(workspace, inputs, partial(of_campaigns, scopes), as_of)
 
     def publish(self, audience: DataFrame, campaigns: Sequence[str]) -> DataFrame:
-        """Replace the named campaigns' snapshots with an audience, and return the audience as computed for that.
-
-        Rows that cannot become targets go to the output ``set_aside/<campaigns>``.
-        """
+        """Replace the named campaigns' snapshots with an audience, and return the audience as computed for that."""
         workspace, scopes = self.workspace, self.scopes(campaigns)
         computed, table = concurrently(workspace.spark, lambda: cut_lineage(audience), workspace.open_targets)
         set_aside = unaddressable_rows(computed).join(scopes, CAMPAIGN, "left_semi")
         concurrently(
             workspace.spark,
             lambda: table.replace(build_targets(computed, scopes, self.as_of), scopes, self.on_empty),
-            lambda: workspace.save(f"set_aside/{quote_plus(' '.join(campaigns))}", set_aside),
+            lambda: workspace.save(f"{self.set_aside}/{quote_plus(' '.join(campaigns))}", set_aside),
         )
         log.info("published %s for %s", ", ".join(campaigns), self.as_of.isoformat())
         return computed

@@ -43,7 +43,12 @@ class Folder:
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         file_system, path = self._resolve()
-        return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
+        if not file_system.exists(path) or not len(entries := file_system.listStatus(path)):
+            return []
+        # Fetched as one text, "{first,second}", since a call per entry would take a millisecond each.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{listed[1:-1]}".split(f",{paths[0].toString().rpartition('/')[0]}/")[1:]
 
     def has_matches(self) -> bool:
         """Whether anything matches this path as a pattern."""
@@ -105,9 +110,12 @@ class Folder:
         return folder
 
     def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def _java(self, name: str):
+        return getattr(self.spark._jvm, name)
+
 
 class OwnFolder(Folder):
     """A path that was free when this run claimed it, so that all in it is this run's own work."""

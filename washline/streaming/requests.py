@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,8 @@ def serve_requests(
     """Publish what each micro-batch of requests asks for, in one run over just those businesses.
 
     A request gets the audience of the moment at which it is handled, however long ago it was made. A campaign that
-    fails is noted with the requests for it, and the stream goes on.
+    fails is noted with the requests for it, and the stream goes on. Customer rows that cannot become targets go to
+    ``unserved_rows/<batch>``.
     """
     outcomes = request_outcomes(workspace)
 
@@ -54,7 +56,8 @@ def serve_requests(
         asked = {name for (name,) in scopes.select("campaign_type").distinct().collect()}
         try:
             if asked:
-                Publisher.for_scopes(workspace, scopes, now).publish_all([it for it in campaigns if it.name in asked])
+                publisher = replace(Publisher.for_scopes(workspace, scopes, now), set_aside=f"unserved_rows/{batch_id}")
+                publisher.publish_all([campaign for campaign in campaigns if campaign.name in asked])
         except CampaignsFailed as failure:
             errors = {"all": str(failure), **{name: error_summary(error) for name, error in failure.errors.items()}}
         error = F.when(F.col("outcome") == "ok", by_campaign(errors).cast("string"))
