@@ -11,6 +11,7 @@ from os import PathLike, fspath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from washline.llm.fingerprints import fingerprint_documents
 from washline.llm.frames import SPACE
 from washline.llm.html_text import extract_text
 from washline.llm.licenses import scan_licenses
@@ -82,6 +83,11 @@ def scan_licenses_job(spark: SparkSession, data: str | PathLike) -> DataFrame:
     )
 
 
+def fingerprint_documents_job(spark: SparkSession, data: str | PathLike) -> DataFrame:
+    """Give each document a sketch by which its overlap with any other can be estimated later, without the texts."""
+    return fingerprint_documents(read_table(spark, data)).select("doc_id", "sketch", "n_shingles")
+
+
 def extract_text_job(spark: SparkSession, data: str | PathLike) -> DataFrame:
     """Turn each of the web ``pages`` into its title and its visible text."""
     extracted = extract_text(read_table(spark, data, "pages"))
