@@ -1,5 +1,7 @@
 """What the history makes of change events, and the batch jobs that add to it and rewrite it."""
 
+import shutil
+
 import pytest
 
 from tests.compare import assert_same, bag, rows, run_sql, saved, values
@@ -97,6 +99,8 @@ def test_compaction_absorbs_streamed_files_while_the_stream_goes_on(spark, shop,
         ] == [f"batch={number - 1}"]
         compacted = rows(jobs.compact_history_job(spark, shop, out_dir=out), "customer_id", "n_copies")
         assert compacted == [("0", 1), ("1", 2), ("2", 2), ("3", 2)][: number + 1]
+        # As a retention rule may do with a batch once it is absorbed.
+        shutil.rmtree(f"{out}/history/streamed/batch={number - 1}")
     assert values(history.read(), "customer_id") == ["0", "1", "2", "3"]
     assert not any("/streamed/" in file for file in history.read().inputFiles())
 

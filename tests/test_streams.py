@@ -181,16 +181,16 @@ def test_folding_an_upsert_table_changes_no_row(spark, settings, out, newest_by,
         table.write(spark.sql(f"VALUES {changes} AS changes(key, version, deleted)"), batch_id)
     assert rows(table.read()) == expected
     assert rows(table.read(before=2)) == [(1, 5)]
-    assert rows(table.log.batches.read(2, 2).where("NOT deleted"), "key", "version") == [(1, 5), (3, 1)]
+    assert rows(table.log.batches.read_batches(2, 2).where("NOT deleted"), "key", "version") == [(1, 5), (3, 1)]
 
 
 def test_the_last_of_many_batches_is_found_in_a_few_steps(spark, out):
     log = BatchLog(Table(Folder(spark, out), struct(key=LONG)))
+    Path(out, "_commits").mkdir(parents=True)
     for batch_id in range(1440):
         if batch_id < 10:
             assert log.last() == batch_id - 1
-        Path(out, f"batch={batch_id}").mkdir(parents=True)
-        Path(out, f"batch={batch_id}/_COMMITTED").touch()
+        Path(out, f"_commits/{batch_id}").touch()
     with calls_of(Folder, "_resolve") as lookups:
         assert log.last() == 1439
     assert len(lookups) < 25
@@ -203,7 +203,7 @@ def test_the_work_of_a_small_batch_does_not_grow_with_earlier_batches(spark, out
     for batch_id in range(1, 10):
         with calls_of(Folder, "_resolve") as lookups, calls_of(Table, "read_folders") as reads:
             table.write(table.read(batch_id, one_key).selectExpr("key", "version + 1 AS version"), batch_id)
-        assert all(f"{out}/batch=" in folder.path for (folder,) in lookups)
+        assert not {out, f"{out}/_commits"} & {folder.path for (folder,) in lookups}
         written = list(Path(out, f"batch={batch_id}").glob("*/part-*"))
         work.append((len(lookups), sum(len(folders) for _, folders in reads), len(written)))
     assert max(work[5:]) == max(work[:4]) and {files for _, _, files in work} == {1}

@@ -17,13 +17,15 @@ from washline.sources.tables import Table
 # The batch number under which a table may be filled before its stream starts.
 INITIAL_BATCH = -1
 
-_COMMITTED, _NOTE = "_COMMITTED", "_note.json"
-
 
 class BatchLog:
-    """Lays ``table`` out in a folder per ``batch``. Batches are numbered without gaps, so they need no listing."""
+    """Lays ``table`` out in a folder per ``batch``. Batches are numbered without gaps, so they need no listing.
+
+    Which batches count is recorded apart from them, in ``_commits``, so that those no longer needed may be expired.
+    """
 
     def __init__(self, table: Table) -> None:
+        self._commits = table.folder / "_commits"
         partition_by = ["batch", *table.partition_by]
         self._table = replace(
             table, schema=struct(table.schema, batch=LONG), partition_by=partition_by, gather=bool(table.partition_by)
@@ -33,23 +35,30 @@ class BatchLog:
         """Write and commit a batch, along with what ``note`` then gives. A committed one stays as it is."""
         if not self.has(batch_id):
             self._table.replace_partitions(rows.withColumn("batch", F.lit(batch_id)))
+            # A batch without rows gets a folder too, so that readers need not ask which have one.
+            self.folder_of(batch_id).make()
             if note:
-                (self.folder_of(batch_id) / _NOTE).write_bytes(json.dumps(note()).encode())
-            self.folder_of(batch_id).mark(_COMMITTED)
+                (self._commits / f"{batch_id}.json").write_bytes(json.dumps(note()).encode())
+            self._commits.mark(str(batch_id))
+
+    def read(self) -> DataFrame:
+        """The rows of all committed batches that have not been expired."""
+        last = self.last()
+        return self.read_folders(self.folder_of(it) for it in self._table.folder.numbered("batch=") if it <= last)
 
-    def read(self, first: int = 0, last: int | None = None) -> DataFrame:
-        """The rows of the batches from ``first`` through ``last``, or through the last that is committed."""
-        return self.read_folders(map(self.folder_of, range(first, (self.last() if last is None else last) + 1)))
+    def read_batches(self, first: int, last: int) -> DataFrame:
+        """The rows of the batches from ``first`` through ``last``, without listing any others."""
+        return self.read_folders(map(self.folder_of, range(first, last + 1)))
 
     def read_folders(self, folders: Iterable[Folder]) -> DataFrame:
         return self._table.read_folders(list(folders))
 
     def has(self, batch_id: int) -> bool:
-        return self.folder_of(batch_id).is_marked(_COMMITTED)
+        return self._commits.is_marked(str(batch_id))
 
     def note(self, batch_id: int) -> Any:
         """What a batch was committed with; ``None`` if there is no such batch."""
-        return json.loads((self.folder_of(batch_id) / _NOTE).read_bytes()) if self.has(batch_id) else None
+        return json.loads((self._commits / f"{batch_id}.json").read_bytes()) if self.has(batch_id) else None
 
     def last(self) -> int:
         """The last committed batch, found by doubling and halving; ``INITIAL_BATCH`` before the first."""

@@ -69,6 +69,10 @@ class Folder:
         matches = (re.fullmatch(rf"{re.escape(prefix)}(-?[0-9]+)", name) for name in self.names())
         return sorted(int(match[1]) for match in matches if match)
 
+    def make(self) -> None:
+        file_system, path = self._resolve()
+        file_system.mkdirs(path)
+
     def mark(self, marker: str) -> None:
         """Leave an empty file to record that a step is complete. Spark skips names that start with ``_``."""
         (self / marker).write_bytes(b"")
@@ -104,8 +108,8 @@ class Folder:
     def temporary(self, prefix: str) -> OwnFolder:
         """Make a folder with a name of its own in this one, which goes when the application ends."""
         folder = self.claim(f"{prefix}-{uuid.uuid4().hex}")
+        folder.make()
         file_system, path = folder._resolve()
-        file_system.mkdirs(path)
         file_system.deleteOnExit(path)
         return folder
 

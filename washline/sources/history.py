@@ -51,7 +51,7 @@ class HistoryTable:
         """Add rows with an ``event_id`` to the stored part. Returns them as saved, so they may be derived from it."""
         backfill = self._backfills.last() + 1
         self._backfills.write(rows, backfill)
-        added = self._backfills.read(backfill, backfill).drop("batch")
+        added = self._backfills.read_batches(backfill, backfill).drop("batch")
         self.open().append(added)
         return added
 
@@ -65,8 +65,8 @@ class HistoryTable:
         """
         if any(last > earlier[name] for name, last in self._absorbed(self._versions.latest()).items()):
             return self.read()
-        parts = (log.read(earlier[name] + 1).select(*HISTORY.names) for name, log in self._additions().items())
-        return reduce(DataFrame.unionByName, parts)
+        parts = (log.read_batches(earlier[name] + 1, log.last()) for name, log in self._additions().items())
+        return reduce(DataFrame.unionByName, parts).select(*HISTORY.names)
 
     def compact(self, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Make a new stored part by applying ``merge`` to the old one and to all batches committed so far.
@@ -101,7 +101,7 @@ class HistoryTable:
             rows = Table(version, STORED, CAMPAIGN, any_keys=True).read().fillna(1, ["n_copies"])
         for name, absorbed in self._absorbed(version).items():
             if through[name] > absorbed:
-                fresh = self.streams[name].read(absorbed + 1, through[name])
+                fresh = self.streams[name].read_batches(absorbed + 1, through[name])
                 rows = rows.unionByName(fresh.selectExpr(*HISTORY.names, "1L AS n_copies"))
         return rows
 

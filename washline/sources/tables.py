@@ -106,7 +106,7 @@ class Table:
         Spark replaces only partitions that it writes a file to. So each gets a marker, which is neither Parquet nor,
         with its leading underscore, seen by readers.
         """
-        markers = rows.select(*self.partition_by).distinct().withColumn("value", F.lit(""))
+        markers = self._with_folder_names(rows).select(*self.partition_by).distinct().withColumn("value", F.lit(""))
         writer = markers.write.partitionBy(*self.partition_by).option("mapreduce.output.basename", "_EMPTY")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(self.folder.path)
 
@@ -127,12 +127,15 @@ class Table:
         log.info("writing %s", self.folder.path)
         return self._arranged(rows).write.format("parquet").partitionBy(*self.partition_by)
 
+    def _with_folder_names(self, rows: DataFrame) -> DataFrame:
+        if not self.any_keys:
+            return rows
+        is_odd = any_of(~F.col(name).rlike(_FOLDER_NAME) for name in self._text_keys)
+        names = {name: _folder_name(F.col(name)) for name in self._text_keys}
+        return rows.withColumns({"verbatim": F.when(is_odd, F.struct(*self._text_keys)), **names})
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        rows = rows.selectExpr(*map(quoted, self.schema.names))
-        if self.any_keys:
-            is_odd = any_of(~F.col(name).rlike(_FOLDER_NAME) for name in self._text_keys)
-            names = {name: _folder_name(F.col(name)) for name in self._text_keys}
-            rows = rows.withColumns({"verbatim": F.when(is_odd, F.struct(*self._text_keys)), **names})
+        rows = self._with_folder_names(rows.selectExpr(*map(quoted, self.schema.names)))
         if self.partition_by and self.gather:
             # Unlike a repartition, a rebalance splits a large folder over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)

@@ -123,7 +123,7 @@ class UpsertTable:
 
     def changed_by(self, batch_id: int) -> DataFrame:
         """The rows that one batch added or changed."""
-        written = self.log.batches.read(batch_id, batch_id)
+        written = self.log.batches.read_batches(batch_id, batch_id)
         return written.where(f"written_in = {batch_id} AND NOT deleted").selectExpr(*self._columns)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
