@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from washline.functions.columns import named
 from washline.llm.frames import identity, keyed_texts, spare_name
 from washline.llm.minhash import band_keys, shingle_sets, signatures
 from washline.llm.workers import Columns, map_groups, run_bounds, with_computed
@@ -29,24 +30,29 @@ from washline.operators.components import connect
 from washline.operators.skew import broadcast_if_few, lookup
 from washline.session import stored
 
+# Up to this many blocks of outsiders, comparing the blocks costs less than first counting who holds each shingle.
+_FEW_BLOCKS = 8
+
 
 @dataclass(frozen=True)
 class Likeness:
     """Documents are linked if their sets of ``shingle_words``-word shingles overlap by ``percent`` of their union.
 
     With 40 bands of 5 bins, a pair at exactly 75% shares no bucket once in 50,000 times, and one at 80% once in eight
-    million. ``block_shingles`` bounds what a task holds of one bucket, and does not affect results.
+    million. ``block_nodes`` and ``block_shingles`` bound what a task holds of a bucket, and do not affect results.
     """
 
     shingle_words: int = 5
     percent: int = 75
     bands: int = 40
     band_bins: int = 5
+    block_nodes: int = 100
     block_shingles: int = 500_000
 
     def links(self, common, left_size, right_size):
         """Whether sets of these sizes with so many ``common`` shingles are linked. Takes columns or arrays."""
-        return 100 * common >= self.percent * (left_size + right_size - common)
+        # The union is both sizes less the common part. In this form Spark has to intersect two sets only once.
+        return (100 + self.percent) * common >= self.percent * (left_size + right_size)
 
 
 def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -82,7 +88,7 @@ def _with_leaders(docs: DataFrame, likeness: Likeness) -> DataFrame:
     signed = stored(with_computed(texts, sign, schema, F.col("text")).drop("text"))
     copies = signed.where("n_shingles > 0").groupBy("digest", "n_shingles")
     nodes = copies.agg(F.min(own).alias("leader"), F.first("buckets").alias("buckets"))
-    # These numbers differ from run to run, but are fixed once stored, and no result depends on them.
+    # These numbers follow the partitioning, but are fixed once stored, and only choose among equally good hubs.
     nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     components = _with_components(nodes.select("node", "digest", "leader"), _roots(texts, nodes, likeness))
@@ -112,64 +118,71 @@ def _with_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node")).drop("root")
 
 
+def _with_sets(numbers: DataFrame, sets: DataFrame) -> DataFrame:
+    return sets.join(broadcast_if_few(stored(numbers)), "node")
+
+
 def _star_links(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
     """Compare each bucket's members with its hub: the one with the most company, which tends to be the original."""
     hubs = members.groupBy("bucket").agg(F.max(F.struct("company", "node")).node.alias("hub"))
     pairs = lookup(members, hubs, ["bucket"]).where("node != hub").select("node", "hub").distinct()
-    compared = pairs.join(sets, "node").join(sets.selectExpr("node AS hub", "shingles AS hub_shingles"), "hub")
-    sizes = (
-        F.size(it).cast("long") for it in (F.array_intersect("shingles", "hub_shingles"), "shingles", "hub_shingles")
-    )
+    compared = _with_sets(pairs, sets).join(sets.selectExpr("node AS hub", "shingles AS hub_shingles"), "hub")
+    compared = compared.withColumn("common", F.array_intersect("shingles", "hub_shingles"))
+    sizes = (F.size(name).cast("long") for name in ("common", "shingles", "hub_shingles"))
     return stored(compared.where(likeness.links(*sizes)).select(*_edge("node", "hub")))
 
 
 def _further_links(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
     """Links between components that share a bucket.
 
-    A bucket's outsiders and its main component are each cut into blocks, and a task takes two blocks, at least one of
-    them of outsiders. Nearly every bucket has one block of either kind.
+    A pool's outsiders and its main component are each cut into blocks, and a task takes two blocks, at least one of
+    them of outsiders. Nearly every pool has one block of either kind.
     """
-    unsettled = _unsettled(members, likeness)
-    crowded = unsettled.where("outer_blocks > 1").select(*members.columns)
+    pooled = _pools(members)
+    blocked = _with_block_counts(pooled, likeness)
+    crowded = blocked.where(f"outer_blocks > {_FEW_BLOCKS}").select(*pooled.columns)
     if not crowded.isEmpty():
-        hopeful = _unsettled(_with_a_chance(crowded, sets, likeness), likeness)
-        unsettled = unsettled.where("outer_blocks = 1").unionByName(hopeful)
-    block = "IF(is_outsider, pmod(xxhash64(node), outer_blocks), outer_blocks + pmod(xxhash64(node), main_blocks))"
-    partners = "explode(sequence(0, outer_blocks + IF(is_outsider, main_blocks, 0) - 1))"
-    cells = unsettled.selectExpr("*", f"{block} AS block", f"{partners} AS partner").where("block != partner")
-    cell = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
-    loaded = cells.select(cell.alias("cell"), "node", "component", "is_outsider").join(sets, "node")
-    links = map_groups(loaded, "cell", partial(_settle, likeness=likeness), "one long, other long", at_once=64)
+        hopeful = _with_block_counts(_with_a_chance(crowded, sets, likeness), likeness)
+        blocked = blocked.where(f"outer_blocks <= {_FEW_BLOCKS}").unionByName(hopeful.where("outer_blocks > 0"))
+    block = "IF(component = pool, outer_blocks + pmod(xxhash64(node), main_blocks), pmod(xxhash64(node), outer_blocks))"
+    partners = "explode(sequence(0, outer_blocks + IF(component = pool, 0, main_blocks) - 1))"
+    cells = blocked.selectExpr("*", f"{block} AS block", f"{partners} AS partner").where("block != partner")
+    cell = F.xxhash64("pool", F.least("block", "partner"), F.greatest("block", "partner"))
+    placed = cells.select(cell.alias("cell"), "node", "component", F.expr("component != pool AS is_outsider"))
+    settle = partial(_settle, likeness=likeness)
+    links = map_groups(_with_sets(placed, sets), "cell", settle, "one long, other long", at_once=64)
     return links.select(*_edge("one", "other")).distinct()
 
 
-def _unsettled(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """The members of the buckets that span several components. Of buckets with the same members, one is enough."""
-    parts = members.groupBy("bucket", "component").agg(
-        F.sum("n_shingles").alias("load"), F.bit_xor(F.xxhash64("node")).alias("roster")
-    )
-    buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("load", "component")).alias("main"), F.sum("load").alias("load"), F.bit_xor("roster").alias("roster")
-    )
-    distinct = buckets.where("load > main.load").groupBy("roster", "main", "load").agg(F.min("bucket").alias("bucket"))
-    blocks = distinct.selectExpr(
-        "bucket",
-        "main.component AS main",
-        f"ceil((load - main.load) / {likeness.block_shingles}) AS outer_blocks",
-        f"ceil(main.load / {likeness.block_shingles}) AS main_blocks",
-    )
-    return stored(members.join(blocks, "bucket").withColumn("is_outsider", F.expr("component != main")))
+def _pools(members: DataFrame) -> DataFrame:
+    """The members of the buckets that span several components, by their bucket's largest component, the ``pool``.
+
+    A large group fills a bucket in every band. Pooled, its members travel once and not once per band.
+    """
+    parts = members.groupBy("bucket", "component").count()
+    buckets = parts.groupBy("bucket").agg(*named(pool="max(struct(count, component)).component", n_parts="count(*)"))
+    unsettled = lookup(members, buckets.where("n_parts > 1"), ["bucket"])
+    return stored(unsettled.select("pool", "node", "component", "n_shingles").distinct())
+
+
+def _with_block_counts(pooled: DataFrame, likeness: Likeness) -> DataFrame:
+    def blocks(which: str) -> str:
+        by_shingles = f"sum(IF({which}, n_shingles, 0)) / {likeness.block_shingles}"
+        return f"ceil(greatest(count_if({which}) / {likeness.block_nodes}, {by_shingles}))"
+
+    counts = named(outer_blocks=blocks("component != pool"), main_blocks=f"greatest({blocks('component = pool')}, 1)")
+    return stored(lookup(pooled, pooled.groupBy("pool").agg(*counts), ["pool"]))
 
 
-def _with_a_chance(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """The members that have enough shingles in common with all other components of their bucket taken together.
+def _with_a_chance(pooled: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members that have enough shingles in common with all other components of their pool taken together.
 
     No others can have a link there. This clears, in linear time, the huge buckets of texts that share only a template.
     """
-    held = members.join(sets, "node").select(*members.columns, F.explode("shingles").alias("shingle"))
-    holders = held.groupBy("bucket", "shingle").agg((F.min("component") < F.max("component")).alias("is_shared"))
-    shared = lookup(held, holders.where("is_shared"), ["bucket", "shingle"]).groupBy(*members.columns).count()
-    return shared.where(likeness.links(F.col("count"), F.col("n_shingles"), F.col("count"))).drop("count")
+    held = _with_sets(pooled, sets).select(*pooled.columns, F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("pool", "shingle").agg(*named(is_shared="min(component) < max(component)"))
+    shared = lookup(held, holders.where("is_shared"), ["pool", "shingle"]).groupBy(*pooled.columns).count()
+    return stored(shared.where(likeness.links(F.col("count"), F.col("n_shingles"), F.col("count"))).drop("count"))
 
 
 def _edge(one: str, other: str) -> tuple[Column, Column]:
