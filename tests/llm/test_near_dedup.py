@@ -1,6 +1,7 @@
 """MinHash finds the components that comparing all pairs finds."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -72,11 +73,13 @@ def test_signatures_agree_as_often_as_the_sets_do_however_many_bins_are_empty(wo
     assert values.all() and np.mean(values[0::2] == values[1::2]) == pytest.approx(0.5, abs=0.02)
 
 
-def test_odd_rows(spark):
+def test_odd_rows_are_thinned_in_one_shuffle_of_the_texts(spark, settings, capsys):
     docs = frame(spark, odd_rows())
     found = group_near_duplicates(docs).collect()
     assert len(found) == len(odd_rows())
     assert [(row.doc_id, row.component_id) for row in found if not row.kept] == [(7, 6)]
-    assert Counter(
-        map(tuple, drop_near_duplicates(docs).collect())
-    ) == Counter({row for row in odd_rows() if row[0] != 7})
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        thinned = drop_near_duplicates(docs)
+        thinned.explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*text#", capsys.readouterr().out)) == 1
+    assert Counter(map(tuple, thinned.collect())) == Counter({row for row in odd_rows() if row[0] != 7})

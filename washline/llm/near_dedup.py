@@ -69,16 +69,18 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Keep exactly one row of each component, with all its columns: one with the least id, also if rows repeat."""
-    slot = spare_name(docs)
+    keyed, slots = docs, []
+    for value in identity().values():
+        slots.append(spare_name(keyed))
+        keyed = keyed.withColumn(slots[-1], value)
     leaders = _with_leaders(docs, likeness).where("leader.key = key AND leader.id = id")
-    leaders = stored(leaders.select(F.struct("key", "id").alias(slot)).distinct())
-    keyed = docs.withColumn(slot, F.struct(*(value.alias(name) for name, value in identity().items())))
-    others = F.to_json(F.struct("*").dropFields("text"))
+    leaders = stored(leaders.select(*identity()).distinct()).toDF(*slots)
+
+    # The window that thins out repeated rows and the join go by the same two columns, and so share one shuffle.
     rank = spare_name(keyed)
-    ranked = keyed.withColumn(rank, others).withColumn(
-        rank, F.row_number().over(Window.partitionBy(slot).orderBy(rank))
-    )
-    return ranked.where(F.col(rank) == 1).join(leaders, slot, "left_semi").drop(slot, rank)
+    by_other_columns = keyed.withColumn(rank, F.to_json(F.struct("*").dropFields("text")))
+    ranked = by_other_columns.withColumn(rank, F.row_number().over(Window.partitionBy(*slots).orderBy(rank)))
+    return ranked.where(F.col(rank) == 1).join(leaders, slots).drop(*slots, rank)
 
 
 def _with_leaders(docs: DataFrame, likeness: Likeness) -> DataFrame:
