@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Sequence
 from functools import lru_cache
@@ -51,7 +52,7 @@ class WordEncoder:
     are found by their 64-bit hash in a table of fixed size, which points into a pool of ids.
     """
 
-    def __init__(self, tokenizer: Tokenizer, slot_bits: int = 22) -> None:
+    def __init__(self, tokenizer: Tokenizer, slot_bits: int = 21) -> None:
         self._tokenizer = tokenizer
         self._added = [token.content.encode().lower() for token in tokenizer.get_added_tokens_decoder().values()]
         self._shift = np.uint64(64 - slot_bits)
@@ -74,9 +75,8 @@ class WordEncoder:
         counts = entries["count"].astype(np.int64)
         before_word = np.concatenate([[0], np.cumsum(counts)])[unit_bounds]
         closes = _among(b".!?")[last] | _among(b"\r\n")[following]
-        return Tokens(
-            self._pool[ranges(entries["start"], counts)], before_word[words.first[1:]], before_word[1:][closes]
-        )
+        ids = self._pool[ranges(entries["start"], counts)]
+        return Tokens(ids, before_word[words.first[1:]], before_word[1:][closes])
 
     def _folded(self, text: bytes) -> bytes:
         """In lower case, unless that could make or spoil one of the added tokens, which are matched as written."""
@@ -114,6 +114,8 @@ class WordEncoder:
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> TextEncoder | WordEncoder:
     """The quickest encoder that suits the tokenizer in a JSON text. A worker keeps it from task to task."""
+    # A task has one core. The tokenizer would start a thread, with a cache of its own, for every core of the machine.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
