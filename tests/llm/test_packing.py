@@ -8,11 +8,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.compare import bag
 from tests.llm.corpus import frame, odd_rows, prose, with_clashing_columns
 from washline.llm.jobs import VOCABULARY, pack_documents_job
+from washline.llm.ordering import deal_in_order
 from washline.llm.packing import Packing, assemble_sequences, best_cuts, pack_documents
 from washline.llm.tokenizing import TextEncoder, WordEncoder, encoder_for
 
@@ -117,5 +119,32 @@ def test_the_result_does_not_depend_on_partitioning(spark, vocabulary):
     assert bag(one) == bag(other) and one.select("sequence_id").distinct().count() > 5
 
 
+def crowded_rows():
+    """A third of the rows are equal, and a third have different texts but no id."""
+    rows = [(number, prose(number, 10)) for number in range(200)]
+    return rows + [rows[100]] * 200 + [(None, prose(number, 10)) for number in range(200, 400)]
+
+
+def test_no_task_gets_all_rows_of_a_crowded_id(spark):
+    dealt = deal_in_order(frame(spark, crowded_rows()), 1000).withColumn("task", F.spark_partition_id())
+    loads = [load for _, load in dealt.groupBy("task").sum("n_copies").collect()]
+    assert sum(loads) == 600 and max(loads) < 100
+
+
+def test_crowded_ids_are_packed_whole_and_in_order_with_every_copy_numbered(spark, vocabulary, tokenizer):
+    docs, packing = frame(spark, crowded_rows()), Packing(window=100, block_bytes=1000)
+    pieces = in_sequences(pack_documents(docs, vocabulary, packing).collect(), 100)
+    assert unpacked(pieces, 100) == Counter((doc_id, ids_of(tokenizer, text)) for doc_id, text in crowded_rows())
+    assert [doc_id for doc_id, _ in groupby(piece.doc_id for piece in pieces)] == [*range(200), None]
+    for doc_id, n_rows in [(100, 201), (None, 200)]:
+        assert {piece["copy"] for piece in pieces if piece.doc_id == doc_id} == set(range(n_rows))
+    assert in_sequences(pack_documents(docs.repartition(7), vocabulary, packing).collect(), 100) == pieces
+
+
+def test_a_block_of_empty_texts_ends_by_its_number_of_rows(spark, vocabulary):
+    pieces = pack_documents(frame(spark, [(number, None) for number in range(25)]), vocabulary, Packing(block_rows=10))
+    assert bag(pieces, "sequence_id", "length") == {(0, 1): 10, (1, 1): 10, (2, 1): 5}
+
+
 def test_an_empty_table_gives_no_pieces(spark, vocabulary):
     assert pack_documents(frame(spark, []), vocabulary).collect() == []

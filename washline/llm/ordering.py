@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from washline.llm.frames import LAST_ID, doc_order
+from washline.functions.columns import named
+from washline.llm.frames import LAST_ID, doc_order, whole_text
 from washline.session import configure, shuffle_partitions, stored
 
 # Shards grow beyond their wanted size sooner than outnumber this, so their first ids take 2 MB at most.
@@ -33,25 +34,51 @@ def with_sum_before(rows: DataFrame, value: str, order: Sequence[str], within: S
     return summed.select(*rows.columns, F.expr("before + coalesce(_carried, 0) AS before"))
 
 
+def deal_in_order(docs: DataFrame, shard_bytes: int) -> DataFrame:
+    """Sort each ``doc_id`` and UTF-8 ``text`` into a ``shard`` of about ``shard_bytes``, which lies in one task.
+
+    The rows of a crowded id are dealt out in turn to shards of their own, so that one id may hold any share of the
+    table. Among the rows with their id, those in a shard have the numbers from ``first_copy`` on, ``copy_step`` apart.
+    A row stands for ``n_copies`` equal ones.
+    """
+    by_id = OrderedShards.of(docs, shard_bytes)
+    own_shards = (doc_id for doc_id, n_shards in by_id.crowded.items() for _ in range(n_shards))
+    shards = OrderedShards(sorted([*by_id.first_ids, *own_shards]))
+    texts = docs.select(
+        shards.number().alias("shard"), F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text")
+    )
+    placed = texts.selectExpr("*", "0 AS first_copy", "1 AS copy_step", "1L AS n_copies")
+    if by_id.crowded:
+        # No more rows than there are shards.
+        crowded = F.broadcast(docs.sparkSession.createDataFrame(list(by_id.crowded.items()), "id long, copy_step int"))
+        is_crowded = doc_order() == F.col("id")
+        placed = placed.join(crowded, is_crowded, "left_anti").unionByName(_in_turn(texts.join(crowded, is_crowded)))
+    return shards.deal(placed, "shard").sortWithinPartitions("shard", F.asc_nulls_last("doc_id"), "text")
+
+
 @dataclass(frozen=True)
 class OrderedShards:
     """Runs of consecutive ``doc_id`` values that hold about equally much text.
 
-    They follow from the rows alone, and not from a sample or from how the table is partitioned.
+    They follow from the rows alone, and not from a sample or from how the table is partitioned. ``crowded`` has the
+    ids whose rows would fill several shards, and how many. Only the last id of a shard can be among them.
     """
 
     first_ids: Sequence[int]
+    crowded: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def of(cls, docs: DataFrame, shard_bytes: int) -> OrderedShards:
         """Cut ``docs`` after every ``shard_bytes`` of text. Rows with one id stay together."""
         configure(docs.sparkSession)
         size = F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)) + 1
-        sizes = docs.select(doc_order().alias("id"), size.alias("size")).groupBy("id").agg(F.sum("size").alias("size"))
-        placed = with_sum_before(sizes, "size", ["id"])
-        total = placed.agg(F.sum("size")).first()[0] or 0
-        shard = F.expr(f"before DIV {max(shard_bytes, total // MAX_SHARDS + 1)}")
-        return cls(sorted(row[1] for row in placed.groupBy(shard).agg(F.min("id")).collect()) or [LAST_ID])
+        by_id = docs.select(doc_order().alias("id"), size.alias("size")).groupBy("id")
+        placed = with_sum_before(by_id.agg(*named(size="sum(size)", n_rows="count(*)")), "size", ["id"])
+        wanted = max(shard_bytes, (placed.agg(F.sum("size")).first()[0] or 0) // MAX_SHARDS + 1)
+        ends = named(first_id="min(id)", last_id="max(id)", n_shards=f"max(least(n_rows, size DIV {wanted}))")
+        shards = placed.groupBy(F.expr(f"before DIV {wanted}")).agg(*ends).collect()
+        crowded = {shard.last_id: shard.n_shards for shard in shards if shard.n_shards > 1}
+        return cls(sorted(shard.first_id for shard in shards) or [LAST_ID], crowded)
 
     def __len__(self) -> int:
         return len(self.first_ids)
@@ -72,6 +99,21 @@ class OrderedShards:
         return rows.repartitionById(min(len(self), shuffle_partitions(rows.sparkSession)), shard)
 
 
+def _in_turn(crowded: DataFrame) -> DataFrame:
+    """Deal an id's rows out to the ``copy_step`` shards that end with ``shard``. Equal rows travel as one."""
+    distinct = crowded.groupBy("shard", "doc_id", "text", "copy_step").count().withColumn("draw", F.xxhash64("text"))
+    numbered = with_sum_before(distinct, "count", ["draw", "doc_id"], within=["shard"])
+    turns = numbered.selectExpr("*", "explode(sequence(0, least(count, copy_step) - 1)) AS turn")
+    return turns.withColumn("first_copy", F.expr("int((before + turn) % copy_step)")).selectExpr(
+        "shard - copy_step + 1 + first_copy AS shard",
+        "doc_id",
+        "text",
+        "first_copy",
+        "copy_step",
+        "(count - turn - 1) DIV copy_step + 1 AS n_copies",
+    )
+
+
 def _sum_before(value: str, within: Sequence[str], order: Sequence[str]) -> Column:
     upto = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum(value).over(upto) - F.col(value)

@@ -10,7 +10,7 @@ from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import count, groupby
 from operator import itemgetter
 from os import PathLike
 from pathlib import Path
@@ -21,8 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from washline.llm.frames import whole_text
-from washline.llm.ordering import OrderedShards
+from washline.llm.ordering import deal_in_order
 from washline.llm.tokenizing import TextEncoder, Tokens, WordEncoder, encoder_for
 from washline.llm.words import ranges
 from washline.llm.workers import Columns, map_partitions, slices
@@ -31,8 +30,9 @@ PIECES = (
     "doc_id long, copy long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 )
 
-# A block's documents: how many rows with the same id came before, the id, and the text.
-_Block = list[tuple[int, int | None, bytes]]
+# A row's number among those with its id, the id, and the text.
+_Document = tuple[int, int | None, bytes]
+_Block = list[_Document]
 
 
 @dataclass(frozen=True)
@@ -40,8 +40,8 @@ class Packing:
     """The shape of the sequences, and what a cut costs, in tokens of padding that one would accept to avoid it.
 
     A cut between documents is free. Inside a sentence there is a place to cut after every ``stride`` tokens, so that
-    any text fits. The cuts are the best possible within each block of about ``block_bytes`` of text, and a block
-    starts a new sequence.
+    any text fits. The cuts are the best possible within each block of about ``block_bytes`` of text, or of
+    ``block_rows`` documents where they are very short, and a block starts a new sequence.
     """
 
     window: int = 4096
@@ -50,10 +50,13 @@ class Packing:
     mid_sentence_penalty: int = 128
     stride: int = 64
     block_bytes: int = 8 << 20
+    block_rows: int = 100_000
 
     def __post_init__(self) -> None:
         if not 0 < self.stride <= self.window:
             raise ValueError("stride must be positive and no larger than the window")
+        if min(self.block_bytes, self.block_rows) < 1:
+            raise ValueError("block_bytes and block_rows must be positive")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str | PathLike, packing: Packing = Packing()) -> DataFrame:
@@ -64,18 +67,15 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | PathLike, packing: Pac
     unsigned 32-bit numbers. Sequence ids rise with the order but leave gaps. Every document ends with
     ``packing.end_id``, which is all that a null or empty text gives. Other columns are ignored.
 
-    Rows that share an id, as the repeats of a mixture do, are all packed. ``copy`` numbers them from 0 in the order of
-    their texts, and each round of copies follows the previous one in its block, so that a text does not stand next
-    to itself. The result does not depend on how ``docs`` is partitioned.
+    Rows that share an id, as the repeats of a mixture do, are all packed. ``copy`` numbers them from 0, and each round
+    of copies follows the previous one in its block, so that a text does not stand next to itself. An id whose rows fill
+    several blocks, which may be null, is spread over tasks. The result does not depend on how ``docs`` is partitioned.
 
-    The texts are shuffled once and tokenized once. ``tokenizer_file`` is read where the job is submitted.
+    The texts are tokenized once and, but for those of such an id, shuffled once. ``tokenizer_file`` is read where the
+    job is submitted.
     """
-    shards = OrderedShards.of(docs, packing.block_bytes)
+    in_order = deal_in_order(docs, packing.block_bytes)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    texts = docs.select(
-        shards.number().alias("shard"), F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text")
-    )
-    in_order = shards.deal(texts, "shard").sortWithinPartitions("shard", F.asc_nulls_last("doc_id"), "text")
     return map_partitions(in_order, partial(_pack_shards, definition=definition, packing=packing), PIECES)
 
 
@@ -121,24 +121,29 @@ def best_cuts(places: Sequence[int], penalties: Sequence[int], window: int) -> l
 
 
 def _pack_shards(batches: Iterable[pa.RecordBatch], definition: Broadcast, packing: Packing) -> Iterator[Columns]:
-    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-    for shard, members in groupby(rows, itemgetter(0)):
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for shard, members in groupby(rows, itemgetter("shard")):
         next_sequence = shard << 32
-        for block in _blocks(members, packing.block_bytes):
+        for block in _blocks(_documents(members), packing):
             pieces = _pack_block(sorted(block, key=itemgetter(0)), encoder_for(definition.value), packing)
             yield {**pieces, "sequence_id": pieces["sequence_id"] + next_sequence}
             next_sequence += int(pieces["sequence_id"][-1]) + 1
 
 
-def _blocks(rows: Iterable[tuple], block_bytes: int) -> Iterator[_Block]:
+def _documents(shard: Iterable[dict]) -> Iterator[_Document]:
+    for (doc_id, first_copy, copy_step), rows in groupby(shard, itemgetter("doc_id", "first_copy", "copy_step")):
+        texts = (row["text"] for row in rows for _ in range(row["n_copies"]))
+        yield from ((copy, doc_id, text) for copy, text in zip(count(first_copy, copy_step), texts))
+
+
+def _blocks(documents: Iterable[_Document], packing: Packing) -> Iterator[_Block]:
     block, size = [], 0
-    for doc_id, copies in groupby(rows, itemgetter(1)):
-        for copy, (_, _, text) in enumerate(copies):
-            if size >= block_bytes:
-                yield block
-                block, size = [], 0
-            block.append((copy, doc_id, text))
-            size += len(text) + 1
+    for copy, doc_id, text in documents:
+        if size >= packing.block_bytes or len(block) >= packing.block_rows:
+            yield block
+            block, size = [], 0
+        block.append((copy, doc_id, text))
+        size += len(text) + 1
     yield block
 
 
