@@ -8,6 +8,7 @@ import pytest
 
 from tests.messy import write_messy_tables
 from tests.tables import Shop
+from washline.catalog import jobs
 from washline.session import build_session, changed_settings
 
 
@@ -45,6 +46,12 @@ def shop(tmp_path):
     return Shop(tmp_path / "data")
 
 
+@pytest.fixture
+def run(spark, shop):
+    """Run a job, by its name, on the test's tables."""
+    return lambda name: jobs()[name](spark, shop)
+
+
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")

@@ -7,12 +7,6 @@ import pytest
 
 from tests.compare import rows, values
 from tests.tables import OTHER_SHOP, at, cpf_of, customer, document, draw, event, logged, sale, tenant
-from washline.catalog import jobs
-
-
-@pytest.fixture
-def run(spark, shop):
-    return lambda name: jobs()[name](spark, shop)
 
 
 def test_a_purchase_answers_a_send_for_exactly_168_hours(shop, run):
@@ -189,3 +183,31 @@ def test_lift_takes_the_first_of_repeated_draws_and_rounds_half_a_cent_away_from
         ("loyalty", 1, 2, 0, 0.5, -0.5, pytest.approx(0.125**0.5), Decimal("-0.01")),
         ("welcome", 1, 0, 1, None, None, None, None),
     ]
+
+
+def test_a_new_customer_returns_from_day_1_through_day_30_and_repeats_on_another_day(shop, run):
+    bought = [(1, "01-01"), (1, "01-02"), (1, "01-02"), (2, "01-02"), (2, "01-31"), (3, "02-01")]
+    shop.add(
+        shop_customers=[customer(number, registered="2025-01-01 03:00") for number in (1, 2, 3)],
+        shop_sales=[sale(number, f"2025-{day} 12:00") for number, day in bought],
+        message_history=[logged(number, "welcome", "2025-01-02 09:30") for number in (1, 1, 2)],
+    )
+    counts = "n_customers", "n_returned", "n_repeated"
+    assert rows(run("welcome_activation"), "registration_month", "welcomed", *counts) == [
+        (date(2025, 1, 1), False, 1, 0, 0),
+        (date(2025, 1, 1), True, 2, 2, 1),
+    ]
+
+
+def test_a_wait_that_today_cuts_off_is_at_risk_but_no_return(shop, run):
+    # Waits of 2 and 10 days end in a return, and two more of the same lengths are cut off.
+    bought = [(1, 1), (1, 1), (1, 3), (1, 13), (2, 5), (2, 16)]
+    shop.add(shop_sales=[sale(number, f"2025-03-{day:02} 12:00") for number, day in bought])
+    curve = rows(run("time_to_return"), "idle_days", "n_at_risk", "n_returned", "still_away")
+    assert curve == [(2, 4, 1, 0.75), (10, 2, 1, 0.375)]
+
+
+def test_the_usual_hour_is_that_of_most_days_and_not_of_most_purchases(shop, run):
+    # Late on a Monday and on a Wednesday, and three times at noon on the Tuesday between.
+    shop.add(shop_sales=[sale(1, when) for when in ["2025-03-04 02:30", "2025-03-06 02:10", *["2025-03-04 15:00"] * 3]])
+    assert rows(run("best_send_time"), "n_days", "best_weekday", "best_hour") == [(3, 1, 23)]
