@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_same, bag, rows, saved, values
+from tests.faults import Stopped, calls_of, stop_at
 from tests.tables import OTHER_SHOP, SHOP, customer, document, event, logged, sale, tenant
 from washline import session
 from washline.plans.publishing import birthday_campaign_job
@@ -13,6 +14,7 @@ from washline.plans.storage import import_customer_exports_job
 from washline.quality.customers import dedupe_customers_job, normalize_phones_job
 from washline.quality.sales import validate_sales_job
 from washline.schemas import FLAG, LONG, SALES, struct
+from washline.sources.batches import BatchLog
 from washline.sources.businesses import BUSINESS_TABLES, store_by_business
 from washline.sources.change_events import parse_change_events
 from washline.sources.exports import with_business_exports
@@ -185,6 +187,18 @@ def test_an_append_does_not_pick_up_what_a_killed_one_left(spark, out):
     assert rows(table.read()) == [(0,), (1,)]
 
 
+def test_only_a_batch_that_stopped_before_its_commit_is_replaced(spark, out):
+    numbers = spark.range(4).selectExpr("id", "id % 2 AS part")
+    log = BatchLog(Table(Folder(spark, out), numbers.schema, ["part"]))
+    with calls_of(Table, "replace_partitions") as replacements:
+        log.write(numbers, 0)
+        with stop_at(Table, "append", afterwards=True), pytest.raises(Stopped):
+            log.write(numbers, 1)
+        assert log.read().count() == 4 and not replacements
+        log.write(numbers, 1)
+    assert log.read().count() == 8 and len(replacements) == 1
+
+
 def test_a_folder_lists_entries_of_any_name(spark, tmp_path):
     folder, names = tmp_path / "a, b", [",", "k=%2F {x}", "v1"]
     assert Folder(spark, str(folder)).names() == []

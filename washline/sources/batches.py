@@ -34,7 +34,9 @@ class BatchLog:
     def write(self, rows: DataFrame, batch_id: int, note: Callable[[], Any] | None = None) -> None:
         """Write and commit a batch, along with what ``note`` then gives. A committed one stays as it is."""
         if not self.has(batch_id):
-            self._table.replace_partitions(rows.withColumn("batch", F.lit(batch_id)))
+            # Replacing moves every partition once more, which only a batch that was stopped halfway needs.
+            write = self._table.replace_partitions if self.folder_of(batch_id).exists() else self._table.append
+            write(rows.withColumn("batch", F.lit(batch_id)))
             # A batch without rows gets a folder too, so that readers need not ask which have one.
             self.folder_of(batch_id).make()
             if note:
