@@ -55,4 +55,4 @@ def test_odd_and_empty_tables(spark, tmp_path, out, tokenizers, rows):
 def test_a_job_runs_from_the_command_line(spark, tmp_path, out):
     corpus(spark, tmp_path, [(1, f"token={CREDENTIAL}")])
     main(["scan_secrets", "--data", str(tmp_path), "--save", out])
-    assert values(spark.read.parquet(out), "spans") == ["assign:6:46,hex:6:46"]
+    assert values(spark.read.parquet(out), "spans") == ["assign:0:46,hex:6:46"]

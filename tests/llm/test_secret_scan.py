@@ -62,7 +62,7 @@ def by_pattern(text):
         [("assign", assign, 12), ("access", "(AKIA[A-Z0-9]+)", 18), ("hex", "([0-9a-f]+)", 16)]
     ):
         spans += [
-            (it.start(1), rank, f"{kind}:{it.start(1)}:{it.end(1)}")
+            (it.start(), rank, f"{kind}:{it.start()}:{it.end()}")
             for it in re.finditer(pattern, text) if len(it[1]) >= least
         ]
     return [span for _, _, span in sorted(spans)]
@@ -116,6 +116,30 @@ def test_the_sample_agrees_with_the_patterns(spark, sample, sample_rows):
         assert row.n_assign + row.n_access + row.n_hex == len(spans) and set(spans) <= set(row.spans.split(","))
 
 
+def test_an_assign_span_is_its_whole_match(spark, tmp_path):
+    # Made up for the test: each text, its counts of the three patterns, and its spans.
+    cases = [
+        ('🙂 Password = "abcdefghijkl"', (1, 0, 0), "assign:2:26"),
+        ("token=abcdefghijk", (0, 0, 0), ""),
+        (f"secret: AKIA{'B2' * 7}", (1, 1, 0), "assign:0:26,access:8:26"),
+        (f"{'0' * 15}apikey={'ab12' * 4}", (1, 0, 2), "hex:0:16,assign:15:38,hex:22:38"),
+        (None, (0, 0, 0), ""),
+    ]
+    docs = frame(spark, enumerate(text for text, _, _ in cases))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = scan_secrets_job(spark, tmp_path).orderBy("doc_id").collect()
+    for row, (_, counts, spans) in zip(found, cases, strict=True):
+        assert ((row.n_assign, row.n_access, row.n_hex), row.spans) == (counts, spans)
+        assert row.base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
+
+
+def test_redaction_spares_a_name_unless_it_is_part_of_another_secret(spark):
+    # Made up for the test.
+    docs = frame(spark, [(1, "token='n0t-r3al-at-all'"), (2, "pwd='token=n0t-r3al-at-all'")])
+    found = redact_secrets(docs).orderBy("doc_id").collect()
+    assert [(row.text, row.n_secrets) for row in found] == [("token='[SECRET]'", 1), ("pwd='[SECRET]'", 2)]
+
+
 def test_redaction_masks_overlapping_spans_once_and_leaves_nothing_to_find(spark):
     leaky = (99, f'é token = "{"ab12" * 10}" and pwd="{VALUE}".')
     redacted = redact_secrets(frame(spark, [*odd_rows(), leaky]))

@@ -54,13 +54,22 @@ _SHORTEST, _LONG = 6, 16
 
 
 class Secret(NamedTuple):
-    """A span in code points, end exclusive. ``target`` is the name that made a ``literal`` suspect."""
+    """A span in code points, end exclusive. ``target`` is the name that made a ``literal`` suspect.
+
+    A pattern's span is its whole match. That of ``assign`` opens with the name, ``value_offset`` before the value.
+    """
 
     kind: str
     start: int
     end: int
     target: str | None = None
     score: float = 1.0
+    value_offset: int = 0
+
+    @property
+    def value_span(self) -> tuple[int, int]:
+        """Where the credential itself starts and ends."""
+        return self.start + self.value_offset, self.end
 
 
 class _Value(NamedTuple):
@@ -75,15 +84,15 @@ def scan_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Add ``secrets``, the list of each text's :class:`Secret` spans, by start and then in the order of ``KINDS``.
 
     Matches of the patterns are always reported, and may overlap those of another kind. A literal is reported if it
-    scores at least ``min_score`` and no pattern gave the same span. A null or empty text has none. Each row is scanned
+    scores at least ``min_score`` and no pattern gave the same value. A null or empty text has none. Each row is scanned
     on its own and nothing is shuffled, so repeated rows get equal results.
     """
-    schema = "secrets array<struct<kind: string, start: long, end: long, target: string, score: double>>"
-    return with_computed(docs, partial(_scan, min_score=min_score), schema, whole_text())
+    fields = "kind: string, start: long, end: long, target: string, score: double, value_offset: long"
+    return with_computed(docs, partial(_scan, min_score=min_score), f"secrets array<struct<{fields}>>", whole_text())
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", min_score: float = MIN_SCORE) -> DataFrame:
-    """Put ``mask`` in ``text`` for each run of overlapping spans that :func:`scan_secrets` finds; add ``n_secrets``.
+    """Put ``mask`` in ``text`` for each run of overlapping values that :func:`scan_secrets` finds; add ``n_secrets``.
 
     Every row stays. A null text becomes an empty one.
     """
@@ -94,16 +103,16 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", min_score: float = M
 def find_secrets(text: str, min_score: float = MIN_SCORE) -> list[Secret]:
     """The secrets of one text."""
     found = [
-        Secret(kind, *match.span(group))
+        Secret(kind, *match.span(), value_offset=match.start(group) - match.start())
         for kind, (pattern, group, shortest) in PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[group]) >= shortest
     ]
     if any(mark in text for mark in _SYNTAX):
-        spans = {(secret.start, secret.end) for secret in found}
+        spans = {secret.value_span for secret in found}
         for secret in sorted(_scored_literals(text), key=lambda secret: -secret.score):
-            if secret.score >= min_score and (secret.start, secret.end) not in spans:
-                spans.add((secret.start, secret.end))
+            if secret.score >= min_score and secret.value_span not in spans:
+                spans.add(secret.value_span)
                 found.append(secret)
     return sorted(found, key=lambda secret: (secret.start, KINDS.index(secret.kind), secret.end))
 
@@ -151,10 +160,10 @@ def _redact(texts: Sequence[bytes], mask: str, min_score: float) -> Columns:
     redacted, counts = [], []
     for text in map(bytes.decode, texts):
         secrets, kept, done = find_secrets(text, min_score), [], 0
-        for secret in secrets:
-            if secret.start >= done:
-                kept.append(text[done : secret.start])
-            done = max(done, secret.end)
+        for start, end in sorted(secret.value_span for secret in secrets):
+            if start >= done:
+                kept.append(text[done:start])
+            done = max(done, end)
         redacted.append(mask.join([*kept, text[done:]]))
         counts.append(len(secrets))
     return {"text": redacted, "n_secrets": counts}
