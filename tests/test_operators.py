@@ -87,6 +87,17 @@ def test_narrowing_keeps_every_wanted_row(spark, monkeypatch, limit, kept):
     assert values(narrow_to(table, table.where("NOT key <=> 'b'"), ["key"]), "key") == kept
 
 
+@pytest.mark.parametrize("limit, join", [(2, "BroadcastHashJoin"), (1, "SortMergeJoin")], ids=["few", "too many"])
+def test_narrowing_always_broadcasts_only_few_keys(spark, monkeypatch, settings, capsys, limit, join):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
+    table = frame(spark, "key", [("a",), ("b",), (None,), ("a",)])
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        narrowed = narrow_to(table, table.where("NOT key <=> 'b'"), ["key"], always=True)
+        assert values(narrowed, "key") == [None, "a", "a"]
+        narrowed.explain()
+    assert join in capsys.readouterr().out
+
+
 def test_components_of_chains_stars_and_tangles(spark):
     dice = Random(2)
     shuffled = dice.sample(range(40), 40)

@@ -14,7 +14,9 @@ from tests.faults import calls_of, stop_at
 from tests.tables import OTHER_SHOP, at, customer, document, event, request, sale, target, tenant
 from washline.catalog import jobs, statement
 from washline.clock import DEFAULT_AS_OF
+from washline.operators import skew
 from washline.operators.purchases import purchase_profile
+from washline.operators.running import HOT_KEY_ROWS
 from washline.plans.publishing import birthday_campaign_job
 from washline.schemas import LONG, struct
 from washline.session import SHUFFLE_PARTITIONS
@@ -24,6 +26,7 @@ from washline.sources.inputs import Inputs
 from washline.sources.tables import Table
 from washline.sources.targets import TargetTable
 from washline.sources.workspace import Workspace
+from washline.streaming import conversions
 from washline.streaming.buyers import profile_on, stream_visits_job, track_purchase_totals
 from washline.streaming.conversions import stream_conversions_job
 from washline.streaming.history import record_history_job
@@ -232,3 +235,46 @@ def test_conversions_read_only_nearby_weeks_and_wait_for_a_late_customer(spark,
     with calls_of(Table, "read_folders") as reads:
         assert values(stream_conversions_job(spark, shop, out_dir=out), "n_purchases") == [1]
     assert not [folder for _, folders in reads for folder in folders if "conversion_purchases/batch=0" in folder.path]
+
+
+def test_conversions_take_a_batchs_own_purchases_from_it_and_pick_them_out_once(spark, shop, out):
+    shop.add(shop_customers=[customer(1)], shop_sales=[sale(1, "2025-03-15")])
+    stream_conversions_job(spark, shop, out_dir=out)
+    shop.add(message_feed=[event(1, "create", None, document())], shop_sales=[sale(it, "2025-03-16") for it in (1, 2)])
+    with calls_of(Table, "read_folders") as reads, calls_of(conversions, "purchases_after") as matches:
+        assert values(stream_conversions_job(spark, shop, out_dir=out), "n_purchases") == [2]
+    assert not [folder for _, folders in reads for folder in folders if "conversion_purchases/batch=1" in folder.path]
+    [(_, nearby)] = matches
+    assert not nearby.inputFiles() and nearby.count() == 2
+
+
+def test_conversions_look_for_answers_only_in_the_weeks_of_earlier_sends(spark, shop, out):
+    shop.add(shop_customers=[customer(1)], message_feed=[event(1, "create", None, document())])
+    with calls_of(conversions, "lookup") as joins:
+        for n_purchases in (1, 2):
+            shop.add(shop_sales=[sale(1, f"{year}-03-15") for year in range(2020, 2026)])
+            assert values(stream_conversions_job(spark, shop, out_dir=out), "n_purchases") == [n_purchases]
+    assert [answers.count() for _, answers, *_ in joins] == [0, 1]
+
+
+@pytest.mark.parametrize("limit", [1000, 0], ids=["few keys", "many and hot keys"])
+def test_conversions_of_odd_rows_are_the_same_after_a_stop(spark, shop, out, monkeypatch, settings, limit):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
+    assert stream_conversions_job(spark, shop, out_dir=out).isEmpty()
+    sends = [event(it, "create", None, document(customer_id=to)) for it, to in enumerate(["1", "2", "3", "", None])]
+    incomplete = [sale(1, None), *(sale(1, "2025-03-15", **{column: None}) for column in ("cnpj", "cpf", "status"))]
+    shop.add(
+        shop_customers=[customer(1), customer(1, cpf="9"), customer(2, cpf=None), customer(3, cpf=""), customer(None)],
+        message_feed=sends * 2,
+        shop_sales=[*incomplete, sale(1, "2025-03-16"), sale(1, "2025-03-16"), sale(1, "2025-03-15", cpf="9")],
+    )
+    with settings({HOT_KEY_ROWS: str(limit)}):
+        assert rows(stream_conversions_job(spark, shop, out_dir=out), "event_id", "n_purchases") == [(0, 2)]
+        shop.add(message_feed=sends[:1], shop_sales=[sale(1, "2025-03-16"), sale(3, "2025-03-21 12:00", None, cpf="")])
+        with stop_at(UpsertTable, "write"), pytest.raises(StreamingQueryException):
+            stream_conversions_job(spark, shop, out_dir=out)
+        converted = stream_conversions_job(spark, shop, out_dir=out)
+    assert rows(converted, "event_id", "first_purchase_at", "n_purchases", "revenue") == [
+        (0, at("2025-03-16"), 3, Decimal("30.00")),
+        (2, at("2025-03-21 12:00"), 1, Decimal("0.00")),
+    ]

stream_conversions: work only on the purchases near a send

Symptom: stream_conversions read twice as many rows as its input holds, and shuffled more than three times its size.
Evidence: All purchases of a batch were shuffled twice (129 MB) to find earlier sends, even with none waiting, and the purchase log just written was read back twice (1,852,679 rows each time).
Fix: Search only the weeks that have earlier sends, and pick out the purchases near a send once, from the batch and the earlier log. Keys too many to broadcast are matched in a shuffle, so what is kept stays small.
Effect: at 1 GB of input CPU 903 -> 574 s, shuffle 3.11 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 8.44 -> 7.34 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3225 -> 1796 s, shuffle 19.63 -> 10.33 GB, spill 0.05 -> 0.00 GB, read 50.46 -> 44.08 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 440 -> 445 MB; with hot keys, at 1 GB of input CPU 940 -> 563 s, shuffle 2.97 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 8.38 -> 7.32 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -36,16 +36,20 @@ def broadcast_if_few(numbers: DataFrame) -> DataFrame:
     return F.broadcast(numbers) if numbers.count() <= MAX_BROADCAST_ROWS else numbers
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], *, always: bool = False) -> DataFrame:
     """Spare a later shuffle the rows whose key is not ``wanted``, if the wanted keys are few enough to broadcast.
 
     Every wanted row stays, null keys included. Others may stay too, so this never takes the place of a join.
+    With ``always``, keys that are too many to broadcast are matched in a shuffle. That pays before a step that costs
+    more per row than a join does, such as a checkpoint or a window.
     """
     key_hash = F.xxhash64(*keys)
     hashes = cut_lineage(wanted.select(key_hash.alias("_wanted")).distinct())
-    if hashes.count() > MAX_BROADCAST_ROWS:
+    if hashes.count() <= MAX_BROADCAST_ROWS:
+        hashes = F.broadcast(hashes)
+    elif not always:
         return rows
-    return rows.join(F.broadcast(hashes), key_hash == F.col("_wanted"), "left_semi")
+    return rows.join(hashes, key_hash == F.col("_wanted"), "left_semi")
 
 
 def few_values(rows: DataFrame, keys: Sequence[str]) -> list[Row] | None:

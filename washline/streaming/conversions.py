@@ -58,12 +58,17 @@ def track_conversions(workspace: Workspace, feed: DataFrame, sales: DataFrame, p
         sent = with_buyer(
             sent, narrow_to(inputs.customers().selectExpr("*", "string(id) AS customer_id"), sent, CUSTOMER)
         )
-        marked = lookup(sent, answered.withColumn("is_answered", F.lit(True)), answered.columns, "left")
+        # New sends are looked up in any case, so only the weeks of earlier ones need to be searched for answers.
+        awaited = _during(answered, earlier).withColumn("is_answered", F.lit(True))
+        marked = lookup(sent, awaited, answered.columns, "left")
         affected = cut_lineage(
             marked.where("cpf IS NOT NULL AND (is_new OR is_answered)").select(*creates.columns, "cpf").distinct()
         )
         following = _in_weeks(affected, "week, week + 1")
-        nearby = narrow_to(inputs.in_view(purchase_log.read(batch_id + 1, following)), following, following.columns)
+        logged = inputs.in_view(purchase_log.read(before=batch_id, near=following))
+        so_far = _during(new_purchases.select(*bought.columns).unionByName(logged), following)
+        # The running totals go over these several times, so they are picked out once.
+        nearby = cut_lineage(narrow_to(so_far, following, following.columns, always=True))
         table.write(purchases_after(affected, nearby).where("n_purchases > 0"), batch_id)
 
     arrivals = creates.unionByName(bought, allowMissingColumns=True)
@@ -88,3 +93,8 @@ def stream_conversions_job(
 def _in_weeks(rows: DataFrame, weeks: str) -> DataFrame:
     """The buyers of ``rows``, each with the ``weeks`` that follow from a row's own."""
     return rows.selectExpr(*BUYER, f"explode(array({weeks})) AS week").distinct()
+
+
+def _during(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The ``rows`` of the weeks in which there are ``others``. The calendar bounds what is broadcast."""
+    return rows.join(F.broadcast(others.select("week").distinct()), "week", "left_semi")
