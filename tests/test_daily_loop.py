@@ -5,12 +5,15 @@ from itertools import count
 
 import pytest
 
-from tests.compare import rows, values
-from tests.tables import Shop, customer, document, event, sale, tenant
+from tests.compare import rows, saved, values
+from tests.faults import stop_at
+from tests.tables import Shop, customer, document, event, sale, target, tenant
 from washline.clock import DEFAULT_AS_OF
 from washline.plans.history import append_history_job, compact_history_job
+from washline.plans.publisher import CampaignsFailed
+from washline.sources.targets import TargetTable
 from washline.sources.workspace import Workspace
-from washline.streaming.daily import ingest_then_publish_job, publish_incrementally_job
+from washline.streaming.daily import ingest_then_publish_job, publish_incrementally_job, rekey_then_publish_job
 
 
 @pytest.mark.parametrize("daily_run", [ingest_then_publish_job, publish_incrementally_job])
@@ -55,3 +58,24 @@ def test_a_backfill_from_elsewhere_starts_a_cooldown(spark, shop, tmp_path, out,
     append_history_job(spark, Shop(tmp_path / "archive").add(message_feed=[sent(2)]), out_dir=out)
     assert values(daily_run(spark, shop, out_dir=out, as_of=DEFAULT_AS_OF + timedelta(days=1)), "customer_id") == ["3"]
     assert values(Workspace.at(spark, shop, out).history.read(), "customer_id") == ["1", "2"]
+
+
+@pytest.mark.parametrize("daily_run", [rekey_then_publish_job])
+def test_odd_rows_are_returned_as_they_are_published_also_after_a_stop(spark, shop, out, daily_run):
+    shop.add(tenants=[tenant("t1"), tenant("t2"), tenant("t3", None)])
+    shop.add(stored_targets=[target("t1", "birthday", 8), target("t1", "welcome", 9, created_at=DEFAULT_AS_OF)])
+    assert daily_run(spark, shop, out_dir=out).isEmpty()
+
+    odd = [(1, {}), (1, {}), (1, {"name": None}), (2, {"cpf": None, "name": ""}), (3, {"phone": None}), (None, {})]
+    sent = event(1, "create", None, document("sent", "4", DEFAULT_AS_OF), campaign="birthday")
+    shop.add(shop_customers=[customer(number, "1990-03-15", **changes) for number, changes in [*odd, (4, {})]])
+    shop.add(message_feed=[sent, sent, event(2, "create")])
+    with stop_at(TargetTable, "replace"), pytest.raises(CampaignsFailed):
+        daily_run(spark, shop, out_dir=out)
+
+    columns, new = ["tenant_id", "customer_id", "name"], [("1", None), ("2", "")]
+    expected = [(account, *row) for account in ("t1", "t2") for row in new]
+    assert rows(daily_run(spark, shop, out_dir=out), *columns) == expected
+    table = Workspace.at(spark, shop, out).inputs.stored_targets()
+    assert rows(table, *columns) == sorted([*expected, ("t1", "9", "Cliente 9")])
+    assert values(saved(spark, out, "set_aside/birthday+welcome+reactivation+loyalty"), "reason") == ["no_id"]

@@ -49,6 +49,14 @@ class CampaignsFailed(RuntimeError):
         self.errors = dict(errors)
 
 
+@dataclass(frozen=True)
+class Published:
+    """An audience as it was computed for publishing, and the targets made of it."""
+
+    audience: DataFrame
+    targets: DataFrame
+
+
 @dataclass(frozen=True)
 class Publisher:
     """One run's publishing: into which workspace, from which inputs, and at what time.
@@ -99,21 +107,29 @@ class Publisher:
         inputs = workspace.business_tables().read_by(workspace.inputs.of_businesses(businesses_of(scopes)))
         return cls(workspace, inputs, partial(of_campaigns, scopes), as_of)
 
-    def publish(self, audience: DataFrame, campaigns: Sequence[str]) -> DataFrame:
-        """Replace the named campaigns' snapshots with an audience, and return the audience as computed for that."""
+    def publish(self, audience: DataFrame, campaigns: Sequence[str], *, reuse_targets: bool = False) -> Published:
+        """Replace the named campaigns' snapshots with an audience.
+
+        ``reuse_targets`` is for callers that go on to read the targets: it checkpoints them, so they are built once.
+        """
         workspace, scopes = self.workspace, self.scopes(campaigns)
         computed, table = concurrently(workspace.spark, lambda: cut_lineage(audience), workspace.open_targets)
         set_aside = unaddressable_rows(computed).join(scopes, CAMPAIGN, "left_semi")
+        targets = build_targets(computed, scopes, self.as_of)
+        if reuse_targets:
+            targets = cut_lineage(targets)
         concurrently(
             workspace.spark,
-            lambda: table.replace(build_targets(computed, scopes, self.as_of), scopes, self.on_empty),
+            lambda: table.replace(targets, scopes, self.on_empty),
             lambda: workspace.save(f"{self.set_aside}/{quote_plus(' '.join(campaigns))}", set_aside),
         )
         log.info("published %s for %s", ", ".join(campaigns), self.as_of.isoformat())
-        return computed
+        return Published(computed, targets)
 
-    def publish_all(self, campaigns: Sequence[Campaign], profile: DataFrame | None = None) -> DataFrame:
-        """Select and publish the campaigns, and return the new targets.
+    def publish_all(
+        self, campaigns: Sequence[Campaign], profile: DataFrame | None = None, *, reuse_targets: bool = False
+    ) -> DataFrame:
+        """Select and :meth:`publish` the campaigns, and return the new targets.
 
         Raises:
             CampaignsFailed: If any fail, once all the others are published.
@@ -121,8 +137,8 @@ class Publisher:
         published = []
 
         def run(group: Sequence[Campaign]) -> None:
-            audience = self.publish(select_audiences(self.inputs, group, self.as_of, profile), names(group))
-            published.append(build_targets(audience, self.scopes(names(group)), self.as_of))
+            audience = select_audiences(self.inputs, group, self.as_of, profile)
+            published.append(self.publish(audience, names(group), reuse_targets=reuse_targets).targets)
 
         if errors := isolate_failures(campaigns, run):
             raise CampaignsFailed(errors) from next(iter(errors.values()))
@@ -135,8 +151,8 @@ class Publisher:
         """
         if not name:
             raise ValueError("a campaign needs a name")
-        audience = self.publish(rule(self.inputs, name, self.as_of).withColumn("campaign_type", F.lit(name)), [name])
-        targets = build_targets(audience, self.scopes([name]), self.as_of)
+        audience = rule(self.inputs, name, self.as_of).withColumn("campaign_type", F.lit(name))
+        targets = self.publish(audience, [name]).targets
         shown = {
             field: f"data_{field}" if field.lower() in targets.columns else field for field in payload_of(audience)
         }

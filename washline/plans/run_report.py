@@ -117,7 +117,7 @@ def _attempt(
         judged.update({name: of_campaigns(own, [name]) for name in names(group)})
         scopes = own.where("outcome = 'ok' AND cause IS NULL").select("tenant_id", *CAMPAIGN)
         publisher = Publisher(workspace, tables.read_by(inputs, damage), partial(of_campaigns, scopes), as_of)
-        audience = publisher.publish(select_audiences(publisher.inputs, group, as_of), names(group))
+        audience = publisher.publish(select_audiences(publisher.inputs, group, as_of), names(group)).audience
         sizes.append(audience_sizes(audience, scopes).select(*_SIZES.names))
 
     damage, errors = tables.missing_rows(inputs), {}

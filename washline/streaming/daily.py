@@ -42,7 +42,7 @@ def rekey_then_publish_job(
     workspace = Workspace.at(spark, data, out_dir)
     feed = workspace.inputs.feed_stream()
     concurrently(spark, workspace.history.open, lambda: record_rekeyed_history(workspace, feed))
-    return flatten(Publisher.for_accounts(workspace, as_of).publish_all(STANDARD), "data")
+    return flatten(Publisher.for_accounts(workspace, as_of).publish_all(STANDARD, reuse_targets=True), "data")
 
 
 def publish_incrementally_job(
