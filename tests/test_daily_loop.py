@@ -60,7 +60,7 @@ def test_a_backfill_from_elsewhere_starts_a_cooldown(spark, shop, tmp_path, out,
     assert values(Workspace.at(spark, shop, out).history.read(), "customer_id") == ["1", "2"]
 
 
-@pytest.mark.parametrize("daily_run", [rekey_then_publish_job])
+@pytest.mark.parametrize("daily_run", [ingest_then_publish_job, rekey_then_publish_job])
 def test_odd_rows_are_returned_as_they_are_published_also_after_a_stop(spark, shop, out, daily_run):
     shop.add(tenants=[tenant("t1"), tenant("t2"), tenant("t3", None)])
     shop.add(stored_targets=[target("t1", "birthday", 8), target("t1", "welcome", 9, created_at=DEFAULT_AS_OF)])

@@ -131,7 +131,7 @@ def test_a_whole_table_is_written_once_and_the_result_comes_from_that(spark, mes
     assert len(writes) == 1 and plan.count("Location:") == 1 and "ExistingRDD" not in plan
 
 
-@pytest.mark.parametrize("job", ["rekey_then_publish"])
+@pytest.mark.parametrize("job", ["ingest_then_publish", "rekey_then_publish"])
 def test_targets_are_built_once_for_the_table_and_the_result(spark, messy, explain, job):
     with calls_of(Table, "replace_partitions") as writes:
         result = jobs()[job](spark, messy)
